@@ -1,0 +1,79 @@
+"""File operations on whatever storage Spark writes to, through Hadoop's file system API."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from contextlib import closing, contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_COPY_BUFFER_BYTES = 1 << 20
+
+
+class Folder:
+    """A folder and the entries below it, which are given by relative names."""
+
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.location = str(location).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._io = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._files = self._path_class(self.location).getFileSystem(settings)
+
+    def path(self, name: str) -> str:
+        """An entry's full path."""
+        return f"{self.location}/{name}"
+
+    def _entry(self, name: str):
+        return self._path_class(self.path(name))
+
+    def exists(self, name: str) -> bool:
+        """Whether there is a file or folder of this name."""
+        return self._files.exists(self._entry(name))
+
+    def is_file(self, name: str) -> bool:
+        """Whether an existing entry is a file rather than a folder."""
+        return self._files.getFileStatus(self._entry(name)).isFile()
+
+    def children(self, name: str) -> list[str]:
+        """The sorted names in a folder, without those that Spark's readers treat as hidden."""
+        if not self.exists(name):
+            return []
+        names = (status.getPath().getName() for status in self._files.listStatus(self._entry(name)))
+        return sorted(child for child in names if not child.startswith(("_", ".")))
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        with closing(self._files.open(self._entry(name))) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write(self, name: str, text: str, followed_by: Iterable[str] = ()) -> None:
+        """Make a new file of ``text`` and then the bytes of other files, copied in a stream."""
+        with closing(self._files.create(self._entry(name), False)) as target:
+            target.write(text.encode())
+            for other in followed_by:
+                with closing(self._files.open(self._entry(other))) as stream:
+                    self._io.copyBytes(stream, target, _COPY_BUFFER_BYTES, False)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Move an entry to a name that must still be free."""
+        if self.exists(new_name):
+            raise FileExistsError(self.path(new_name))
+        target = self._entry(new_name)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(self._entry(name), target):
+            raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
+
+    @contextmanager
+    def drafts(self) -> Iterator[str]:
+        """The name of a new hidden folder for unfinished work, which is removed afterwards.
+
+        This folder is the only thing that the library ever deletes.
+        """
+        name = f"_drafts-{uuid4().hex}"
+        self._files.mkdirs(self._entry(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._entry(name), True)
