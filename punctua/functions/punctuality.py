@@ -69,6 +69,11 @@ def total(value: Column | str, where: Column | None = None) -> Column:
     return F.coalesce(F.sum(summed), F.lit(0))
 
 
+def standing(where: Column | None = None, prefix: str = "") -> list[Column]:
+    """Aggregates over counts: the two totals that the club goes by, named with a prefix."""
+    return [total(name, where).alias(prefix + name) for name in ("departures", "on_time")]
+
+
 def share(part: Column | str = "on_time", whole: Column | str = "departures") -> Column:
     """``part`` as an unrounded fraction of ``whole``; null if ``whole`` is 0."""
     return F.try_divide(part, whole)

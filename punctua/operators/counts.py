@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import COUNTS, class_counts, total
-from punctua.operators.lookups import OPERATOR, ROUTE, with_dates, with_operators, with_routes
+from punctua.operators.lookups import (
+    OPERATOR,
+    ROUTE,
+    with_dates,
+    with_month_stamp,
+    with_operators,
+    with_routes,
+)
 from punctua.periods import Month
 from punctua.rules import Unmatched
 
@@ -46,7 +53,8 @@ def count_by_route(
 
 def count_facts_by_day(facts: DataFrame, dates: DataFrame) -> DataFrame:
     """``fact_rows`` for each known date key that has facts, departures or not, with its date."""
-    return with_dates(facts.groupBy("date_key").agg(F.count("*").alias("fact_rows")), dates)
+    per_key = facts.groupBy("date_key").agg(F.count("*").alias("fact_rows"))
+    return with_month_stamp(with_dates(per_key, dates))
 
 
 def with_every_month(rows: DataFrame, months: Sequence[Month]) -> DataFrame:

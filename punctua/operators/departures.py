@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE
-from punctua.operators.lookups import join_null_safe, with_dates
+from punctua.operators.lookups import join_on_key, with_dates
 from punctua.periods import Period
+from punctua.sources.schemas import DATES, FACTS, PATTERNS
 from punctua.sources.warehouse import Warehouse
 
 
@@ -17,7 +17,7 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _service_patterns(patterns: DataFrame) -> DataFrame:
-    return patterns.where(F.col("deadhead_ind") == 0)
+    return patterns.where("deadhead_ind = 0")
 
 
 def with_service_patterns(facts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -27,9 +27,11 @@ def with_service_patterns(facts: DataFrame, patterns: DataFrame) -> DataFrame:
     name the facts already use gets the suffix ``_pattern``.
     """
     taken = {name.lower() for name in facts.columns} - {"pattern_key"}
-    clashes = {name: f"{name}_pattern" for name in patterns.columns if name.lower() in taken}
-    serving = _service_patterns(patterns).withColumnsRenamed(clashes)
-    return join_null_safe(facts, serving, ["pattern_key"])
+    serving = _service_patterns(patterns)
+    for name in patterns.columns:
+        if name.lower() in taken:
+            serving = serving.withColumnRenamed(name, f"{name}_pattern")
+    return join_on_key(facts, serving, "pattern_key")
 
 
 def to_departures(facts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -39,11 +41,13 @@ def to_departures(facts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def departures(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """The warehouse's departures in a period, or all of them, dated or not."""
+    warehouse.check(FACTS, PATTERNS, *([DATES] if period else []))
     return to_departures(warehouse.facts(period), warehouse.patterns)
 
 
 def dated_departures(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """The departures that have a service day, with its date, month and day type."""
+    warehouse.check(FACTS, PATTERNS, DATES)
     return with_dates(departures(warehouse, period), warehouse.dates)
 
 
@@ -53,5 +57,6 @@ def service_readings(warehouse: Warehouse, *required: str) -> DataFrame:
     Unlike departures they are not multiplied by a repeated pattern key, which suits jobs that
     follow the movement of a vehicle.
     """
+    warehouse.check(FACTS, PATTERNS)
     facts = having(warehouse.facts(), VARIANCE, *required)
-    return join_null_safe(facts, _service_patterns(warehouse.patterns), ["pattern_key"], "semi")
+    return join_on_key(facts, _service_patterns(warehouse.patterns), "pattern_key", "semi")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 def cumulative_histogram(
     rows: DataFrame, group: Sequence[str], value: str, *aggregates: Column
 ) -> DataFrame:
-    """Per group and value: its ``frequency``, the rows ``at_or_below`` it and the ``group_rows``."""
+    """Per group and value: its ``frequency``, the rows ``at_or_below`` it and ``group_rows``."""
     histogram = rows.groupBy(*group, value).agg(F.count("*").alias("frequency"), *aggregates)
     by_value = Window.partitionBy(*group).orderBy(value)
     so_far = by_value.rowsBetween(Window.unboundedPreceding, Window.currentRow)

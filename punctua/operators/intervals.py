@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.functions.dates import epoch_micros
-from punctua.scratch import checkpoint
+from punctua.scratch import materialize
 
 # Cell widths are powers of four, in microseconds, so there are at most 32 of them.
 _BITS_PER_GRID = 2
@@ -18,47 +18,62 @@ def _cell(micros: Column) -> Column:
     return F.call_function("shiftright", micros, F.col("_grid"))
 
 
+def _in_cells(filed: DataFrame, group: Sequence[str], apart: str, side: str) -> DataFrame:
+    """Each span, as the struct ``side``, once for every cell of ``_grid`` that it touches."""
+    return filed.select(
+        *group,
+        "_grid",
+        F.explode(F.sequence(_cell(F.col("start")), _cell(F.col("end") - 1))).alias("_cell"),
+        F.struct("row", "start", "end", "own_grid").alias(side),
+        F.col("row")[apart].alias(f"{side}_party"),
+    )
+
+
 def overlapping_pairs(
     spans: DataFrame, group: Sequence[str], start: str, end: str, apart: str
 ) -> DataFrame:
     """Pairs of a group's spans that differ in ``apart`` and share a positive length of time.
 
-    The result has the group's columns and the two rows as structs, ``earlier`` and ``later``,
-    ordered by start and then by ``apart``. Each pair occurs once.
+    The result has the group's columns and the two rows as structs, ``a`` being the one that is
+    smaller in ``apart`` and ``b`` the other. Each pair occurs once.
 
-    Two spans overlap exactly if the later one starts inside the earlier. Every span is filed in
-    the grid whose cells are just shorter than it, where it covers at most five cells however long
-    it is, and every start looks into its own cell of each grid in use. The join is thus spread
-    over time even within one group, and a span meets only starts that lie in or next to it.
+    Time is cut into grids of ever wider cells. A span is a host in the finest grid whose cells are
+    longer than it, so it touches two of them at most, however long it is. It is a guest in those
+    cells and in the cells over it in coarser grids. A host meets only the guests of its cells that
+    differ in ``apart``, so the work is spread over time and follows the size of the result.
     """
-    length = F.col("_end") - F.col("_start")
-    grid = F.floor((F.length(F.bin(length)) - 1) / _BITS_PER_GRID) * _BITS_PER_GRID
-    filed = checkpoint(
+    bits = F.length(F.bin(F.col("end") - F.col("start")))
+    filed = materialize(
         spans.where(F.col(start) < F.col(end))
         .select(
             *group,
-            F.struct(*[name for name in spans.columns if name not in group]).alias("_span"),
-            epoch_micros(F.col(start)).alias("_start"),
-            epoch_micros(F.col(end)).alias("_end"),
+            F.struct(*[name for name in spans.columns if name not in group]).alias("row"),
+            epoch_micros(F.col(start)).alias("start"),
+            epoch_micros(F.col(end)).alias("end"),
         )
-        .withColumn("_grid", grid.cast("int"))
+        .withColumn("own_grid", (F.ceil(bits / _BITS_PER_GRID) * _BITS_PER_GRID).cast("int"))
     )
-    grids = F.lit(filed.agg(F.collect_set("_grid")).first()[0]).cast("array<int>")
+    grids = F.lit(filed.agg(F.collect_set("own_grid")).first()[0]).cast("array<int>")
+    visiting = filed.withColumn("_grid", F.explode(grids)).where("_grid >= own_grid")
+    guests = _in_cells(visiting, group, apart, "guest")
+    hosts = _in_cells(filed.withColumn("_grid", F.col("own_grid")), group, apart, "host")
 
-    covered = F.sequence(_cell(F.col("_start")), _cell(F.col("_end") - 1))
-    covers = filed.select(
-        *group, "_grid", F.explode(covered).alias("_cell"), F.col("_span").alias("earlier")
-    )
-    starts = filed.withColumn("_grid", F.explode(grids)).select(
-        *group, "_grid", _cell(F.col("_start")).alias("_cell"), F.col("_span").alias("later")
-    )
+    cell = [*group, "_grid", "_cell"]
+    parties = guests.select(*cell, "guest_party").distinct()
+    contested = materialize(hosts.join(parties, cell).where("host_party <> guest_party"))
 
-    earlier, later = F.col("earlier"), F.col("later")
-    follows = F.when(later[start] == earlier[start], later[apart] > earlier[apart]).otherwise(
-        (later[start] > earlier[start]) & (later[apart] != earlier[apart])
+    shared_from = F.greatest("host.start", "guest.start")
+    host_first = F.col("host_party") < F.col("guest_party")
+    # Spans of one grid find each other from both sides, and a pair may share two cells.
+    once = (host_first | (F.col("guest.own_grid") < F.col("_grid"))) & (
+        _cell(shared_from) == F.col("_cell")
     )
     return (
-        covers.join(starts, [*group, "_grid", "_cell"])
-        .where(follows & (later[start] < earlier[end]))
-        .select(*group, "earlier", "later")
+        guests.join(contested, [*cell, "guest_party"])
+        .where(once & (shared_from < F.least("host.end", "guest.end")))
+        .select(
+            *group,
+            F.when(host_first, F.col("host.row")).otherwise(F.col("guest.row")).alias("a"),
+            F.when(host_first, F.col("guest.row")).otherwise(F.col("host.row")).alias("b"),
+        )
     )

@@ -34,12 +34,12 @@ def with_running_totals(
 ) -> DataFrame:
     """Add each integer amount's sum over the group's rows up to and including this one.
 
-    Rows are cut into ranges of similar size by sampling, so even a group of identical rows is
-    spread over many tasks. Each range is summed on its own and then raised by the total of the
-    ranges before it. Sampled borders differ between attempts, hence the checkpoints.
+    ``order`` must have no ties. Rows are cut into ranges of similar size by sampling, so a group
+    gets as many tasks as its size calls for. Each range is summed on its own and then raised by
+    the total of the ranges before it. Sampled borders differ between attempts, so the ranges are
+    checkpointed before anything depends on them.
     """
-    numbered = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
-    ranges = numbered.repartitionByRange(*group, *order, "_row")
+    ranges = rows.repartitionByRange(*group, *order)
     sliced = checkpoint(ranges.withColumns({"_slice": F.spark_partition_id(), **amounts}))
 
     earlier = (
@@ -54,14 +54,14 @@ def with_running_totals(
     )
     within = (
         Window.partitionBy(*group, "_slice")
-        .orderBy(*order, "_row")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     local = sliced.withColumns({name: F.sum(name).over(within) for name in amounts})
     # Only a range's first group can have begun earlier: at most one offset per shuffle partition.
     raised = join_null_safe(local, F.broadcast(offsets), [*group, "_slice"], "left")
     totals = {name: F.col(name) + F.coalesce(offset, F.lit(0)) for name, offset in carried.items()}
-    return raised.withColumns(totals).drop("_row", "_slice", *carried.values())
+    return raised.withColumns(totals).drop("_slice", *carried.values())
 
 
 def with_next(

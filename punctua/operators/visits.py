@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE
 from punctua.operators.versions import keep_greatest
 
 PREVIOUS_VARIANCE = f"previous_{VARIANCE}"
+_BLOCK_BITS = 10
 
 
 def latest_visits(readings: DataFrame, visit: Sequence[str], *carried: str) -> DataFrame:
@@ -21,12 +22,19 @@ def latest_visits(readings: DataFrame, visit: Sequence[str], *carried: str) -> D
 def with_previous_stop(visits: DataFrame, trip: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The visits whose trip has one at the stop number before, with its ``previous_`` columns.
 
-    Joining on trip and stop number spreads even a trip of absurd length over all tasks, which a
-    window over the trip would not. Both sides read the same shuffle of ``visits``.
+    ``visits`` has one row per trip and stop number. A trip is ordered in blocks of stop numbers,
+    each with a copy of the visit just before it, so no trip is too long for a task.
     """
-    previous = visits.select(
-        *trip,
-        F.try_add("stop_sequence", F.lit(1)).alias("stop_sequence"),
-        *[F.col(name).alias(f"previous_{name}") for name in columns],
+    place = F.col("stop_sequence").cast("long")
+    own_block, next_block = (F.shiftright(number, _BLOCK_BITS) for number in (place, place + 1))
+    blocks = F.when(own_block == next_block, F.array(own_block)).otherwise(
+        F.array(own_block, next_block)
+    )
+    in_order = Window.partitionBy(*trip, "_block").orderBy("stop_sequence")
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in columns}
+    return (
+        visits.withColumn("_block", F.explode(blocks))
+        .withColumns({**previous, "_step": place - F.lag("stop_sequence").over(in_order)})
+        .where((F.col("_step") == 1) & (F.col("_block") == own_block))
+        .drop("_block", "_step")
     )
-    return visits.join(previous, [*trip, "stop_sequence"])

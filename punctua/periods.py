@@ -68,6 +68,9 @@ class Month(Period):
         """The month as ``yyyyMM``, the form used in file names and ``month_stamp`` columns."""
         return f"{self.start.year:04d}{self.start.month:02d}"
 
+    def __str__(self) -> str:
+        return self.stamp
+
     def shifted(self, months: int) -> Month:
         """The month so many months later, or earlier if negative."""
         year, month = divmod(self.start.year * 12 + self.start.month - 1 + months, 12)

@@ -6,7 +6,8 @@ WITH RECURSIVE members AS (
     UNION ALL
     SELECT s.person, first_month, m.month, months + 1
     FROM streaks s
-    JOIN members m ON m.person IS NOT DISTINCT FROM s.person AND m.month = s.month + INTERVAL 1 MONTH
+    JOIN members m ON m.person IS NOT DISTINCT FROM s.person
+        AND m.month = s.month + INTERVAL 1 MONTH
 )
 SELECT person[1] AS user_report_label, person[2] AS logon_id,
        count(DISTINCT month)::INT AS member_months, strftime(max(month), '%Y%m') AS last_month,

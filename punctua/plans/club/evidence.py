@@ -13,6 +13,7 @@ from punctua.operators.lookups import OPERATOR, join_null_safe, with_operators
 from punctua.operators.ordering import top_per_group, with_running_totals
 from punctua.periods import Month
 from punctua.rules import STANDARD_CLUB, ClubRule
+from punctua.scratch import checkpoint
 from punctua.sinks.csv_files import write_export
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -36,10 +37,13 @@ def club_evidence_export(
     month_departures = dated_departures(warehouse, month)
     members = count_by_operator(month_departures, warehouse.users).where(club.admits())
     driven = with_operators(month_departures, warehouse.users).select(*OPERATOR, *EVIDENCE_ORDER)
+    earned = join_null_safe(driven, members.select(*OPERATOR), OPERATOR, "semi")
+    # A number that tells copies apart lets even a mass of identical rows be split among tasks.
+    distinguished = checkpoint(earned.withColumn("copy_id", F.monotonically_increasing_id()))
     tallied = with_running_totals(
-        join_null_safe(driven, members.select(*OPERATOR), OPERATOR, "semi"),
+        distinguished,
         OPERATOR,
-        [F.asc_nulls_last(name) for name in EVIDENCE_ORDER],
+        [*map(F.asc_nulls_last, EVIDENCE_ORDER), "copy_id"],
         {"departure_no": F.lit(1), "on_time_so_far": is_on_time().cast("int")},
     )
     evidence = tallied.select(*OPERATOR, "departure_no", *EVIDENCE_ORDER, "on_time_so_far")

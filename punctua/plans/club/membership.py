@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.functions.dates import month_number
-from punctua.functions.punctuality import percent, share, total
+from punctua.functions.punctuality import percent, share, standing, total
 from punctua.operators.lookups import OPERATOR
 from punctua.operators.runs import start_of_longest
 from punctua.periods import Month
@@ -87,12 +87,9 @@ def club_turnover(
 ) -> DataFrame:
     """Compare a month's club with the one before: who joined, who stayed and why others left."""
     counts = operator_months(Warehouse.open(spark, source), month.with_prior())
-    figures, current = ("departures", "on_time"), F.col("month_stamp") == month.stamp
-    side_by_side = counts.groupBy(*OPERATOR).agg(
-        *[total(name, where=~current).alias(f"prior_{name}") for name in figures],
-        *[total(name, where=current).alias(name) for name in figures],
-    )
-    was_member, is_member = club.admits("prior_departures", "prior_on_time"), club.admits()
+    current = F.col("month_stamp") == month.stamp
+    side_by_side = counts.groupBy(*OPERATOR).agg(*standing(~current, "prior_"), *standing(current))
+    was_member, is_member = club.admits("prior_"), club.admits()
     movement = (
         F.when(was_member & is_member, "stayed")
         .when(is_member, "joined")

@@ -10,10 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
-from punctua.functions.punctuality import total
+from punctua.functions.punctuality import standing
 from punctua.operators.counts import count_classes
 from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import OPERATOR, with_operators
+from punctua.operators.lookups import MONTH, OPERATOR, with_month_stamp, with_operators
 from punctua.periods import Month
 from punctua.plans.monthly.operators import operator_months, operator_report
 from punctua.rules import STANDARD_CLUB, STRICT_CLUB, ClubRule
@@ -87,20 +87,12 @@ def rule_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     There is a row for everyone who is a member under either.
     """
     warehouse = Warehouse.open(spark, source)
-    by_user = count_classes(dated_departures(warehouse), "month_stamp", "user_key")
-    figures = ("departures", "on_time")
+    by_user = with_month_stamp(count_classes(dated_departures(warehouse), MONTH, "user_key"))
     return (
         with_operators(by_user, warehouse.users, flag="matched")
         .groupBy("month_stamp", *OPERATOR)
-        .agg(
-            *[total(name).alias(name) for name in figures],
-            *[total(name, where=F.col("matched")).alias(f"matched_{name}") for name in figures],
-        )
-        .withColumns(
-            {
-                "in_default": STANDARD_CLUB.admits(),
-                "in_strict": STRICT_CLUB.admits("matched_departures", "matched_on_time"),
-            }
-        )
-        .where(F.col("in_default") | F.col("in_strict"))
+        .agg(*standing(), *standing(F.col("matched"), "matched_"))
+        .withColumn("in_default", STANDARD_CLUB.admits())
+        .withColumn("in_strict", STRICT_CLUB.admits("matched_"))
+        .where("in_default OR in_strict")
     )

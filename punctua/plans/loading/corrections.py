@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctua import defaults
 from punctua.functions.punctuality import VARIANCE
 from punctua.operators.versions import keep_greatest
-from punctua.scratch import new_folder
-from punctua.sinks.publishing import publish_table
+from punctua.periods import Month
+from punctua.plans.monthly.operators import compare_operators
+from punctua.rules import STANDARD_CLUB, ClubRule
+from punctua.sinks.publishing import publish_tables
 from punctua.sources.schemas import CORRECTIONS, READING
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -73,8 +76,27 @@ def corrections_merge(
     The source is left as it is. The result is each corrected reading and its correction.
     """
     warehouse = Warehouse.open(spark, source)
-    output = output or new_folder(spark)
     facts, corrections = warehouse.facts(), warehouse.table(CORRECTIONS)
-    corrected = publish_table(apply_corrections(facts, corrections), output, "corrected_facts")
-    publish_table(rejected_corrections(facts, corrections), output, "quarantined_corrections")
+    tables = {
+        "corrected_facts": apply_corrections(facts, corrections),
+        "quarantined_corrections": rejected_corrections(facts, corrections),
+    }
+    corrected, _ = publish_tables(spark, tables, output)
     return corrected.select(*READING, "correction_key")
+
+
+def corrections_impact(
+    spark: SparkSession,
+    source: Source,
+    *,
+    month: Month = defaults.MONTH,
+    club: ClubRule = STANDARD_CLUB,
+) -> DataFrame:
+    """Show how dispatch's corrections move each operator's counts and place in the club.
+
+    There is a row for everyone who has departures in the month before or after correcting.
+    """
+    warehouse = Warehouse.open(spark, source)
+    facts = warehouse.facts(month)
+    corrected = apply_corrections(facts, warehouse.table(CORRECTIONS))
+    return compare_operators(warehouse, facts, corrected, "corrected_", club)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.csv_text import NULL_TEXT
-from punctua.scratch import materialize, new_folder
-from punctua.sinks.publishing import publish_table
+from punctua.scratch import materialize
+from punctua.sinks.publishing import publish_tables
 from punctua.sources.schemas import EXPORT_LINES, FACTS, READING
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -71,10 +71,9 @@ def export_ingest(spark: SparkSession, source: Source, *, output: str | None = N
     Writes the tables ``exported_facts`` and ``quarantined_lines``, which a second run replaces.
     The result has one row for every line.
     """
-    output = output or new_folder(spark)
     parsed = materialize(parse_export_lines(Warehouse.open(spark, source).table(EXPORT_LINES)))
     accepted = F.col("outcome") == ACCEPTED
-    publish_table(parsed.where(accepted).select(*READING, *LINE), output, "exported_facts")
+    loaded = parsed.where(accepted).select(*READING, *LINE)
     rejected = parsed.where(~accepted).select(*LINE, "raw_text", F.col("outcome").alias("reason"))
-    publish_table(rejected, output, "quarantined_lines")
+    publish_tables(spark, {"exported_facts": loaded, "quarantined_lines": rejected}, output)
     return parsed.drop("raw_text")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.functions.dates import clock_time
-from punctua.functions.punctuality import class_counts
+from punctua.functions.punctuality import class_counts, share
 from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import dated_departures
+from punctua.operators.lookups import OPERATOR, with_operators
 from punctua.operators.versions import latest_facts
+from punctua.periods import Month, Period
+from punctua.rules import STANDARD_CLUB, ClubRule
 from punctua.scratch import checkpoint
 from punctua.sinks.partitioning import by_key_block, by_month
 from punctua.sinks.stored_table import Batch, StoredTable
@@ -85,6 +88,19 @@ def _count_window(table: StoredTable, departures: DataFrame, window: LoadWindow)
     table.merge(counts.drop("last_load"), _add_counts, Batch(str(window)))
 
 
+def update_daily_store(
+    warehouse: Warehouse, batches: Sequence[LoadWindow], output: str | None
+) -> StoredTable:
+    """Merge those parts of the batches that the table ``daily_counts`` does not cover yet."""
+    departures = dated_departures(warehouse)
+    counts = count_classes(departures, *DAILY_KEYS)
+    table = StoredTable.like(counts, output, "daily_counts", by_month("calendar_date"))
+    for batch in batches:
+        for window in batch.without([LoadWindow.parse(text) for text in table.senders]):
+            _count_window(table, departures, window)
+    return table
+
+
 def daily_store_merge(
     spark: SparkSession,
     source: Source,
@@ -98,13 +114,7 @@ def daily_store_merge(
     covers. Batches may therefore repeat, overlap or come in any order, and a restart continues
     after the last one that was complete. Only the months that a batch touches are rewritten.
     """
-    departures = dated_departures(Warehouse.open(spark, source))
-    counts = count_classes(departures, *DAILY_KEYS)
-    table = StoredTable.like(counts, output, "daily_counts", by_month("calendar_date"))
-    for batch in batches:
-        for window in batch.without([LoadWindow.parse(text) for text in table.senders]):
-            _count_window(table, departures, window)
-    return table.read()
+    return update_daily_store(Warehouse.open(spark, source), batches, output).read()
 
 
 def latest_version_upsert(
@@ -129,3 +139,32 @@ def latest_version_upsert(
             lambda stored, changes: latest_facts(stored.unionByName(changes)),
         )
     return table.read()
+
+
+def month_to_date_operators(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = defaults.RUN_DATE,
+    club: ClubRule = STANDARD_CLUB,
+    output: str | None = None,
+) -> DataFrame:
+    """Report the running month from the daily store, and say who is on course for the club.
+
+    The store in ``output`` first takes in whatever was loaded since its last batch; the report
+    then reads one month of it and no facts. ``projected_departures`` assumes that the rest of the
+    month goes like the days before ``run_date``.
+    """
+    warehouse = Warehouse.open(spark, source)
+    month = Month.containing(run_date - timedelta(days=1))
+    elapsed = Period(month.start, run_date)
+    store = update_daily_store(warehouse, [LoadWindow()], output)
+    by_user = pool(store.read([month.stamp]).where(elapsed.holds()), "user_key")
+    projected = F.floor(F.col("departures") * month.days / elapsed.days)
+    return pool(with_operators(by_user, warehouse.users), *OPERATOR).withColumns(
+        {
+            "on_time_share": share(),
+            "projected_departures": projected,
+            "on_course": (projected >= club.min_departures) & club.share_suffices(),
+        }
+    )

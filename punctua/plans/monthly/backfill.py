@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
+from punctua.folder import Folder
 from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import ROUTE_COLUMNS, route_layout
 from punctua.plans.monthly.routes import route_key_months, route_table
 from punctua.rules import Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
 from punctua.sinks.csv_files import read_records, write_reports
-from punctua.sinks.folder import Folder
 from punctua.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)

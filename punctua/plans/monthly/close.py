@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
+from punctua.concurrency import together
 from punctua.functions.punctuality import total
 from punctua.operators.counts import count_classes, literal_rows, pool
 from punctua.operators.departures import to_departures
@@ -22,53 +23,60 @@ from punctua.plans.monthly.routes import route_table
 from punctua.plans.quality.coverage import Coverage, measure_coverage
 from punctua.rules import BOARD_EDITION, MATCHED_EDITION, STANDARD_EDITION, Dialect, Edition
 from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.csv_files import read_records, write_export, write_reports
+from punctua.sinks.csv_files import Layout, read_records, write_export, write_reports
+from punctua.sources.schemas import STAR
 from punctua.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Filed:
+    """A report's rows and the path that they were written to."""
+
+    rows: DataFrame
+    path: str
+
+
 @dataclass(frozen=True)
 class ClosedMonth:
-    """What a run found and filed. ``detail_path`` is ``None`` if no drill-down was asked for."""
+    """What a run found and filed. ``detail`` is ``None`` if no drill-down was asked for."""
 
     month: Month
     edition: Edition
     coverage: Coverage
-    club: DataFrame
-    routes: DataFrame
-    club_path: str
-    routes_path: str
-    detail_path: str | None
+    club: Filed
+    routes: Filed
+    detail: Filed | None
 
     def records(self) -> DataFrame:
-        """The club's and the route report's records together, null where a column is the other's."""
-        club = self.club.select(
+        """The records of the club and the route report; a column of the other one is null."""
+        club = self.club.rows.select(
             F.lit("club").alias("report"),
             F.col("user_report_label").alias("subject"),
             "logon_id",
             "departures",
             "on_time_pct",
         )
-        routes = self.routes.select(F.lit("routes").alias("report"), *ROUTE_COLUMNS)
+        routes = self.routes.rows.select(F.lit("routes").alias("report"), *ROUTE_COLUMNS)
         return club.unionByName(
             routes.withColumnRenamed("route", "subject"), allowMissingColumns=True
         )
 
     def receipt(self) -> DataFrame:
         """Per file: the records read back from it and the departures that they cover."""
-        spark, dialect = self.club.sparkSession, self.edition.dialect
-        club = read_records(spark, [self.club_path], list(CLUB_LAYOUT.headings), dialect)
-        routes = read_records(spark, [self.routes_path], ROUTE_COLUMNS, dialect)
+        spark, dialect = self.club.rows.sparkSession, self.edition.dialect
+        club = read_records(spark, [self.club.path], list(CLUB_LAYOUT.headings), dialect)
+        routes = read_records(spark, [self.routes.path], ROUTE_COLUMNS, dialect)
         reports = ["club", "routes"]
         entries = [
             _entries(club, "club", 1, F.col("departures").cast("long")),
             _entries(routes, "routes", 1, F.lit(0)),
             # The route file holds percents only, so its departures come from the total behind it.
-            _entries(self.routes.where("is_total"), "routes", 0, F.col("departures")),
+            _entries(self.routes.rows.where("is_total"), "routes", 0, F.col("departures")),
         ]
-        if self.detail_path is not None:
-            detail = read_records(spark, [self.detail_path], ["first_field"], Dialect.MINIMAL)
+        if self.detail is not None:
+            detail = read_records(spark, [self.detail.path], ["first_field"], Dialect.MINIMAL)
             reports.append("detail")
             entries.append(_entries(detail, "detail", 1, F.lit(1)))
 
@@ -114,30 +122,42 @@ def close_month(
     reports come from one pass over the month's facts. Running again replaces this month's files
     and no others.
     """
-    warehouse.check_star()
-    output = output or new_folder(warehouse.spark)
+    warehouse.check(*STAR)
+    spark = warehouse.spark
+    output = output or new_folder(spark)
     month = Month.before(run_date, edition.months_back)
     facts = warehouse.facts(month)
+    departures = to_departures(facts, warehouse.patterns)
 
-    coverage = measure_coverage(facts, warehouse.dates, month)
+    coverage, counts = together(
+        spark,
+        lambda: measure_coverage(facts, warehouse.dates, month),
+        lambda: checkpoint(count_classes(departures, "user_key", "route_key")),
+    )
     _log_coverage(coverage)
 
-    departures = to_departures(facts, warehouse.patterns)
-    counts = checkpoint(count_classes(departures, "user_key", "route_key"))
-    by_user = with_operators(pool(counts, "user_key"), warehouse.users, edition.unmatched)
-    club = checkpoint(club_table(pool(by_user, *OPERATOR), month, edition.club))
-    by_route = pool(counts, "route_key").withColumn("month_stamp", F.lit(month.stamp))
-    routes = checkpoint(route_table(by_route, warehouse.routes, month, edition.unmatched))
-
-    layout = route_layout(edition.headings)
-    [club_path] = write_reports(club, [month], CLUB_LAYOUT, edition.dialect, output)
-    [routes_path] = write_reports(routes, [month], layout, edition.dialect, output)
-    detail_path = None
-    if label is not None:
-        detail = detail_table(departures, warehouse, label)
-        detail_path = write_export(detail, month, DETAIL_TITLE, output)
+    def file_report(table: DataFrame, layout: Layout) -> Filed:
+        rows = checkpoint(table)
+        return Filed(rows, *write_reports(rows, [month], layout, edition.dialect, output))
+
+    def file_club() -> Filed:
+        operators = pool(with_operators(counts, warehouse.users, edition.unmatched), *OPERATOR)
+        return file_report(club_table(operators, month, edition.club), CLUB_LAYOUT)
+
+    def file_routes() -> Filed:
+        stamped = counts.withColumn("month_stamp", F.lit(month.stamp))
+        table = route_table(stamped, warehouse.routes, month, edition.unmatched)
+        return file_report(table, route_layout(edition.headings))
+
+    def file_detail() -> Filed | None:
+        if label is None:
+            return None
+        rows = detail_table(departures, warehouse, label)
+        return Filed(rows, write_export(rows, month, DETAIL_TITLE, output))
+
+    filed = together(spark, file_club, file_routes, file_detail)
     logger.info("filed %s in %s", month.stamp, output)
-    return ClosedMonth(month, edition, coverage, club, routes, club_path, routes_path, detail_path)
+    return ClosedMonth(month, edition, coverage, *filed)
 
 
 def monthly_close(

@@ -2,27 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
+from punctua.concurrency import together
 from punctua.functions.csv_text import csv_record
-from punctua.functions.punctuality import class_indicators, percent, share
-from punctua.operators.counts import count_by_operator
-from punctua.operators.departures import dated_departures, departures
-from punctua.operators.lookups import OPERATOR, with_dates, with_operators
+from punctua.functions.punctuality import class_indicators, percent, share, standing
+from punctua.operators.counts import count_by_operator, count_classes
+from punctua.operators.departures import dated_departures, departures, to_departures
+from punctua.operators.lookups import MONTH, OPERATOR, with_dates, with_month_stamp, with_operators
 from punctua.operators.ordering import with_running_totals
 from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, OPERATORS_LAYOUT
 from punctua.rules import STANDARD_CLUB, ClubRule, Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
 from punctua.sinks.csv_files import write_export, write_reports
+from punctua.sources.schemas import FACTS
 from punctua.sources.warehouse import Source, Warehouse
 
 
 def operator_months(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``month_stamp`` and operator."""
-    return count_by_operator(dated_departures(warehouse, period), warehouse.users, "month_stamp")
+    dated = dated_departures(warehouse, period)
+    return with_month_stamp(count_by_operator(dated, warehouse.users, MONTH))
+
+
+def compare_operators(
+    warehouse: Warehouse, facts: DataFrame, revised: DataFrame, prefix: str, club: ClubRule
+) -> DataFrame:
+    """Each operator's counts and membership from ``facts`` and, under a prefix, ``revised``."""
+    both = facts.select(*FACTS.required, F.lit(False).alias("revised")).union(
+        revised.select(*FACTS.required, F.lit(True))
+    )
+    by_user = count_classes(to_departures(both, warehouse.patterns), "user_key", "revised")
+    return (
+        with_operators(by_user, warehouse.users)
+        .groupBy(*OPERATOR)
+        .agg(*standing(~F.col("revised")), *standing(F.col("revised"), prefix))
+        .withColumn("in_club", club.admits())
+        .withColumn(f"{prefix}in_club", club.admits(prefix))
+    )
 
 
 def club_table(operators: DataFrame, month: Month, club: ClubRule) -> DataFrame:
@@ -68,12 +90,14 @@ def ninety_percent_club(
     ``row_no`` is the place in the file: by label and then logon, in byte order, nulls last.
     """
     operators = operator_report(spark, source, month=month, unmatched=unmatched)
-    in_file_order = [F.asc_nulls_last(name) for name in OPERATOR]
-    members = with_running_totals(
-        club_table(operators, month, club), [], in_file_order, {"row_no": F.lit(1)}
+    members = checkpoint(club_table(operators, month, club))
+    in_file_order = [F.asc_nulls_last(name) for name in CLUB_LAYOUT.order]
+    numbered, _ = together(
+        spark,
+        lambda: with_running_totals(members, [], in_file_order, {"row_no": F.lit(1)}),
+        lambda: write_reports(members, [month], CLUB_LAYOUT, dialect, output),
     )
-    write_reports(members, [month], CLUB_LAYOUT, dialect, output)
-    return members.select("row_no", *CLUB_LAYOUT.headings)
+    return numbered.select("row_no", *CLUB_LAYOUT.headings)
 
 
 def operator_detail(
@@ -107,9 +131,12 @@ def operator_csv_dialects(
     output = output or new_folder(spark)
     fields = [counts.schema[name] for name in OPERATORS_LAYOUT.headings]
 
-    records = []
-    for dialect in Dialect:
+    def write(dialect: Dialect) -> None:
         write_reports(counts, months, OPERATORS_LAYOUT, dialect, f"{output}/{dialect.value}")
-        record = csv_record(fields, dialect).alias("csv_record")
-        records.append(F.struct(F.lit(dialect.value).alias("dialect"), "month_stamp", record))
-    return counts.select(F.inline(F.array(*records)))
+
+    def record(dialect: Dialect) -> Column:
+        text = csv_record(fields, dialect).alias("csv_record")
+        return F.struct(F.lit(dialect.value).alias("dialect"), "month_stamp", text)
+
+    together(spark, *[partial(write, dialect) for dialect in Dialect])
+    return counts.select(F.inline(F.array(*map(record, Dialect))))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.functions.dates import days_from
 from punctua.functions.punctuality import total
-from punctua.operators.counts import count_facts_by_day, with_every_month
+from punctua.operators.counts import count_facts_by_day, pool, with_every_month
 from punctua.operators.lookups import ROUTE, with_dates, with_routes
 from punctua.periods import Month, Period
 from punctua.sources.warehouse import Source, Warehouse
@@ -104,3 +104,24 @@ def route_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
         F.date_sub(next_day, 1).alias("gap_end"),
         (F.datediff(next_day, "calendar_date") - 1).alias("gap_days"),
     ).where(F.col("gap_days") > 0)
+
+
+def daily_volume_check(
+    spark: SparkSession, source: Source, *, min_ratio: float = 0.5, max_ratio: float = 1.5
+) -> DataFrame:
+    """Flag days that were loaded only in part, or twice, which a yes-or-no check lets through.
+
+    Each day with facts is compared with ``usual_rows``, the median of its month's days of the
+    same type. Its ``verdict`` is ``low``, ``high`` or ``normal``.
+    """
+    warehouse = Warehouse.open(spark, source)
+    per_key = count_facts_by_day(warehouse.facts(), warehouse.dates)
+    days = pool(per_key, "month_stamp", "calendar_date", "day_type", columns=["fact_rows"])
+    usual = F.median("fact_rows").over(Window.partitionBy("month_stamp", "day_type"))
+    ratio = F.col("fact_rows") / F.col("usual_rows")
+    verdict = F.when(ratio < min_ratio, "low").when(ratio > max_ratio, "high").otherwise("normal")
+    return (
+        days.withColumn("usual_rows", usual)
+        .withColumns({"volume_ratio": ratio, "verdict": verdict})
+        .drop("month_stamp")
+    )

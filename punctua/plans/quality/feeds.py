@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua.functions.punctuality import VARIANCE, total
-from punctua.operators.departures import having
+from punctua.functions.punctuality import VARIANCE, is_on_time, is_plausible, total, widened
+from punctua.operators.departures import dated_departures, having
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.lookups import with_dates
+from punctua.operators.lookups import MONTH, with_dates, with_month_stamp
 from punctua.operators.runs import start_of_longest, with_run_number
 from punctua.sources.warehouse import Source, Warehouse
 
+HOUR_SECS, DAY_SECS = 3_600, 86_400
+
 
 def unmeasured_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     """Find vehicles whose units fail to measure departures, and for how many working days in a row.
@@ -67,3 +69,29 @@ def load_lag_profile(
             percentile("lag", settled_percent).alias("settled_after_days"),
         )
     )
+
+
+def clock_faults(spark: SparkSession, source: Source, *, tolerance_secs: int = 900) -> DataFrame:
+    """Find vehicles whose clocks put departures an hour or a day off, at their operators' cost.
+
+    One row per vehicle and month with implausible departures, those more than half an hour off.
+    ``hour_off`` and ``day_off`` count the ones within the tolerance of such a slip, and
+    ``on_time_if_reset`` how many of these would be on time without it.
+    """
+    variance = widened(VARIANCE)
+    hour_off, day_off = (
+        F.abs(F.abs(variance) - secs) <= tolerance_secs for secs in (HOUR_SECS, DAY_SECS)
+    )
+    slip = F.signum(variance) * F.when(hour_off, HOUR_SECS).when(day_off, DAY_SECS)
+    months = (
+        having(dated_departures(Warehouse.open(spark, source)), "vehicle_key")
+        .groupBy("vehicle_key", MONTH)
+        .agg(
+            F.count("*").alias("departures"),
+            F.count_if(~is_plausible()).alias("implausible"),
+            F.count_if(hour_off).alias("hour_off"),
+            F.count_if(day_off).alias("day_off"),
+            F.count_if(is_on_time(variance - slip)).alias("on_time_if_reset"),
+        )
+    )
+    return with_month_stamp(months.where("implausible > 0"))

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.functions.punctuality import class_name, share, total
-from punctua.operators.counts import count_classes, literal_rows, pool
-from punctua.operators.departures import to_departures
-from punctua.operators.lookups import OPERATOR, join_null_safe, with_dates, with_operators
+from punctua.operators.counts import literal_rows, pool
+from punctua.operators.lookups import MONTH, join_on_key, with_dates, with_month_stamp
 from punctua.operators.versions import latest_facts
 from punctua.periods import Month
+from punctua.plans.monthly.operators import compare_operators
 from punctua.rules import STANDARD_CLUB, ClubRule, Unmatched
 from punctua.sources import schemas
 from punctua.sources.warehouse import Source, Warehouse
@@ -26,38 +26,28 @@ DIMENSIONS = {
 }
 
 
-def _key_usage(warehouse: Warehouse) -> DataFrame:
-    """Per ``key_column`` and ``key``, null included: its ``fact_rows`` and ``dimension_rows``."""
-    in_facts = (
-        warehouse.facts()
-        .unpivot([], list(DIMENSIONS), "key_column", "key")
-        .groupBy("key_column", "key")
-        .agg(F.count("*").alias("fact_rows"))
-    )
-    in_dimensions = [
-        warehouse.table(table).select(
-            F.lit(key).alias("key_column"), F.col(key).alias("key"), F.lit(1).alias("dimension_rows")
-        )
-        for key, table in DIMENSIONS.items()
-    ]
-    every_column = literal_rows(warehouse.spark, "key_column", list(DIMENSIONS))
-    stacked = reduce(
-        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
-        [in_facts, *in_dimensions, every_column],
-    )
-    return pool(stacked, "key_column", "key", columns=["fact_rows", "dimension_rows"])
+def _key_usage(warehouse: Warehouse, key: str, dimension: schemas.Table) -> DataFrame:
+    """Partial counts of a key's values among the facts and in their dimension."""
+    in_facts = warehouse.facts().groupBy(key).count().selectExpr(key, "count", "0")
+    in_dimension = warehouse.table(dimension).selectExpr(key, "0", "1")
+    usage = in_facts.union(in_dimension).toDF("key", "fact_rows", "dimension_rows")
+    return usage.withColumn("dimension", F.lit(dimension.name))
 
 
 def key_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Find the null, unknown and repeated keys that would drop or multiply departures.
 
-    One row per dimension. All four are audited in one pass over the facts and without a join.
+    One row per dimension. Each key column of the facts is read once, and nothing is joined.
     """
-    names = [F.lit(text) for key, table in DIMENSIONS.items() for text in (key, table.name)]
+    warehouse = Warehouse.open(spark, source)
+    warehouse.check(*schemas.STAR)
+    usages = [_key_usage(warehouse, key, table) for key, table in DIMENSIONS.items()]
+    names = literal_rows(spark, "dimension", [table.name for table in DIMENSIONS.values()])
+    usage = reduce(DataFrame.union, usages).unionByName(names, allowMissingColumns=True)
     facts, matches = F.col("fact_rows"), F.col("dimension_rows")
     return (
-        _key_usage(Warehouse.open(spark, source))
-        .groupBy(F.create_map(*names)[F.col("key_column")].alias("dimension"))
+        pool(usage, "dimension", "key", columns=["fact_rows", "dimension_rows"])
+        .groupBy("dimension")
         .agg(
             total(facts, where=F.col("key").isNull()).alias("null_key_facts"),
             total(facts, where=matches == 0).alias("unmatched_facts"),
@@ -86,13 +76,13 @@ def exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise(F.coalesce(class_name(), F.lit("unmeasured")))
     )
     facts = with_dates(warehouse.facts(), warehouse.dates, Unmatched.KEEP)
-    month_rows = F.sum("fact_rows").over(Window.partitionBy("month_stamp"))
-    return (
-        join_null_safe(facts, patterns, ["pattern_key"], "left")
-        .groupBy("month_stamp", outcome.alias("outcome"))
+    outcomes = (
+        join_on_key(facts, patterns, "pattern_key", "left")
+        .groupBy(MONTH, outcome.alias("outcome"))
         .agg(F.count("*").alias("fact_rows"))
-        .withColumn("month_share", share("fact_rows", month_rows))
     )
+    month_rows = F.sum("fact_rows").over(Window.partitionBy("month_stamp"))
+    return with_month_stamp(outcomes).withColumn("month_share", share("fact_rows", month_rows))
 
 
 def repeated_rows_impact(
@@ -108,23 +98,5 @@ def repeated_rows_impact(
     an event to another day, so versions are compared across all months.
     """
     warehouse = Warehouse.open(spark, source)
-    as_sent = warehouse.facts(month).select(*schemas.READING, F.lit(False).alias("latest"))
     newest = with_dates(latest_facts(warehouse.facts()), warehouse.dates.where(month.holds()))
-    both = as_sent.unionByName(newest.select(*schemas.READING, F.lit(True).alias("latest")))
-    by_user = count_classes(to_departures(both, warehouse.patterns), "user_key", "latest")
-
-    figures, latest = ("departures", "on_time"), F.col("latest")
-    return (
-        with_operators(by_user, warehouse.users)
-        .groupBy(*OPERATOR)
-        .agg(
-            *[total(name, where=~latest).alias(name) for name in figures],
-            *[total(name, where=latest).alias(f"latest_{name}") for name in figures],
-        )
-        .withColumns(
-            {
-                "in_club": club.admits(),
-                "latest_in_club": club.admits("latest_departures", "latest_on_time"),
-            }
-        )
-    )
+    return compare_operators(warehouse, warehouse.facts(month), newest, "latest_", club)

@@ -11,8 +11,8 @@ WITH runs AS (
 ), days AS (SELECT calendar_date AS day, count(*) AS n FROM facts GROUP BY 1)
 SELECT *, strftime(report_start, '%Y%m') AS month_stamp,
        date_diff('month', report_start, report_end)::INT AS report_months,
-       (SELECT coalesce(sum(n), 0)::BIGINT FROM days WHERE day >= report_start AND day < report_end)
-           AS report_facts,
-       (SELECT coalesce(sum(n), 0)::BIGINT FROM days WHERE day >= prior_start AND day < report_start)
-           AS prior_facts
+       (SELECT coalesce(sum(n), 0)::BIGINT FROM days
+        WHERE day >= report_start AND day < report_end) AS report_facts,
+       (SELECT coalesce(sum(n), 0)::BIGINT FROM days
+        WHERE day >= prior_start AND day < report_start) AS prior_facts
 FROM windows

@@ -29,15 +29,14 @@ def overlapping_logons(spark: SparkSession, source: Source) -> DataFrame:
         .join(warehouse.users.select("user_key"), "user_key", "semi")
     )
     pairs = overlapping_pairs(stints, ["user_key"], "start", "end", apart="vehicle_key")
-    a, b = F.least("earlier", "later"), F.greatest("earlier", "later")
     return pairs.select(
         "user_key",
-        a["vehicle_key"].alias("vehicle_a"),
-        a["trip_key"].alias("trip_a"),
-        b["vehicle_key"].alias("vehicle_b"),
-        b["trip_key"].alias("trip_b"),
-        F.col("later.start").alias("overlap_start"),
-        F.least("earlier.end", "later.end").alias("overlap_end"),
+        F.col("a.vehicle_key").alias("vehicle_a"),
+        F.col("a.trip_key").alias("trip_a"),
+        F.col("b.vehicle_key").alias("vehicle_b"),
+        F.col("b.trip_key").alias("trip_b"),
+        F.greatest("a.start", "b.start").alias("overlap_start"),
+        F.least("a.end", "b.end").alias("overlap_end"),
     )
 
 

@@ -21,7 +21,7 @@ from punctua.functions.punctuality import (
 from punctua.operators.counts import count_classes, literal_rows
 from punctua.operators.departures import dated_departures, departures
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.lookups import ROUTE, with_dates, with_routes
+from punctua.operators.lookups import MONTH, ROUTE, with_dates, with_month_stamp, with_routes
 from punctua.periods import Month
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -36,7 +36,7 @@ def punctuality_cube(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     daily = count_classes(departures(warehouse), "date_key", "route_key")
-    cells = with_routes(with_dates(daily, warehouse.dates), warehouse.routes)
+    cells = with_month_stamp(with_routes(with_dates(daily, warehouse.dates), warehouse.routes))
     # A cube of no rows has no grand total; one row without counts makes sure that there is one.
     seeded = cells.unionByName(literal_rows(spark, "month_stamp", [""]), allowMissingColumns=True)
     level = F.grouping_id().cast("int").alias("grouping_level")
@@ -68,8 +68,8 @@ def variance_percentiles(
     """
     warehouse = Warehouse.open(spark, source)
     routed = with_routes(dated_departures(warehouse), warehouse.routes)
-    group = ("month_stamp", ROUTE)
-    return (
+    group = (MONTH, ROUTE)
+    return with_month_stamp(
         cumulative_histogram(routed, group, VARIANCE)
         .groupBy(*group)
         .agg(

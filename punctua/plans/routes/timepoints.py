@@ -9,10 +9,9 @@ from punctua.functions.punctuality import VARIANCE, is_on_time, share, total, wi
 from punctua.operators.components import with_components
 from punctua.operators.counts import count_classes
 from punctua.operators.departures import dated_departures, departures, having
-from punctua.operators.lookups import ROUTE, join_null_safe, with_routes
+from punctua.operators.lookups import MONTH, ROUTE, join_null_safe, with_month_stamp, with_routes
 from punctua.operators.ordering import top_per_group
-from punctua.operators.visits import with_previous_stop
-from punctua.scratch import materialize
+from punctua.scratch import checkpoint, materialize
 from punctua.sources.warehouse import Source, Warehouse
 
 
@@ -25,7 +24,8 @@ def worst_timepoints(spark: SparkSession, source: Source, *, places: int = 3) ->
     routed = with_routes(having(dated_departures(warehouse), "timepoint_key"), warehouse.routes)
     group = ("month_stamp", ROUTE)
     misses = F.col("early") + F.col("late")
-    missed = count_classes(routed, *group, "timepoint_key").where(misses > 0)
+    counts = with_month_stamp(count_classes(routed, MONTH, ROUTE, "timepoint_key"))
+    missed = checkpoint(counts.where(misses > 0))
     worst = top_per_group(missed, group, [misses.desc(), "timepoint_key"], places)
     routes = missed.groupBy(*group).agg(total(misses).alias("route_misses"))
     return join_null_safe(worst, routes, group).select(
@@ -66,11 +66,30 @@ def schedule_retiming(
             F.count_if(is_on_time()).alias("on_time"),
             F.array_max(F.array(*candidates)).alias("best"),
         )
-        .withColumns({"best_shift_secs": F.col("best.shift"), "best_on_time": F.col("best.on_time")})
+        .withColumn("best_shift_secs", F.col("best.shift"))
+        .withColumn("best_on_time", F.col("best.on_time"))
         .drop("best")
     )
 
 
+def _neighbour_edges(calls: DataFrame) -> DataFrame:
+    """Edges that connect the timepoints at successive stop numbers of a trip.
+
+    Dirty data puts several timepoints at one stop number. Linking each to the smallest one at the
+    stops before and after connects them just as all the pairs would.
+    """
+    stop = ["trip_key", "stop_sequence"]
+    distinct = calls.select(*stop, "timepoint_key").distinct()
+    place = F.col("stop_sequence").cast("long")
+    hubs = (
+        distinct.groupBy(*stop)
+        .agg(F.min("timepoint_key").alias("hub"))
+        .select("trip_key", F.explode(F.array(place - 1, place + 1)).alias("place"), "hub")
+    )
+    beside = distinct.withColumn("place", place).join(hubs, ["trip_key", "place"])
+    return beside.select("timepoint_key", "hub")
+
+
 def late_corridors(
     spark: SparkSession, source: Source, *, min_departures: int = 20, min_late_share: float = 0.1
 ) -> DataFrame:
@@ -85,17 +104,11 @@ def late_corridors(
         .where((F.col("departures") >= min_departures) & (share("late") >= min_late_share))
         .select("timepoint_key", "departures", "late")
     )
-    calls = (
-        having(stops, "trip_key", "stop_sequence")
-        .join(troubled, "timepoint_key", "semi")
-        .select("trip_key", "stop_sequence", "timepoint_key")
-        .distinct()
-    )
-    neighbours = with_previous_stop(calls, ["trip_key"], ["timepoint_key"])
+    calls = having(stops, "trip_key", "stop_sequence").join(troubled, "timepoint_key", "semi")
     return with_components(
         troubled,
         "timepoint_key",
-        neighbours.select("previous_timepoint_key", "timepoint_key"),
+        _neighbour_edges(calls),
         F.min("timepoint_key").alias("corridor_key"),
         F.count("*").alias("corridor_size"),
         total("late").alias("corridor_late"),

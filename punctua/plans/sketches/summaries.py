@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE, is_late, total
 from punctua.operators.departures import departures, having
-from punctua.operators.lookups import OPERATOR, with_dates, with_operators
+from punctua.operators.lookups import MONTH, OPERATOR, with_dates, with_month_stamp, with_operators
 from punctua.sinks.publishing import publish_table
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -17,29 +17,36 @@ ALL_MONTHS = "ALL"
 COUNTED_KEYS = {"trips": "trip_key", "users": "user_key", "vehicles": "vehicle_key"}
 # 2**14 registers take 16 KB at most and give a standard error of 0.8%.
 HLL_REGISTER_BITS = 14
+# Such a sketch keeps some 3,000 values, and 99% of its answers are within 0.3% of the true rank.
+KLL_SIZE = 1000
 
 
 def approx_variance_quantiles(
-    spark: SparkSession,
-    source: Source,
-    *,
-    percents: Sequence[int] = (5, 50, 95),
-    rank_error: float = 0.005,
+    spark: SparkSession, source: Source, *, percents: Sequence[int] = (5, 50, 95)
 ) -> DataFrame:
     """Estimate each operator's median and tails of seconds off schedule over the whole history.
 
-    Every estimate is one of the operator's own values, and its rank is off by at most
-    ``rank_error`` of their departures. Tasks exchange summaries, not values.
+    Every estimate is one of the operator's own values, within 1% of the true rank. Sketches are
+    built per user key and merged per operator, so only they meet the staff table. They are
+    randomised: above ``KLL_SIZE`` departures, two runs may differ within that error.
     """
     warehouse = Warehouse.open(spark, source)
-    fractions = [percent / 100 for percent in percents]
-    quantiles = F.percentile_approx(VARIANCE, fractions, round(1 / rank_error))
+    measured = departures(warehouse)
+    by_user = measured.groupBy("user_key").agg(
+        F.kll_sketch_agg_double(F.col(VARIANCE).cast("double"), KLL_SIZE).alias("sketch")
+    )
+    sketch = F.kll_merge_agg_double("sketch")
+    quantiles = {
+        f"p{percent:02d}_secs": F.kll_sketch_get_quantile_double(sketch, F.lit(percent / 100))
+        for percent in percents
+    }
+    seconds = measured.schema[VARIANCE].dataType
     return (
-        with_operators(departures(warehouse), warehouse.users)
+        with_operators(by_user, warehouse.users)
         .groupBy(*OPERATOR)
         .agg(
-            F.count("*").alias("departures"),
-            *[quantiles[i].alias(f"p{percent:02d}_secs") for i, percent in enumerate(percents)],
+            F.kll_sketch_get_n_double(sketch).alias("departures"),
+            *[quantile.cast(seconds).alias(name) for name, quantile in quantiles.items()],
         )
     )
 
@@ -49,8 +56,8 @@ def summarize_route_months(facts: DataFrame, dates: DataFrame) -> DataFrame:
     sketches = [
         F.hll_sketch_agg(key, HLL_REGISTER_BITS).alias(name) for name, key in COUNTED_KEYS.items()
     ]
-    months = with_dates(facts, dates).groupBy("route_key", "month_stamp")
-    return months.agg(F.count("*").alias("fact_rows"), *sketches)
+    months = with_dates(facts, dates).groupBy("route_key", MONTH)
+    return with_month_stamp(months.agg(F.count("*").alias("fact_rows"), *sketches))
 
 
 def estimate_distinct(summaries: DataFrame) -> DataFrame:

@@ -33,6 +33,9 @@ class MinimumChange:
         since, minimum = text.split("=")
         return cls(date.fromisoformat(since), int(minimum))
 
+    def __str__(self) -> str:
+        return f"{self.since}={self.min_departures}"
+
 
 # The lowered minimum of summer 2020, and the days on which each change took effect.
 LOWERED_MIN_DEPARTURES = 300
@@ -79,15 +82,15 @@ class ClubRule:
         if not 0 <= self.min_share <= 1:
             raise ValueError(f"min_share is a fraction from 0 to 1, not {self.min_share}")
 
-    def share_suffices(self, departures: str = "departures", on_time: str = "on_time") -> Column:
-        """Whether the unrounded on-time share of two count columns is high enough. Never null."""
-        share = F.try_divide(on_time, departures)
+    def share_suffices(self, prefix: str = "") -> Column:
+        """Whether the unrounded share of ``on_time`` in ``departures`` is enough. Never null."""
+        share = F.try_divide(f"{prefix}on_time", f"{prefix}departures")
         suffices = share > self.min_share if self.strict else share >= self.min_share
         return F.coalesce(suffices, F.lit(False))
 
-    def admits(self, departures: str = "departures", on_time: str = "on_time") -> Column:
-        """Whether two count columns meet both thresholds."""
-        return (F.col(departures) >= self.min_departures) & self.share_suffices(departures, on_time)
+    def admits(self, prefix: str = "") -> Column:
+        """Whether the columns ``<prefix>departures`` and ``<prefix>on_time`` meet both tests."""
+        return (F.col(f"{prefix}departures") >= self.min_departures) & self.share_suffices(prefix)
 
 
 STANDARD_CLUB = ClubRule()

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from punctua.folder import Folder
 from punctua.functions.csv_text import NULL_TEXT, csv_header, csv_record
 from punctua.periods import Month
 from punctua.rules import Dialect
 from punctua.scratch import new_folder
-from punctua.sinks.folder import Folder
 from punctua.sinks.publishing import publish
 
 # Options that make Spark's CSV writer produce the minimal dialect. Unless the comment character

@@ -7,12 +7,14 @@ restated figure can be traced.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from punctua.concurrency import together
+from punctua.folder import Folder
 from punctua.scratch import new_folder
-from punctua.sinks.folder import Folder
 
 PREVIOUS = "_previous"
 
@@ -36,3 +38,13 @@ def publish_table(
         rows.write.partitionBy(*partition_by).parquet(folder.path(f"{drafts}/{name}"))
         path = publish(folder, f"{drafts}/{name}", name)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def publish_tables(
+    spark: SparkSession, tables: Mapping[str, DataFrame], output: str | None
+) -> list[DataFrame]:
+    """Write several named tables into one folder at the same time."""
+    output = output or new_folder(spark)
+    return together(
+        spark, *[partial(publish_table, rows, output, name) for name, rows in tables.items()]
+    )

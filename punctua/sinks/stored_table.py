@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from punctua.folder import Folder
 from punctua.scratch import new_folder
-from punctua.sinks.folder import Folder
 
 _VERSIONS = "_versions"
 _PARTITION = "table_partition"
@@ -117,8 +117,7 @@ class StoredTable:
         if self.holds(batch):
             return
         data = f"data/{self.version + 1:08d}-{uuid4().hex}"
-        # Rebalancing merges small partitions into few files and splits large ones among tasks.
-        placed = rows.withColumn(_PARTITION, self._partition()).hint("rebalance", _PARTITION)
+        placed = rows.withColumn(_PARTITION, self._partition())
         placed.write.partitionBy(_PARTITION).parquet(self._folder.path(data))
 
         kept = {name: held for name, held in self.partitions.items() if name not in partitions}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +99,10 @@ READING = ("adherence_key", "date_key", "pattern_key", "user_key", "route_key",
 
 # Columns that jobs compute with. The rest are only compared or printed, so any type will do.
 _ADMISSIBLE_TYPES = {
+    "date_key": (T.NumericType,),
+    "pattern_key": (T.NumericType,),
+    "user_key": (T.NumericType,),
+    "route_key": (T.NumericType,),
     VARIANCE: (T.NumericType,),
     "deadhead_ind": (T.NumericType, T.BooleanType),
     "calendar_date": (T.DateType, T.TimestampType, T.TimestampNTZType),
@@ -126,13 +131,12 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
     deadhead flag becomes 0 or 1, a NaN variance becomes null, a calendar date loses its time of
     day and a zoned timestamp becomes the session's wall-clock time.
     """
-    renamed = {
-        found: known
-        for found in rows.columns
-        for known in (*table.columns, *SPATIAL_COLUMNS)
-        if known not in rows.columns and same_name(found, known)
-    }
-    rows = rows.withColumnsRenamed(renamed).drop(*SPATIAL_COLUMNS)
+    names = rows.columns
+    for found, known in product(names, (*table.columns, *SPATIAL_COLUMNS)):
+        if same_name(found, known) and known in SPATIAL_COLUMNS:
+            rows = rows.drop(found)
+        elif same_name(found, known) and known not in names:
+            rows = rows.withColumnRenamed(found, known)
 
     missing = [name for name in table.required if name not in rows.columns]
     if missing:

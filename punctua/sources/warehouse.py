@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from punctua.concurrency import together
+from punctua.folder import Folder
 from punctua.periods import Period
 from punctua.sources import schemas
 from punctua.sources.schemas import Table, conform
@@ -17,11 +20,6 @@ CATALOG_PREFIX = "catalog:"
 MAX_LISTED_DATE_KEYS = 1000
 
 
-def file_name(table_name: str) -> str:
-    """A table's name in a warehouse folder, where it is one Parquet file or a folder of them."""
-    return f"{table_name}.parquet"
-
-
 class Warehouse:
     """The star schema and its two feeds, wherever they are kept.
 
@@ -48,11 +46,8 @@ class Warehouse:
         if isinstance(source, Warehouse):
             return source
         if str(source).startswith(CATALOG_PREFIX):
-            database = source.removeprefix(CATALOG_PREFIX)
-            return Warehouse(spark, lambda name: spark.table(f"{database}.{name}"), names)
-        return Warehouse(
-            spark, lambda name: spark.read.parquet(f"{source}/{file_name(name)}"), names
-        )
+            return CatalogWarehouse(spark, source.removeprefix(CATALOG_PREFIX), names)
+        return FolderWarehouse(spark, source, names)
 
     def replacing(self, table: Table, rows: DataFrame) -> Warehouse:
         """This warehouse with other rows for one table, such as an extract or corrected facts."""
@@ -71,10 +66,10 @@ class Warehouse:
             self._opened[table.name] = conform(self._read(self.name_of(table)), table)
         return self._opened[table.name]
 
-    def check_star(self) -> None:
-        """Check all five tables of the star now, so that a run stops before it writes anything."""
-        for table in schemas.STAR:
-            self.table(table)
+    def check(self, *tables: Table) -> None:
+        """Open and check several tables now, side by side."""
+        unopened = [table for table in tables if table.name not in self._opened]
+        together(self.spark, *[partial(self.table, table) for table in unopened])
 
     @property
     def dates(self) -> DataFrame:
@@ -104,15 +99,56 @@ class Warehouse:
         """
         if period is None:
             return self.table(schemas.FACTS)
+        self.check(schemas.FACTS, schemas.DATES)
         keys = self.dates.where(period.holds()).select("date_key")
         listed = keys.limit(MAX_LISTED_DATE_KEYS + 1).collect()
         if len(listed) > MAX_LISTED_DATE_KEYS:
             facts = self.facts()
             return facts.join(keys, facts["date_key"] == keys["date_key"], "left_semi")
-        return self._facts_of_days(sorted({row.date_key for row in listed}))
+        if not listed:
+            return self.facts().limit(0)
+        return self._facts_of_days(sorted({int(row.date_key) for row in listed}))
 
     def _facts_of_days(self, date_keys: Sequence[int]) -> DataFrame:
-        return self.facts().where(F.col("date_key").isin(*date_keys))
+        return self.facts().where(f"date_key IN ({', '.join(map(str, date_keys))})")
+
+    def stream(self, table: Table, max_files: int) -> DataFrame:
+        """A table's known columns as a stream, taking at most ``max_files`` files per batch."""
+        raise TypeError("only a warehouse in a folder or a catalog can be read as a stream")
+
+
+class FolderWarehouse(Warehouse):
+    """A folder in which each table is ``<name>.parquet``: one file or a folder of them."""
+
+    def __init__(
+        self, spark: SparkSession, location: str, names: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(
+            spark, lambda name: spark.read.parquet(f"{location}/{name}.parquet"), names
+        )
+        self._location = location
+
+    def stream(self, table: Table, max_files: int) -> DataFrame:
+        folder, name = Folder(self.spark, self._location), f"{self.name_of(table)}.parquet"
+        # The file source takes a folder or a pattern, so a lone file is given as a pattern.
+        path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
+        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)
+        return reader.schema(table.ddl).parquet(path)
+
+
+class CatalogWarehouse(Warehouse):
+    """A database of the session's catalog."""
+
+    def __init__(
+        self, spark: SparkSession, database: str, names: Mapping[str, str] | None = None
+    ) -> None:
+        super().__init__(spark, lambda name: spark.table(f"{database}.{name}"), names)
+        self._database = database
+
+    def stream(self, table: Table, max_files: int) -> DataFrame:
+        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)
+        rows = conform(reader.table(f"{self._database}.{self.name_of(table)}"), table)
+        return rows.to(StructType.fromDDL(table.ddl))
 
 
 Source = str | Warehouse

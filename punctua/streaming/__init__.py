@@ -1,4 +1,4 @@
-"""Jobs that keep a table current while facts arrive as files in the source folder.
+"""Jobs that keep a table current while facts arrive in the warehouse as new files.
 
 Facts arrive up to weeks late and none may be dropped, so no job sets a watermark. Where the state
 is no larger than the answer, it lives in Spark's state store. Where it would grow with the facts,

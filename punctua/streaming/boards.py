@@ -8,23 +8,30 @@ from pyspark.sql import functions as F
 from punctua.functions.punctuality import VARIANCE, class_name, is_late, share
 from punctua.operators.counts import count_by_operator, count_classes, pool
 from punctua.operators.departures import having, to_departures
-from punctua.operators.lookups import OPERATOR, ROUTE, with_dates, with_routes
+from punctua.operators.lookups import (
+    MONTH,
+    OPERATOR,
+    ROUTE,
+    with_dates,
+    with_month_stamp,
+    with_routes,
+)
 from punctua.operators.versions import keep_greatest
 from punctua.rules import STANDARD_CLUB, ClubRule
 from punctua.scratch import checkpoint
 from punctua.sinks.partitioning import WHOLE_TABLE, by_month
 from punctua.sinks.stored_table import Batch, StoredTable
 from punctua.sources.schemas import FACTS
-from punctua.sources.warehouse import Warehouse
-from punctua.streaming.runner import CATCH_UP, Pace, drive, drive_aggregate, read_feed
+from punctua.sources.warehouse import Source, Warehouse
+from punctua.streaming.runner import CATCH_UP, Pace, drive, drive_aggregate
 
 
 def stream_route_daily(
-    spark: SparkSession, source: str, *, pace: Pace = CATCH_UP, output: str | None = None
+    spark: SparkSession, source: Source, *, pace: Pace = CATCH_UP, output: str | None = None
 ) -> DataFrame:
     """Keep each route's daily class counts current in the table ``route_days``."""
     warehouse = Warehouse.open(spark, source)
-    departures = to_departures(read_feed(spark, source, FACTS, pace), warehouse.patterns)
+    departures = to_departures(warehouse.stream(FACTS, pace.max_files), warehouse.patterns)
     routed = with_routes(with_dates(departures, warehouse.dates), warehouse.routes)
     keys = ("calendar_date", ROUTE)
     days = count_classes(routed, *keys).withColumn("on_time_share", share())
@@ -34,7 +41,7 @@ def stream_route_daily(
 
 def stream_club_standings(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     club: ClubRule = STANDARD_CLUB,
     pace: Pace = CATCH_UP,
@@ -46,15 +53,15 @@ def stream_club_standings(
     counted by user key before it meets the staff table, and then added to the stored counts once.
     """
     warehouse = Warehouse.open(spark, source)
-    departures = to_departures(read_feed(spark, source, FACTS, pace), warehouse.patterns)
-    feed = with_dates(departures, warehouse.dates).select("month_stamp", "user_key", VARIANCE)
+    departures = to_departures(warehouse.stream(FACTS, pace.max_files), warehouse.patterns)
+    feed = with_dates(departures, warehouse.dates).select(MONTH, "user_key", VARIANCE)
 
     def judged(counts: DataFrame) -> DataFrame:
         pooled = pool(counts, "month_stamp", *OPERATOR, columns=["departures", "on_time"])
         return pooled.withColumn("in_club", club.admits())
 
     def standings(rows: DataFrame) -> DataFrame:
-        return judged(count_by_operator(rows, warehouse.users, "month_stamp"))
+        return judged(with_month_stamp(count_by_operator(rows, warehouse.users, MONTH)))
 
     def add(rows: DataFrame, batch: Batch) -> None:
         changes = checkpoint(standings(rows))
@@ -66,7 +73,7 @@ def stream_club_standings(
 
 def stream_late_alerts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     min_departures: int = 10,
     min_late_share: float = 0.5,
@@ -79,7 +86,7 @@ def stream_late_alerts(
     from the table ``late_alerts`` when facts that arrive later overturn it.
     """
     warehouse = Warehouse.open(spark, source)
-    facts = having(read_feed(spark, source, FACTS, pace), "scheduled_at")
+    facts = having(warehouse.stream(FACTS, pace.max_files), "scheduled_at")
     left_at = F.col("scheduled_at") + F.col(VARIANCE).cast("interval second")
     hours = (
         with_routes(to_departures(facts, warehouse.patterns), warehouse.routes)
@@ -94,13 +101,14 @@ def stream_late_alerts(
 
 
 def stream_vehicle_status(
-    spark: SparkSession, source: str, *, pace: Pace = CATCH_UP, output: str | None = None
+    spark: SparkSession, source: Source, *, pace: Pace = CATCH_UP, output: str | None = None
 ) -> DataFrame:
     """Keep each vehicle's last measured timepoint and its class in the table ``vehicle_status``.
 
     Last means last in the timetable, so an old fact that arrives late never replaces a newer one.
     """
-    facts = having(read_feed(spark, source, FACTS, pace), "vehicle_key", "scheduled_at", VARIANCE)
+    warehouse = Warehouse.open(spark, source)
+    facts = having(warehouse.stream(FACTS, pace.max_files), "vehicle_key", "scheduled_at", VARIANCE)
     precedence = ["scheduled_at", "loaded_at", VARIANCE, "timepoint_key"]
     board = keep_greatest(facts, ["vehicle_key"], precedence).select(
         "vehicle_key", "scheduled_at", "timepoint_key", VARIANCE, class_name().alias("punctuality")

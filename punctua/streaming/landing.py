@@ -16,7 +16,8 @@ from punctua.scratch import checkpoint, new_folder
 from punctua.sinks.partitioning import by_key_block, by_month
 from punctua.sinks.stored_table import Batch, StoredTable
 from punctua.sources.schemas import CORRECTIONS, FACTS, READING
-from punctua.streaming.runner import CATCH_UP, Pace, drive, read_feed
+from punctua.sources.warehouse import Source, Warehouse
+from punctua.streaming.runner import CATCH_UP, Pace, drive
 
 
 def _near(table: StoredTable, rows: DataFrame) -> DataFrame:
@@ -26,12 +27,12 @@ def _near(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The distinct rows that a table lacks. Copies are reduced inside each task first."""
-    return join_null_safe(rows, _near(table, rows), rows.columns, "anti").distinct()
+    return join_null_safe(rows.distinct(), _near(table, rows), rows.columns, "anti")
 
 
 def stream_drop_resent(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     keys_per_block: int = defaults.KEYS_PER_BLOCK,
     pace: Pace = CATCH_UP,
@@ -42,8 +43,9 @@ def stream_drop_resent(
     A row sent again with another value is a new reading. The table is its own record of what has
     been seen, so copies may arrive any time apart.
     """
-    feed = read_feed(spark, source, FACTS, pace).select(*READING)
-    table = StoredTable.like(feed, output, "readings", by_key_block("adherence_key", keys_per_block))
+    feed = Warehouse.open(spark, source).stream(FACTS, pace.max_files).select(*READING)
+    blocks = by_key_block("adherence_key", keys_per_block)
+    table = StoredTable.like(feed, output, "readings", blocks)
     return drive(feed, table, lambda rows, batch: table.append(_unseen(rows, table), batch), pace)
 
 
@@ -69,7 +71,7 @@ def match_corrections(
 
 def stream_correction_matches(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     days_before: int = 1,
     days_after: int = 30,
@@ -82,13 +84,14 @@ def stream_correction_matches(
     A correction matches the fact rows of its event if it was entered from ``days_before`` before
     to ``days_after`` after their load. Both feeds are remembered in tables next to the log.
     """
+    warehouse = Warehouse.open(spark, source)
     output = output or new_folder(spark)
     reach = timedelta(days=days_before), timedelta(days=days_after)
-    facts = read_feed(spark, source, FACTS, pace).select(
+    facts = warehouse.stream(FACTS, pace.max_files).select(
         "adherence_key", "loaded_at", F.col(VARIANCE).alias("old_variance_secs")
     )
     corrections = (
-        read_feed(spark, source, CORRECTIONS, pace)
+        warehouse.stream(CORRECTIONS, pace.max_files)
         .where(is_usable())
         .withColumnRenamed(VARIANCE, "new_variance_secs")
         .drop("user_key")

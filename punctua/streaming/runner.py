@@ -1,18 +1,15 @@
-"""Reading a feed as a stream and driving it into a stored table."""
+"""Driving a stream into a stored table."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 
 from punctua.operators.versions import upsert
 from punctua.scratch import checkpoint
-from punctua.sinks.folder import Folder
 from punctua.sinks.stored_table import Batch, StoredTable
-from punctua.sources.schemas import Table
-from punctua.sources.warehouse import file_name
 
 
 @dataclass(frozen=True)
@@ -30,15 +27,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def read_feed(spark: SparkSession, source: str, table: Table, pace: Pace) -> DataFrame:
-    """A table of the source folder as a stream with its declared schema."""
-    folder, name = Folder(spark, source), file_name(table.name)
-    # The file source takes a folder or a pattern, so a lone file is given as a pattern for itself.
-    path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
-    reader = spark.readStream.schema(table.ddl).option("maxFilesPerTrigger", pace.max_files)
-    return reader.parquet(path)
-
-
 def drive(
     stream: DataFrame,
     table: StoredTable,
@@ -81,7 +69,8 @@ def drive_aggregate(
 
     def combine(stored: DataFrame, changes: DataFrame) -> DataFrame:
         merged = upsert(stored, changes, keys)
-        return merged if keep is None else merged.where(keep)
+        # Rebalancing keeps the number of files from following that of the state's partitions.
+        return (merged if keep is None else merged.where(keep)).hint("rebalance")
 
     return drive(
         aggregate, table, lambda rows, _: table.merge(checkpoint(rows), combine), pace, "update"

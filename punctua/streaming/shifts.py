@@ -14,7 +14,8 @@ from punctua.scratch import checkpoint
 from punctua.sinks.partitioning import by_month
 from punctua.sinks.stored_table import Batch, StoredTable
 from punctua.sources.schemas import FACTS
-from punctua.streaming.runner import CATCH_UP, Pace, drive, read_feed
+from punctua.sources.warehouse import Source, Warehouse
+from punctua.streaming.runner import CATCH_UP, Pace, drive
 
 SEAT = ("user_key", "vehicle_key")
 FIGURES = ("fact_rows", "measured", "on_time")
@@ -58,7 +59,7 @@ def join_pieces(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
 
 def stream_operator_shifts(
     spark: SparkSession,
-    source: str,
+    source: Source,
     *,
     max_gap_minutes: int = 30,
     pace: Pace = CATCH_UP,
@@ -70,9 +71,8 @@ def stream_operator_shifts(
     are filed under the month they end in, so a batch reopens only the months it can reach back to.
     """
     max_gap = timedelta(minutes=max_gap_minutes)
-    feed = having(read_feed(spark, source, FACTS, pace), *SEAT, "scheduled_at").select(
-        *SEAT, "scheduled_at", VARIANCE
-    )
+    facts = Warehouse.open(spark, source).stream(FACTS, pace.max_files)
+    feed = having(facts, *SEAT, "scheduled_at").select(*SEAT, "scheduled_at", VARIANCE)
 
     def extend(rows: DataFrame, batch: Batch) -> None:
         pieces = checkpoint(shift_pieces(rows, max_gap))

@@ -56,10 +56,12 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, source: str) -> None:
-    """The result has the statement's column names, types and rows."""
+def assert_matches_sql(result: DataFrame, statement: str, source: str) -> int:
+    """The result has the statement's column names, types and rows. Returns how many rows."""
     with connect(source) as connection:
         cursor = connection.execute(statement)
         columns = [(name, SPARK_TYPES[str(kind)]) for name, kind, *_ in cursor.description]
         assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(rows_of(result), cursor.fetchall())
+        expected = cursor.fetchall()
+    assert_same_rows(rows_of(result), expected)
+    return len(expected)
