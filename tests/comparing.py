@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
 
+from punctua.definitions import COMMON_TABLES
+
 SPARK_TYPES = {
     "BIGINT": "bigint",
     "BOOLEAN": "boolean",
@@ -28,6 +31,12 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def evaluate(select: str, source: str) -> list[tuple]:
+    """The rows of a statement that may use the definitions' common tables."""
+    with connect(source) as connection:
+        return connection.execute(COMMON_TABLES.read_text() + select).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result's rows as plain tuples in a fixed order, nulls first."""
     return in_order(map(tuple, result.collect()))
@@ -65,3 +74,17 @@ def assert_matches_sql(result: DataFrame, statement: str, source: str) -> int:
         expected = cursor.fetchall()
     assert_same_rows(rows_of(result), expected)
     return len(expected)
+
+
+def exported_records(folder: Path) -> list[dict[str, str]]:
+    """The records of a folder of CSV files, parsed without Spark."""
+    records = []
+    for part in sorted(folder.glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
+def published(folder: Path) -> list[str]:
+    """The names in an output folder that a reader sees."""
+    return sorted(path.name for path in folder.iterdir() if path.name[0] not in "._")

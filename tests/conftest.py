@@ -43,6 +43,11 @@ def sample(data_dir):
     return str(data_dir / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_sample(data_dir):
+    return str(data_dir / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def hostile(tmp_path_factory):
     return write_hostile_warehouse(tmp_path_factory.mktemp("hostile"))
@@ -56,3 +61,21 @@ def empty(tmp_path_factory):
 @pytest.fixture
 def output(tmp_path):
     return tmp_path / "output"
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for the length of one test."""
+    original = {}
+
+    def change(values):
+        for key, value in values.items():
+            original.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield change
+    for key, value in original.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
