@@ -36,6 +36,10 @@ class Folder:
         """Whether an existing entry is a file rather than a folder."""
         return self._files.getFileStatus(self._entry(name)).isFile()
 
+    def size(self, name: str) -> int:
+        """The bytes in an existing file or folder."""
+        return self._files.getContentSummary(self._entry(name)).getLength()
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a folder, without those that Spark's readers treat as hidden."""
         if not self.exists(name):

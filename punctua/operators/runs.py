@@ -1,7 +1,7 @@
 """Unbroken runs in ordered series.
 
-A series is sorted in one task, so callers first reduce it to one row per month, day or scheduled
-time. Its length is then set by the calendar or the timetable, not by the number of facts.
+A group is sorted in one task, so callers pass groups that the calendar or the clock bounds: a row
+per month or day, or one slice of a day.
 """
 
 from __future__ import annotations

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE
 from punctua.operators.versions import keep_greatest
 
 PREVIOUS_VARIANCE = f"previous_{VARIANCE}"
-_BLOCK_BITS = 10
 
 
 def latest_visits(readings: DataFrame, visit: Sequence[str], *carried: str) -> DataFrame:
@@ -19,6 +18,11 @@ def latest_visits(readings: DataFrame, visit: Sequence[str], *carried: str) -> D
     return keep_greatest(readings, visit, ["loaded_at", VARIANCE, *carried]).drop("loaded_at")
 
 
+def stop_block(stop_number: Column) -> Column:
+    """Which block of 1,024 stop numbers a stop is in. A task orders one block of a trip at most."""
+    return F.shiftright(stop_number, 10)
+
+
 def with_previous_stop(visits: DataFrame, trip: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The visits whose trip has one at the stop number before, with its ``previous_`` columns.
 
@@ -26,7 +30,7 @@ def with_previous_stop(visits: DataFrame, trip: Sequence[str], columns: Sequence
     each with a copy of the visit just before it, so no trip is too long for a task.
     """
     place = F.col("stop_sequence").cast("long")
-    own_block, next_block = (F.shiftright(number, _BLOCK_BITS) for number in (place, place + 1))
+    own_block, next_block = stop_block(place), stop_block(place + 1)
     blocks = F.when(own_block == next_block, F.array(own_block)).otherwise(
         F.array(own_block, next_block)
     )

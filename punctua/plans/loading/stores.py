@@ -30,7 +30,10 @@ DAILY_KEYS = ("calendar_date", "user_key", "route_key")
 
 @dataclass(frozen=True, order=True)
 class LoadWindow:
-    """A batch of facts: those loaded from ``start`` up to but excluding ``end``."""
+    """A batch of facts: those loaded from ``start`` up to but excluding ``end``.
+
+    The defaults leave the window open at that side.
+    """
 
     start: datetime = datetime.min
     end: datetime = datetime.max
@@ -47,7 +50,8 @@ class LoadWindow:
     def holds(self) -> Column:
         """Whether a fact belongs to the batch."""
         loaded_at = F.col("loaded_at")
-        return (loaded_at >= clock_time(self.start)) & (loaded_at < clock_time(self.end))
+        begun = (loaded_at >= clock_time(self.start)) | F.lit(self.start == datetime.min)
+        return begun & ((loaded_at < clock_time(self.end)) | F.lit(self.end == datetime.max))
 
     def without(self, others: Sequence[LoadWindow]) -> list[LoadWindow]:
         """The stretches of this window that none of the others covers."""
@@ -84,7 +88,8 @@ def _count_window(table: StoredTable, departures: DataFrame, window: LoadWindow)
         last_load = counts.agg(F.max("last_load")).first()[0]
         if last_load is None:
             return
-        window = replace(window, end=last_load + timedelta(microseconds=1))
+        if last_load < datetime.max:
+            window = replace(window, end=last_load + timedelta(microseconds=1))
     table.merge(counts.drop("last_load"), _add_counts, Batch(str(window)))
 
 

@@ -11,6 +11,7 @@ from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import departures, having, with_service_patterns
 from punctua.operators.effects import SCORE, Effects, Factor, mean_step
 from punctua.operators.lookups import OPERATOR, with_dates, with_operators
+from punctua.operators.visits import stop_block
 from punctua.periods import Month
 from punctua.scratch import materialize
 from punctua.sources.warehouse import Source, Warehouse
@@ -32,17 +33,18 @@ CALIBRATION_FACTORS = (Factor(("method", "half_minute"), prior=2),)
 def _trip_offsets(facts: DataFrame) -> DataFrame:
     """Per stop of a trip: how far from usual the vehicle ran there, and at the stops around it.
 
-    ``offset`` ignores the stop's own reading, so measured stops show how good it is. The window
-    holds one row per stop number of one trip.
+    ``offset`` ignores the stop's own reading, so measured stops show how good it is. A window
+    holds one row per stop number, in a block of numbers longer than any real trip.
     """
     stops = (
         having(facts, *STOP)
         .groupBy(*STOP)
         .agg(F.avg(F.when(is_plausible(), F.col(VARIANCE) - F.col(SCORE))).alias("own_offset"))
+        .withColumn("block", stop_block(F.col("stop_sequence")))
     )
     place = F.col("stop_sequence").cast("double")
     known = F.when(F.col("own_offset").isNotNull(), F.struct(place.alias("place"), "own_offset"))
-    earlier = Window.partitionBy(*TRIP).rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(*TRIP, "block").rowsBetween(Window.unboundedPreceding, -1)
     flanked = stops.withColumns(
         {
             "before": F.last(known, True).over(earlier.orderBy("stop_sequence")),

@@ -5,16 +5,15 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.folder import Folder
 from punctua.periods import Month, Period
-from punctua.plans.monthly.layouts import ROUTE_COLUMNS, route_layout
+from punctua.plans.monthly.layouts import route_layout
 from punctua.plans.monthly.routes import route_key_months, route_table
 from punctua.rules import Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.csv_files import read_records, write_reports
+from punctua.sinks.csv_files import read_reports, write_reports
 from punctua.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -51,5 +50,4 @@ def monthly_backfill(
         write_reports(reports, pending, layout, Dialect.QUOTED, folder.location)
 
     paths = [folder.path(layout.file_name(month)) for month in months]
-    stamp = F.substring_index("_metadata.file_name", "_", 1).alias("month_stamp")
-    return read_records(spark, paths, ROUTE_COLUMNS, Dialect.QUOTED).select(stamp, *ROUTE_COLUMNS)
+    return read_reports(spark, paths, layout, Dialect.QUOTED)

@@ -21,9 +21,9 @@ from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, ROUTE_COLUM
 from punctua.plans.monthly.operators import club_table, detail_table
 from punctua.plans.monthly.routes import route_table
 from punctua.plans.quality.coverage import Coverage, measure_coverage
-from punctua.rules import BOARD_EDITION, MATCHED_EDITION, STANDARD_EDITION, Dialect, Edition
+from punctua.rules import BOARD_EDITION, MATCHED_EDITION, STANDARD_EDITION, Edition
 from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.csv_files import Layout, read_records, write_export, write_reports
+from punctua.sinks.csv_files import Layout, read_export, read_reports, write_export, write_reports
 from punctua.sources.schemas import STAR
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -66,8 +66,9 @@ class ClosedMonth:
     def receipt(self) -> DataFrame:
         """Per file: the records read back from it and the departures that they cover."""
         spark, dialect = self.club.rows.sparkSession, self.edition.dialect
-        club = read_records(spark, [self.club.path], list(CLUB_LAYOUT.headings), dialect)
-        routes = read_records(spark, [self.routes.path], ROUTE_COLUMNS, dialect)
+        club = read_reports(spark, [self.club.path], CLUB_LAYOUT, dialect)
+        layout = route_layout(self.edition.headings)
+        routes = read_reports(spark, [self.routes.path], layout, dialect)
         reports = ["club", "routes"]
         entries = [
             _entries(club, "club", 1, F.col("departures").cast("long")),
@@ -76,7 +77,7 @@ class ClosedMonth:
             _entries(self.routes.rows.where("is_total"), "routes", 0, F.col("departures")),
         ]
         if self.detail is not None:
-            detail = read_records(spark, [self.detail.path], ["first_field"], Dialect.MINIMAL)
+            detail = read_export(spark, self.detail.path, self.detail.rows.columns)
             reports.append("detail")
             entries.append(_entries(detail, "detail", 1, F.lit(1)))
 

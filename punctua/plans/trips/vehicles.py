@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctua.functions.dates import clock_slot, seconds_between
@@ -17,7 +18,7 @@ from punctua.operators.visits import latest_visits
 from punctua.sources.warehouse import Source, Warehouse
 
 # The stretch of a day that one task orders. It spreads the work and has no effect on results.
-SLICE = timedelta(minutes=15)
+SLICE = timedelta(hours=1)
 
 
 def layover_recovery(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,12 +55,25 @@ def layover_recovery(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _join_spells(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Unite each piece that has not ``recovered`` with those after it, up to one that has."""
+    # Going backwards in time files the piece that ends a spell under that spell.
+    runs = with_run_number(pieces, group, F.desc("started_at"), ~F.col("recovered"))
+    return runs.groupBy(*group, "run_number").agg(
+        F.min("started_at").alias("started_at"),
+        F.max("ended_at").alias("ended_at"),
+        F.min_by("origin_timepoint_key", "started_at").alias("origin_timepoint_key"),
+        F.sum("late_visits").alias("late_visits"),
+        F.max("peak_secs").alias("peak_secs"),
+        F.bool_or("recovered").alias("recovered"),
+    )
+
+
 def late_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each unbroken spell of lateness on a vehicle back to the timepoint where it began.
 
     A spell may cross trips but not service days; it is ``recovered`` if the day goes on after it.
-    Facts are first reduced to one per vehicle and scheduled time, so the series that one task
-    orders is no longer than a day's timetable, however many facts share the vehicle's key.
+    Spells are found hour by hour, and only those at the ends of an hour meet in the day's task.
     """
     warehouse = Warehouse.open(spark, source)
     vehicle_day = ("vehicle_key", "calendar_date")
@@ -67,22 +81,25 @@ def late_episodes(spark: SparkSession, source: Source) -> DataFrame:
     visits = latest_visits(
         with_dates(readings, warehouse.dates), [*vehicle_day, "scheduled_at"], "timepoint_key"
     )
-    late_at = F.when(is_late(), F.col("scheduled_at"))
-    # Going backwards in time files the visit that ends a spell under that spell.
-    return (
-        with_run_number(visits, vehicle_day, F.desc("scheduled_at"), is_late())
-        .groupBy(*vehicle_day, "run_number")
-        .agg(
-            F.min(late_at).alias("started_at"),
-            F.max(late_at).alias("ended_at"),
-            F.min_by("timepoint_key", late_at).alias("origin_timepoint_key"),
-            F.count(late_at).alias("late_visits"),
-            F.max(VARIANCE).alias("peak_secs"),
-            F.bool_or(~is_late()).alias("recovered"),
-        )
-        .where(F.col("late_visits") > 0)
-        .drop("run_number")
+    pieces = visits.select(
+        *vehicle_day,
+        clock_slot(F.col("scheduled_at"), SLICE).alias("slice"),
+        F.col("scheduled_at").alias("started_at"),
+        F.when(is_late(), F.col("scheduled_at")).alias("ended_at"),
+        F.col("timepoint_key").alias("origin_timepoint_key"),
+        is_late().cast("int").alias("late_visits"),
+        F.col(VARIANCE).alias("peak_secs"),
+        (~is_late()).alias("recovered"),
+    )
+    slice_start = F.min("started_at").over(Window.partitionBy(*vehicle_day, "slice"))
+    finished = F.col("recovered") & (F.col("started_at") > slice_start)
+    hourly = (
+        _join_spells(pieces, [*vehicle_day, "slice"])
+        .withColumn("finished_in", F.when(finished, F.col("slice")))
+        .where("late_visits > 0 OR finished_in IS NULL")
     )
+    spells = _join_spells(hourly, [*vehicle_day, "finished_in"])
+    return spells.where("late_visits > 0").drop("finished_in", "run_number")
 
 
 def headway_bunching(

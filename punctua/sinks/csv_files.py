@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from punctua.rules import Dialect
 from punctua.scratch import new_folder
 from punctua.sinks.publishing import publish
 
+# Joining a report's parts into one file is serial work, so it is done only up to this size.
+MAX_SINGLE_FILE_BYTES = 1 << 30
+
 # Options that make Spark's CSV writer produce the minimal dialect. Unless the comment character
 # is switched off, it also quotes a first field that starts with "#".
 _MINIMAL_WRITER = {
@@ -28,6 +33,7 @@ _MINIMAL_WRITER = {
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
+_READER = {"escape": '"', "multiLine": True, "lineSep": "\n"}
 
 
 @dataclass(frozen=True)
@@ -49,13 +55,24 @@ def _part_order(name: str) -> tuple[int, int]:
     return int(task), int(piece)
 
 
+def _assemble(folder: Folder, parts: str, header: str) -> str:
+    """Put the header before a folder of sorted parts and return the name of the result."""
+    names = sorted(folder.children(parts), key=_part_order)
+    if names and folder.size(parts) > MAX_SINGLE_FILE_BYTES:
+        folder.write(f"{parts}/header.txt", header)
+        return parts
+    folder.write(f"{parts}.csv", header, [f"{parts}/{name}" for name in names])
+    return f"{parts}.csv"
+
+
 def write_reports(
     rows: DataFrame, months: Sequence[Month], layout: Layout, dialect: Dialect, output: str | None
 ) -> list[str]:
     """Write one sorted CSV file for each month of ``rows.month_stamp`` and return their paths.
 
-    Executors sort and encode ranges of the rows in parallel. Only joining the finished parts into
-    the single file that a report must be is serial. A month without rows gets its header alone.
+    Executors sort and encode ranges of the rows in parallel, and the parts are then joined. Past
+    ``MAX_SINGLE_FILE_BYTES`` they are published as a folder instead, whose files in name order are
+    the report. A month without rows gets its header alone.
     """
     spark = rows.sparkSession
     folder = Folder(spark, output or new_folder(spark))
@@ -68,14 +85,33 @@ def write_reports(
         writer = in_order.select("month_stamp", record).write.partitionBy("month_stamp")
         writer.text(folder.path(f"{drafts}/parts"), compression="none", lineSep="\n")
         for month in months:
-            name = layout.file_name(month)
-            parts = f"{drafts}/parts/month_stamp={month.stamp}"
-            names = sorted(folder.children(parts), key=_part_order)
-            folder.write(f"{drafts}/{name}", header, [f"{parts}/{part}" for part in names])
-            paths.append(publish(folder, f"{drafts}/{name}", name))
+            draft = _assemble(folder, f"{drafts}/parts/month_stamp={month.stamp}", header)
+            paths.append(publish(folder, draft, layout.file_name(month)))
     return paths
 
 
+def _all_text(columns: Iterable[str]) -> str:
+    return ", ".join(f"`{name}` string" for name in columns)
+
+
+def read_reports(
+    spark: SparkSession, paths: Sequence[str], layout: Layout, dialect: Dialect
+) -> DataFrame:
+    """The data records of filed reports: their ``month_stamp``, then every field as text.
+
+    Spark's reader removes quotes before it looks for the null marker, so text equal to the
+    dialect's marker also comes back as null.
+    """
+    reader = spark.read.options(**_READER, nullValue=NULL_TEXT[Dialect(dialect)])
+    is_header = [F.col(name).eqNullSafe(heading) for name, heading in layout.headings.items()]
+    stamp = F.regexp_extract("_metadata.file_path", rf".*/(\d+)_{layout.title}\.csv", 1)
+    return (
+        reader.csv(list(paths), _all_text(layout.headings))
+        .where(~reduce(and_, is_header))
+        .select(stamp.alias("month_stamp"), *layout.headings)
+    )
+
+
 def _printable(rows: DataFrame) -> DataFrame:
     """Turn columns that CSV cannot hold into text: binary as hex digits, nested values as JSON."""
     converted = {}
@@ -100,20 +136,6 @@ def write_export(rows: DataFrame, month: Month, title: str, output: str | None)
         return publish(folder, f"{drafts}/{name}", name)
 
 
-def read_records(
-    spark: SparkSession, paths: Sequence[str], columns: Sequence[str], dialect: Dialect
-) -> DataFrame:
-    """The data records of reports or exports, with every field as text under the given names.
-
-    Spark's reader removes quotes before it looks for the null marker, so text equal to the
-    dialect's marker also comes back as null.
-    """
-    return spark.read.csv(
-        list(paths),
-        schema=T.StructType([T.StructField(name, T.StringType()) for name in columns]),
-        header=True,
-        escape='"',
-        multiLine=True,
-        lineSep="\n",
-        nullValue=NULL_TEXT[Dialect(dialect)],
-    )
+def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
+    """The records of an export, with every field as text under the given names."""
+    return spark.read.options(**_READER).csv(path, _all_text(columns), header=True)

@@ -23,14 +23,14 @@ MAX_LISTED_DATE_KEYS = 1000
 class Warehouse:
     """The star schema and its two feeds, wherever they are kept.
 
-    ``read`` turns a table name into a DataFrame. ``names`` maps default table names to the ones
+    ``read`` gives the rows of a ``Table``. ``names`` maps default table names to the ones
     this warehouse uses. A table is opened and checked when a job first asks for it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        read: Callable[[str], DataFrame],
+        read: Callable[[Table], DataFrame],
         names: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
@@ -51,10 +51,7 @@ class Warehouse:
 
     def replacing(self, table: Table, rows: DataFrame) -> Warehouse:
         """This warehouse with other rows for one table, such as an extract or corrected facts."""
-        replaced = self.name_of(table)
-        return Warehouse(
-            self.spark, lambda name: rows if name == replaced else self._read(name), self._names
-        )
+        return Warehouse(self.spark, lambda wanted: rows if wanted is table else self.table(wanted))
 
     def name_of(self, table: Table) -> str:
         """What this warehouse calls a table."""
@@ -63,7 +60,7 @@ class Warehouse:
     def table(self, table: Table) -> DataFrame:
         """A table in standard form. Raises ``SchemaError`` if it is below its minimum schema."""
         if table.name not in self._opened:
-            self._opened[table.name] = conform(self._read(self.name_of(table)), table)
+            self._opened[table.name] = conform(self._read(table), table)
         return self._opened[table.name]
 
     def check(self, *tables: Table) -> None:
@@ -123,11 +120,12 @@ class FolderWarehouse(Warehouse):
     def __init__(
         self, spark: SparkSession, location: str, names: Mapping[str, str] | None = None
     ) -> None:
-        super().__init__(
-            spark, lambda name: spark.read.parquet(f"{location}/{name}.parquet"), names
-        )
+        super().__init__(spark, self._read_files, names)
         self._location = location
 
+    def _read_files(self, table: Table) -> DataFrame:
+        return self.spark.read.parquet(f"{self._location}/{self.name_of(table)}.parquet")
+
     def stream(self, table: Table, max_files: int) -> DataFrame:
         folder, name = Folder(self.spark, self._location), f"{self.name_of(table)}.parquet"
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
@@ -142,12 +140,15 @@ class CatalogWarehouse(Warehouse):
     def __init__(
         self, spark: SparkSession, database: str, names: Mapping[str, str] | None = None
     ) -> None:
-        super().__init__(spark, lambda name: spark.table(f"{database}.{name}"), names)
+        super().__init__(spark, lambda table: spark.table(self._qualified(table)), names)
         self._database = database
 
+    def _qualified(self, table: Table) -> str:
+        return f"{self._database}.{self.name_of(table)}"
+
     def stream(self, table: Table, max_files: int) -> DataFrame:
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)
-        rows = conform(reader.table(f"{self._database}.{self.name_of(table)}"), table)
+        rows = conform(reader.table(self._qualified(table)), table)
         return rows.to(StructType.fromDDL(table.ddl))
 
 

@@ -88,3 +88,9 @@ def exported_records(folder: Path) -> list[dict[str, str]]:
 def published(folder: Path) -> list[str]:
     """The names in an output folder that a reader sees."""
     return sorted(path.name for path in folder.iterdir() if path.name[0] not in "._")
+
+
+def plan_of(result: DataFrame) -> str:
+    """The text of ``explain("formatted")``."""
+    execution = result._jdf.queryExecution()
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(execution, "formatted")

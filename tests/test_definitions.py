@@ -1,12 +1,13 @@
 """Every job that has a SQL definition returns exactly what that definition says."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from punctua.definitions import load_definitions
 from punctua.jobs import JOBS
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, plan_of
 
 DEFINITIONS = load_definitions()
 WAREHOUSES = ("sample", "hostile", "empty")
@@ -17,7 +18,9 @@ def comparisons(request, spark):
     """The selected comparisons, run side by side because each one leaves most cores idle."""
 
     def compare(job, source):
-        return assert_matches_sql(JOBS[job](spark, source), DEFINITIONS[job], source)
+        result = JOBS[job](spark, source)
+        assert not re.search("Cartesian|NestedLoop|Python|coordinate_list", plan_of(result))
+        return assert_matches_sql(result, DEFINITIONS[job], source)
 
     selected = [
         (item.callspec.params["job"], item.callspec.params["warehouse"])
