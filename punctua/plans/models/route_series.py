@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
@@ -117,6 +118,16 @@ def _side(name: str, window: WindowSpec) -> dict[str, Column]:
     }
 
 
+def _false_alarm_chance(z_score: Column, spans: Column) -> Column:
+    """The chance that a steady series, so many spans long, scores this high on some date.
+
+    This is the limit law of the moving-sum maximum (Eichinger and Kirch, Bernoulli 2018).
+    """
+    length = F.greatest(F.log(spans), F.lit(1.0))
+    centre = 2 * length + F.log(length) / 2 + math.log(1.5 / math.sqrt(math.pi))
+    return -F.expm1(-2 * F.exp(centre - F.sqrt(2 * length) * F.abs(z_score)))
+
+
 def route_change_points(
     spark: SparkSession,
     source: Source,
@@ -132,6 +143,7 @@ def route_change_points(
     ``min_days`` of data on both sides. A date is reported if the level moved by ``min_shift`` and
     by ``min_score`` standard errors, the median day moved with it, and no date within the span
     scores higher. ``shift`` leaves out passing network-wide events; the two shares are raw.
+    Every date gets a try, so judge a row by its ``false_alarm_chance`` and not by its score alone.
     """
     daily = checkpoint(route_days(Warehouse.open(spark, source)))
     before, after = days_around(-span_days, -1), days_around(0, span_days - 1)
@@ -143,6 +155,7 @@ def route_change_points(
         _with_noise(_without_network_shocks(daily))
         .withColumns({**_side("before", before), **_side("after", after)})
         .withColumn("z_score", F.try_divide(shift, F.sqrt(F.col("noise") * sampling)))
+        .withColumn("spans", F.count("*").over(Window.partitionBy(ROUTE)) / span_days)
         .where(F.least("days_before", "days_after") >= min_days)
         .where((F.abs(shift) >= min_shift) & (F.abs("z_score") >= min_score) & lasting)
     )
@@ -159,5 +172,6 @@ def route_change_points(
             "share_after",
             shift.alias("shift"),
             "z_score",
+            _false_alarm_chance(F.col("z_score"), F.col("spans")).alias("false_alarm_chance"),
         )
     )

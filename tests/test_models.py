@@ -162,6 +162,7 @@ def test_lasting_shift_is_dated_and_passing_trouble_is_not(spark, tmp_path):
     assert change.route_farebox_id == 2
     assert abs((change.change_date - first).days - 60) <= 2
     assert change.shift == pytest.approx(-0.22, abs=0.04)
+    assert change.false_alarm_chance < 0.001
 
 
 def test_estimates_recover_hidden_measurements(spark, sample):
