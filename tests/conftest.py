@@ -9,8 +9,13 @@ from punctua import build_session
 from tests.building import write_warehouse
 from tests.hostile import write_hostile_warehouse
 
-# Test queries end long before the optimising compiler would pay off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# These only lower the fixed cost of the thousands of tiny stages that the tests run.
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.shuffle.sort.bypassMergeThreshold": "0",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+}
 
 
 @pytest.fixture(scope="session")
@@ -19,8 +24,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            **LOW_OVERHEAD,
             "spark.checkpoint.dir": str(folder / "checkpoints"),
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.driver.memory": "6g",
             # A zone with daylight saving exposes any wall-clock time that passes through it.
             "spark.sql.session.timeZone": "America/New_York",

@@ -72,7 +72,8 @@ def test_overlaps_of_every_length_are_found_once(spark):
     assert_same_rows(rows_of(pairs.select("a.n", "b.n")), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark):
+def test_components_of_a_long_chain_a_hub_and_loners(spark, monkeypatch):
+    monkeypatch.setattr("punctua.operators.components.MAX_BROADCAST_LINKS", 300)
     chain = spark.range(499).selectExpr("id", "id + 1")
     hub = spark.range(500, 900).selectExpr("700L", "id")
     nodes = with_components(
