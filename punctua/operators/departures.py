@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from punctua.functions.punctuality import VARIANCE
-from punctua.operators.lookups import join_on_key, with_dates
+from punctua.operators.lookups import broadcast_if_small, join_on_key, with_dates
 from punctua.periods import Period
 from punctua.sources.schemas import DATES, FACTS, PATTERNS
 from punctua.sources.warehouse import Warehouse
 
 
-def having(rows: DataFrame, *columns: str) -> DataFrame:
+def non_null(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows in which none of ``columns`` is null. Unlike ``dropna``, this reaches the scan."""
     return rows.where(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
 
 
 def _service_patterns(patterns: DataFrame) -> DataFrame:
-    return patterns.where("deadhead_ind = 0")
+    return broadcast_if_small(patterns).where("deadhead_ind = 0")
 
 
 def with_service_patterns(facts: DataFrame, patterns: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def with_service_patterns(facts: DataFrame, patterns: DataFrame) -> DataFrame:
 
 def to_departures(facts: DataFrame, patterns: DataFrame) -> DataFrame:
     """The departures among a table or stream of facts. Facts that were sent twice count twice."""
-    return with_service_patterns(having(facts, VARIANCE), patterns)
+    return with_service_patterns(non_null(facts, VARIANCE), patterns)
 
 
 def departures(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
@@ -58,5 +58,5 @@ def service_readings(warehouse: Warehouse, *required: str) -> DataFrame:
     follow the movement of a vehicle.
     """
     warehouse.check(FACTS, PATTERNS)
-    facts = having(warehouse.facts(), VARIANCE, *required)
+    facts = non_null(warehouse.facts(), VARIANCE, *required)
     return join_on_key(facts, _service_patterns(warehouse.patterns), "pattern_key", "semi")

@@ -2,8 +2,9 @@
 
 A null key matches a null key, and a key that a dimension repeats multiplies the rows.
 
-No join forces a broadcast. Spark broadcasts a dimension after checking its size against
-``spark.sql.autoBroadcastJoinThreshold``; past that it shuffles, and splits hot keys at run time.
+The calendar, the patterns and the routes do not grow with the facts, and are broadcast once their
+size has been checked. The staff table does grow, so the choice is left to Spark. Whatever is too
+large is shuffled, and adaptive execution splits the hot keys.
 """
 
 from __future__ import annotations
@@ -20,11 +21,19 @@ OPERATOR = ("user_report_label", "logon_id")
 # A route is its printed number, which outlives changes of key.
 ROUTE = "route_farebox_id"
 # A fact's month is the number yyyyMM, which is cheaper to group by than text.
-MONTH = "month_no"
+MONTH_NO = "month_no"
+
+MAX_BROADCAST_BYTES = 8 << 20
 
 _JOIN_TYPE = {Unmatched.KEEP: "left", Unmatched.DROP: "inner"}
 
 
+def broadcast_if_small(dimension: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if its stored size is known and within ``MAX_BROADCAST_BYTES``."""
+    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(dimension) if size <= MAX_BROADCAST_BYTES else dimension
+
+
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -78,28 +87,30 @@ def with_routes(
     flag: str | None = None,
 ) -> DataFrame:
     """Add the route number. A column named ``flag`` tells whether a route was found."""
-    return _look_up(rows, routes.select("route_key", ROUTE), "route_key", unmatched, flag)
+    numbers = broadcast_if_small(routes).select("route_key", ROUTE)
+    return _look_up(rows, numbers, "route_key", unmatched, flag)
 
 
 def with_dates(
     rows: DataFrame,
     dates: DataFrame,
     unmatched: Unmatched = Unmatched.DROP,
-    columns: Sequence[str] = ("calendar_date", MONTH, "day_type"),
+    columns: Sequence[str] = ("calendar_date", MONTH_NO, "day_type"),
 ) -> DataFrame:
     """Add the service day's date, its month and, if the calendar has it, its type.
 
     The calendar has no null key, so plain equality is enough; it also lets Spark prune a fact
     table that is partitioned by ``date_key``.
     """
-    days = dates.withColumn(MONTH, F.expr("year(calendar_date) * 100 + month(calendar_date)"))
-    offered = [name for name in columns if name in days.columns]
-    calendar = days.selectExpr("date_key AS _calendar_key", *offered)
+    month_no = F.expr("year(calendar_date) * 100 + month(calendar_date)")
+    days = broadcast_if_small(dates).withColumn(MONTH_NO, month_no)
+    wanted = [name for name in columns if name in days.columns and name not in rows.columns]
+    calendar = days.selectExpr("date_key AS _calendar_key", *wanted)
     matches = F.expr("date_key = _calendar_key")
     return rows.join(calendar, matches, _JOIN_TYPE[Unmatched(unmatched)]).drop("_calendar_key")
 
 
 def with_month_stamp(rows: DataFrame) -> DataFrame:
     """Replace the numeric month with the text ``month_stamp`` that results show."""
-    as_text = rows.withColumn(MONTH, F.expr(f"lpad(string({MONTH}), 6, '0')"))
-    return as_text.withColumnRenamed(MONTH, "month_stamp")
+    as_text = rows.withColumn(MONTH_NO, F.expr(f"lpad(string({MONTH_NO}), 6, '0')"))
+    return as_text.withColumnRenamed(MONTH_NO, "month_stamp")

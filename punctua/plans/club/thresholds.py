@@ -13,7 +13,7 @@ from punctua import defaults
 from punctua.functions.punctuality import standing
 from punctua.operators.counts import count_classes
 from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import MONTH, OPERATOR, with_month_stamp, with_operators
+from punctua.operators.lookups import MONTH_NO, OPERATOR, with_month_stamp, with_operators
 from punctua.periods import Month
 from punctua.plans.monthly.operators import operator_months, operator_report
 from punctua.rules import STANDARD_CLUB, STRICT_CLUB, ClubRule
@@ -87,7 +87,7 @@ def rule_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     There is a row for everyone who is a member under either.
     """
     warehouse = Warehouse.open(spark, source)
-    by_user = with_month_stamp(count_classes(dated_departures(warehouse), MONTH, "user_key"))
+    by_user = with_month_stamp(count_classes(dated_departures(warehouse), MONTH_NO, "user_key"))
     return (
         with_operators(by_user, warehouse.users, flag="matched")
         .groupBy("month_stamp", *OPERATOR)

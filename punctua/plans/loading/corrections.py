@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
+from punctua.concurrency import together
 from punctua.functions.punctuality import VARIANCE
 from punctua.operators.versions import keep_greatest
 from punctua.periods import Month
 from punctua.plans.monthly.operators import compare_operators
 from punctua.rules import STANDARD_CLUB, ClubRule
-from punctua.sinks.publishing import publish_tables
+from punctua.scratch import materialize, new_folder
+from punctua.sinks.publishing import publish_table
 from punctua.sources.schemas import CORRECTIONS, READING
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -34,7 +38,7 @@ def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     change = ("correction_key", "change_type", *CORRECTED_COLUMNS)
     usable = corrections.where(is_usable())
     latest = keep_greatest(usable, ["adherence_key"], ["corrected_at", *change])
-    changes = latest.select("adherence_key", F.struct(*change).alias("change"))
+    changes = materialize(latest.select("adherence_key", F.struct(*change).alias("change")))
 
     if "correction_key" not in facts.columns:
         facts = facts.withColumn("correction_key", F.lit(None).cast("long"))
@@ -53,8 +57,8 @@ def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
 
 def rejected_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrections that cannot apply, with a ``reason``: no key, a bad type or no such fact."""
-    named = corrections.select("adherence_key").distinct()
-    found = facts.select("adherence_key").join(named, "adherence_key", "semi").distinct()
+    events, named = (rows.select("adherence_key").distinct() for rows in (facts, corrections))
+    found = materialize(events.join(named, "adherence_key", "semi"))
     reason = (
         F.when(F.col("adherence_key").isNull(), "no_key")
         .when(~is_usable(), "bad_change_type")
@@ -77,11 +81,16 @@ def corrections_merge(
     """
     warehouse = Warehouse.open(spark, source)
     facts, corrections = warehouse.facts(), warehouse.table(CORRECTIONS)
-    tables = {
-        "corrected_facts": apply_corrections(facts, corrections),
-        "quarantined_corrections": rejected_corrections(facts, corrections),
-    }
-    corrected, _ = publish_tables(spark, tables, output)
+    output = output or new_folder(spark)
+
+    def write(name: str, build: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        return publish_table(build(facts, corrections), output, name)
+
+    corrected, _ = together(
+        spark,
+        lambda: write("corrected_facts", apply_corrections),
+        lambda: write("quarantined_corrections", rejected_corrections),
+    )
     return corrected.select(*READING, "correction_key")
 
 

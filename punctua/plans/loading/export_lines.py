@@ -8,9 +8,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctua.concurrency import together
 from punctua.functions.csv_text import NULL_TEXT
-from punctua.scratch import materialize
-from punctua.sinks.publishing import publish_tables
+from punctua.scratch import materialize, new_folder
+from punctua.sinks.publishing import publish_table
 from punctua.sources.schemas import EXPORT_LINES, FACTS, READING
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -75,5 +76,10 @@ def export_ingest(spark: SparkSession, source: Source, *, output: str | None = N
     accepted = F.col("outcome") == ACCEPTED
     loaded = parsed.where(accepted).select(*READING, *LINE)
     rejected = parsed.where(~accepted).select(*LINE, "raw_text", F.col("outcome").alias("reason"))
-    publish_tables(spark, {"exported_facts": loaded, "quarantined_lines": rejected}, output)
+    output = output or new_folder(spark)
+    together(
+        spark,
+        lambda: publish_table(loaded, output, "exported_facts"),
+        lambda: publish_table(rejected, output, "quarantined_lines"),
+    )
     return parsed.drop("raw_text")

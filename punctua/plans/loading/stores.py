@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,7 @@ from punctua.sources.schemas import READING
 from punctua.sources.warehouse import Source, Warehouse
 
 DAILY_KEYS = ("calendar_date", "user_key", "route_key")
+_TICK = timedelta(microseconds=1)
 
 
 @dataclass(frozen=True, order=True)
@@ -76,21 +79,21 @@ def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
     return pool(stored.unionByName(changes), *DAILY_KEYS)
 
 
-def _count_window(table: StoredTable, departures: DataFrame, window: LoadWindow) -> None:
-    """Add a window's departures to the table and record the window in the same step."""
+def _count_batch(table: StoredTable, departures: DataFrame, batch: LoadWindow) -> None:
+    """Add the batch's departures that the table lacks, and record their load times in that step."""
+    uncovered = batch.without([LoadWindow.parse(text) for text in table.senders])
+    if not uncovered:
+        return
     counts = checkpoint(
-        departures.where(window.holds())
+        departures.where(reduce(or_, [window.holds() for window in uncovered]))
         .groupBy(*DAILY_KEYS)
         .agg(*class_counts(), F.max("loaded_at").alias("last_load"))
     )
-    if window.end == datetime.max:
-        # An open window is recorded only as far as it has filled, so later loads still count.
-        last_load = counts.agg(F.max("last_load")).first()[0]
-        if last_load is None:
-            return
-        if last_load < datetime.max:
-            window = replace(window, end=last_load + timedelta(microseconds=1))
-    table.merge(counts.drop("last_load"), _add_counts, Batch(str(window)))
+    last_load = counts.agg(F.max("last_load")).first()[0]
+    if last_load is not None:
+        # A window may still be filling, so it is recorded only as far as its last load.
+        filled = replace(batch, end=min(last_load, datetime.max - _TICK) + _TICK)
+        table.merge(counts.drop("last_load"), _add_counts, Batch(str(filled)))
 
 
 def update_daily_store(
@@ -101,8 +104,7 @@ def update_daily_store(
     counts = count_classes(departures, *DAILY_KEYS)
     table = StoredTable.like(counts, output, "daily_counts", by_month("calendar_date"))
     for batch in batches:
-        for window in batch.without([LoadWindow.parse(text) for text in table.senders]):
-            _count_window(table, departures, window)
+        _count_batch(table, departures, batch)
     return table
 
 
@@ -118,6 +120,7 @@ def daily_store_merge(
     The table has class counts by day, user key and route key, and remembers which load times it
     covers. Batches may therefore repeat, overlap or come in any order, and a restart continues
     after the last one that was complete. Only the months that a batch touches are rewritten.
+    A fact must not appear later with a ``loaded_at`` that the table already covers.
     """
     return update_daily_store(Warehouse.open(spark, source), batches, output).read()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.functions.punctuality import share
 from punctua.operators.counts import count_by_operator, count_classes, pool
-from punctua.operators.departures import departures, having
+from punctua.operators.departures import departures, non_null
 from punctua.operators.lookups import OPERATOR
 from punctua.operators.two_way import fit_two_way
 from punctua.periods import Month
@@ -27,7 +27,7 @@ def operator_route_effects(
     route key, by ridge regression. ``adjusted_share`` is the mean plus the effect: the share to be
     expected of a user on an average route, or of a route under an average user.
     """
-    keyed = having(departures(Warehouse.open(spark, source), month), "user_key", "route_key")
+    keyed = non_null(departures(Warehouse.open(spark, source), month), "user_key", "route_key")
     counts = checkpoint(count_classes(keyed, "user_key", "route_key"))
     mean = pool(counts).select(F.coalesce(share(), F.lit(0.0))).first()[0]
     cells = counts.select(

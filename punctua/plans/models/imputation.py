@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.functions.punctuality import VARIANCE, clipped, is_on_time, is_plausible, share, total
 from punctua.operators.counts import count_classes, pool
-from punctua.operators.departures import departures, having, with_service_patterns
+from punctua.operators.departures import departures, non_null, with_service_patterns
 from punctua.operators.effects import SCORE, Effects, Factor, mean_step
 from punctua.operators.lookups import OPERATOR, with_dates, with_operators
 from punctua.operators.visits import stop_block
@@ -37,7 +37,7 @@ def _trip_offsets(facts: DataFrame) -> DataFrame:
     holds one row per stop number, in a block of numbers longer than any real trip.
     """
     stops = (
-        having(facts, *STOP)
+        non_null(facts, *STOP)
         .groupBy(*STOP)
         .agg(F.avg(F.when(is_plausible(), F.col(VARIANCE) - F.col(SCORE))).alias("own_offset"))
         .withColumn("block", stop_block(F.col("stop_sequence")))

@@ -13,7 +13,13 @@ from punctua.functions.csv_text import csv_record
 from punctua.functions.punctuality import class_indicators, percent, share, standing
 from punctua.operators.counts import count_by_operator, count_classes
 from punctua.operators.departures import dated_departures, departures, to_departures
-from punctua.operators.lookups import MONTH, OPERATOR, with_dates, with_month_stamp, with_operators
+from punctua.operators.lookups import (
+    MONTH_NO,
+    OPERATOR,
+    with_dates,
+    with_month_stamp,
+    with_operators,
+)
 from punctua.operators.ordering import with_running_totals
 from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, OPERATORS_LAYOUT
@@ -27,7 +33,7 @@ from punctua.sources.warehouse import Source, Warehouse
 def operator_months(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``month_stamp`` and operator."""
     dated = dated_departures(warehouse, period)
-    return with_month_stamp(count_by_operator(dated, warehouse.users, MONTH))
+    return with_month_stamp(count_by_operator(dated, warehouse.users, MONTH_NO))
 
 
 def compare_operators(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from punctua.functions.punctuality import share
 from punctua.operators.counts import count_by_route, pool
 from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import MONTH, ROUTE, join_null_safe, with_month_stamp
+from punctua.operators.lookups import MONTH_NO, ROUTE, join_null_safe, with_month_stamp
 from punctua.scratch import checkpoint
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.warehouse import Source, Warehouse
@@ -61,8 +61,9 @@ def late_rows_restatement(
     """
     warehouse = Warehouse.open(spark, source)
     timely = F.to_date("loaded_at") <= F.last_day("calendar_date")
-    rows = dated_departures(warehouse).withColumn("timely", timely)
-    counts = checkpoint(with_month_stamp(count_by_route(rows, warehouse.routes, MONTH, "timely")))
+    flagged = dated_departures(warehouse).withColumn("timely", timely)
+    by_route = count_by_route(flagged, warehouse.routes, MONTH_NO, "timely")
+    counts = checkpoint(with_month_stamp(by_route))
 
     first_edition = _first_edition(counts)
     table = StoredTable.like(first_edition, output, TABLE_NAME, "month_stamp")

@@ -9,7 +9,7 @@ from punctua import defaults
 from punctua.functions.punctuality import COUNTS, class_percents, total
 from punctua.operators.counts import count_classes, pool, with_every_month
 from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import MONTH, ROUTE, with_month_stamp, with_routes
+from punctua.operators.lookups import MONTH_NO, ROUTE, with_month_stamp, with_routes
 from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import ROUTE_COLUMNS, TOTAL_LABEL, route_layout
 from punctua.rules import Dialect, Headings, Unmatched
@@ -20,7 +20,8 @@ from punctua.sources.warehouse import Source, Warehouse
 
 def route_key_months(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``month_stamp`` and ``route_key``."""
-    return with_month_stamp(count_classes(dated_departures(warehouse, period), MONTH, "route_key"))
+    dated = dated_departures(warehouse, period)
+    return with_month_stamp(count_classes(dated, MONTH_NO, "route_key"))
 
 
 def route_table(

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE, is_on_time, is_plausible, total, widened
-from punctua.operators.departures import dated_departures, having
+from punctua.operators.departures import dated_departures, non_null
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.lookups import MONTH, with_dates, with_month_stamp
+from punctua.operators.lookups import MONTH_NO, with_dates, with_month_stamp
 from punctua.operators.runs import start_of_longest, with_run_number
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -23,7 +23,7 @@ def unmeasured_vehicles(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     days = (
-        with_dates(having(warehouse.facts(), "vehicle_key"), warehouse.dates)
+        with_dates(non_null(warehouse.facts(), "vehicle_key"), warehouse.dates)
         .groupBy("vehicle_key", "calendar_date")
         .agg(
             F.count("*").alias("fact_rows"),
@@ -84,8 +84,8 @@ def clock_faults(spark: SparkSession, source: Source, *, tolerance_secs: int = 9
     )
     slip = F.signum(variance) * F.when(hour_off, HOUR_SECS).when(day_off, DAY_SECS)
     months = (
-        having(dated_departures(Warehouse.open(spark, source)), "vehicle_key")
-        .groupBy("vehicle_key", MONTH)
+        non_null(dated_departures(Warehouse.open(spark, source)), "vehicle_key")
+        .groupBy("vehicle_key", MONTH_NO)
         .agg(
             F.count("*").alias("departures"),
             F.count_if(~is_plausible()).alias("implausible"),

@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.functions.punctuality import class_name, share, total
 from punctua.operators.counts import literal_rows, pool
-from punctua.operators.lookups import MONTH, join_on_key, with_dates, with_month_stamp
+from punctua.operators.lookups import (
+    MONTH_NO,
+    broadcast_if_small,
+    join_on_key,
+    with_dates,
+    with_month_stamp,
+)
 from punctua.operators.versions import latest_facts
 from punctua.periods import Month
 from punctua.plans.monthly.operators import compare_operators
@@ -77,8 +83,8 @@ def exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     )
     facts = with_dates(warehouse.facts(), warehouse.dates, Unmatched.KEEP)
     outcomes = (
-        join_on_key(facts, patterns, "pattern_key", "left")
-        .groupBy(MONTH, outcome.alias("outcome"))
+        join_on_key(facts, broadcast_if_small(patterns), "pattern_key", "left")
+        .groupBy(MONTH_NO, outcome.alias("outcome"))
         .agg(F.count("*").alias("fact_rows"))
     )
     month_rows = F.sum("fact_rows").over(Window.partitionBy("month_stamp"))

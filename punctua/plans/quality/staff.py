@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import total
 from punctua.operators.components import with_components
-from punctua.operators.departures import having
+from punctua.operators.departures import non_null
 from punctua.operators.intervals import overlapping_pairs
 from punctua.operators.lookups import OPERATOR
+from punctua.scratch import materialize
 from punctua.sources.warehouse import Source, Warehouse
 
 STINT = ("user_key", "vehicle_key", "trip_key")
@@ -23,7 +24,7 @@ def overlapping_logons(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.open(spark, source)
     stints = (
-        having(warehouse.facts(), *STINT, "scheduled_at")
+        non_null(warehouse.facts(), *STINT, "scheduled_at")
         .groupBy(*STINT)
         .agg(F.min("scheduled_at").alias("start"), F.max("scheduled_at").alias("end"))
         .join(warehouse.users.select("user_key"), "user_key", "semi")
@@ -47,7 +48,7 @@ def _shared_value_edges(users: DataFrame) -> DataFrame:
     hubs = values.groupBy("field", "value").agg(
         F.min("user_key").alias("hub"), F.max("user_key").alias("last_key")
     )
-    shared = hubs.where(F.col("hub") < F.col("last_key"))
+    shared = materialize(hubs.where(F.col("hub") < F.col("last_key")))
     return values.join(shared, ["field", "value"]).select("user_key", "hub")
 
 
@@ -58,7 +59,7 @@ def operator_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
     its smallest key. Null and empty values link nothing.
     """
     warehouse = Warehouse.open(spark, source)
-    users = having(warehouse.users, "user_key")
+    users = non_null(warehouse.users, "user_key")
     fact_rows = warehouse.facts().groupBy("user_key").count()
     keys = users.select("user_key").distinct().join(fact_rows, "user_key", "left")
     return with_components(

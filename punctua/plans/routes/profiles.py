@@ -21,7 +21,7 @@ from punctua.functions.punctuality import (
 from punctua.operators.counts import count_classes, literal_rows
 from punctua.operators.departures import dated_departures, departures
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.lookups import MONTH, ROUTE, with_dates, with_month_stamp, with_routes
+from punctua.operators.lookups import MONTH_NO, ROUTE, with_dates, with_month_stamp, with_routes
 from punctua.periods import Month
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -68,7 +68,7 @@ def variance_percentiles(
     """
     warehouse = Warehouse.open(spark, source)
     routed = with_routes(dated_departures(warehouse), warehouse.routes)
-    group = (MONTH, ROUTE)
+    group = (MONTH_NO, ROUTE)
     return with_month_stamp(
         cumulative_histogram(routed, group, VARIANCE)
         .groupBy(*group)

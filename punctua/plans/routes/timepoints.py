@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from punctua.functions.punctuality import VARIANCE, is_on_time, share, total, widened
 from punctua.operators.components import with_components
 from punctua.operators.counts import count_classes
-from punctua.operators.departures import dated_departures, departures, having
-from punctua.operators.lookups import MONTH, ROUTE, join_null_safe, with_month_stamp, with_routes
+from punctua.operators.departures import dated_departures, departures, non_null
+from punctua.operators.lookups import MONTH_NO, ROUTE, join_null_safe, with_month_stamp, with_routes
 from punctua.operators.ordering import top_per_group
+from punctua.operators.visits import VISIT
 from punctua.scratch import checkpoint, materialize
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -21,10 +22,10 @@ def worst_timepoints(spark: SparkSession, source: Source, *, places: int = 3) ->
     ``miss_share`` is the timepoint's part of all the route's early and late departures.
     """
     warehouse = Warehouse.open(spark, source)
-    routed = with_routes(having(dated_departures(warehouse), "timepoint_key"), warehouse.routes)
+    routed = with_routes(non_null(dated_departures(warehouse), "timepoint_key"), warehouse.routes)
     group = ("month_stamp", ROUTE)
     misses = F.col("early") + F.col("late")
-    counts = with_month_stamp(count_classes(routed, MONTH, ROUTE, "timepoint_key"))
+    counts = with_month_stamp(count_classes(routed, MONTH_NO, ROUTE, "timepoint_key"))
     missed = checkpoint(counts.where(misses > 0))
     worst = top_per_group(missed, group, [misses.desc(), "timepoint_key"], places)
     routes = missed.groupBy(*group).agg(total(misses).alias("route_misses"))
@@ -59,7 +60,7 @@ def schedule_retiming(
         for preference, shift in enumerate(sorted(shifts, key=abs))
     ]
     return (
-        having(departures(Warehouse.open(spark, source)), "timepoint_key")
+        non_null(departures(Warehouse.open(spark, source)), "timepoint_key")
         .groupBy("pattern_key", "timepoint_key")
         .agg(
             F.count("*").alias("departures"),
@@ -78,15 +79,13 @@ def _neighbour_edges(calls: DataFrame) -> DataFrame:
     Dirty data puts several timepoints at one stop number. Linking each to the smallest one at the
     stops before and after connects them just as all the pairs would.
     """
-    stop = ["trip_key", "stop_sequence"]
-    distinct = calls.select(*stop, "timepoint_key").distinct()
     place = F.col("stop_sequence").cast("long")
     hubs = (
-        distinct.groupBy(*stop)
+        calls.groupBy(*VISIT)
         .agg(F.min("timepoint_key").alias("hub"))
         .select("trip_key", F.explode(F.array(place - 1, place + 1)).alias("place"), "hub")
     )
-    beside = distinct.withColumn("place", place).join(hubs, ["trip_key", "place"])
+    beside = calls.withColumn("place", place).join(hubs, ["trip_key", "place"])
     return beside.select("timepoint_key", "hub")
 
 
@@ -98,17 +97,17 @@ def late_corridors(
     A timepoint is troubled if it meets both minimums. Two are neighbours if some trip, on any
     route, serves one right after the other. A corridor is named after its smallest timepoint key.
     """
-    stops = having(departures(Warehouse.open(spark, source)), "timepoint_key")
+    stops = non_null(departures(Warehouse.open(spark, source)), "timepoint_key")
     troubled = materialize(
         count_classes(stops, "timepoint_key")
         .where((F.col("departures") >= min_departures) & (share("late") >= min_late_share))
         .select("timepoint_key", "departures", "late")
     )
-    calls = having(stops, "trip_key", "stop_sequence").join(troubled, "timepoint_key", "semi")
+    calls = non_null(stops, *VISIT).select(*VISIT, "timepoint_key").distinct()
     return with_components(
         troubled,
         "timepoint_key",
-        _neighbour_edges(calls),
+        _neighbour_edges(materialize(calls.join(troubled, "timepoint_key", "semi"))),
         F.min("timepoint_key").alias("corridor_key"),
         F.count("*").alias("corridor_size"),
         total("late").alias("corridor_late"),

@@ -10,7 +10,7 @@ from punctua.functions.dates import days_from, month_start
 from punctua.functions.punctuality import share, total
 from punctua.operators.counts import count_by_route
 from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import MONTH, ROUTE, with_month_stamp
+from punctua.operators.lookups import MONTH_NO, ROUTE, with_month_stamp
 from punctua.periods import Month, Period
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -89,7 +89,7 @@ def route_month_change(
     """Compare each route's punctuality and league place in a month with the month before."""
     warehouse = Warehouse.open(spark, source)
     dated = dated_departures(warehouse, month.with_prior())
-    counts = with_month_stamp(count_by_route(dated, warehouse.routes, MONTH))
+    counts = with_month_stamp(count_by_route(dated, warehouse.routes, MONTH_NO))
     league = Window.partitionBy("month_stamp").orderBy(share().desc())
     ranked = counts.withColumns({"on_time_share": share(), "place": F.rank().over(league)})
 

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE, is_late, total
-from punctua.operators.departures import departures, having
-from punctua.operators.lookups import MONTH, OPERATOR, with_dates, with_month_stamp, with_operators
+from punctua.operators.departures import departures, non_null
+from punctua.operators.lookups import (
+    MONTH_NO,
+    OPERATOR,
+    with_dates,
+    with_month_stamp,
+    with_operators,
+)
 from punctua.sinks.publishing import publish_table
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -56,7 +62,7 @@ def summarize_route_months(facts: DataFrame, dates: DataFrame) -> DataFrame:
     sketches = [
         F.hll_sketch_agg(key, HLL_REGISTER_BITS).alias(name) for name, key in COUNTED_KEYS.items()
     ]
-    months = with_dates(facts, dates).groupBy("route_key", MONTH)
+    months = with_dates(facts, dates).groupBy("route_key", MONTH_NO)
     return with_month_stamp(months.agg(F.count("*").alias("fact_rows"), *sketches))
 
 
@@ -96,7 +102,7 @@ def approx_late_heavy_hitters(
     """
     item = ("route_key", "timepoint_key")
     counts = (
-        having(departures(Warehouse.open(spark, source)), *item, "scheduled_at")
+        non_null(departures(Warehouse.open(spark, source)), *item, "scheduled_at")
         .where(is_late())
         .groupBy(*item, F.hour("scheduled_at").alias("hour_of_day"))
         .agg(F.count("*").alias("late_estimate"))

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from punctua.functions.punctuality import VARIANCE, is_late, is_on_time, share, total, widened
 from punctua.operators.departures import service_readings
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.visits import PREVIOUS_VARIANCE, latest_visits, with_previous_stop
+from punctua.operators.visits import PREVIOUS_VARIANCE, VISIT, latest_visits, with_previous_stop
 from punctua.sources.warehouse import Source, Warehouse
 
-VISIT = ("trip_key", "stop_sequence")
 SEGMENT = ("from_timepoint_key", "to_timepoint_key")
 
 

@@ -41,8 +41,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
-    Suits large results, whose readers gain column pruning, and join sides, whose true size
-    becomes known to the planner.
+    Suits large results, whose readers gain column pruning, and aggregates that are joined on
+    their own key. Spark then knows their true size, and can split a hot key of the other side,
+    which it does not do while an aggregation sits between a shuffle and the join.
     """
     path = new_folder(rows.sparkSession)
     rows.write.parquet(path)

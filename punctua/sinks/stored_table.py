@@ -21,6 +21,9 @@ from pyspark.sql.types import StructType
 from punctua.folder import Folder
 from punctua.scratch import new_folder
 
+# A partition that has been appended to this often is rewritten in one piece.
+MAX_PIECES = 32
+
 _VERSIONS = "_versions"
 _PARTITION = "table_partition"
 
@@ -95,8 +98,7 @@ class StoredTable:
         schema = StructType.fromJson(self._state["schema"])
         if paths:
             return self._spark.read.schema(schema).parquet(*paths)
-        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self._spark.range(1).select(*nulls).limit(0)
+        return self._spark.range(1).select().to(schema.toNullable()).limit(0)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The names of the partitions that ``rows`` belong in."""
@@ -107,8 +109,9 @@ class StoredTable:
         return self.partitions_of(rows) & set(self.partitions) if self.partitions else set()
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless their batch was applied before."""
-        self.replace((), rows, batch)
+        """Add rows, unless their batch was applied before, and tidy fragmented partitions."""
+        crowded = [name for name, held in self.partitions.items() if len(held) >= MAX_PIECES]
+        self.replace(crowded, self.read(crowded).unionByName(rows) if crowded else rows, batch)
 
     def replace(
         self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None

@@ -124,6 +124,13 @@ def _standard_form(column: T.StructField, usual_type: str) -> Column | None:
     return None
 
 
+def require_columns(rows: DataFrame, table: Table) -> None:
+    """Raise ``SchemaError`` unless ``rows`` has all of the table's required columns."""
+    missing = [name for name in table.required if name not in rows.columns]
+    if missing:
+        raise SchemaError(f"{table.name} lacks required columns: {', '.join(missing)}")
+
+
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Check ``rows`` against a table's minimum schema and bring them into standard form.
 
@@ -137,10 +144,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
             rows = rows.drop(found)
         elif same_name(found, known) and known not in names:
             rows = rows.withColumnRenamed(found, known)
-
-    missing = [name for name in table.required if name not in rows.columns]
-    if missing:
-        raise SchemaError(f"{table.name} lacks required columns: {', '.join(missing)}")
+    require_columns(rows, table)
 
     conversions = {}
     for column in rows.schema:

@@ -12,7 +12,7 @@ from punctua.concurrency import together
 from punctua.folder import Folder
 from punctua.periods import Period
 from punctua.sources import schemas
-from punctua.sources.schemas import Table, conform
+from punctua.sources.schemas import Table, conform, require_columns
 
 CATALOG_PREFIX = "catalog:"
 
@@ -128,6 +128,9 @@ class FolderWarehouse(Warehouse):
 
     def stream(self, table: Table, max_files: int) -> DataFrame:
         folder, name = Folder(self.spark, self._location), f"{self.name_of(table)}.parquet"
+        if folder.children(name):
+            # A declared schema would silently read a missing column as null.
+            require_columns(self._read_files(table), table)
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
         reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE, class_name, is_late, share
 from punctua.operators.counts import count_by_operator, count_classes, pool
-from punctua.operators.departures import having, to_departures
+from punctua.operators.departures import non_null, to_departures
 from punctua.operators.lookups import (
-    MONTH,
+    MONTH_NO,
     OPERATOR,
     ROUTE,
     with_dates,
@@ -54,14 +54,14 @@ def stream_club_standings(
     """
     warehouse = Warehouse.open(spark, source)
     departures = to_departures(warehouse.stream(FACTS, pace.max_files), warehouse.patterns)
-    feed = with_dates(departures, warehouse.dates).select(MONTH, "user_key", VARIANCE)
+    feed = with_dates(departures, warehouse.dates).select(MONTH_NO, "user_key", VARIANCE)
 
     def judged(counts: DataFrame) -> DataFrame:
         pooled = pool(counts, "month_stamp", *OPERATOR, columns=["departures", "on_time"])
         return pooled.withColumn("in_club", club.admits())
 
     def standings(rows: DataFrame) -> DataFrame:
-        return judged(with_month_stamp(count_by_operator(rows, warehouse.users, MONTH)))
+        return judged(with_month_stamp(count_by_operator(rows, warehouse.users, MONTH_NO)))
 
     def add(rows: DataFrame, batch: Batch) -> None:
         changes = checkpoint(standings(rows))
@@ -86,7 +86,7 @@ def stream_late_alerts(
     from the table ``late_alerts`` when facts that arrive later overturn it.
     """
     warehouse = Warehouse.open(spark, source)
-    facts = having(warehouse.stream(FACTS, pace.max_files), "scheduled_at")
+    facts = non_null(warehouse.stream(FACTS, pace.max_files), "scheduled_at")
     left_at = F.col("scheduled_at") + F.col(VARIANCE).cast("interval second")
     hours = (
         with_routes(to_departures(facts, warehouse.patterns), warehouse.routes)
@@ -107,8 +107,8 @@ def stream_vehicle_status(
 
     Last means last in the timetable, so an old fact that arrives late never replaces a newer one.
     """
-    warehouse = Warehouse.open(spark, source)
-    facts = having(warehouse.stream(FACTS, pace.max_files), "vehicle_key", "scheduled_at", VARIANCE)
+    feed = Warehouse.open(spark, source).stream(FACTS, pace.max_files)
+    facts = non_null(feed, "vehicle_key", "scheduled_at", VARIANCE)
     precedence = ["scheduled_at", "loaded_at", VARIANCE, "timepoint_key"]
     board = keep_greatest(facts, ["vehicle_key"], precedence).select(
         "vehicle_key", "scheduled_at", "timepoint_key", VARIANCE, class_name().alias("punctuality")

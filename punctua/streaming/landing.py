@@ -27,7 +27,10 @@ def _near(table: StoredTable, rows: DataFrame) -> DataFrame:
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The distinct rows that a table lacks. Copies are reduced inside each task first."""
-    return join_null_safe(rows.distinct(), _near(table, rows), rows.columns, "anti")
+    arrived = rows.distinct()
+    # Asking the table first lets Spark broadcast a small batch instead of shuffling the table.
+    seen = join_null_safe(_near(table, rows), arrived, rows.columns, "semi")
+    return join_null_safe(arrived, seen, rows.columns, "anti")
 
 
 def stream_drop_resent(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from punctua.functions.dates import clock_slot, duration
 from punctua.functions.punctuality import VARIANCE, is_on_time, total
-from punctua.operators.departures import having
+from punctua.operators.departures import non_null
 from punctua.scratch import checkpoint
 from punctua.sinks.partitioning import by_month
 from punctua.sinks.stored_table import Batch, StoredTable
@@ -72,7 +72,7 @@ def stream_operator_shifts(
     """
     max_gap = timedelta(minutes=max_gap_minutes)
     facts = Warehouse.open(spark, source).stream(FACTS, pace.max_files)
-    feed = having(facts, *SEAT, "scheduled_at").select(*SEAT, "scheduled_at", VARIANCE)
+    feed = non_null(facts, *SEAT, "scheduled_at").select(*SEAT, "scheduled_at", VARIANCE)
 
     def extend(rows: DataFrame, batch: Batch) -> None:
         pieces = checkpoint(shift_pieces(rows, max_gap))

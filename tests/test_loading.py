@@ -4,17 +4,20 @@ from collections import Counter, defaultdict
 from datetime import date, datetime
 from functools import partial
 
+import pytest
+
 from punctua.definitions import load_definitions
 from punctua.functions.punctuality import VARIANCE
 from punctua.plans.loading.corrections import corrections_merge
 from punctua.plans.loading.export_lines import export_ingest
-from punctua.plans.loading.extracts import classified_facts
+from punctua.plans.loading.extracts import classified_facts, two_month_extract
 from punctua.plans.loading.stores import (
     DEFAULT_BATCHES,
     LoadWindow,
     daily_store_merge,
     latest_version_upsert,
 )
+from punctua.plans.monthly.close import monthly_close
 from punctua.plans.monthly.operators import operator_report
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.schemas import FACTS
@@ -45,19 +48,23 @@ def counted_by_hand(tables):
 def test_daily_store_survives_a_stop_and_overlapping_batches(spark, hostile, output):
     with stop_before_naming(version_file("daily_counts", 2)):
         daily_store_merge(spark, hostile, batches=[SECOND, FIRST], output=output)
-    assert StoredTable(spark, output / "daily_counts").senders == [str(SECOND)]
+    tables = hostile_tables()
+    merged = [row for row in tables["facts"] if SECOND.start <= row["loaded_at"] < SECOND.end]
+    after_the_stop = StoredTable(spark, output / "daily_counts").read()
+    assert_same_rows(rows_of(after_the_stop), counted_by_hand({**tables, "facts": merged}))
 
     stored = daily_store_merge(spark, hostile, batches=[LoadWindow(), REST], output=output)
-    assert_same_rows(rows_of(stored), counted_by_hand(hostile_tables()))
+    assert_same_rows(rows_of(stored), counted_by_hand(tables))
 
 
-def test_open_batch_picks_up_later_loads(spark, tmp_path, output):
+@pytest.mark.parametrize("batch", [LoadWindow(), LoadWindow(end=datetime(2020, 9, 1))], ids=str)
+def test_batch_that_was_still_filling_picks_up_later_loads(spark, tmp_path, output, batch):
     source = write_warehouse(tmp_path, [fact("2020-07-01"), fact("2020-08-02")])
-    daily_store_merge(spark, source, batches=[LoadWindow()], output=output)
+    daily_store_merge(spark, source, batches=[batch], output=output)
     before = StoredTable(spark, output / "daily_counts").partitions
 
     add_file(source, FACTS, [fact("2020-07-01", 300, loaded_at=datetime(2020, 8, 3))])
-    assert rows_of(daily_store_merge(spark, source, batches=[LoadWindow()], output=output)) == [
+    assert rows_of(daily_store_merge(spark, source, batches=[batch], output=output)) == [
         (date(2020, 7, 1), 1, 1, 2, 1, 0, 1),
         (date(2020, 8, 2), 1, 1, 1, 1, 0, 0),
     ]
@@ -133,3 +140,8 @@ def test_one_month_of_classified_facts_can_be_read_alone(spark, tmp_path, output
     assert published(table) == ["month_no=0", "month_no=202006", "month_no=202007"]
     june = spark.read.parquet(str(table / "month_no=202006"))
     assert rows_of(june.select("late", "early", "on_time")) == [(False, True, False)]
+
+
+def test_reports_run_on_the_extract(spark, sample):
+    working = Warehouse.open(spark, sample).replacing(FACTS, two_month_extract(spark, sample))
+    assert_matches_sql(monthly_close(spark, working), DEFINITIONS["monthly_close"], sample)

@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from punctua.definitions import load_definitions
 from punctua.functions.punctuality import VARIANCE
 from punctua.jobs import JOBS
+from punctua.operators.lookups import with_operators
 from punctua.operators.ordering import with_next
 from punctua.plans.club.evidence import club_evidence_export
+from punctua.plans.loading.corrections import apply_corrections
 from punctua.plans.monthly.operators import operator_report
 from punctua.plans.trips.vehicles import late_episodes
 from punctua.scratch import checkpoint
-from punctua.sources.schemas import FACTS
+from punctua.sources.schemas import CORRECTIONS, FACTS
+from punctua.sources.warehouse import Warehouse
 from tests.building import fact, write_warehouse
 from tests.comparing import assert_matches_sql, plan_of, rows_of
 
@@ -24,6 +27,11 @@ MANY_TASKS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }
+SKEW_AT_SMALL_SIZES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+}
 
 
 def largest_task_share(rows):
@@ -47,13 +55,30 @@ def test_facts_are_counted_before_any_shuffle(spark, sample):
 
 
 @pytest.mark.parametrize("job", ["top_operators_by_route", "exclusion_funnel", "audit_sample"])
-def test_dimensions_too_large_to_broadcast_are_shuffled(spark, settings, hostile, job):
+def test_dimensions_too_large_to_broadcast_are_shuffled(spark, settings, monkeypatch, hostile, job):
+    monkeypatch.setattr("punctua.operators.lookups.MAX_BROADCAST_BYTES", 100)
     settings(NO_BROADCASTS)
     result = JOBS[job](spark, hostile)
     assert "BroadcastExchange" not in plan_of(result)
     assert_matches_sql(result, load_definitions()[job], hostile)
 
 
+@pytest.mark.parametrize("joined_to", ["corrections", "staff"])
+def test_hot_key_of_a_shuffled_join_is_split(spark, settings, tmp_path, joined_to):
+    settings({**NO_BROADCASTS, **MANY_TASKS, **SKEW_AT_SMALL_SIZES})
+    correction = (1, 1, "U", 2, 0, datetime(2020, 7, 2))
+    warehouse = Warehouse.open(spark, write_warehouse(tmp_path, [], corrections=[correction]))
+    key = "if(id % 3 = 0, 1, id)"
+    facts = spark.range(0, 90_000, 1, 8).selectExpr(
+        f"{key} AS adherence_key", f"{key} AS user_key", f"hash(id) AS {VARIANCE}"
+    )
+    if joined_to == "corrections":
+        joined = apply_corrections(facts, warehouse.table(CORRECTIONS))
+    else:
+        joined = with_operators(facts, warehouse.users)
+    assert largest_task_share(checkpoint(joined)) < 0.1
+
+
 def test_copies_of_one_row_are_tallied_by_many_tasks(spark, settings, tmp_path):
     settings(MANY_TASKS)
     evidence = checkpoint(club_evidence_export(spark, write_warehouse(tmp_path, [fact()] * 6000)))

@@ -8,9 +8,10 @@ import pytest
 from punctua.definitions import load_definitions
 from punctua.jobs import JOBS
 from punctua.sinks.stored_table import StoredTable
-from punctua.sources.schemas import CORRECTIONS, FACTS
+from punctua.sources.schemas import CORRECTIONS, FACTS, SchemaError
+from punctua.sources.warehouse import Warehouse
 from punctua.streaming.boards import stream_club_standings, stream_late_alerts
-from punctua.streaming.landing import stream_correction_matches
+from punctua.streaming.landing import stream_correction_matches, stream_drop_resent
 from punctua.streaming.runner import Pace
 from punctua.streaming.shifts import stream_operator_shifts
 from tests.building import add_file, fact, write_warehouse
@@ -94,3 +95,9 @@ def test_member_can_fall_out_of_the_standings(spark, tmp_path, output):
     add_file(source, FACTS, [fact(secs=-60)])
     standings = stream_club_standings(spark, source, output=output)
     assert rows_of(standings) == [("202007", "Zane, Z", "101", 801, 716, False)]
+
+
+def test_feed_without_a_required_column_is_refused(spark, empty):
+    misnamed = Warehouse.open(spark, empty, {FACTS.name: CORRECTIONS.name})
+    with pytest.raises(SchemaError, match="lacks required columns: date_key"):
+        stream_drop_resent(spark, misnamed)
