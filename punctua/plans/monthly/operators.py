@@ -26,6 +26,7 @@ from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, OPERATORS_L
 from punctua.rules import STANDARD_CLUB, ClubRule, Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
 from punctua.sinks.csv_files import write_export, write_reports
+from punctua.sources.pushdown import few_keys, is_among
 from punctua.sources.schemas import FACTS
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -63,6 +64,9 @@ def club_table(operators: DataFrame, month: Month, club: ClubRule) -> DataFrame:
 def detail_table(month_departures: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
     """The departures driven under exactly this label, with their date and class indicators."""
     namesakes = warehouse.users.where(F.col("user_report_label") == label)
+    user_keys = few_keys(namesakes, "user_key")
+    if user_keys is not None:
+        month_departures = month_departures.where(is_among("user_key", user_keys))
     driven = with_operators(month_departures, namesakes, Unmatched.DROP)
     dated = with_dates(driven, warehouse.dates, columns=["calendar_date"])
     return dated.withColumns(class_indicators())

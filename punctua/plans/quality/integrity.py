@@ -104,5 +104,9 @@ def repeated_rows_impact(
     an event to another day, so versions are compared across all months.
     """
     warehouse = Warehouse.open(spark, source)
-    newest = with_dates(latest_facts(warehouse.facts()), warehouse.dates.where(month.holds()))
-    return compare_operators(warehouse, warehouse.facts(month), newest, "latest_", club)
+    as_sent = warehouse.facts(month)
+    # Only this month's events matter. Where keys are issued in sequence, that prunes the history.
+    low, high = as_sent.agg(F.min("adherence_key"), F.max("adherence_key")).first()
+    versions = warehouse.facts().where(F.col("adherence_key").between(F.lit(low), F.lit(high)))
+    newest = with_dates(latest_facts(versions), warehouse.dates.where(month.holds()))
+    return compare_operators(warehouse, as_sent, newest, "latest_", club)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,13 +12,11 @@ from punctua.concurrency import together
 from punctua.folder import Folder
 from punctua.periods import Period
 from punctua.sources import schemas
+from punctua.sources.pushdown import few_keys, is_among
 from punctua.sources.schemas import Table, conform, require_columns
 
 CATALOG_PREFIX = "catalog:"
 
-# The most date keys that are written into a scan's filter. Longer periods are joined instead.
-MAX_LISTED_DATE_KEYS = 1000
-
 
 class Warehouse:
     """The star schema and its two feeds, wherever they are kept.
@@ -89,25 +87,18 @@ class Warehouse:
         return self.table(schemas.ROUTES)
 
     def facts(self, period: Period | None = None) -> DataFrame:
-        """All facts, or those whose service day lies in ``period``.
-
-        The period's date keys go into the scan as a literal list, which prunes partitions, row
-        groups and database rows alike. A join would prune partitions at best.
-        """
+        """All facts, or those whose service day lies in ``period``."""
         if period is None:
             return self.table(schemas.FACTS)
         self.check(schemas.FACTS, schemas.DATES)
-        keys = self.dates.where(period.holds()).select("date_key")
-        listed = keys.limit(MAX_LISTED_DATE_KEYS + 1).collect()
-        if len(listed) > MAX_LISTED_DATE_KEYS:
-            facts = self.facts()
-            return facts.join(keys, facts["date_key"] == keys["date_key"], "left_semi")
-        if not listed:
-            return self.facts().limit(0)
-        return self._facts_of_days(sorted({int(row.date_key) for row in listed}))
-
-    def _facts_of_days(self, date_keys: Sequence[int]) -> DataFrame:
-        return self.facts().where(f"date_key IN ({', '.join(map(str, date_keys))})")
+        days = self.dates.where(period.holds())
+        date_keys = few_keys(days, "date_key")
+        if date_keys is None:
+            return self.facts().join(days, "date_key", "semi").select(self.facts().columns)
+        return self._facts_of_days(date_keys)
+
+    def _facts_of_days(self, date_keys: Collection[int]) -> DataFrame:
+        return self.facts().where(is_among("date_key", date_keys))
 
     def stream(self, table: Table, max_files: int) -> DataFrame:
         """A table's known columns as a stream, taking at most ``max_files`` files per batch."""
