@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE
@@ -12,6 +12,7 @@ from punctua.operators.versions import keep_greatest
 
 VISIT = ("trip_key", "stop_sequence")
 PREVIOUS_VARIANCE = f"previous_{VARIANCE}"
+_STRETCH = 8
 
 
 def latest_visits(readings: DataFrame, visit: Sequence[str], *carried: str) -> DataFrame:
@@ -19,27 +20,33 @@ def latest_visits(readings: DataFrame, visit: Sequence[str], *carried: str) -> D
     return keep_greatest(readings, visit, ["loaded_at", VARIANCE, *carried]).drop("loaded_at")
 
 
-def stop_block(stop_number: Column) -> Column:
-    """Which block of 1,024 stop numbers a stop is in. A task orders one block of a trip at most."""
-    return F.shiftright(stop_number, 10)
+def trip_visits(readings: DataFrame, trip: Sequence[str], *carried: str) -> DataFrame:
+    """``latest_visits`` per trip and stop number, each beside the visit at the number before.
 
+    That visit's columns have the prefix ``previous_`` and are null if there is none.
 
-def with_previous_stop(visits: DataFrame, trip: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The visits whose trip has one at the stop number before, with its ``previous_`` columns.
-
-    ``visits`` has one row per trip and stop number. A trip is ordered in blocks of stop numbers,
-    each with a copy of the visit just before it, so no trip is too long for a task.
+    One aggregation both chooses and pairs the readings. Its group is a stretch of eight stop
+    numbers, with one slot for each and one for the stop before them. Tasks fill the slots before
+    the shuffle, so neither a mass of copies nor a trip of absurd length makes a group large.
     """
-    place = F.col("stop_sequence").cast("long")
-    own_block, next_block = stop_block(place), stop_block(place + 1)
-    blocks = F.when(own_block == next_block, F.array(own_block)).otherwise(
-        F.array(own_block, next_block)
+    place, reading = F.col("stop_sequence").cast("long"), (VARIANCE, *carried)
+    own = F.floor(place / _STRETCH) * _STRETCH
+    starts = F.when(place + 1 == own + _STRETCH, F.array(own, place + 1)).otherwise(F.array(own))
+    slots = [f"max(if(stop_sequence - _start = {n}, _reading, NULL))" for n in range(-1, _STRETCH)]
+    stretches = (
+        readings.withColumn("_reading", F.struct("loaded_at", *reading))
+        .withColumn("_start", F.explode(starts))
+        .groupBy(*trip, "_start")
+        .agg(F.array(*map(F.expr, slots)).alias("_slots"))
     )
-    in_order = Window.partitionBy(*trip, "_block").orderBy("stop_sequence")
-    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in columns}
+    previous = F.get("_slots", F.col("_slot") - 1)
     return (
-        visits.withColumn("_block", F.explode(blocks))
-        .withColumns({**previous, "_step": place - F.lag("stop_sequence").over(in_order)})
-        .where((F.col("_step") == 1) & (F.col("_block") == own_block))
-        .drop("_block", "_step")
+        stretches.select("*", F.posexplode("_slots").alias("_slot", "_visit"))
+        .where("_slot > 0 AND _visit IS NOT NULL")
+        .select(
+            *trip,
+            (F.col("_start") + F.col("_slot") - 1).cast("int").alias("stop_sequence"),
+            *[f"_visit.{name}" for name in reading],
+            *[previous[name].alias(f"previous_{name}") for name in reading],
+        )
     )

@@ -11,13 +11,13 @@ from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import departures, non_null, with_service_patterns
 from punctua.operators.effects import SCORE, Effects, Factor, mean_step
 from punctua.operators.lookups import OPERATOR, with_dates, with_operators
-from punctua.operators.visits import stop_block
 from punctua.periods import Month
 from punctua.scratch import materialize
 from punctua.sources.warehouse import Source, Warehouse
 
 TRIP = ("date_key", "trip_key")
 STOP = (*TRIP, "stop_sequence")
+STOPS_PER_BLOCK = 1024
 # How an estimate was reached, from the most evidence to the least.
 SAME_STOP, BETWEEN_STOPS, NEAREST_STOP, USUAL = "same_stop", "between", "nearest", "usual"
 
@@ -40,7 +40,7 @@ def _trip_offsets(facts: DataFrame) -> DataFrame:
         non_null(facts, *STOP)
         .groupBy(*STOP)
         .agg(F.avg(F.when(is_plausible(), F.col(VARIANCE) - F.col(SCORE))).alias("own_offset"))
-        .withColumn("block", stop_block(F.col("stop_sequence")))
+        .withColumn("block", F.floor(F.col("stop_sequence") / STOPS_PER_BLOCK))
     )
     place = F.col("stop_sequence").cast("double")
     known = F.when(F.col("own_offset").isNotNull(), F.struct(place.alias("place"), "own_offset"))

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.functions.punctuality import VARIANCE, is_late, is_plausible, total
 from punctua.operators.counts import count_classes
-from punctua.operators.departures import dated_departures, service_readings
+from punctua.operators.departures import dated_departures, non_null, service_readings
 from punctua.operators.effects import SCORE, Effects, Factor, log_odds_step, mean_step, probability
 from punctua.operators.lookups import with_dates
-from punctua.operators.visits import PREVIOUS_VARIANCE, latest_visits, with_previous_stop
+from punctua.operators.visits import PREVIOUS_VARIANCE, VISIT, trip_visits
 from punctua.scratch import materialize
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -71,12 +71,11 @@ def late_risk_model(
 
 def _progress_cases(warehouse: Warehouse) -> DataFrame:
     """Each plausible visit that has one at the stop before, with what was known there."""
-    trip = ("calendar_date", "trip_key")
-    readings = service_readings(warehouse, "trip_key", "stop_sequence").where(is_plausible())
-    visits = latest_visits(
-        with_dates(readings, warehouse.dates), [*trip, "stop_sequence"], "timepoint_key", "user_key"
+    readings = with_dates(service_readings(warehouse, *VISIT), warehouse.dates)
+    visits = trip_visits(
+        readings.where(is_plausible()), ["calendar_date", "trip_key"], "timepoint_key", "user_key"
     )
-    cases = with_previous_stop(visits, trip, [VARIANCE, "timepoint_key"])
+    cases = non_null(visits, PREVIOUS_VARIANCE)
     return cases.withColumn("previous_minute", F.floor(F.col(PREVIOUS_VARIANCE) / 60))
 
 

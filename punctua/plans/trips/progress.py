@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import VARIANCE, is_late, is_on_time, share, total, widened
-from punctua.operators.departures import service_readings
+from punctua.operators.departures import non_null, service_readings
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.visits import PREVIOUS_VARIANCE, VISIT, latest_visits, with_previous_stop
+from punctua.operators.visits import PREVIOUS_VARIANCE, VISIT, trip_visits
 from punctua.sources.warehouse import Source, Warehouse
 
 SEGMENT = ("from_timepoint_key", "to_timepoint_key")
@@ -20,7 +20,7 @@ def trip_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     A trip that was not is ``stayed_late``, ``fell_late``, ``recovered`` or, if it was never late,
     ``ran_early``.
     """
-    visits = latest_visits(service_readings(Warehouse.open(spark, source), *VISIT), VISIT)
+    visits = trip_visits(service_readings(Warehouse.open(spark, source), *VISIT), ["trip_key"])
     first, last = F.min_by(VARIANCE, "stop_sequence"), F.max_by(VARIANCE, "stop_sequence")
     outcome = (
         F.when(F.bool_and(is_on_time()), "on_time")
@@ -44,8 +44,8 @@ def segment_delay_gain(spark: SparkSession, source: Source) -> DataFrame:
     traversals on which a vehicle became late.
     """
     readings = service_readings(Warehouse.open(spark, source), *VISIT, "timepoint_key")
-    visits = latest_visits(readings, VISIT, "timepoint_key")
-    traversals = with_previous_stop(visits, ["trip_key"], ["timepoint_key", VARIANCE]).select(
+    visits = trip_visits(readings, ["trip_key"], "timepoint_key")
+    traversals = non_null(visits, PREVIOUS_VARIANCE).select(
         F.col("previous_timepoint_key").alias("from_timepoint_key"),
         F.col("timepoint_key").alias("to_timepoint_key"),
         (widened(VARIANCE) - F.col(PREVIOUS_VARIANCE)).alias("gain"),
