@@ -7,21 +7,25 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from punctua.scratch import checkpoint
+from punctua.scratch import checkpoint, materialize
 
 # There are no more leaders than links, so this bounds a broadcast to a million pairs of keys.
 MAX_BROADCAST_LINKS = 1_000_000
 
 
 def _links(edges: DataFrame) -> tuple[DataFrame, int]:
-    """Checkpoint each edge once in either direction, without loops, and count the result."""
+    """Write each edge once in either direction, without loops, and count the result.
+
+    A checkpoint would not do. It keeps the planner's size estimate, which every step's joins cube,
+    until after a dozen steps multiplying the estimates takes longer than the work.
+    """
     directions = F.array(
         F.struct(F.col("a").alias("node"), F.col("b").alias("neighbour")),
         F.struct(F.col("b").alias("node"), F.col("a").alias("neighbour")),
     )
     links = edges.where(F.col("a") != F.col("b")).select(F.inline(directions)).distinct()
     size = Observation()
-    return checkpoint(links.observe(size, F.count("*").alias("links"))), size.get["links"]
+    return materialize(links.observe(size, F.count("*").alias("links"))), size.get["links"]
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:

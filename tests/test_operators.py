@@ -74,16 +74,15 @@ def test_overlaps_of_every_length_are_found_once(spark):
 
 def test_components_of_a_long_chain_a_hub_and_loners(spark, monkeypatch):
     monkeypatch.setattr("punctua.operators.components.MAX_BROADCAST_LINKS", 300)
-    chain = spark.range(499).selectExpr("id", "id + 1")
-    hub = spark.range(500, 900).selectExpr("700L", "id")
-    nodes = with_components(
-        spark.range(902), "id", chain.union(hub).union(hub), F.min("id"), F.count("*")
-    )
-    assert Counter(row[1:] for row in rows_of(nodes)) == {
-        (0, 500): 500,
-        (500, 400): 400,
-        (900, 1): 1,
-        (901, 1): 1,
+    hub = spark.range(400).selectExpr("200L", "id")
+    chain = spark.range(402, 100_000).selectExpr("id", "id + 1")
+    edges = chain.union(hub).union(hub)
+    nodes = with_components(spark.range(100_001), "id", edges, F.min("id"), F.count("*"))
+    assert Counter(row[1:] for row in nodes.collect()) == {
+        (0, 400): 400,
+        (400, 1): 1,
+        (401, 1): 1,
+        (402, 99_599): 99_599,
     }
 
 
