@@ -8,6 +8,7 @@ conjugate gradients, with every vector kept in a table.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 
 import numpy as np
@@ -25,6 +26,11 @@ _MAX_ITERATIONS = 500
 _RELATIVE_RESIDUAL = 1e-11
 
 
+def _array(values: Sequence[float], element_type: str) -> Column:
+    """An array literal sent to Spark in one piece rather than element by element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")
+
+
 def _row_effects(cells: DataFrame, columns: DataFrame, penalty: float) -> DataFrame:
     """The best effect of each row, given an ``effect`` for each column."""
     unexplained = F.sum(F.col("residual") - F.col("cases") * F.col("effect"))
@@ -34,7 +40,7 @@ def _row_effects(cells: DataFrame, columns: DataFrame, penalty: float) -> DataFr
 
 def _solve_directly(cells: DataFrame, columns: Sequence[Row], penalty: float) -> Column:
     """The column effects, as a lookup of ``column``, from the Gram matrix of the rows."""
-    keys = F.lit([column["column"] for column in columns]).cast("array<long>")
+    keys = _array([column["column"] for column in columns], "long")
     rows = cells.groupBy("row").agg(
         F.map_from_entries(F.collect_list(F.struct("column", "cases"))).alias("cases"),
         F.sum("residual").alias("residual"),
@@ -47,7 +53,7 @@ def _solve_directly(cells: DataFrame, columns: Sequence[Row], penalty: float) ->
 
     weights, residuals = np.array([[column.weight, column.residual] for column in columns]).T
     effects = np.linalg.solve(np.diag(weights) - gram[:-1, :-1], residuals - gram[:-1, -1])
-    return F.map_from_arrays(keys, F.lit(effects.tolist()))[F.col("column")]
+    return F.map_from_arrays(keys, _array(effects.tolist(), "double"))[F.col("column")]
 
 
 def _solve_iteratively(cells: DataFrame, columns: DataFrame, penalty: float) -> DataFrame:
