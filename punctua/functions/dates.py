@@ -59,6 +59,6 @@ def epoch_micros(moment: Column) -> Column:
     return ((moment - clock_time(EPOCH)).cast("decimal(20,6)") * MICROS_PER_SECOND).cast("long")
 
 
-def clock_slot(moment: Column, length: timedelta) -> Column:
-    """The number of the slot that holds ``moment`` when time is cut into whole-second slots."""
-    return F.floor(seconds_between(clock_time(EPOCH), moment) / (length // timedelta(seconds=1)))
+def clock_slot(moment: Column | str, length: timedelta) -> Column:
+    """The start of the slot that holds ``moment`` when time is cut into slots of equal length."""
+    return F.window(moment, f"{length // timedelta(microseconds=1)} microseconds")["start"]

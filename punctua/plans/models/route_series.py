@@ -143,7 +143,7 @@ def route_change_points(
     ``min_days`` of data on both sides. A date is reported if the level moved by ``min_shift`` and
     by ``min_score`` standard errors, the median day moved with it, and no date within the span
     scores higher. ``shift`` leaves out passing network-wide events; the two shares are raw.
-    Every date gets a try, so judge a row by its ``false_alarm_chance`` and not by its score alone.
+    Every date gets a try, so weigh a row by its ``false_alarm_chance`` and not by its score alone.
     """
     daily = checkpoint(route_days(Warehouse.open(spark, source)))
     before, after = days_around(-span_days, -1), days_around(0, span_days - 1)

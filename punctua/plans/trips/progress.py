@@ -15,7 +15,7 @@ SEGMENT = ("from_timepoint_key", "to_timepoint_key")
 
 
 def trip_outcomes(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge whole trips: how each began, how it ended and whether it was on time throughout.
+    """Rate whole trips: how each began, how it ended and whether it was on time throughout.
 
     A trip that was not is ``stayed_late``, ``fell_late``, ``recovered`` or, if it was never late,
     ``ran_early``.

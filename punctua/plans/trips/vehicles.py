@@ -44,7 +44,7 @@ def layover_recovery(spark: SparkSession, source: Source) -> DataFrame:
         trips,
         vehicle_day,
         order=["start", "trip_key"],
-        slice_by=clock_slot(F.col("start"), SLICE),
+        slice_by=clock_slot("start", SLICE),
         columns=["start", "started_late"],
     ).where(F.col("next").isNotNull())
     minutes = F.floor(seconds_between(F.col("end"), F.col("next.start")) / 60)
@@ -83,7 +83,7 @@ def late_episodes(spark: SparkSession, source: Source) -> DataFrame:
     )
     pieces = visits.select(
         *vehicle_day,
-        clock_slot(F.col("scheduled_at"), SLICE).alias("slice"),
+        clock_slot("scheduled_at", SLICE).alias("slice"),
         F.col("scheduled_at").alias("started_at"),
         F.when(is_late(), F.col("scheduled_at")).alias("ended_at"),
         F.col("timepoint_key").alias("origin_timepoint_key"),
@@ -120,7 +120,7 @@ def headway_bunching(
         passings,
         ["calendar_date", *place],
         order=["scheduled_at", "trip_key"],
-        slice_by=clock_slot(F.col("scheduled_at"), SLICE),
+        slice_by=clock_slot("scheduled_at", SLICE),
         columns=["scheduled_at", VARIANCE],
     ).select(
         *place,

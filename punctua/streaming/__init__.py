@@ -5,5 +5,6 @@ is no larger than the answer, it lives in Spark's state store. Where it would gr
 it lives in Parquet tables of which each batch reads only the partitions it touches.
 
 Each job takes in what has arrived and returns its table. Run again with the same ``output``, it
-continues where it stopped, and loses and doubles nothing.
+continues where it stopped, and loses and doubles nothing. The dimensions are those found at the
+start of a run, so restart a long-running job to pick up new operators or routes.
 """

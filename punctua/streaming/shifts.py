@@ -28,7 +28,7 @@ def shift_pieces(facts: DataFrame, max_gap: timedelta) -> DataFrame:
     however many facts a user and vehicle have.
     """
     return (
-        facts.groupBy(*SEAT, clock_slot(F.col("scheduled_at"), max_gap).alias("slot"))
+        facts.groupBy(*SEAT, clock_slot("scheduled_at", max_gap).alias("slot"))
         .agg(
             F.min("scheduled_at").alias("shift_start"),
             F.max("scheduled_at").alias("shift_end"),

@@ -75,7 +75,8 @@ def add_file(source: str | Path, table: schemas.Table, rows: Iterable[dict | Seq
     folder = Path(source) / f"{table.name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     name = f"{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(records, schema), folder / name)
+    pq.write_table(pa.Table.from_pylist(records, schema), folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def write_warehouse(

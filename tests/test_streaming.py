@@ -1,16 +1,22 @@
 """Streams give the batch answer however their input is cut up, stopped and restarted."""
 
+import time
 from datetime import datetime
 from functools import partial
 
 import pytest
 
+from punctua.concurrency import together
 from punctua.definitions import load_definitions
 from punctua.jobs import JOBS
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.schemas import CORRECTIONS, FACTS, SchemaError
 from punctua.sources.warehouse import Warehouse
-from punctua.streaming.boards import stream_club_standings, stream_late_alerts
+from punctua.streaming.boards import (
+    stream_club_standings,
+    stream_late_alerts,
+    stream_vehicle_status,
+)
 from punctua.streaming.landing import stream_correction_matches, stream_drop_resent
 from punctua.streaming.runner import Pace
 from punctua.streaming.shifts import stream_operator_shifts
@@ -97,6 +103,29 @@ def test_member_can_fall_out_of_the_standings(spark, tmp_path, output):
     assert rows_of(standings) == [("202007", "Zane, Z", "101", 801, 716, False)]
 
 
+def test_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, output):
+    source = write_warehouse(tmp_path, [fact(at="08:00")])
+
+    def wait_for_version(number):
+        deadline = time.monotonic() + 120
+        while not (output / version_file("vehicle_status", number)).exists():
+            assert time.monotonic() < deadline
+            time.sleep(0.2)
+
+    def deliver_and_stop():
+        try:
+            wait_for_version(1)
+            add_file(source, FACTS, [fact(secs=300, at="09:00"), fact(secs=-60, at="07:00")])
+            wait_for_version(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+    running = partial(stream_vehicle_status, spark, source, pace=Pace(every_secs=1), output=output)
+    board, _ = together(spark, running, deliver_and_stop)
+    assert rows_of(board) == [(1, datetime(2020, 7, 1, 9), 1, 300, "late")]
+
+
 def test_feed_without_a_required_column_is_refused(spark, empty):
     misnamed = Warehouse.open(spark, empty, {FACTS.name: CORRECTIONS.name})
     with pytest.raises(SchemaError, match="lacks required columns: date_key"):
