@@ -60,7 +60,8 @@ def audit_sample(
     anyone can recompute and nobody can steer. ``candidates`` is how many there were to draw from.
     """
     warehouse = Warehouse.open(spark, source)
-    driven = with_operators(departures(warehouse, month), warehouse.users)
+    staff = warehouse.users.select("user_key", *OPERATOR).distinct()
+    driven = with_operators(departures(warehouse, month), staff)
     events = driven.select(*OPERATOR, "adherence_key").distinct()
     lot = F.sha2(F.concat(F.lit(f"{month.stamp}:"), F.col("adherence_key").cast("string")), 256)
     drawn = top_per_group(events, OPERATOR, [lot], size, name="draw_no")

@@ -85,9 +85,13 @@ def _without_network_shocks(daily: DataFrame) -> DataFrame:
 
     A median follows a lasting step at once, so only passing events such as a storm are removed.
     """
-    fortnight = Window.orderBy(F.unix_date("calendar_date")).rangeBetween(-7, 7)
-    shock = share() - _median(share(), fortnight)
-    shocks = pool(daily, "calendar_date").select("calendar_date", shock.alias("shock"))
+    own_share = F.max(F.when(F.col("offset") == 0, share()))
+    shocks = (
+        pool(daily, "calendar_date")
+        .withColumn("offset", F.explode(F.sequence(F.lit(-7), F.lit(7))))
+        .groupBy(F.date_add("calendar_date", "offset").alias("calendar_date"))
+        .agg((own_share - F.median(share())).alias("shock"))
+    )
     return daily.join(shocks, "calendar_date").withColumn("level", share() - F.col("shock"))
 
 

@@ -104,7 +104,7 @@ def ninety_percent_club(
     in_file_order = [F.asc_nulls_last(name) for name in CLUB_LAYOUT.order]
     numbered, _ = together(
         spark,
-        lambda: with_running_totals(members, [], in_file_order, {"row_no": F.lit(1)}),
+        lambda: with_running_totals(members, ["month_stamp"], in_file_order, {"row_no": F.lit(1)}),
         lambda: write_reports(members, [month], CLUB_LAYOUT, dialect, output),
     )
     return numbered.select("row_no", *CLUB_LAYOUT.headings)

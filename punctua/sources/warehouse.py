@@ -6,6 +6,7 @@ from collections.abc import Callable, Collection, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from punctua.concurrency import together
@@ -105,6 +106,11 @@ class Warehouse:
         raise TypeError("only a warehouse in a folder or a catalog can be read as a stream")
 
 
+def _stream_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
+    # By default Spark ignores a new file that was written a week before the newest one it knows.
+    return spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+
+
 class FolderWarehouse(Warehouse):
     """A folder in which each table is ``<name>.parquet``: one file or a folder of them."""
 
@@ -124,8 +130,7 @@ class FolderWarehouse(Warehouse):
             require_columns(self._read_files(table), table)
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)
-        return reader.schema(table.ddl).parquet(path)
+        return _stream_reader(self.spark, max_files).schema(table.ddl).parquet(path)
 
 
 class CatalogWarehouse(Warehouse):
@@ -141,7 +146,7 @@ class CatalogWarehouse(Warehouse):
         return f"{self._database}.{self.name_of(table)}"
 
     def stream(self, table: Table, max_files: int) -> DataFrame:
-        reader = self.spark.readStream.option("maxFilesPerTrigger", max_files)
+        reader = _stream_reader(self.spark, max_files)
         rows = conform(reader.table(self._qualified(table)), table)
         return rows.to(StructType.fromDDL(table.ddl))
 

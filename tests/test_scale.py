@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from punctua.definitions import load_definitions
 from punctua.functions.punctuality import VARIANCE
 from punctua.jobs import JOBS
-from punctua.operators.lookups import with_operators
+from punctua.operators.lookups import broadcast_if_small, with_operators
 from punctua.operators.ordering import with_next
 from punctua.plans.club.evidence import club_evidence_export
 from punctua.plans.loading.corrections import apply_corrections
 from punctua.plans.monthly.operators import operator_report
 from punctua.plans.trips.vehicles import late_episodes
 from punctua.scratch import checkpoint
-from punctua.sources.schemas import CORRECTIONS, FACTS
+from punctua.sources.schemas import CORRECTIONS, FACTS, ROUTES
 from punctua.sources.warehouse import Warehouse
 from tests.building import fact, write_warehouse
 from tests.comparing import assert_matches_sql, plan_of, rows_of
@@ -63,6 +63,11 @@ def test_dimensions_too_large_to_broadcast_are_shuffled(spark, settings, monkeyp
     assert_matches_sql(result, load_definitions()[job], hostile)
 
 
+def test_dimension_of_unknown_size_is_not_broadcast(spark):
+    unknown = spark.createDataFrame([(1, 2)], ROUTES.ddl)
+    assert broadcast_if_small(unknown) is unknown
+
+
 @pytest.mark.parametrize("joined_to", ["corrections", "staff"])
 def test_hot_key_of_a_shuffled_join_is_split(spark, settings, tmp_path, joined_to):
     settings({**NO_BROADCASTS, **MANY_TASKS, **SKEW_AT_SMALL_SIZES})
@@ -87,6 +92,15 @@ def test_copies_of_one_row_are_tallied_by_many_tasks(spark, settings, tmp_path):
     assert largest_task_share(evidence) < 0.25
 
 
+def test_tally_survives_the_loss_of_all_shuffle_output(spark, settings, hostile):
+    settings(MANY_TASKS)
+    evidence = club_evidence_export(spark, hostile)
+    evidence.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_matches_sql(evidence, load_definitions()["club_evidence_export"], hostile)
+
+
 def test_one_vehicle_day_is_traced_by_many_tasks(spark, settings, tmp_path):
     settings(MANY_TASKS)
     times = [datetime(2020, 7, 1) + timedelta(seconds=15 * n) for n in range(6000)]

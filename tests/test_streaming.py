@@ -1,5 +1,6 @@
 """Streams give the batch answer however their input is cut up, stopped and restarted."""
 
+import os
 import time
 from datetime import datetime
 from functools import partial
@@ -103,6 +104,15 @@ def test_member_can_fall_out_of_the_standings(spark, tmp_path, output):
     assert rows_of(standings) == [("202007", "Zane, Z", "101", 801, 716, False)]
 
 
+def test_file_written_long_ago_is_still_taken_in(spark, tmp_path, output):
+    source = write_warehouse(tmp_path, [fact()])
+    stream_drop_resent(spark, source, output=output)
+    add_file(source, FACTS, [fact()])
+    a_year_ago = time.time() - 365 * 86_400
+    os.utime(f"{source}/{FACTS.name}.parquet/0001.parquet", (a_year_ago, a_year_ago))
+    assert stream_drop_resent(spark, source, output=output).count() == 2
+
+
 def test_running_stream_takes_in_files_as_they_arrive(spark, tmp_path, output):
     source = write_warehouse(tmp_path, [fact(at="08:00")])
 
