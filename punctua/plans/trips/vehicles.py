@@ -19,6 +19,7 @@ from punctua.sources.warehouse import Source, Warehouse
 
 # The stretch of a day that one task orders. It spreads the work and has no effect on results.
 SLICE = timedelta(hours=1)
+VEHICLE_DAY = ("vehicle_key", "calendar_date")
 
 
 def layover_recovery(spark: SparkSession, source: Source) -> DataFrame:
@@ -27,6 +28,7 @@ def layover_recovery(spark: SparkSession, source: Source) -> DataFrame:
     Successive trips of a vehicle's service day are paired and grouped by the scheduled minutes
     between them. ``carried_over`` counts the pairs that ended late and started late again.
     """
+    # The date key is enough here, so days that the calendar lacks count too.
     vehicle_day = ("date_key", "vehicle_key")
     readings = service_readings(
         Warehouse.open(spark, source), *vehicle_day, "trip_key", "scheduled_at"
@@ -69,6 +71,24 @@ def _join_spells(pieces: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
 
+def _spell_pieces(visits: DataFrame) -> DataFrame:
+    """Each visit that can affect a spell, as a spell of its own in its ``slice`` of the day."""
+    backwards = Window.partitionBy(*VEHICLE_DAY, "slice").orderBy(F.desc("started_at"))
+    pieces = visits.select(
+        *VEHICLE_DAY,
+        clock_slot("scheduled_at", SLICE).alias("slice"),
+        F.col("scheduled_at").alias("started_at"),
+        F.when(is_late(), F.col("scheduled_at")).alias("ended_at"),
+        F.col("timepoint_key").alias("origin_timepoint_key"),
+        is_late().cast("int").alias("late_visits"),
+        F.col(VARIANCE).alias("peak_secs"),
+        (~is_late()).alias("recovered"),
+    )
+    # Most visits are not late and follow one that was not either, so they end nothing.
+    idle = F.col("recovered") & F.lead("recovered", default=False).over(backwards)
+    return pieces.withColumn("idle", idle).where("NOT idle")
+
+
 def late_episodes(spark: SparkSession, source: Source) -> DataFrame:
     """Trace each unbroken spell of lateness on a vehicle back to the timepoint where it began.
 
@@ -76,29 +96,18 @@ def late_episodes(spark: SparkSession, source: Source) -> DataFrame:
     Spells are found hour by hour, and only those at the ends of an hour meet in the day's task.
     """
     warehouse = Warehouse.open(spark, source)
-    vehicle_day = ("vehicle_key", "calendar_date")
     readings = service_readings(warehouse, "vehicle_key", "scheduled_at")
     visits = latest_visits(
-        with_dates(readings, warehouse.dates), [*vehicle_day, "scheduled_at"], "timepoint_key"
-    )
-    pieces = visits.select(
-        *vehicle_day,
-        clock_slot("scheduled_at", SLICE).alias("slice"),
-        F.col("scheduled_at").alias("started_at"),
-        F.when(is_late(), F.col("scheduled_at")).alias("ended_at"),
-        F.col("timepoint_key").alias("origin_timepoint_key"),
-        is_late().cast("int").alias("late_visits"),
-        F.col(VARIANCE).alias("peak_secs"),
-        (~is_late()).alias("recovered"),
+        with_dates(readings, warehouse.dates), [*VEHICLE_DAY, "scheduled_at"], "timepoint_key"
     )
-    slice_start = F.min("started_at").over(Window.partitionBy(*vehicle_day, "slice"))
+    slice_start = F.min("started_at").over(Window.partitionBy(*VEHICLE_DAY, "slice"))
     finished = F.col("recovered") & (F.col("started_at") > slice_start)
     hourly = (
-        _join_spells(pieces, [*vehicle_day, "slice"])
+        _join_spells(_spell_pieces(visits), [*VEHICLE_DAY, "slice"])
         .withColumn("finished_in", F.when(finished, F.col("slice")))
         .where("late_visits > 0 OR finished_in IS NULL")
     )
-    spells = _join_spells(hourly, [*vehicle_day, "finished_in"])
+    spells = _join_spells(hourly, [*VEHICLE_DAY, "finished_in"])
     return spells.where("late_visits > 0").drop("finished_in", "run_number")
 
 
