@@ -10,7 +10,7 @@ from punctua.functions.punctuality import VARIANCE, clipped, is_on_time, is_plau
 from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import departures, non_null, with_service_patterns
 from punctua.operators.effects import SCORE, Effects, Factor, mean_step
-from punctua.operators.lookups import OPERATOR, with_dates, with_operators
+from punctua.operators.lookups import OPERATOR, join_null_safe, with_dates, with_operators
 from punctua.periods import Month
 from punctua.scratch import materialize
 from punctua.sources.warehouse import Source, Warehouse
@@ -62,10 +62,14 @@ def _trip_offsets(facts: DataFrame) -> DataFrame:
 
 
 def _with_estimates(facts: DataFrame) -> DataFrame:
-    """Add ``estimated_secs`` and its ``method`` to every fact, never using the fact's own value."""
+    """The facts of trips with a gap, each with ``estimated_secs`` and its ``method``.
+
+    A measured fact is estimated too, without its own value.
+    """
     unscored = facts.withColumn(SCORE, F.lit(0.0))
     usual = Effects().extended(unscored.where(is_plausible()), USUAL_FACTORS, mean_step(VARIANCE))
-    scored = usual.added_to(unscored)
+    gaps = facts.where(F.col(VARIANCE).isNull()).select(*TRIP).distinct()
+    scored = materialize(usual.added_to(join_null_safe(unscored, materialize(gaps), TRIP, "semi")))
     resent = F.when(F.col(VARIANCE).isNull(), F.col("own_offset"))
     return scored.join(_trip_offsets(scored), list(STOP), "left").select(
         *facts.columns,
