@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from punctua.scratch import checkpoint, materialize
 
-# There are no more leaders than links, so this bounds a broadcast to a million pairs of keys.
-MAX_BROADCAST_LINKS = 1_000_000
-
 
 def _links(edges: DataFrame) -> tuple[DataFrame, int]:
     """Write each edge once in either direction, without loops, and count the result.
@@ -54,8 +51,6 @@ def with_components(nodes: DataFrame, key: str, edges: DataFrame, *summary: Colu
     links, remaining = _links(edges.toDF("a", "b"))
     while remaining:
         leaders = checkpoint(_leaders(links, len(steps)))
-        if remaining <= MAX_BROADCAST_LINKS:
-            leaders = F.broadcast(leaders)
         steps.append(leaders)
         redrawn = links.join(leaders.toDF("node", "a"), "node")
         links, remaining = _links(redrawn.join(leaders.toDF("neighbour", "b"), "neighbour"))

@@ -27,12 +27,13 @@ from punctua.rules import STANDARD_CLUB, ClubRule, Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
 from punctua.sinks.csv_files import write_export, write_reports
 from punctua.sources.pushdown import few_keys, is_among
-from punctua.sources.schemas import FACTS
+from punctua.sources.schemas import FACTS, OPERATOR_TABLES
 from punctua.sources.warehouse import Source, Warehouse
 
 
 def operator_months(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``month_stamp`` and operator."""
+    warehouse.check(*OPERATOR_TABLES)
     dated = dated_departures(warehouse, period)
     return with_month_stamp(count_by_operator(dated, warehouse.users, MONTH_NO))
 
@@ -81,6 +82,7 @@ def operator_report(
 ) -> DataFrame:
     """Count each operator's early, on-time and late departures in a month, with the share."""
     warehouse = Warehouse.open(spark, source)
+    warehouse.check(*OPERATOR_TABLES)
     counts = count_by_operator(departures(warehouse, month), warehouse.users, unmatched=unmatched)
     return counts.withColumn("on_time_share", share())
 

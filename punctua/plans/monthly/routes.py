@@ -15,11 +15,13 @@ from punctua.plans.monthly.layouts import ROUTE_COLUMNS, TOTAL_LABEL, route_layo
 from punctua.rules import Dialect, Headings, Unmatched
 from punctua.scratch import checkpoint
 from punctua.sinks.csv_files import write_reports
+from punctua.sources.schemas import ROUTE_TABLES
 from punctua.sources.warehouse import Source, Warehouse
 
 
 def route_key_months(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``month_stamp`` and ``route_key``."""
+    warehouse.check(*ROUTE_TABLES)
     dated = dated_departures(warehouse, period)
     return with_month_stamp(count_classes(dated, MONTH_NO, "route_key"))
 

@@ -12,11 +12,13 @@ from punctua.operators.counts import count_by_route
 from punctua.operators.departures import dated_departures
 from punctua.operators.lookups import MONTH_NO, ROUTE, with_month_stamp
 from punctua.periods import Month, Period
+from punctua.sources.schemas import ROUTE_TABLES
 from punctua.sources.warehouse import Source, Warehouse
 
 
 def route_days(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``calendar_date`` and route that has departures."""
+    warehouse.check(*ROUTE_TABLES)
     return count_by_route(dated_departures(warehouse, period), warehouse.routes, "calendar_date")
 
 

@@ -91,6 +91,8 @@ EXPORT_LINES = Table(
 )
 
 STAR = (FACTS, DATES, USERS, PATTERNS, ROUTES)
+OPERATOR_TABLES = (FACTS, DATES, USERS, PATTERNS)
+ROUTE_TABLES = (FACTS, DATES, PATTERNS, ROUTES)
 
 # Large fact columns that no job reads.
 SPATIAL_COLUMNS = ("coordinate_list", "timepoint_geom")

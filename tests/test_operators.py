@@ -72,8 +72,8 @@ def test_overlaps_of_every_length_are_found_once(spark):
     assert_same_rows(rows_of(pairs.select("a.n", "b.n")), expected)
 
 
-def test_components_of_a_long_chain_a_hub_and_loners(spark, monkeypatch):
-    monkeypatch.setattr("punctua.operators.components.MAX_BROADCAST_LINKS", 300)
+def test_components_of_a_long_chain_a_hub_and_loners(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "50k"})
     hub = spark.range(400).selectExpr("200L", "id")
     chain = spark.range(402, 100_000).selectExpr("id", "id + 1")
     edges = chain.union(hub).union(hub)
