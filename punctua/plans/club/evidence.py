@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.functions.punctuality import VARIANCE, is_on_time
-from punctua.operators.counts import count_by_operator
+from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import dated_departures, departures
-from punctua.operators.lookups import OPERATOR, join_null_safe, with_operators
+from punctua.operators.lookups import OPERATOR, join_null_safe, join_on_key, with_operators
 from punctua.operators.ordering import top_per_group, with_running_totals
 from punctua.periods import Month
 from punctua.rules import STANDARD_CLUB, ClubRule
-from punctua.scratch import checkpoint
+from punctua.scratch import checkpoint, materialize
 from punctua.sinks.csv_files import write_export
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -21,6 +21,13 @@ EVIDENCE_TITLE = "Club_Evidence"
 EVIDENCE_ORDER = ("calendar_date", "scheduled_at", "adherence_key", VARIANCE)
 
 
+def _member_keys(month_departures: DataFrame, users: DataFrame, club: ClubRule) -> DataFrame:
+    """Each user key that counts for a member, with the member, once per matching staff row."""
+    by_user = materialize(with_operators(count_classes(month_departures, "user_key"), users))
+    members = pool(by_user, *OPERATOR).where(club.admits()).select(*OPERATOR)
+    return join_null_safe(by_user.select("user_key", *OPERATOR), members, OPERATOR, "semi")
+
+
 def club_evidence_export(
     spark: SparkSession,
     source: Source,
@@ -35,9 +42,8 @@ def club_evidence_export(
     """
     warehouse = Warehouse.open(spark, source)
     month_departures = dated_departures(warehouse, month)
-    members = count_by_operator(month_departures, warehouse.users).where(club.admits())
-    driven = with_operators(month_departures, warehouse.users).select(*OPERATOR, *EVIDENCE_ORDER)
-    earned = join_null_safe(driven, members.select(*OPERATOR), OPERATOR, "semi")
+    members = _member_keys(month_departures, warehouse.users, club)
+    earned = join_on_key(month_departures, members, "user_key").select(*OPERATOR, *EVIDENCE_ORDER)
     # A number that tells copies apart lets even a mass of identical rows be split among tasks.
     distinguished = checkpoint(earned.withColumn("copy_id", F.monotonically_increasing_id()))
     tallied = with_running_totals(
