@@ -147,15 +147,20 @@ class StoredTable:
             self.replace(touched, combine(self.read(touched), changes), batch)
 
     def superseded(self) -> list[str]:
-        """Paths of data that only older versions use, for a retention job to clear."""
+        """The paths that only older versions need, for a retention job to clear."""
         live = {name for names in self.partitions.values() for name in names}
-        return [
-            self._folder.path(f"data/{change}/{child}")
+        data = [
+            f"data/{change}/{child}"
             for change in self._folder.children("data")
             if int(change.split("-")[0]) <= self.version
             for child in self._folder.children(f"data/{change}")
-            if f"data/{change}/{child}" not in live
         ]
+        versions = [
+            f"{_VERSIONS}/{name}"
+            for name in self._folder.children(_VERSIONS)
+            if int(name.removesuffix(".json")) < self.version
+        ]
+        return [self._folder.path(name) for name in (*data, *versions) if name not in live]
 
     def _partition(self) -> Column:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
