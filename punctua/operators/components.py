@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from punctua.scratch import checkpoint, materialize
 
+# Ordering by key folds a star around its smallest node at once; a hash would take several steps.
+_STEPS_IN_KEY_ORDER = 3
+
 
 def _links(edges: DataFrame) -> tuple[DataFrame, int]:
     """Write each edge once in either direction, without loops, and count the result.
@@ -26,8 +29,11 @@ def _links(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _leaders(links: DataFrame, step: int) -> DataFrame:
-    """For each node, the one among itself and its neighbours that this step's hash puts first."""
-    own, other = (F.xxhash64(F.lit(step), name) for name in ("node", "neighbour"))
+    """For each node, the one among itself and its neighbours that this step's order puts first."""
+    own, other = (
+        F.col(name) if step <= _STEPS_IN_KEY_ORDER else F.xxhash64(F.lit(step), name)
+        for name in ("node", "neighbour")
+    )
     winner = F.when(other < own, F.col("neighbour")).otherwise(F.col("node"))
     return links.groupBy("node").agg(F.min_by(winner, F.least(own, other)).alias("leader"))
 
