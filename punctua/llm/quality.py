@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from punctua.functions.punctuality import total
 from punctua.llm.batches import (
     SCRAMBLE,
     Fields,
@@ -43,7 +44,8 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _SYMBOLS = "#*$%&|<>"
 # The class of a character by the first letter of its Unicode category.
 _CLASS_OF_CATEGORY = {"L": _LOWER, "M": _LOWER, "N": _DIGIT, "P": _PUNCTUATION}
-_AROUND_WORDS = "\"'(),.:;?¿«»“”"
+_AROUND_WORDS = "!\"'(),.:;?¡¿«»“”"
+_ALPHANUMERIC = r"[\p{L}\p{N}]"
 _REPEAT_WINDOW = 3
 _SHARE_STEPS = 1000
 
@@ -60,14 +62,18 @@ class QualityRules:
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_char_distance: float = 0.3
-    max_word_distance: float = 0.25
+    max_char_distance: float = 0.35
+    max_word_distance: float = 0.3
     common_words: int = 16
     min_reference_documents: int = 10
 
 
 class Reference(NamedTuple):
-    """A language's usual shares. ``word_shares`` ends with that of all words not listed."""
+    """A language's usual shares.
+
+    ``word_shares`` are those of the listed words, then of all other words, and last of bare
+    symbols, such as the separators of a menu.
+    """
 
     lang: str | None
     class_shares: np.ndarray
@@ -172,8 +178,9 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     ]
     languages = tallies.groupBy("lang").agg(
         F.array(*medians).alias("medians"),
-        F.sum(F.when(F.col("char_class") == _SPACE, F.col("count"))).alias("documents"),
-        F.sum(F.when(F.col("word").isNotNull(), F.col("count"))).alias("all_uses"),
+        total("count", F.col("char_class") == _SPACE).alias("documents"),
+        total("count", F.col("word").isNotNull()).alias("all_uses"),
+        total("count", ~F.col("word").rlike(_ALPHANUMERIC)).alias("bare_uses"),
     )
     spelled = tallies.where(F.col("word").rlike(r"^[\p{L}\p{M}]+\z"))
     common = (
@@ -193,7 +200,8 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     references = []
     for row in found:
         uses = dict(row.common or [])
-        word_shares = np.array([*uses.values(), row.all_uses - sum(uses.values())]) / row.all_uses
+        other_uses = row.all_uses - row.bare_uses - sum(uses.values())
+        word_shares = np.array([*uses.values(), other_uses, row.bare_uses]) / row.all_uses
         steps = np.array(row.medians) + 0.5
         references.append(Reference(row.lang, steps / steps.sum(), list(uses), word_shares))
     return references
@@ -214,12 +222,13 @@ def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference])
     """Each text's distances from the reference whose common words are nearest to its own."""
     size = len(words.counts)
     forms = _plain_forms(words)
+    is_bare = ~pc.match_substring_regex(forms, _ALPHANUMERIC).to_numpy(zero_copy_only=False)
     nearest = np.full(size, None, object)
     char_distance, word_distance = np.zeros(size), np.full(size, np.inf)
     for reference in references:
         listed = len(reference.words)
         bins = pc.index_in(forms, pa.array(reference.words, forms.type)).fill_null(listed)
-        uses = histograms(words.rows, bins.to_numpy()[words.ids], size, listed + 1)
+        uses = histograms(words.rows, (bins.to_numpy() + is_bare)[words.ids], size, listed + 2)
         distance = jensen_shannon_distance(uses, reference.word_shares)
         nearer = (distance < word_distance) & (words.counts > 0)
         nearest[nearer], word_distance[nearer] = reference.lang, distance[nearer]
@@ -259,7 +268,7 @@ def _verdict(references: Sequence[Reference], rules: QualityRules) -> Column:
         found["char_distance"], rules.max_char_distance, len(_CLASSES), found["word_chars"]
     )
     odd_words = _too_far(
-        found["word_distance"], rules.max_word_distance, rules.common_words + 1, found["n_words"]
+        found["word_distance"], rules.max_word_distance, rules.common_words + 2, found["n_words"]
     )
     known = [reference.lang for reference in references if reference.lang is not None]
     words_count = F.col("lang").isNull() | F.col("lang").isin(known)
