@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from punctua import defaults
@@ -17,6 +19,7 @@ from punctua.sources.warehouse import Source, Warehouse
 
 TRIP = ("date_key", "trip_key")
 STOP = (*TRIP, "stop_sequence")
+# The stops of a trip that one task orders. It spreads the work and has no effect on results.
 STOPS_PER_BLOCK = 1024
 # How an estimate was reached, from the most evidence to the least.
 SAME_STOP, BETWEEN_STOPS, NEAREST_STOP, USUAL = "same_stop", "between", "nearest", "usual"
@@ -30,11 +33,20 @@ USUAL_FACTORS = (
 CALIBRATION_FACTORS = (Factor(("method", "half_minute"), prior=2),)
 
 
+def _flanks(last: Column, first: Column, group: Sequence[str], order: str) -> list[Column]:
+    """The nearest non-null ``last`` before a row of the group, and the nearest ``first`` after."""
+    earlier = Window.partitionBy(*group).rowsBetween(Window.unboundedPreceding, -1)
+    return [
+        F.last(last, True).over(earlier.orderBy(order)),
+        F.last(first, True).over(earlier.orderBy(F.desc(order))),
+    ]
+
+
 def _trip_offsets(facts: DataFrame) -> DataFrame:
     """Per stop of a trip: how far from usual the vehicle ran there, and at the stops around it.
 
-    ``offset`` ignores the stop's own reading, so measured stops show how good it is. A window
-    holds one row per stop number, in a block of numbers longer than any real trip.
+    ``offset`` ignores the stop's own reading, so measured stops show how good it is. Neighbours
+    are looked for in the stop's block, and then among the end stops of the trip's other blocks.
     """
     stops = (
         non_null(facts, *STOP)
@@ -44,12 +56,16 @@ def _trip_offsets(facts: DataFrame) -> DataFrame:
     )
     place = F.col("stop_sequence").cast("double")
     known = F.when(F.col("own_offset").isNotNull(), F.struct(place.alias("place"), "own_offset"))
-    earlier = Window.partitionBy(*TRIP, "block").rowsBetween(Window.unboundedPreceding, -1)
-    flanked = stops.withColumns(
-        {
-            "before": F.last(known, True).over(earlier.orderBy("stop_sequence")),
-            "after": F.last(known, True).over(earlier.orderBy(F.desc("stop_sequence"))),
-        }
+    block = [*TRIP, "block"]
+    beyond = (
+        stops.groupBy(*block)
+        .agg(F.max(known).alias("last"), F.min(known).alias("first"))
+        .select(*block, *_flanks(F.col("last"), F.col("first"), TRIP, "block"))
+        .toDF(*block, "before", "after")
+    )
+    within = zip(("before", "after"), _flanks(known, known, block, "stop_sequence"), strict=True)
+    flanked = stops.join(beyond, block).withColumns(
+        {side: F.coalesce(neighbour, side) for side, neighbour in within}
     )
     before, after = F.col("before"), F.col("after")
     progress = (place - before.place) / (after.place - before.place)

@@ -122,14 +122,15 @@ def _side(name: str, window: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _false_alarm_chance(z_score: Column, spans: Column) -> Column:
-    """The chance that a steady series, so many spans long, scores this high on some date.
+def _false_alarm_chance(z_score: Column, days: Column) -> Column:
+    """A bound on the chance that a steady series of so many days scores this high on some date.
 
-    This is the limit law of the moving-sum maximum (Eichinger and Kirch, Bernoulli 2018).
+    The noise is estimated from those same days, so the score has Student's heavier tails. It is
+    first turned into the normal score of the same rarity (Wallace, 1959).
     """
-    length = F.greatest(F.log(spans), F.lit(1.0))
-    centre = 2 * length + F.log(length) / 2 + math.log(1.5 / math.sqrt(math.pi))
-    return -F.expm1(-2 * F.exp(centre - F.sqrt(2 * length) * F.abs(z_score)))
+    normal = F.sqrt((days - 1.5) * F.log1p(F.try_divide(z_score * z_score, days - 1)))
+    on_one_date = F.try_divide(F.exp(-normal * normal / 2) * math.sqrt(2 / math.pi), normal)
+    return F.least(days * on_one_date, F.lit(1.0))
 
 
 def route_change_points(
@@ -140,16 +141,22 @@ def route_change_points(
     min_days: int = 10,
     min_shift: float = 0.03,
     min_score: float = 3.0,
+    significance: float = 0.05,
 ) -> DataFrame:
     """Detect the dates on which a route's punctuality shifted lastingly, as after a new timetable.
 
     A moving-sum test: the ``span_days`` from each date are compared with those before it, given
-    ``min_days`` of data on both sides. A date is reported if the level moved by ``min_shift`` and
-    by ``min_score`` standard errors, the median day moved with it, and no date within the span
+    ``min_days`` of data on both sides. A date is a candidate if the level moved by ``min_shift``
+    and by ``min_score`` standard errors, the median day moved with it, and no date within the span
     scores higher. ``shift`` leaves out passing network-wide events; the two shares are raw.
-    Every date gets a try, so weigh a row by its ``false_alarm_chance`` and not by its score alone.
+
+    Every date of every route gets a try, so noise alone yields some candidates. Only a row marked
+    ``significant`` is a change: the chance that a network of steady routes has any such row is at
+    most ``significance``. ``false_alarm_chance`` is that chance for the row's route alone.
     """
     daily = checkpoint(route_days(Warehouse.open(spark, source)))
+    routes = daily.select(ROUTE).distinct().count()
+    false_alarm = _false_alarm_chance(F.col("z_score"), F.col("tries"))
     before, after = days_around(-span_days, -1), days_around(0, span_days - 1)
     shift = F.col("level_after") - F.col("level_before")
     sampling = 1 / F.col("departures_before") + 1 / F.col("departures_after")
@@ -159,7 +166,7 @@ def route_change_points(
         _with_noise(_without_network_shocks(daily))
         .withColumns({**_side("before", before), **_side("after", after)})
         .withColumn("z_score", F.try_divide(shift, F.sqrt(F.col("noise") * sampling)))
-        .withColumn("spans", F.count("*").over(Window.partitionBy(ROUTE)) / span_days)
+        .withColumn("tries", F.count("*").over(Window.partitionBy(ROUTE)))
         .where(F.least("days_before", "days_after") >= min_days)
         .where((F.abs(shift) >= min_shift) & (F.abs("z_score") >= min_score) & lasting)
     )
@@ -176,6 +183,7 @@ def route_change_points(
             "share_after",
             shift.alias("shift"),
             "z_score",
-            _false_alarm_chance(F.col("z_score"), F.col("spans")).alias("false_alarm_chance"),
+            false_alarm.alias("false_alarm_chance"),
+            (false_alarm * routes <= significance).alias("significant"),
         )
     )

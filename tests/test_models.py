@@ -162,7 +162,22 @@ def test_lasting_shift_is_dated_and_passing_trouble_is_not(spark, tmp_path):
     assert change.route_farebox_id == 2
     assert abs((change.change_date - first).days - 60) <= 2
     assert change.shift == pytest.approx(-0.22, abs=0.04)
-    assert change.false_alarm_chance < 0.001
+    assert change.false_alarm_chance < 0.001 and change.significant
+
+
+def test_fifty_steady_routes_show_no_significant_change(spark, tmp_path):
+    source = write_warehouse(tmp_path, [], routes=[(key, key) for key in range(50)])
+    warehouse = Warehouse.open(spark, source)
+    days = warehouse.dates.where("calendar_date BETWEEN '2020-04-01' AND '2020-08-13'")
+    facts = days.selectExpr("date_key", "explode(sequence(0, 4999)) AS n").selectExpr(
+        "date_key",
+        "1 AS pattern_key",
+        "1 AS user_key",
+        "n % 50 AS route_key",
+        f"if(pmod(xxhash64(date_key, n), 100) < 15, 300, 0) AS {VARIANCE}",
+    )
+    candidates = route_change_points(spark, warehouse.replacing(FACTS, facts)).collect()
+    assert not any(row.significant for row in candidates)
 
 
 def test_estimates_recover_hidden_measurements(spark, sample):
@@ -190,3 +205,20 @@ def test_unmeasured_stops_of_a_late_trip_lower_the_share(spark, tmp_path):
         "logon_id", "unmeasured", "estimated_from_trip", "measured_share", "imputed_share"
     )
     assert_same_rows(rows_of(imputed), [("101", 2, 2, 4 / 6, 4 / 8), ("102", 2, 0, None, None)])
+
+
+def test_estimates_do_not_depend_on_how_the_stops_are_numbered(spark, tmp_path):
+    def estimates(first_stop):
+        trips = {1: [900, None, None, 300], 2: [0, 0, 0, 0], 3: [None, None, None, 600]}
+        facts = [
+            fact(secs=secs, trip_key=trip, stop_sequence=stop)
+            for trip, readings in trips.items()
+            for stop, secs in enumerate(readings, first_stop)
+        ]
+        found = unmeasured_estimates(spark, write_warehouse(tmp_path / str(first_stop), facts))
+        place = F.col("stop_sequence") - first_stop
+        return rows_of(found.select("trip_key", place, "method", "estimated_secs", "on_time_chance"))
+
+    low, across_a_block_border = together(spark, lambda: estimates(1), lambda: estimates(1022))
+    assert [row[2] for row in low] == ["between"] * 2 + ["nearest"] * 3
+    assert_same_rows(across_a_block_border, low)
