@@ -13,8 +13,9 @@ from punctua import defaults
 from punctua.functions.dates import days_from
 from punctua.functions.punctuality import total
 from punctua.operators.counts import count_facts_by_day, pool, with_every_month
-from punctua.operators.lookups import ROUTE, with_dates, with_routes
+from punctua.operators.lookups import ROUTE, join_null_safe, with_dates, with_routes
 from punctua.periods import Month, Period
+from punctua.scratch import checkpoint
 from punctua.sources.warehouse import Source, Warehouse
 
 
@@ -107,21 +108,42 @@ def route_coverage_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def daily_volume_check(
-    spark: SparkSession, source: Source, *, min_ratio: float = 0.5, max_ratio: float = 1.5
+    spark: SparkSession,
+    source: Source,
+    *,
+    min_ratio: float = 0.5,
+    max_ratio: float = 1.5,
+    reach_days: int = 28,
+    min_peers: int = 3,
 ) -> DataFrame:
     """Flag days that were loaded only in part, or twice, which a yes-or-no check lets through.
 
-    Each day with facts is compared with ``usual_rows``, the median of its month's days of the
-    same type. Its ``verdict`` is ``low``, ``high`` or ``normal``.
+    Every day from the first with facts to the last is compared with ``usual_rows``, the median of
+    its ``peers``: the other days of its type within ``reach_days`` that have facts. Its ``verdict``
+    is ``low``, ``high`` or ``normal``, or ``too_few_peers`` as on most holidays. A day without any
+    fact is always ``low``.
     """
     warehouse = Warehouse.open(spark, source)
-    per_key = count_facts_by_day(warehouse.facts(), warehouse.dates)
-    days = pool(per_key, "month_stamp", "calendar_date", "day_type", columns=["fact_rows"])
-    usual = F.median("fact_rows").over(Window.partitionBy("month_stamp", "day_type"))
-    ratio = F.col("fact_rows") / F.col("usual_rows")
-    verdict = F.when(ratio < min_ratio, "low").when(ratio > max_ratio, "high").otherwise("normal")
-    return (
-        days.withColumn("usual_rows", usual)
-        .withColumns({"volume_ratio": ratio, "verdict": verdict})
-        .drop("month_stamp")
+    per_key = warehouse.facts().groupBy("date_key").agg(F.count("*").alias("fact_rows"))
+    every_day = warehouse.dates.join(per_key, "date_key", "left")
+    days = checkpoint(pool(every_day, "calendar_date", "day_type", columns=["fact_rows"]))
+    loaded = days.where(F.col("fact_rows") > 0)
+    first, last = loaded.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+    offsets = F.array_remove(F.sequence(F.lit(-reach_days), F.lit(reach_days)), 0)
+    usual = (
+        loaded.withColumn("offset", F.explode(offsets))
+        .groupBy(F.date_add("calendar_date", "offset").alias("calendar_date"), "day_type")
+        .agg(F.count("*").alias("peers"), F.median("fact_rows").alias("usual_rows"))
+    )
+    peers, ratio = F.coalesce("peers", F.lit(0)), F.col("fact_rows") / F.col("usual_rows")
+    verdict = (
+        F.when(F.col("fact_rows") == 0, "low")
+        .when(peers < min_peers, "too_few_peers")
+        .when(ratio < min_ratio, "low")
+        .when(ratio > max_ratio, "high")
+        .otherwise("normal")
+    )
+    spanned = days.where(F.col("calendar_date").between(F.lit(first), F.lit(last)))
+    return join_null_safe(spanned, usual, ["calendar_date", "day_type"], "left").withColumns(
+        {"peers": peers, "volume_ratio": ratio, "verdict": verdict}
     )
