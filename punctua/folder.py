@@ -18,8 +18,10 @@ class Folder:
         self.location = str(location).rstrip("/")
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._io = getattr(spark._jvm, "org.apache.hadoop.io.IOUtils")
+        self._gateway = spark.sparkContext._gateway
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.location).getFileSystem(settings)
+        self._is_local = self._files.getUri().getScheme() == "file"
 
     def path(self, name: str) -> str:
         """An entry's full path."""
@@ -36,10 +38,6 @@ class Folder:
         """Whether an existing entry is a file rather than a folder."""
         return self._files.getFileStatus(self._entry(name)).isFile()
 
-    def size(self, name: str) -> int:
-        """The bytes in an existing file or folder."""
-        return self._files.getContentSummary(self._entry(name)).getLength()
-
     def children(self, name: str) -> list[str]:
         """The sorted names in a folder, without those that Spark's readers treat as hidden."""
         if not self.exists(name):
@@ -52,23 +50,41 @@ class Folder:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write(self, name: str, text: str, followed_by: Iterable[str] = ()) -> None:
-        """Make a new file of ``text`` and then the bytes of other files, copied in a stream."""
-        with closing(self._files.create(self._entry(name), False)) as target:
+    def write(self, name: str, text: str, followed_by: Iterable[str] = (), skip: int = 0) -> None:
+        """Make a new file of ``text`` and then other files, each less its first ``skip`` bytes."""
+        # Locally a checksum would be a second file, which cannot be renamed in the same step.
+        files = self._files.getRawFileSystem() if self._is_local else self._files
+        with closing(files.create(self._entry(name), False)) as target:
             target.write(text.encode())
             for other in followed_by:
-                with closing(self._files.open(self._entry(other))) as stream:
+                with closing(files.open(self._entry(other))) as stream:
+                    self._io.skipFully(stream, skip)
                     self._io.copyBytes(stream, target, _COPY_BUFFER_BYTES, False)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Move an entry to a name that must still be free."""
-        if self.exists(new_name):
+    def rename(self, name: str, new_name: str, replace: bool = False) -> None:
+        """Move an entry to a free name or, with ``replace``, a file in place of another."""
+        if not replace and self.exists(new_name):
             raise FileExistsError(self.path(new_name))
-        target = self._entry(new_name)
+        source, target = self._entry(name), self._entry(new_name)
         self._files.mkdirs(target.getParent())
-        if not self._files.rename(self._entry(name), target):
+        move = self._rename_over if replace else self._files.rename
+        if not move(source, target):
             raise OSError(f"could not rename {self.path(name)} to {self.path(new_name)}")
 
+    def _rename_over(self, source, target) -> bool:
+        """Replace a file in one step, which Hadoop's ordinary rename refuses to do."""
+        if self._is_local:
+            disk, checksum = self._files.getRawFileSystem(), self._files.getChecksumFile(target)
+            if disk.exists(checksum):
+                disk.rename(checksum, checksum.suffix(".outdated"))
+            return disk.rename(source, target)
+        hadoop = self._gateway.jvm.org.apache.hadoop.fs
+        options = self._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._files.getUri(), self._files.getConf())
+        context.rename(source, target, options)
+        return True
+
     @contextmanager
     def drafts(self) -> Iterator[str]:
         """The name of a new hidden folder for unfinished work, which is removed afterwards.

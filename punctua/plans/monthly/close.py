@@ -17,14 +17,14 @@ from punctua.operators.counts import count_classes, literal_rows, pool
 from punctua.operators.departures import to_departures
 from punctua.operators.lookups import OPERATOR, with_operators
 from punctua.periods import Month
-from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, ROUTE_COLUMNS, route_layout
-from punctua.plans.monthly.operators import club_table, detail_table
+from punctua.plans.monthly.layouts import CLUB_LAYOUT, ROUTE_COLUMNS, route_layout
+from punctua.plans.monthly.operators import club_table, detail_table, write_detail
 from punctua.plans.monthly.routes import route_table
 from punctua.plans.quality.coverage import Coverage, measure_coverage
 from punctua.rules import BOARD_EDITION, MATCHED_EDITION, STANDARD_EDITION, Edition
-from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.csv_files import Layout, read_export, read_reports, write_export, write_reports
-from punctua.sources.schemas import STAR
+from punctua.scratch import checkpoint, materialize, new_folder
+from punctua.sinks.csv_files import Layout, read_exports, read_reports, write_reports
+from punctua.sources.schemas import FACTS, STAR
 from punctua.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -77,7 +77,7 @@ class ClosedMonth:
             _entries(self.routes.rows.where("is_total"), "routes", 0, F.col("departures")),
         ]
         if self.detail is not None:
-            detail = read_export(spark, self.detail.path, self.detail.rows.columns)
+            detail = read_exports(spark, [self.detail.path], self.detail.rows.columns)
             reports.append("detail")
             entries.append(_entries(detail, "detail", 1, F.lit(1)))
 
@@ -91,6 +91,19 @@ class ClosedMonth:
             F.lit(self.coverage.complete).alias("month_complete"),
         )
 
+    def control_totals(self) -> DataFrame:
+        """Per report, coverage included: its ``entries`` and the ``covered_rows`` behind them.
+
+        The entries are days with facts, members, routes without the total, and departures.
+        """
+        entries = F.col("data_rows") - (F.col("report") == "routes").cast("long")
+        files = self.receipt().select("report", entries.alias("entries"), "departures")
+        days = [count for count in self.coverage.fact_rows.values() if count]
+        coverage = literal_rows(files.sparkSession, "report", ["coverage"]).select(
+            "report", F.lit(len(days)), F.lit(sum(days))
+        )
+        return files.union(coverage).withColumnRenamed("departures", "covered_rows")
+
 
 def _entries(rows: DataFrame, report: str, data_rows: int, departures: Column) -> DataFrame:
     return rows.select(
@@ -110,23 +123,31 @@ def _log_coverage(coverage: Coverage) -> None:
         logger.warning("reporting an incomplete month; no facts on %s", missing)
 
 
-def close_month(
+def fetch_month(warehouse: Warehouse, month: Month) -> Warehouse:
+    """The warehouse with a copy of the facts that a month and the one before have right now.
+
+    Whatever is loaded afterwards reaches no report made from the copy, so they all agree. A missing
+    column in any of the five tables stops the run here, before anything is written.
+    """
+    warehouse.refresh()
+    warehouse.check(*STAR)
+    return warehouse.replacing(FACTS, materialize(warehouse.facts(month.with_prior())))
+
+
+def report_month(
     warehouse: Warehouse,
-    run_date: date,
+    month: Month,
     output: str | None,
     edition: Edition = STANDARD_EDITION,
     label: str | None = None,
 ) -> ClosedMonth:
     """Check a month's coverage, then file its club, its route report and a label's drill-down.
 
-    A missing column stops the run before anything is written; a missing day is only logged. Both
-    reports come from one pass over the month's facts. Running again replaces this month's files
-    and no others.
+    A missing day is only logged. Both reports come from one pass over the month's facts. Running
+    again replaces this month's files and no others, each in one step.
     """
-    warehouse.check(*STAR)
     spark = warehouse.spark
     output = output or new_folder(spark)
-    month = Month.before(run_date, edition.months_back)
     facts = warehouse.facts(month)
     departures = to_departures(facts, warehouse.patterns)
 
@@ -153,14 +174,26 @@ def close_month(
     def file_detail() -> Filed | None:
         if label is None:
             return None
-        rows = detail_table(departures, warehouse, label)
-        return Filed(rows, write_export(rows, month, DETAIL_TITLE, output))
+        rows = detail_table(departures, warehouse, [label])
+        return Filed(rows, write_detail(rows, month, label, output))
 
     filed = together(spark, file_club, file_routes, file_detail)
     logger.info("filed %s in %s", month.stamp, output)
     return ClosedMonth(month, edition, coverage, *filed)
 
 
+def close_month(
+    warehouse: Warehouse,
+    run_date: date,
+    output: str | None,
+    edition: Edition = STANDARD_EDITION,
+    label: str | None = None,
+) -> ClosedMonth:
+    """Fetch the facts once, and report the edition's month from that copy."""
+    month = Month.before(run_date, edition.months_back)
+    return report_month(fetch_month(warehouse, month), month, output, edition, label)
+
+
 def monthly_close(
     spark: SparkSession,
     source: Source,

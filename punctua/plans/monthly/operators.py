@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,9 +11,9 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.concurrency import together
 from punctua.functions.csv_text import csv_record
-from punctua.functions.punctuality import class_indicators, percent, share, standing
+from punctua.functions.punctuality import CLASSES, class_indicators, percent, share, standing
 from punctua.operators.counts import count_by_operator, count_classes
-from punctua.operators.departures import dated_departures, departures, to_departures
+from punctua.operators.departures import dated_departures, departures, non_null, to_departures
 from punctua.operators.lookups import (
     MONTH_NO,
     OPERATOR,
@@ -25,7 +26,8 @@ from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, OPERATORS_LAYOUT
 from punctua.rules import STANDARD_CLUB, ClubRule, Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.csv_files import write_export, write_reports
+from punctua.sinks.csv_files import EXPORT_NAME, read_exports, write_named_exports, write_reports
+from punctua.sinks.publishing import publish
 from punctua.sources.pushdown import few_keys, is_among
 from punctua.sources.schemas import FACTS, OPERATOR_TABLES
 from punctua.sources.warehouse import Source, Warehouse
@@ -62,9 +64,13 @@ def club_table(operators: DataFrame, month: Month, club: ClubRule) -> DataFrame:
     )
 
 
-def detail_table(month_departures: DataFrame, warehouse: Warehouse, label: str) -> DataFrame:
-    """The departures driven under exactly this label, with their date and class indicators."""
-    namesakes = warehouse.users.where(F.col("user_report_label") == label)
+def detail_table(
+    month_departures: DataFrame, warehouse: Warehouse, labels: Sequence[str]
+) -> DataFrame:
+    """The departures driven under exactly these labels, or under any, with date and indicators."""
+    namesakes = non_null(warehouse.users, "user_report_label")
+    if labels:
+        namesakes = namesakes.where(F.col("user_report_label").isin(*labels))
     user_keys = few_keys(namesakes, "user_key")
     if user_keys is not None:
         month_departures = month_departures.where(is_among("user_key", user_keys))
@@ -73,6 +79,24 @@ def detail_table(month_departures: DataFrame, warehouse: Warehouse, label: str)
     return dated.withColumns(class_indicators())
 
 
+def detail_file_name(month: Month, label: Column) -> Column:
+    """A drill-down's file name, which is safe on any file system and differs for every label.
+
+    The label's first ASCII letters let a person find the file. A digest of the whole label tells
+    apart those that differ only in case, spacing, accents or first name.
+    """
+    surname = F.lower(F.regexp_extract(label, "[A-Za-z]{1,20}", 0))
+    digest = F.substring(F.sha2(label, 256), 1, 24)
+    return F.concat(F.lit(f"{month}_{DETAIL_TITLE}_"), surname, F.lit("_"), digest, F.lit(".csv"))
+
+
+def write_detail(rows: DataFrame, month: Month, label: str, output: str | None) -> str:
+    """File one label's drill-down, even an empty one, and return its path."""
+    (name,) = rows.sparkSession.sql("VALUES (1)").select(detail_file_name(month, F.lit(label))).head()
+    (path,) = write_named_exports(rows.withColumn(EXPORT_NAME, F.lit(name)), output, [name])
+    return path
+
+
 def operator_report(
     spark: SparkSession,
     source: Source,
@@ -123,14 +147,45 @@ def operator_detail(
     """Export every departure of one named operator in a month, for checking by hand.
 
     The label must match exactly and takes in every logon that bears it. All fact and pattern
-    columns are exported, including those that the library does not know.
+    columns are exported, including those that the library does not know. The file is named for
+    the label, so it displaces no other operator's.
     """
     warehouse = Warehouse.open(spark, source)
-    rows = checkpoint(detail_table(departures(warehouse, month), warehouse, label))
-    write_export(rows, month, DETAIL_TITLE, output)
+    rows = checkpoint(detail_table(departures(warehouse, month), warehouse, [label]))
+    write_detail(rows, month, label, output)
     return rows
 
 
+def operator_detail_files(
+    spark: SparkSession,
+    source: Source,
+    *,
+    month: Month = defaults.MONTH,
+    labels: Sequence[str] = (),
+    output: str | None = None,
+) -> DataFrame:
+    """File every operator's drill-down for a month under a name of their own, and list the files.
+
+    Without ``labels``, every label with departures gets a file: the one that ``operator_detail``
+    writes for it. The counts are read back from the files.
+    """
+    warehouse = Warehouse.open(spark, source)
+    rows = detail_table(departures(warehouse, month), warehouse, labels)
+    name = detail_file_name(month, F.col("user_report_label")).alias(EXPORT_NAME)
+    # Together the files are as large as the month, so earlier issues are moved and not copied.
+    paths = write_named_exports(rows.select("*", name), output, publisher=publish)
+    counts = (
+        read_exports(spark, paths, rows.columns)
+        .groupBy(F.col("_metadata.file_name").alias(EXPORT_NAME))
+        .agg(
+            F.count("*").alias("departures"),
+            *[F.count_if(F.col(flag) == "1").alias(flag) for flag in CLASSES],
+        )
+    )
+    owners = warehouse.users.select("user_report_label", name).distinct()
+    return owners.join(counts, EXPORT_NAME).select("user_report_label", *counts.columns)
+
+
 def operator_csv_dialects(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:

@@ -7,10 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua.functions.punctuality import share
+from punctua.functions.punctuality import share, standing
 from punctua.operators.counts import count_by_route, pool
 from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import MONTH_NO, ROUTE, join_null_safe, with_month_stamp
+from punctua.operators.lookups import MONTH_NO, ROUTE, with_month_stamp
 from punctua.scratch import checkpoint
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.warehouse import Source, Warehouse
@@ -38,15 +38,17 @@ def publish_new_months(table: StoredTable, first_edition: DataFrame) -> set[str]
     return months
 
 
+def _current_edition(counts: DataFrame) -> DataFrame:
+    """The figures from all facts, beside those from the facts loaded before their month ended."""
+    return counts.groupBy(*KEYS).agg(*standing(F.col("timely"), "first_"), *standing())
+
+
 def restate(table: StoredTable, current: DataFrame) -> set[str]:
-    """Replace the months whose figures differ from ``current``, and return their stamps."""
-    stored = table.read()
-    both = stored.select(*KEYS, *FIGURES).unionByName(current)
-    months = table.partitions_of(both.groupBy(*KEYS, *FIGURES).count().where("count = 1"))
+    """Replace the months that differ from ``current`` in any figure, and return their stamps."""
+    both = table.read().unionByName(current)
+    months = table.partitions_of(both.groupBy(*current.columns).count().where("count = 1"))
     if months:
-        moved = current.where(F.col("month_stamp").isin(months))
-        restated = join_null_safe(moved, stored.select(*KEYS, *FIRST_FIGURES), KEYS, "left")
-        table.replace(months, restated.fillna(0, FIRST_FIGURES))
+        table.replace(months, current.where(F.col("month_stamp").isin(months)))
     return months
 
 
@@ -56,8 +58,9 @@ def late_rows_restatement(
     """Pick up late-loaded facts in published months, and show how each route's figures moved.
 
     A month is first published from the facts loaded before it ended. The table keeps those first
-    figures beside the current ones, and only a month whose figures have moved is rewritten, so a
-    second run without new facts writes nothing. Both editions come from one pass over the facts.
+    figures beside the current ones; in a month that is still running, both go on growing. Only a
+    month whose figures have moved is rewritten, so a second run without new facts writes nothing.
+    Both editions come from one pass over the facts.
     """
     warehouse = Warehouse.open(spark, source)
     timely = F.to_date("loaded_at") <= F.last_day("calendar_date")
@@ -68,7 +71,7 @@ def late_rows_restatement(
     first_edition = _first_edition(counts)
     table = StoredTable.like(first_edition, output, TABLE_NAME, "month_stamp")
     published = publish_new_months(table, first_edition)
-    restated = restate(table, pool(counts, *KEYS, columns=FIGURES))
+    restated = restate(table, _current_edition(counts))
     logger.info("published %s; restated %s", sorted(published), sorted(restated))
     first_share = share("first_on_time", "first_departures")
     return table.read().withColumn("share_change", share() - first_share)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -17,10 +17,10 @@ from punctua.functions.csv_text import NULL_TEXT, csv_header, csv_record
 from punctua.periods import Month
 from punctua.rules import Dialect
 from punctua.scratch import new_folder
-from punctua.sinks.publishing import publish
+from punctua.sinks.publishing import publish, publish_file
 
-# Joining a report's parts into one file is serial work, so it is done only up to this size.
-MAX_SINGLE_FILE_BYTES = 1 << 30
+# The column that says in which file a row of ``write_named_exports`` goes.
+EXPORT_NAME = "export_name"
 
 # Options that make Spark's CSV writer produce the minimal dialect. Unless the comment character
 # is switched off, it also quotes a first field that starts with "#".
@@ -55,14 +55,13 @@ def _part_order(name: str) -> tuple[int, int]:
     return int(task), int(piece)
 
 
-def _assemble(folder: Folder, parts: str, header: str) -> str:
-    """Put the header before a folder of sorted parts and return the name of the result."""
-    names = sorted(folder.children(parts), key=_part_order)
-    if names and folder.size(parts) > MAX_SINGLE_FILE_BYTES:
-        folder.write(f"{parts}/header.txt", header)
-        return parts
-    folder.write(f"{parts}.csv", header, [f"{parts}/{name}" for name in names])
-    return f"{parts}.csv"
+def _assemble(folder: Folder, parts: str, header: str, headed: bool = False) -> str:
+    """Make one file of a folder of parts, which if ``headed`` each have the header already."""
+    names = [f"{parts}/{name}" for name in sorted(folder.children(parts), key=_part_order)]
+    if headed and len(names) == 1:
+        return names[0]
+    folder.write(f"{parts}.whole", header, names, skip=len(header.encode()) if headed else 0)
+    return f"{parts}.whole"
 
 
 def write_reports(
@@ -70,9 +69,8 @@ def write_reports(
 ) -> list[str]:
     """Write one sorted CSV file for each month of ``rows.month_stamp`` and return their paths.
 
-    Executors sort and encode ranges of the rows in parallel, and the parts are then joined. Past
-    ``MAX_SINGLE_FILE_BYTES`` they are published as a folder instead, whose files in name order are
-    the report. A month without rows gets its header alone.
+    Executors sort and encode ranges of the rows in parallel, and the parts are then joined in a
+    stream. A month without rows gets its header alone.
     """
     spark = rows.sparkSession
     folder = Folder(spark, output or new_folder(spark))
@@ -86,7 +84,7 @@ def write_reports(
         writer.text(folder.path(f"{drafts}/parts"), compression="none", lineSep="\n")
         for month in months:
             draft = _assemble(folder, f"{drafts}/parts/month_stamp={month.stamp}", header)
-            paths.append(publish(folder, draft, layout.file_name(month)))
+            paths.append(publish_file(folder, draft, layout.file_name(month)))
     return paths
 
 
@@ -136,6 +134,32 @@ def write_export(rows: DataFrame, month: Month, title: str, output: str | None)
         return publish(folder, f"{drafts}/{name}", name)
 
 
-def read_export(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """The records of an export, with every field as text under the given names."""
-    return spark.read.options(**_READER).csv(path, _all_text(columns), header=True)
+def write_named_exports(
+    rows: DataFrame,
+    output: str | None,
+    expected: Iterable[str] = (),
+    publisher: Callable[[Folder, str, str], str] = publish_file,
+) -> list[str]:
+    """Write one minimally quoted CSV file for each ``export_name`` and return their paths.
+
+    Executors write the files whole. Only one too large for a task is written in parts, which are
+    then joined in a stream. An ``expected`` name without rows gets the header alone.
+    """
+    spark = rows.sparkSession
+    folder = Folder(spark, output or new_folder(spark))
+    header = csv_header(rows.drop(EXPORT_NAME).columns, Dialect.MINIMAL) + "\n"
+    prefix = f"{EXPORT_NAME}="
+    with folder.drafts() as drafts:
+        writer = _printable(rows).hint("rebalance", EXPORT_NAME).write.partitionBy(EXPORT_NAME)
+        writer.options(**_MINIMAL_WRITER).csv(folder.path(f"{drafts}/parts"))
+        written = [child.removeprefix(prefix) for child in folder.children(f"{drafts}/parts")]
+        paths = []
+        for name in sorted({*written, *expected}):
+            draft = _assemble(folder, f"{drafts}/parts/{prefix}{name}", header, headed=True)
+            paths.append(publisher(folder, draft, name))
+    return paths
+
+
+def read_exports(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The records of exports, with every field as text under the given names."""
+    return spark.read.options(**_READER).csv(list(paths), _all_text(columns), header=True)

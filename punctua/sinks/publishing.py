@@ -17,12 +17,38 @@ from punctua.scratch import new_folder
 PREVIOUS = "_previous"
 
 
+def _next_issue(folder: Folder, name: str) -> str:
+    issue = max(map(int, folder.children(f"{PREVIOUS}/{name}")), default=0) + 1
+    return f"{PREVIOUS}/{name}/{issue:04d}"
+
+
+def publish_file(folder: Folder, draft: str, name: str) -> str:
+    """Give a finished file its public name and return its path.
+
+    An earlier issue is copied aside and then replaced in one rename, so wherever a run stops, the
+    name holds the old file or the new one.
+    """
+    reissued = folder.exists(name)
+    if reissued:
+        folder.write(f"{draft}.previous", "", [name])
+        folder.rename(f"{draft}.previous", _next_issue(folder, name))
+    folder.rename(draft, name, replace=reissued)
+    return folder.path(name)
+
+
 def publish(folder: Folder, draft: str, name: str) -> str:
-    """Give a finished draft its public name and return its path."""
-    if folder.exists(name):
-        issue = max(map(int, folder.children(f"{PREVIOUS}/{name}")), default=0) + 1
-        folder.rename(name, f"{PREVIOUS}/{name}/{issue:04d}")
-    folder.rename(draft, name)
+    """Give a finished file or folder its public name without copying, and return its path.
+
+    An earlier issue is moved aside first, and moved back if the draft cannot take its place.
+    """
+    aside = _next_issue(folder, name) if folder.exists(name) else None
+    try:
+        if aside:
+            folder.rename(name, aside)
+        folder.rename(draft, name)
+    finally:
+        if aside and not folder.exists(name):
+            folder.rename(aside, name)
     return folder.path(name)
 
 

@@ -126,9 +126,9 @@ def _standard_form(column: T.StructField, usual_type: str) -> Column | None:
     return None
 
 
-def require_columns(rows: DataFrame, table: Table) -> None:
-    """Raise ``SchemaError`` unless ``rows`` has all of the table's required columns."""
-    missing = [name for name in table.required if name not in rows.columns]
+def require_columns(rows: DataFrame, table: Table, *more: str) -> None:
+    """Raise ``SchemaError`` unless ``rows`` has the table's required columns and ``more``."""
+    missing = [name for name in (*table.required, *more) if name not in rows.columns]
     if missing:
         raise SchemaError(f"{table.name} lacks required columns: {', '.join(missing)}")
 

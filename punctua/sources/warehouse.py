@@ -7,16 +7,17 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
 
 from punctua.concurrency import together
 from punctua.folder import Folder
 from punctua.periods import Period
+from punctua.sinks.stored_table import StoredTable
 from punctua.sources import schemas
 from punctua.sources.pushdown import few_keys, is_among
 from punctua.sources.schemas import Table, conform, require_columns
 
 CATALOG_PREFIX = "catalog:"
+STORED_PREFIX = "stored:"
 
 
 class Warehouse:
@@ -62,6 +63,10 @@ class Warehouse:
             self._opened[table.name] = conform(self._read(table), table)
         return self._opened[table.name]
 
+    def refresh(self) -> None:
+        """Forget the opened tables, so that they are next read as they then stand."""
+        self._opened.clear()
+
     def check(self, *tables: Table) -> None:
         """Open and check several tables now, side by side."""
         unopened = [table for table in tables if table.name not in self._opened]
@@ -101,18 +106,26 @@ class Warehouse:
     def _facts_of_days(self, date_keys: Collection[int]) -> DataFrame:
         return self.facts().where(is_among("date_key", date_keys))
 
-    def stream(self, table: Table, max_files: int) -> DataFrame:
-        """A table's known columns as a stream, taking at most ``max_files`` files per batch."""
-        raise TypeError("only a warehouse in a folder or a catalog can be read as a stream")
+    def stream(self, table: Table, max_files: int, *optional: str) -> DataFrame:
+        """A table's required columns and some ``optional`` ones as a stream in standard form.
 
+        A batch takes at most ``max_files`` files. Raises ``SchemaError`` if a column is absent.
+        """
+        # By default Spark ignores a new file that was written a week before the newest it knows.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+        rows = conform(self._read_stream(reader, table), table)
+        require_columns(rows, table, *optional)
+        return rows.select(*dict.fromkeys([*table.required, *optional]))
 
-def _stream_reader(spark: SparkSession, max_files: int) -> DataStreamReader:
-    # By default Spark ignores a new file that was written a week before the newest one it knows.
-    return spark.readStream.options(maxFilesPerTrigger=max_files, maxFileAge="36500d")
+    def _read_stream(self, reader: DataStreamReader, table: Table) -> DataFrame:
+        raise TypeError("only a warehouse in a folder or a catalog can be read as a stream")
 
 
 class FolderWarehouse(Warehouse):
-    """A folder in which each table is ``<name>.parquet``: one file or a folder of them."""
+    """A folder in which each table is ``<name>.parquet``: one file or a folder of them.
+
+    A name that starts with ``stored:`` is instead the location of a ``StoredTable``.
+    """
 
     def __init__(
         self, spark: SparkSession, location: str, names: Mapping[str, str] | None = None
@@ -121,16 +134,18 @@ class FolderWarehouse(Warehouse):
         self._location = location
 
     def _read_files(self, table: Table) -> DataFrame:
-        return self.spark.read.parquet(f"{self._location}/{self.name_of(table)}.parquet")
+        name = self.name_of(table)
+        if name.startswith(STORED_PREFIX):
+            return StoredTable(self.spark, name.removeprefix(STORED_PREFIX)).read()
+        return self.spark.read.parquet(f"{self._location}/{name}.parquet")
 
-    def stream(self, table: Table, max_files: int) -> DataFrame:
+    def _read_stream(self, reader: DataStreamReader, table: Table) -> DataFrame:
         folder, name = Folder(self.spark, self._location), f"{self.name_of(table)}.parquet"
-        if folder.children(name):
-            # A declared schema would silently read a missing column as null.
-            require_columns(self._read_files(table), table)
+        # Declaring the usual schema for files that differ from it would read columns as null.
+        schema = self._read_files(table).schema if folder.children(name) else table.ddl
         # The file source takes a folder or a pattern, so a lone file is given as a pattern.
         path = folder.path(f"{{{name}}}" if folder.is_file(name) else name)
-        return _stream_reader(self.spark, max_files).schema(table.ddl).parquet(path)
+        return reader.schema(schema).parquet(path)
 
 
 class CatalogWarehouse(Warehouse):
@@ -145,10 +160,8 @@ class CatalogWarehouse(Warehouse):
     def _qualified(self, table: Table) -> str:
         return f"{self._database}.{self.name_of(table)}"
 
-    def stream(self, table: Table, max_files: int) -> DataFrame:
-        reader = _stream_reader(self.spark, max_files)
-        rows = conform(reader.table(self._qualified(table)), table)
-        return rows.to(StructType.fromDDL(table.ddl))
+    def _read_stream(self, reader: DataStreamReader, table: Table) -> DataFrame:
+        return reader.table(self._qualified(table))
 
 
 Source = str | Warehouse

@@ -76,13 +76,10 @@ def assert_matches_sql(result: DataFrame, statement: str, source: str) -> int:
     return len(expected)
 
 
-def exported_records(folder: Path) -> list[dict[str, str]]:
-    """The records of a folder of CSV files, parsed without Spark."""
-    records = []
-    for part in sorted(folder.glob("*.csv")):
-        with part.open(newline="", encoding="utf-8") as lines:
-            records += csv.DictReader(lines)
-    return records
+def exported_records(path: Path) -> list[dict[str, str]]:
+    """The records of a CSV file, parsed without Spark."""
+    with path.open(newline="", encoding="utf-8") as lines:
+        return list(csv.DictReader(lines))
 
 
 def published(folder: Path) -> list[str]:

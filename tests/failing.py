@@ -12,14 +12,15 @@ from punctua.folder import Folder
 
 
 @contextmanager
-def _stop_at_naming(ending: str, named: bool) -> Iterator[None]:
-    rename = Folder.rename
+def _stop_at_naming(ending: str, named: bool, once: bool = False) -> Iterator[None]:
+    rename, stops = Folder.rename, []
 
-    def failing(folder: Folder, name: str, new_name: str) -> None:
-        reached = folder.path(new_name).endswith(ending)
+    def failing(folder: Folder, name: str, new_name: str, replace: bool = False) -> None:
+        reached = folder.path(new_name).endswith(ending) and not (once and stops)
         if named or not reached:
-            rename(folder, name, new_name)
+            rename(folder, name, new_name, replace)
         if reached:
+            stops.append(new_name)
             raise RuntimeError("stopped for the test")
 
     with pytest.MonkeyPatch.context() as patch:
@@ -29,6 +30,7 @@ def _stop_at_naming(ending: str, named: bool) -> Iterator[None]:
 
 
 # Each expects its block to stop, just before or just after a file gets a path with some ending.
+# Unless it fails only ``once``, no clean-up can give a file that path either.
 stop_before_naming = partial(_stop_at_naming, named=False)
 stop_after_naming = partial(_stop_at_naming, named=True)
 

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from hashlib import sha256
 
 import pytest
 
@@ -12,10 +13,11 @@ from punctua.plans.monthly.operators import (
     ninety_percent_club,
     operator_csv_dialects,
     operator_detail,
+    operator_detail_files,
     operator_report,
 )
 from punctua.plans.monthly.restatement import late_rows_restatement
-from punctua.plans.monthly.routes import route_report_with_total
+from punctua.plans.monthly.routes import route_report_with_total, system_report
 from punctua.rules import BOARD_EDITION, ClubRule, Unmatched
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.schemas import FACTS, PATTERNS, ROUTES, SchemaError
@@ -76,6 +78,10 @@ TOTAL,93%,3%,3%
 """
 
 
+def detail_file(stamp, surname, label):
+    return f"{stamp}_Operator_Detail_{surname}_{sha256(label.encode()).hexdigest()[:24]}.csv"
+
+
 @pytest.fixture(scope="module")
 def edge(tmp_path_factory):
     facts = [
@@ -112,8 +118,8 @@ def test_month_without_facts_still_gets_its_files(spark, edge, output):
 
 
 def test_close_after_a_stop_replaces_its_own_month_only(spark, edge, output, caplog):
-    (output / "202007_Operator_Detail").mkdir(parents=True)
-    for name in ("202006_Route_OTP.csv", CLUB_FILE, "202007_Operator_Detail/stale.csv"):
+    output.mkdir()
+    for name in ("202006_Route_OTP.csv", CLUB_FILE, detail_file("202007", "cole", "Cole, C")):
         (output / name).write_text("earlier\nissue\n")
 
     with stop_before_naming(ROUTE_FILE):
@@ -128,7 +134,7 @@ def test_close_after_a_stop_replaces_its_own_month_only(spark, edge, output, cap
     assert "no facts on 2020-07-07, 2020-07-08" in caplog.text
     assert (output / CLUB_FILE).read_bytes() == QUOTED_CLUB.encode()
     assert (output / ROUTE_FILE).read_bytes() == QUOTED_ROUTES.encode()
-    assert len(exported_records(output / "202007_Operator_Detail")) == 1600
+    assert len(exported_records(output / detail_file("202007", "cole", "Cole, C"))) == 1600
     assert (output / "202006_Route_OTP.csv").read_text() == "earlier\nissue\n"
     assert (output / "_previous" / CLUB_FILE / "0001").read_text() == "earlier\nissue\n"
     assert not list(output.glob("_drafts*"))
@@ -165,12 +171,43 @@ def test_detail_passes_unknown_columns_through(spark, edge, output):
     widened = warehouse.replacing(FACTS, facts).replacing(PATTERNS, patterns)
 
     assert operator_detail(spark, widened, label="Baker, B", month=JUNE, output=output).count() == 8
-    record = exported_records(output / "202006_Operator_Detail")[0]
+    record = exported_records(output / detail_file("202006", "baker", "Baker, B"))[0]
     shown = ("note", "raw", "door", "note_pattern", "pattern_label", "calendar_date", "on_time")
     assert [record[name] for name in shown] == ["wet", "0AFF", "[1]", "a, b", "", "2020-06-30", "1"]
     assert "coordinate_list" not in record
 
 
+def test_every_label_gets_a_file_of_its_own(spark, tmp_path, output):
+    surnames = {"Lee, A": "lee", "lee, a": "lee", "Lee, A ": "lee", "": "", "é/../" + "x" * 99: "x" * 20}
+    users = [(key, str(key), label) for key, label in enumerate([*surnames, "Lee, A", None, "Idle"])]
+    facts = [fact(user_key=key) for key in (*range(7), 99)] + [fact(secs=300, user_key=0)]
+    source = write_warehouse(tmp_path, facts, users=users)
+    names = {label: detail_file("202007", surname, label) for label, surname in surnames.items()}
+
+    listed = rows_of(operator_detail_files(spark, source, output=output))
+    assert listed == [
+        (label, names[label], *((3, 2, 0, 1) if label == "Lee, A" else (1, 1, 0, 0)))
+        for label in sorted(names)
+    ]
+    before = {name: (output / name).read_bytes() for name in published(output)}
+    assert set(before) == set(names.values())
+
+    operator_detail(spark, source, label="lee, a", output=output)
+    assert rows_of(operator_detail_files(spark, source, labels=[""], output=output)) == listed[:1]
+    assert {name: (output / name).read_bytes() for name in published(output)} == before
+    assert set(published(output / "_previous")) == {names[""], names["lee, a"]}
+
+
+def test_system_figures_pool_counts_with_and_without_unknown_routes(spark, edge):
+    months = rows_of(system_report(spark, edge))
+    assert len(months) == 24
+    assert months[0] == ("202001", "drop", 0, 0, 0, 0, None, None, None)
+    assert months[12:14] == [
+        ("202007", "drop", 3749, 3504, 118, 127, "93%", "3%", "3%"),
+        ("202007", "keep", 4449, 4204, 118, 127, "94%", "3%", "3%"),
+    ]
+
+
 def test_backfill_resumes_with_the_unfinished_months(spark, edge, output):
     with stop_before_naming(ROUTE_FILE):
         monthly_backfill(spark, edge, first_month=MAY, output=output)
@@ -201,6 +238,17 @@ def test_restatement_rewrites_only_months_with_late_facts(spark, tmp_path, outpu
     assert later_files["202006"] == files["202006"]
 
 
+def test_first_edition_grows_while_its_month_is_running(spark, tmp_path, output):
+    source = write_warehouse(tmp_path, [fact("2020-07-01"), fact("2020-08-10")])
+    late_rows_restatement(spark, source, output=output)
+    july = StoredTable(spark, output / "route_months").partitions["202007"]
+
+    add_file(source, FACTS, [fact("2020-08-20", 300)])
+    rows = rows_of(late_rows_restatement(spark, source, output=output))
+    assert rows == [("202007", 2, 1, 1, 1, 1, 0.0), ("202008", 2, 2, 1, 2, 1, 0.0)]
+    assert StoredTable(spark, output / "route_months").partitions["202007"] == july
+
+
 def test_both_dialects_file_the_records_they_return(spark, hostile, output):
     records = rows_of(operator_csv_dialects(spark, hostile, output=output))
     headers = {
