@@ -15,5 +15,3 @@ DRILL_DOWN_LABEL = "Quorvane, Ilzabet"
 
 # The moments at which one load batch ends and the next begins.
 LOAD_CUTS = (datetime(2020, 7, 1), datetime(2020, 8, 1))
-# Consecutive event keys that are stored together. About one day's facts is a good size.
-KEYS_PER_BLOCK = 1_000_000

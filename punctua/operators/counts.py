@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import COUNTS, class_counts, total
@@ -25,7 +25,7 @@ from punctua.periods import Month
 from punctua.rules import Unmatched
 
 
-def count_classes(departures: DataFrame, *keys: str) -> DataFrame:
+def count_classes(departures: DataFrame, *keys: Column | str) -> DataFrame:
     """``departures``, ``on_time``, ``early`` and ``late`` for each combination of ``keys``."""
     return departures.groupBy(*keys).agg(*class_counts())
 

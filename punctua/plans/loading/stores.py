@@ -2,19 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
-from functools import reduce
 from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.functions.dates import clock_time
-from punctua.functions.punctuality import class_counts, share
+from punctua.functions.punctuality import share
 from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import dated_departures
 from punctua.operators.lookups import OPERATOR, with_operators
@@ -22,7 +20,7 @@ from punctua.operators.versions import latest_facts
 from punctua.periods import Month, Period
 from punctua.rules import STANDARD_CLUB, ClubRule
 from punctua.scratch import checkpoint
-from punctua.sinks.partitioning import by_key_block, by_month
+from punctua.sinks.partitioning import WHOLE_TABLE, by_month
 from punctua.sinks.stored_table import Batch, StoredTable
 from punctua.sources.schemas import READING
 from punctua.sources.warehouse import Source, Warehouse
@@ -31,7 +29,7 @@ DAILY_KEYS = ("calendar_date", "user_key", "route_key")
 _TICK = timedelta(microseconds=1)
 
 
-@dataclass(frozen=True, order=True)
+@dataclass(frozen=True)
 class LoadWindow:
     """A batch of facts: those loaded from ``start`` up to but excluding ``end``.
 
@@ -56,14 +54,11 @@ class LoadWindow:
         begun = (loaded_at >= clock_time(self.start)) | F.lit(self.start == datetime.min)
         return begun & ((loaded_at < clock_time(self.end)) | F.lit(self.end == datetime.max))
 
-    def without(self, others: Sequence[LoadWindow]) -> list[LoadWindow]:
-        """The stretches of this window that none of the others covers."""
-        gaps, start = [], self.start
-        for other in sorted(others):
-            gaps.append(LoadWindow(start, min(other.start, self.end)))
-            start = max(start, other.end)
-        gaps.append(LoadWindow(start, self.end))
-        return [gap for gap in gaps if gap.start < gap.end]
+    def touches(self, day: Column) -> Column:
+        """Whether any moment of a day belongs to the batch."""
+        last = max(self.end, datetime.min + _TICK) - _TICK
+        first_day, last_day = (F.to_date(clock_time(moment)) for moment in (self.start, last))
+        return day.between(first_day, last_day)
 
 
 def windows_between(*cuts: datetime) -> tuple[LoadWindow, ...]:
@@ -75,39 +70,32 @@ def windows_between(*cuts: datetime) -> tuple[LoadWindow, ...]:
 DEFAULT_BATCHES = windows_between(*defaults.LOAD_CUTS)
 
 
-def _add_counts(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return pool(stored.unionByName(changes), *DAILY_KEYS)
-
-
-def _count_batch(table: StoredTable, departures: DataFrame, batch: LoadWindow) -> None:
-    """Add the batch's departures that the table lacks, and record their load times in that step."""
-    uncovered = batch.without([LoadWindow.parse(text) for text in table.senders])
-    if not uncovered:
-        return
-    counts = checkpoint(
-        departures.where(reduce(or_, [window.holds() for window in uncovered]))
-        .groupBy(*DAILY_KEYS)
-        .agg(*class_counts(), F.max("loaded_at").alias("last_load"))
-    )
-    last_load = counts.agg(F.max("last_load")).first()[0]
-    if last_load is not None:
-        # A window may still be filling, so it is recorded only as far as its last load.
-        filled = replace(batch, end=min(last_load, datetime.max - _TICK) + _TICK)
-        table.merge(counts.drop("last_load"), _add_counts, Batch(str(filled)))
-
-
 def update_daily_store(
     warehouse: Warehouse, batches: Sequence[LoadWindow], output: str | None
 ) -> StoredTable:
-    """Merge those parts of the batches that the table ``daily_counts`` does not cover yet."""
-    departures = dated_departures(warehouse)
-    counts = count_classes(departures, *DAILY_KEYS)
+    """Bring the table ``daily_counts`` up to date for every load day that the batches touch."""
+    load_day = F.to_date("loaded_at").alias("load_day")
+    deliveries = warehouse.facts().groupBy(load_day).count()
+    counts = count_classes(dated_departures(warehouse), *DAILY_KEYS, load_day)
     table = StoredTable.like(counts, output, "daily_counts", by_month("calendar_date"))
     for batch in batches:
-        _count_batch(table, departures, batch)
+        sizes = deliveries.where(batch.touches(F.col("load_day"))).collect()
+        arrived = {day: Batch(str(day), fact_rows) for day, fact_rows in sizes}
+        _recount(table, counts, {day: each for day, each in arrived.items() if not table.holds(each)})
     return table
 
 
+def _recount(table: StoredTable, counts: DataFrame, grown: Mapping[date, Batch]) -> None:
+    """Replace the counts of some load days, and record their new sizes in the same step."""
+    if grown:
+        recounted = F.col("load_day").between(min(grown), max(grown)) & F.col("load_day").isin(*grown)
+        table.merge(
+            checkpoint(counts.where(recounted)),
+            lambda stored, changes: stored.where(~recounted).unionByName(changes),
+            *grown.values(),
+        )
+
+
 def daily_store_merge(
     spark: SparkSession,
     source: Source,
@@ -117,12 +105,14 @@ def daily_store_merge(
 ) -> DataFrame:
     """Add load batches to the table ``daily_counts``, so that reports need not reread the facts.
 
-    The table has class counts by day, user key and route key, and remembers which load times it
-    covers. Batches may therefore repeat, overlap or come in any order, and a restart continues
-    after the last one that was complete. Only the months that a batch touches are rewritten.
-    A fact must not appear later with a ``loaded_at`` that the table already covers.
+    The result has class counts by day, user key and route key. The table keeps them apart by
+    ``load_day``, and remembers how many facts each load day had. A batch stands for the whole load
+    days that it touches, and those that have grown are counted again. So a fact is picked up
+    however old its ``loaded_at`` is, batches may repeat, overlap or come in any order, and a
+    restart continues after the last complete one. Only the months that change are rewritten.
     """
-    return update_daily_store(Warehouse.open(spark, source), batches, output).read()
+    store = update_daily_store(Warehouse.open(spark, source), batches, output)
+    return pool(store.read(), *DAILY_KEYS)
 
 
 def latest_version_upsert(
@@ -130,22 +120,23 @@ def latest_version_upsert(
     source: Source,
     *,
     batches: Sequence[LoadWindow] = DEFAULT_BATCHES,
-    keys_per_block: int = defaults.KEYS_PER_BLOCK,
+    compact: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Upsert load batches into ``latest_facts``, which holds the newest version of each event.
+    """Upsert load batches into ``latest_facts``, and give the newest version of each event.
 
-    The winner is chosen by its values and not by its arrival, so batches may be replayed or come
-    out of order. Only the blocks of keys that a batch touches are rewritten.
+    A batch appends its own winners and reads nothing, so it costs the same for any table and any
+    keys. Versions from different batches are resolved on reading, and for good whenever pieces of
+    the table are tidied. ``compact`` does that for the whole table, leaving one row per event in
+    its files. The winner is chosen by its values, so batches may be replayed or come out of order.
     """
     facts = Warehouse.open(spark, source).facts().select(*READING, "loaded_at")
-    blocks = by_key_block("adherence_key", keys_per_block)
-    table = StoredTable.like(facts, output, "latest_facts", blocks)
+    table = StoredTable.like(facts, output, "latest_facts", WHOLE_TABLE, "adherence_key")
     for batch in batches:
-        table.merge(
-            facts.where(batch.holds()),
-            lambda stored, changes: latest_facts(stored.unionByName(changes)),
-        )
+        table.append(latest_facts(facts.where(batch.holds())), condense=latest_facts)
+    if not compact:
+        return latest_facts(table.read())
+    table.overwrite(latest_facts(table.read()))
     return table.read()
 
 
@@ -159,9 +150,9 @@ def month_to_date_operators(
 ) -> DataFrame:
     """Report the running month from the daily store, and say who is on course for the club.
 
-    The store in ``output`` first takes in whatever was loaded since its last batch; the report
-    then reads one month of it and no facts. ``projected_departures`` assumes that the rest of the
-    month goes like the days before ``run_date``.
+    The store in ``output`` first counts again the load days that have gained facts; the report
+    then reads one month of it. ``projected_departures`` assumes that the rest of the month goes
+    like the days before ``run_date``.
     """
     warehouse = Warehouse.open(spark, source)
     month = Month.containing(run_date - timedelta(days=1))

@@ -1,7 +1,6 @@
 """Ways to partition a stored table so that a batch touches few of its partitions."""
 
-KEY_PARTITIONS = 256
-# For a table that nearly every batch changes throughout. Its one partition has many files.
+# For a table that is only appended to, or changed throughout. Its one partition has many files.
 WHOLE_TABLE = "'all'"
 
 
@@ -10,10 +9,6 @@ def by_month(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
-def by_key_block(column: str, keys_per_block: int) -> str:
-    """Deal blocks of consecutive keys out to a fixed number of partitions.
-
-    Keys that are issued in sequence put a batch in a few blocks, whereas hashing would spread it
-    over the whole table. Scattered keys still fill no more than ``KEY_PARTITIONS`` partitions.
-    """
-    return f"pmod({column} div {keys_per_block}, {KEY_PARTITIONS})"
+def by_day(column: str) -> str:
+    """Partition by the day of a date or timestamp, named ``yyyyMMdd``."""
+    return f"({by_month(column)}) * 100L + day({column})"

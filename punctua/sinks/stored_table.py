@@ -4,12 +4,16 @@ Overwriting Parquet partitions in place is not atomic, and a merge that adds cou
 exactly once. So a change is written to a new folder and takes effect when a small JSON file is
 renamed into ``_versions``. That file lists the folders of every partition and the batches applied
 so far. A run that stops before the rename leaves the previous version intact.
+
+For other tools, ``_live_paths.txt`` names the Parquet folders of a whole version, one per line.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -21,11 +25,15 @@ from pyspark.sql.types import StructType
 from punctua.folder import Folder
 from punctua.scratch import new_folder
 
-# A partition that has been appended to this often is rewritten in one piece.
-MAX_PIECES = 32
+# This many pieces of one tier are rewritten as one of the next, so that over its life a row is
+# written a few times and not once for every so many batches.
+MAX_PIECES = 16
+LIVE_PATHS = "_live_paths.txt"
 
 _VERSIONS = "_versions"
 _PARTITION = "table_partition"
+# The tier of a table written whole, which tidying later appends never reaches.
+_WHOLE = 99
 
 
 class Batch(NamedTuple):
@@ -51,16 +59,25 @@ class StoredTable:
         self._state = json.loads(self._folder.read_text(f"{_VERSIONS}/{versions[-1]}"))
 
     @classmethod
-    def like(cls, rows: DataFrame, output: str | None, name: str, partition_by: str) -> StoredTable:
+    def like(
+        cls,
+        rows: DataFrame,
+        output: str | None,
+        name: str,
+        partition_by: str,
+        sort_by: str | None = None,
+    ) -> StoredTable:
         """Open ``<output>/<name>``.
 
         A new table starts empty, with the columns of ``rows``, partitioned by a SQL expression.
+        Its files are sorted by the column ``sort_by``, so that a filter on it skips most pages.
         """
         spark = rows.sparkSession
         folder = Folder(spark, f"{output or new_folder(spark)}/{name}")
         if not folder.children(_VERSIONS):
             layout = {"schema": rows.schema.jsonValue(), "partition_by": partition_by}
-            _record(folder, {"version": 0, **layout, "partitions": {}, "batches": {}})
+            contents = {"partitions": {}, "batches": {}}
+            _record(folder, {"version": 0, **layout, "sort_by": sort_by, **contents})
         return cls(spark, folder.location)
 
     @property
@@ -78,23 +95,21 @@ class StoredTable:
         """Each partition's name with the folders that hold its rows."""
         return self._state["partitions"]
 
-    @property
-    def senders(self) -> list[str]:
-        """Everyone whose batches the table holds."""
-        return list(self._state["batches"])
-
-    def holds(self, batch: Batch | None) -> bool:
-        """Whether a batch has been applied already."""
-        return batch is not None and batch.number <= self._state["batches"].get(batch.sender, -1)
+    def holds(self, *batches: Batch) -> bool:
+        """Whether some batches were given and all have been applied already."""
+        applied = self._state["batches"]
+        return bool(batches) and all(number <= applied.get(sender, -1) for sender, number in batches)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table or of some of its partitions."""
-        paths = [
-            self._folder.path(name)
-            for partition, names in self.partitions.items()
-            if partitions is None or partition in partitions
-            for name in names
-        ]
+        return self._read_pieces(self._pieces(partitions))
+
+    def _pieces(self, partitions: Collection[str] | None = None) -> list[str]:
+        chosen = self.partitions if partitions is None else partitions
+        return [piece for name in chosen for piece in self.partitions.get(name, [])]
+
+    def _read_pieces(self, pieces: Collection[str]) -> DataFrame:
+        paths = [self._folder.path(piece) for piece in pieces]
         schema = StructType.fromJson(self._state["schema"])
         if paths:
             return self._spark.read.schema(schema).parquet(*paths)
@@ -108,43 +123,75 @@ class StoredTable:
         """The existing partitions that ``rows`` belong in. An empty table need not look."""
         return self.partitions_of(rows) & set(self.partitions) if self.partitions else set()
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, unless their batch was applied before, and tidy fragmented partitions."""
-        crowded = [name for name, held in self.partitions.items() if len(held) >= MAX_PIECES]
-        self.replace(crowded, self.read(crowded).unionByName(rows) if crowded else rows, batch)
-
-    def replace(
-        self, partitions: Collection[str], rows: DataFrame, batch: Batch | None = None
+    def append(
+        self,
+        rows: DataFrame,
+        *batches: Batch,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ) -> None:
-        """Empty some partitions and add ``rows`` in one step, unless the batch was applied."""
-        if self.holds(batch):
-            return
-        data = f"data/{self.version + 1:08d}-{uuid4().hex}"
-        placed = rows.withColumn(_PARTITION, self._partition())
-        placed.write.partitionBy(_PARTITION).parquet(self._folder.path(data))
+        """Add rows, unless their batches were applied before, and tidy fragmented partitions.
 
-        kept = {name: held for name, held in self.partitions.items() if name not in partitions}
-        for child in self._folder.children(data):
-            name = unquote(child.removeprefix(f"{_PARTITION}="))
-            kept[name] = [*kept.get(name, []), f"{data}/{child}"]
-        batches = {**self._state["batches"], **({batch.sender: batch.number} if batch else {})}
-        state = {**self._state, "version": self.version + 1, "partitions": kept, "batches": batches}
-        _record(self._folder, state)
-        self._state = state
+        ``condense`` is applied to the rows that a tidying rewrites.
+        """
+        crowded: list[str] = []
+        for tier in count():
+            peers = [[p for p in held if _tier(p) == tier] for held in self.partitions.values()]
+            full = [piece for pieces in peers if len(pieces) >= MAX_PIECES for piece in pieces]
+            if not full:
+                break
+            crowded += full
+        if crowded:
+            rows = condense(self._read_pieces(crowded).unionByName(rows))
+            sort_by = self._state.get("sort_by")
+            rows = rows.repartitionByRange(sort_by) if sort_by else rows
+        self._change(crowded, rows, batches, tier)
+
+    def replace(self, partitions: Collection[str], rows: DataFrame, *batches: Batch) -> None:
+        """Empty some partitions and add ``rows`` in one step, unless the batches were applied."""
+        self._change(self._pieces(partitions), rows, batches)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows``, with whatever columns they have, the whole table in one step."""
+        self._change(self._pieces(), rows, (), _WHOLE, schema=rows.schema.jsonValue())
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
-        batch: Batch | None = None,
+        *batches: Batch,
     ) -> None:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored rows, changes)``.
 
         ``changes`` is evaluated twice, so checkpoint it if it is costly or could vary.
         """
-        if not self.holds(batch):
+        if not self.holds(*batches):
             touched = self.touched_by(changes)
-            self.replace(touched, combine(self.read(touched), changes), batch)
+            self.replace(touched, combine(self.read(touched), changes), *batches)
+
+    def _change(
+        self,
+        dropped: Collection[str],
+        rows: DataFrame,
+        batches: Collection[Batch],
+        tier: int = 0,
+        **layout: object,
+    ) -> None:
+        if self.holds(*batches):
+            return
+        data = f"data/{self.version + 1:08d}-tier{tier}-{uuid4().hex}"
+        placed = rows.withColumn(_PARTITION, self._partition())
+        if sort_by := self._state.get("sort_by"):
+            placed = placed.sortWithinPartitions(_PARTITION, sort_by)
+        placed.write.partitionBy(_PARTITION).parquet(self._folder.path(data))
+
+        added = [f"{data}/{child}" for child in self._folder.children(data)]
+        partitions: dict[str, list[str]] = {}
+        for piece in sorted({*self._pieces(), *added} - set(dropped)):
+            partitions.setdefault(unquote(piece.split(f"{_PARTITION}=")[1]), []).append(piece)
+        contents = {"partitions": partitions, "batches": self._state["batches"] | dict(batches)}
+        state = {**self._state, "version": self.version + 1, **layout, **contents}
+        _record(self._folder, state)
+        self._state = state
 
     def superseded(self) -> list[str]:
         """The paths that only older versions need, for a retention job to clear."""
@@ -166,7 +213,15 @@ class StoredTable:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
 
 
+def _tier(piece: str) -> int:
+    named = re.search(r"-tier(\d+)-", piece)
+    return int(named.group(1)) if named else 0
+
+
 def _record(folder: Folder, state: dict) -> None:
     draft = f"{_VERSIONS}/_{uuid4().hex}"
     folder.write(draft, json.dumps(state))
     folder.rename(draft, f"{_VERSIONS}/{state['version']:012d}.json")
+    live = [piece for pieces in state["partitions"].values() for piece in pieces]
+    folder.write(draft, "".join(f"{folder.path(piece)}\n" for piece in live))
+    folder.rename(draft, LIVE_PATHS, replace=True)

@@ -1,4 +1,4 @@
-"""Turning a few dimension keys into a filter that the scan of the facts can apply.
+"""Turning the keys of a small input into a filter that the scan of a large table can apply.
 
 A literal list prunes partitions, Parquet row groups and database rows alike. A join would prune
 partitions at best.
@@ -9,8 +9,10 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 1000
+MAX_RANGES = 64
 
 
 def few_keys(rows: DataFrame, key: str) -> set[int | None] | None:
@@ -28,3 +30,17 @@ def is_among(column: str, keys: Collection[int | None]) -> str:
     if None in keys:
         tests.append(f"{column} IS NULL")
     return " OR ".join(tests)
+
+
+def is_near(rows: DataFrame, key: str) -> str:
+    """A SQL condition of a few narrow ranges that hold every non-null integer key of ``rows``.
+
+    The keys' span is cut into ``MAX_RANGES`` cells, and each shrinks to the keys that it has. A few
+    old keys in a batch of new ones therefore do not open up everything between.
+    """
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    if low is None:
+        return "1 = 0"
+    cell = F.expr(f"{key} div {(high - low) // MAX_RANGES + 1}")
+    cells = rows.where(F.col(key).isNotNull()).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return " OR ".join(f"({key} >= {start} AND {key} <= {end})" for _, start, end in sorted(cells))

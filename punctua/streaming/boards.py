@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctua.functions.dates import duration
 from punctua.functions.punctuality import VARIANCE, class_name, is_late, share
 from punctua.operators.counts import count_by_operator, count_classes, pool
 from punctua.operators.departures import non_null, to_departures
@@ -86,8 +89,8 @@ def stream_late_alerts(
     from the table ``late_alerts`` when facts that arrive later overturn it.
     """
     warehouse = Warehouse.open(spark, source)
-    facts = non_null(warehouse.stream(FACTS, pace.max_files), "scheduled_at")
-    left_at = F.col("scheduled_at") + F.col(VARIANCE).cast("interval second")
+    facts = non_null(warehouse.stream(FACTS, pace.max_files, "scheduled_at"), "scheduled_at")
+    left_at = F.col("scheduled_at") + duration(timedelta(seconds=1)) * F.col(VARIANCE)
     hours = (
         with_routes(to_departures(facts, warehouse.patterns), warehouse.routes)
         .withColumn("left_at", left_at)
@@ -107,9 +110,9 @@ def stream_vehicle_status(
 
     Last means last in the timetable, so an old fact that arrives late never replaces a newer one.
     """
-    feed = Warehouse.open(spark, source).stream(FACTS, pace.max_files)
-    facts = non_null(feed, "vehicle_key", "scheduled_at", VARIANCE)
     precedence = ["scheduled_at", "loaded_at", VARIANCE, "timepoint_key"]
+    feed = Warehouse.open(spark, source).stream(FACTS, pace.max_files, "vehicle_key", *precedence)
+    facts = non_null(feed, "vehicle_key", "scheduled_at", VARIANCE)
     board = keep_greatest(facts, ["vehicle_key"], precedence).select(
         "vehicle_key", "scheduled_at", "timepoint_key", VARIANCE, class_name().alias("punctuality")
     )

@@ -7,22 +7,26 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from punctua import defaults
 from punctua.functions.dates import duration
 from punctua.functions.punctuality import VARIANCE
 from punctua.operators.lookups import join_null_safe
 from punctua.plans.loading.corrections import is_usable
-from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.partitioning import by_key_block, by_month
+from punctua.scratch import materialize, new_folder
+from punctua.sinks.partitioning import WHOLE_TABLE, by_month
 from punctua.sinks.stored_table import Batch, StoredTable
+from punctua.sources.pushdown import is_near
 from punctua.sources.schemas import CORRECTIONS, FACTS, READING
 from punctua.sources.warehouse import Source, Warehouse
 from punctua.streaming.runner import CATCH_UP, Pace, drive
 
 
+def _event_table(rows: DataFrame, output: str | None, name: str) -> StoredTable:
+    return StoredTable.like(rows, output, name, WHOLE_TABLE, sort_by="adherence_key")
+
+
 def _near(table: StoredTable, rows: DataFrame) -> DataFrame:
-    """The stored rows in the key blocks that ``rows`` fall in."""
-    return table.read(table.touched_by(rows))
+    """The stored rows whose event keys lie close to those of ``rows``. The scan skips the rest."""
+    return table.read().where(is_near(rows, "adherence_key")) if table.partitions else table.read()
 
 
 def _unseen(rows: DataFrame, table: StoredTable) -> DataFrame:
@@ -37,7 +41,6 @@ def stream_drop_resent(
     spark: SparkSession,
     source: Source,
     *,
-    keys_per_block: int = defaults.KEYS_PER_BLOCK,
     pace: Pace = CATCH_UP,
     output: str | None = None,
 ) -> DataFrame:
@@ -46,10 +49,15 @@ def stream_drop_resent(
     A row sent again with another value is a new reading. The table is its own record of what has
     been seen, so copies may arrive any time apart.
     """
-    feed = Warehouse.open(spark, source).stream(FACTS, pace.max_files).select(*READING)
-    blocks = by_key_block("adherence_key", keys_per_block)
-    table = StoredTable.like(feed, output, "readings", blocks)
-    return drive(feed, table, lambda rows, batch: table.append(_unseen(rows, table), batch), pace)
+    facts = Warehouse.open(spark, source).stream(FACTS, pace.max_files, "adherence_key")
+    feed = facts.select(*READING)
+    table = _event_table(feed, output, "readings")
+
+    def land(rows: DataFrame, batch: Batch) -> None:
+        # The first batch meets no stored rows, so it is read only once and needs no copy.
+        table.append(_unseen(materialize(rows) if table.partitions else rows, table), batch)
+
+    return drive(feed, table, land, pace)
 
 
 def match_corrections(
@@ -78,7 +86,6 @@ def stream_correction_matches(
     *,
     days_before: int = 1,
     days_after: int = 30,
-    keys_per_block: int = defaults.KEYS_PER_BLOCK,
     pace: Pace = CATCH_UP,
     output: str | None = None,
 ) -> DataFrame:
@@ -90,7 +97,7 @@ def stream_correction_matches(
     warehouse = Warehouse.open(spark, source)
     output = output or new_folder(spark)
     reach = timedelta(days=days_before), timedelta(days=days_after)
-    facts = warehouse.stream(FACTS, pace.max_files).select(
+    facts = warehouse.stream(FACTS, pace.max_files, "adherence_key", "loaded_at").select(
         "adherence_key", "loaded_at", F.col(VARIANCE).alias("old_variance_secs")
     )
     corrections = (
@@ -99,17 +106,16 @@ def stream_correction_matches(
         .withColumnRenamed(VARIANCE, "new_variance_secs")
         .drop("user_key")
     )
-    blocks = by_key_block("adherence_key", keys_per_block)
-    seen_facts = StoredTable.like(facts, output, "seen_facts", blocks)
-    seen_corrections = StoredTable.like(corrections, output, "seen_corrections", blocks)
+    seen_facts = _event_table(facts, output, "seen_facts")
+    seen_corrections = _event_table(corrections, output, "seen_corrections")
     matches = match_corrections(facts, corrections, *reach)
     audit = StoredTable.like(matches, output, "correction_audit", by_month("corrected_at"))
 
     def log_matches(rows: DataFrame, batch: Batch) -> None:
-        is_fact = F.col("correction_key").isNull()
+        rows, is_fact = materialize(rows), F.col("correction_key").isNull()
         new_facts = rows.where(is_fact).select(facts.columns)
         arrived = rows.where(~is_fact).select(corrections.columns)
-        new_corrections = checkpoint(_unseen(arrived, seen_corrections))
+        new_corrections = materialize(_unseen(arrived, seen_corrections))
         all_corrections = _near(seen_corrections, new_facts).unionByName(new_corrections)
         found = match_corrections(new_facts, all_corrections, *reach).unionByName(
             match_corrections(_near(seen_facts, new_corrections), new_corrections, *reach)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -10,8 +11,8 @@ from pyspark.sql import functions as F
 from punctua.functions.dates import clock_slot, duration
 from punctua.functions.punctuality import VARIANCE, is_on_time, total
 from punctua.operators.departures import non_null
-from punctua.scratch import checkpoint
-from punctua.sinks.partitioning import by_month
+from punctua.scratch import materialize
+from punctua.sinks.partitioning import by_day
 from punctua.sinks.stored_table import Batch, StoredTable
 from punctua.sources.schemas import FACTS
 from punctua.sources.warehouse import Source, Warehouse
@@ -57,6 +58,24 @@ def join_pieces(pieces: DataFrame, max_gap: timedelta) -> DataFrame:
     )
 
 
+def _reached(table: StoredTable, pieces: DataFrame, max_gap: timedelta) -> DataFrame:
+    """The stored shifts that some piece overlaps or lies no more than ``max_gap`` from."""
+    reach = pieces.select(
+        *[F.col(name).alias(f"piece_{name}") for name in SEAT],
+        (F.col("shift_start") - duration(max_gap)).alias("earliest"),
+        (F.col("shift_end") + duration(max_gap)).alias("latest"),
+    )
+    starts = table.partitions_of(reach.select(F.col("earliest").alias("shift_end")))
+    first_day = min(map(int, starts), default=math.inf)
+    touches = [
+        *[F.col(name) == F.col(f"piece_{name}") for name in SEAT],
+        F.col("shift_end") >= F.col("earliest"),
+        F.col("shift_start") <= F.col("latest"),
+    ]
+    recent = table.read([day for day in table.partitions if int(day) >= first_day])
+    return materialize(recent.join(reach, touches, "semi"))
+
+
 def stream_operator_shifts(
     spark: SparkSession,
     source: Source,
@@ -68,23 +87,25 @@ def stream_operator_shifts(
     """Group each user's facts into shifts on a vehicle, kept in the table ``operator_shifts``.
 
     A longer gap than ``max_gap_minutes`` starts a new shift, and a late fact may unite two. Shifts
-    are filed under the month they end in, so a batch reopens only the months it can reach back to.
+    are filed under the day they end on. A batch is ordered together with only the shifts that it
+    touches, and only their days are rewritten.
     """
     max_gap = timedelta(minutes=max_gap_minutes)
-    facts = Warehouse.open(spark, source).stream(FACTS, pace.max_files)
+    facts = Warehouse.open(spark, source).stream(FACTS, pace.max_files, *SEAT, "scheduled_at")
     feed = non_null(facts, *SEAT, "scheduled_at").select(*SEAT, "scheduled_at", VARIANCE)
 
     def extend(rows: DataFrame, batch: Batch) -> None:
-        pieces = checkpoint(shift_pieces(rows, max_gap))
-        reach = pieces.select((F.col("shift_start") - duration(max_gap)).alias("shift_end"))
-        reached = table.partitions_of(reach) if table.partitions else set()
-        reopened = [
-            month for month in table.partitions if any(int(month) >= int(each) for each in reached)
-        ]
-        shifts = join_pieces(table.read(reopened).unionByName(pieces), max_gap)
-        table.replace(reopened, shifts, batch)
+        pieces, reached = shift_pieces(rows, max_gap), table.read([])
+        if table.partitions:
+            pieces = materialize(pieces)
+            reached = _reached(table, pieces, max_gap)
+        reopened = table.touched_by(reached)
+        untouched = table.read(reopened).join(reached, [*SEAT, "shift_start"], "anti")
+        shifts = join_pieces(reached.unionByName(pieces), max_gap).unionByName(untouched)
+        by_end = shifts.withColumn("day", F.to_date("shift_end")).hint("rebalance", "day")
+        table.replace(reopened, by_end.drop("day"), batch)
 
     table = StoredTable.like(
-        shift_pieces(feed, max_gap), output, "operator_shifts", by_month("shift_end")
+        shift_pieces(feed, max_gap), output, "operator_shifts", by_day("shift_end")
     )
     return drive(feed, table, extend, pace)

@@ -6,9 +6,11 @@ from datetime import datetime
 from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from punctua.concurrency import together
 from punctua.definitions import load_definitions
+from punctua.functions.punctuality import VARIANCE
 from punctua.jobs import JOBS
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.schemas import CORRECTIONS, FACTS, SchemaError
@@ -81,12 +83,12 @@ def test_late_fact_unites_two_shifts_across_a_month_end(spark, tmp_path, output)
     facts = [fact("2020-06-30", at="23:40"), fact("2020-07-01", 300, at="00:40")]
     source = write_warehouse(tmp_path, [fact("2020-05-05"), *facts])
     assert stream_operator_shifts(spark, source, output=output).count() == 3
-    may = StoredTable(spark, output / "operator_shifts").partitions["202005"]
+    may = StoredTable(spark, output / "operator_shifts").partitions["20200505"]
 
     add_file(source, FACTS, [fact("2020-07-01", None, at="00:10")])
     shifts = rows_of(stream_operator_shifts(spark, source, output=output))
     assert shifts[1:] == [(1, 1, *[each["scheduled_at"] for each in facts], 3, 2, 1)]
-    assert StoredTable(spark, output / "operator_shifts").partitions["202005"] == may
+    assert StoredTable(spark, output / "operator_shifts").partitions["20200505"] == may
 
 
 def test_alert_is_withdrawn_when_overturned(spark, tmp_path, output):
@@ -140,3 +142,35 @@ def test_feed_without_a_required_column_is_refused(spark, empty):
     misnamed = Warehouse.open(spark, empty, {FACTS.name: CORRECTIONS.name})
     with pytest.raises(SchemaError, match="lacks required columns: date_key"):
         stream_drop_resent(spark, misnamed)
+
+
+@pytest.fixture(scope="module")
+def respelled(spark, tmp_path_factory):
+    """A warehouse that also has its feeds in camel case, with a floating-point variance."""
+    facts = [fact(secs=secs, adherence_key=n % 9) for n, secs in enumerate([400] * 10 + [0, None])]
+    correction = (1, 2, "U", 1, 5, datetime(2020, 7, 2))
+    source = write_warehouse(tmp_path_factory.mktemp("respelled"), facts, corrections=[correction])
+    for table in (FACTS, CORRECTIONS):
+        rows = Warehouse.open(spark, source).table(table)
+        rows.select(*table.required).write.parquet(f"{source}/least_{table.name}.parquet")
+        rows = rows.withColumn(VARIANCE, F.coalesce(VARIANCE, F.lit(float("nan"))))
+        names = [name.title().replace("_", "") for name in rows.columns]
+        rows.toDF(*names).write.parquet(f"{source}/camel_{table.name}.parquet")
+    return source
+
+
+def test_streams_take_the_spellings_and_types_that_reports_do(spark, respelled):
+    names = {table.name: f"camel_{table.name}" for table in (FACTS, CORRECTIONS)}
+
+    def compare(job):
+        result = rows_of(JOBS[job](spark, Warehouse.open(spark, respelled, names)))
+        assert result and result == rows_of(JOBS[job](spark, respelled)), job
+
+    together(spark, *[partial(compare, job) for job in RESULT_TABLES])
+
+
+@pytest.mark.parametrize("job", list(RESULT_TABLES)[2:])
+def test_stream_refuses_a_feed_without_a_column_that_it_uses(spark, respelled, job):
+    least = Warehouse.open(spark, respelled, {FACTS.name: f"least_{FACTS.name}"})
+    with pytest.raises(SchemaError, match="lacks required columns: .*(scheduled_at|adherence_key)"):
+        JOBS[job](spark, least)
