@@ -1,13 +1,13 @@
 """Every job that the command line offers, by name."""
 
 from punctua.plans.club import evidence, membership, rankings, thresholds
-from punctua.plans.loading import corrections, export_lines, extracts, stores
+from punctua.plans.loading import corrections, export_lines, extracts, refresh, stores
 from punctua.plans.models import habits, imputation, predictions, route_series
 from punctua.plans.monthly import backfill, close, operators, restatement, routes
-from punctua.plans.quality import coverage, feeds, integrity, legacy_windows, staff
+from punctua.plans.quality import coverage, feeds, integrity, legacy_windows, missing_stops, staff
 from punctua.plans.routes import profiles, timepoints, trends
 from punctua.plans.sketches import summaries
-from punctua.plans.trips import progress, vehicles
+from punctua.plans.trips import progress, transfers, vehicles
 from punctua.streaming import boards, landing, shifts
 
 JOBS = {
@@ -19,6 +19,7 @@ JOBS = {
         operators.operator_report,
         operators.ninety_percent_club,
         operators.operator_detail,
+        operators.operator_detail_files,
         operators.operator_csv_dialects,
         routes.route_report,
         routes.route_report_with_total,
@@ -31,6 +32,7 @@ JOBS = {
         export_lines.export_ingest,
         corrections.corrections_merge,
         corrections.corrections_impact,
+        refresh.warehouse_refresh,
         stores.daily_store_merge,
         stores.latest_version_upsert,
         stores.month_to_date_operators,
@@ -38,6 +40,7 @@ JOBS = {
         coverage.daily_counts,
         coverage.route_coverage_gaps,
         coverage.daily_volume_check,
+        missing_stops.missing_timepoints,
         legacy_windows.legacy_window_audit,
         integrity.key_integrity_audit,
         integrity.exclusion_funnel,
@@ -72,6 +75,7 @@ JOBS = {
         vehicles.layover_recovery,
         vehicles.late_episodes,
         vehicles.headway_bunching,
+        transfers.missed_connections,
         summaries.approx_variance_quantiles,
         summaries.approx_distinct_trips,
         summaries.approx_late_heavy_hitters,

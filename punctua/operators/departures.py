@@ -51,12 +51,17 @@ def dated_departures(warehouse: Warehouse, period: Period | None = None) -> Data
     return with_dates(departures(warehouse, period), warehouse.dates)
 
 
-def service_readings(warehouse: Warehouse, *required: str) -> DataFrame:
-    """Measured in-service facts that have all ``required`` columns.
+def service_facts(warehouse: Warehouse, *required: str) -> DataFrame:
+    """In-service facts that have all ``required`` columns.
 
     Unlike departures they are not multiplied by a repeated pattern key, which suits jobs that
     follow the movement of a vehicle.
     """
     warehouse.check(FACTS, PATTERNS)
-    facts = non_null(warehouse.facts(), VARIANCE, *required)
+    facts = non_null(warehouse.facts(), *required)
     return join_on_key(facts, _service_patterns(warehouse.patterns), "pattern_key", "semi")
+
+
+def service_readings(warehouse: Warehouse, *required: str) -> DataFrame:
+    """The measured ones among ``service_facts``."""
+    return service_facts(warehouse, VARIANCE, *required)

@@ -29,11 +29,10 @@ def is_usable() -> Column:
     return F.col("adherence_key").isNotNull() & known_type
 
 
-def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Apply each event's latest usable correction to all its rows, naming it in ``correction_key``.
+def with_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Give each fact the values, key and ``change_type`` of its latest usable correction, if any.
 
-    The feed is reduced to one row per event before the join, so no fact is multiplied. Applying
-    the feed to its own result changes nothing.
+    The feed is reduced to one row per event before the join, so no fact is multiplied.
     """
     change = ("correction_key", "change_type", *CORRECTED_COLUMNS)
     usable = corrections.where(is_usable())
@@ -49,12 +48,24 @@ def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     }
     return (
         facts.join(changes, "adherence_key", "left")
-        .where(~F.col("change.change_type").eqNullSafe(DELETE))
-        .withColumns(new_values)
+        .withColumns({**new_values, "change_type": F.col("change.change_type")})
         .drop("change")
     )
 
 
+def is_deleted() -> Column:
+    """Whether a row of ``with_corrections`` has been deleted. Never null."""
+    return F.col("change_type").eqNullSafe(DELETE)
+
+
+def apply_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Apply each event's latest usable correction to all its rows, naming it in ``correction_key``.
+
+    Applying the feed to its own result changes nothing.
+    """
+    return with_corrections(facts, corrections).where(~is_deleted()).drop("change_type")
+
+
 def rejected_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
     """The corrections that cannot apply, with a ``reason``: no key, a bad type or no such fact."""
     events, named = (rows.select("adherence_key").distinct() for rows in (facts, corrections))

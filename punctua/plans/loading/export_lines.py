@@ -66,6 +66,15 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_lines(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The readings of the accepted lines, and the rejected lines with their ``reason``."""
+    accepted = F.col("outcome") == ACCEPTED
+    return (
+        parsed.where(accepted).select(*READING, *LINE),
+        parsed.where(~accepted).select(*LINE, "raw_text", F.col("outcome").alias("reason")),
+    )
+
+
 def export_ingest(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Parse raw export lines, load the good rows and quarantine the rest with the reason.
 
@@ -73,9 +82,7 @@ def export_ingest(spark: SparkSession, source: Source, *, output: str | None = N
     The result has one row for every line.
     """
     parsed = materialize(parse_export_lines(Warehouse.open(spark, source).table(EXPORT_LINES)))
-    accepted = F.col("outcome") == ACCEPTED
-    loaded = parsed.where(accepted).select(*READING, *LINE)
-    rejected = parsed.where(~accepted).select(*LINE, "raw_text", F.col("outcome").alias("reason"))
+    loaded, rejected = split_lines(parsed)
     output = output or new_folder(spark)
     together(
         spark,

@@ -8,17 +8,22 @@ import pytest
 
 from punctua.definitions import load_definitions
 from punctua.functions.punctuality import VARIANCE
-from punctua.plans.loading.corrections import corrections_merge
+from punctua.operators.counts import pool
+from punctua.plans.loading import refresh
+from punctua.plans.loading.corrections import corrections_impact, corrections_merge
 from punctua.plans.loading.export_lines import export_ingest
 from punctua.plans.loading.extracts import classified_facts, two_month_extract
 from punctua.plans.loading.stores import (
+    DAILY_KEYS,
     DEFAULT_BATCHES,
     LoadWindow,
     daily_store_merge,
     latest_version_upsert,
+    month_to_date_operators,
 )
 from punctua.plans.monthly.close import monthly_close
 from punctua.plans.monthly.operators import operator_report
+from punctua.rules import ClubRule
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.schemas import FACTS
 from punctua.sources.warehouse import Warehouse
@@ -50,7 +55,7 @@ def test_daily_store_survives_a_stop_and_overlapping_batches(spark, hostile, out
         daily_store_merge(spark, hostile, batches=[SECOND, FIRST], output=output)
     tables = hostile_tables()
     merged = [row for row in tables["facts"] if SECOND.start <= row["loaded_at"] < SECOND.end]
-    after_the_stop = StoredTable(spark, output / "daily_counts").read()
+    after_the_stop = pool(StoredTable(spark, output / "daily_counts").read(), *DAILY_KEYS)
     assert_same_rows(rows_of(after_the_stop), counted_by_hand({**tables, "facts": merged}))
 
     stored = daily_store_merge(spark, hostile, batches=[LoadWindow(), REST], output=output)
@@ -71,20 +76,45 @@ def test_batch_that_was_still_filling_picks_up_later_loads(spark, tmp_path, outp
     assert StoredTable(spark, output / "daily_counts").partitions["202008"] == before["202008"]
 
 
-def test_load_windows_subtract():
-    assert LoadWindow().without([SECOND]) == [FIRST, REST]
-    assert SECOND.without([REST, FIRST]) == [SECOND]
-    assert SECOND.without([LoadWindow()]) == []
+@pytest.mark.parametrize("loaded_at", [datetime(2020, 7, 1, 23), datetime(2020, 6, 2)], ids=str)
+def test_file_with_an_equal_or_older_load_time_still_counts_once(spark, tmp_path, output, loaded_at):
+    source = write_warehouse(tmp_path, [fact("2020-07-01")])
+    daily_store_merge(spark, source, output=output)
+    add_file(source, FACTS, [fact("2020-07-01", 300, loaded_at=loaded_at)])
+    cut_in_the_day = [LoadWindow(end=loaded_at), LoadWindow(start=loaded_at)]
+    for batches in (DEFAULT_BATCHES, DEFAULT_BATCHES, cut_in_the_day):
+        stored = daily_store_merge(spark, source, batches=batches, output=output)
+        assert rows_of(stored) == [(date(2020, 7, 1), 1, 1, 2, 1, 0, 1)]
+    assert StoredTable(spark, output / "daily_counts").version == 2
+
+
+def test_running_month_is_projected_from_the_days_so_far(spark, tmp_path, output):
+    days = ["2020-07-31", "2020-08-01", "2020-08-02", "2020-08-10", "2020-08-11"]
+    source = write_warehouse(tmp_path, [*map(fact, days), fact("2020-08-05", user_key=2)])
+    options = {"run_date": date(2020, 8, 11), "club": ClubRule(min_departures=9), "output": output}
+    # Three departures in ten days are 9.3 in the month's 31.
+    assert rows_of(month_to_date_operators(spark, source, **options)) == [
+        ("Baker, B", "102", 1, 1, 0, 0, 1.0, 3, False),
+        ("Zane, Z", "101", 3, 3, 0, 0, 1.0, 9, True),
+    ]
+    add_file(source, FACTS, [fact("2020-08-02", 300)])
+    later = rows_of(month_to_date_operators(spark, source, **options))
+    assert later[1] == ("Zane, Z", "101", 4, 3, 0, 1, 0.75, 12, False)
+
+
+def test_load_windows_are_parsed():
     assert LoadWindow.parse("2020-08-01/") == LoadWindow.parse(str(REST)) == REST
 
 
 def test_latest_versions_ignore_batch_order_replays_and_stops(spark, sample, output):
     upsert_batches = partial(latest_version_upsert, spark, sample, output=output)
     with stop_before_naming(version_file("latest_facts", 2)):
-        upsert_batches(batches=[REST, SECOND], keys_per_block=10_000)
+        upsert_batches(batches=[REST, SECOND])
     stored = upsert_batches(batches=[REST, SECOND, FIRST])
     assert_matches_sql(stored, DEFINITIONS["latest_version_upsert"], sample)
-    assert len(StoredTable(spark, output / "latest_facts").partitions) == 6
+    upsert_batches(batches=[], compact=True)
+    in_files = StoredTable(spark, output / "latest_facts").read()
+    assert_matches_sql(in_files, DEFINITIONS["latest_version_upsert"], sample)
 
 
 def test_ingest_loads_and_quarantines_each_line_once(spark, tmp_path, output):
@@ -145,3 +175,61 @@ def test_one_month_of_classified_facts_can_be_read_alone(spark, tmp_path, output
 def test_reports_run_on_the_extract(spark, sample):
     working = Warehouse.open(spark, sample).replacing(FACTS, two_month_extract(spark, sample))
     assert_matches_sql(monthly_close(spark, working), DEFINITIONS["monthly_close"], sample)
+
+
+def test_corrections_move_departures_between_operators(spark, tmp_path):
+    noon = datetime(2020, 7, 2, 12)
+    facts = [fact(secs=secs, adherence_key=key) for key, secs in enumerate([0, 400, 400, 400, None])]
+    corrections = [(1, 1, "D", 1, 0, noon), (2, 2, "U", 1, 5, noon), (3, 3, "U", 2, 400, noon)]
+    source = write_warehouse(tmp_path, facts, corrections=[*corrections, (4, 4, "U", 1, 0, noon)])
+    assert rows_of(corrections_impact(spark, source, club=ClubRule(min_departures=3))) == [
+        ("Baker, B", "102", 0, 0, 1, 0, False, False),
+        ("Zane, Z", "101", 4, 1, 3, 3, False, True),
+    ]
+
+
+@pytest.fixture
+def three_feeds(tmp_path):
+    noon = datetime(2020, 7, 9, 12)
+    facts = [
+        fact("2020-06-30", 400, adherence_key=1),
+        fact("2020-07-01", 0, adherence_key=1, trip_key=7),
+        fact(adherence_key=2),
+        fact(adherence_key=3, date_key=None),
+    ]
+    july = facts[1]["date_key"]
+    # The last line is deliberately corrupted, made up for the test.
+    texts = [f"1,{july},1,1,1,999", f"4,{july},1,1,1,500", f"4,{july},1,1,1,400", "5,x"]
+    corrections = [(1, 2, "D", 1, 0, noon), (2, 4, "U", 2, 10, noon), (3, 5, "U", 1, 0, noon)]
+    lines = [("a.csv", number, text) for number, text in enumerate(texts)]
+    return write_warehouse(tmp_path, facts, corrections=corrections, lines=lines)
+
+
+def test_refresh_accounts_for_every_row_and_feeds_the_reports(spark, three_feeds, output):
+    run = partial(refresh.warehouse_refresh, spark, three_feeds, output=output)
+    ledger = [
+        (None, 1, 0, 0, 1, 0, 0, 1, 1),
+        ("202006", 1, 1, 0, 0, 0, 0, 0, 0),
+        ("202007", 5, 2, 1, 2, 1, 1, 2, 2),
+    ]
+    assert rows_of(run()) == rows_of(run()) == ledger
+    for name, reason in [("lines", "field_count"), ("corrections", "unknown_fact")]:
+        quarantined = spark.read.parquet(str(output / f"quarantined_{name}"))
+        assert rows_of(quarantined.select("reason")) == [(reason,)]
+
+    add_file(three_feeds, FACTS, [fact(adherence_key=6)])
+    with stop_before_naming(version_file("refreshed_facts", 3)):
+        run()
+    refreshed = Warehouse.open(spark, three_feeds, {FACTS.name: f"stored:{output}/refreshed_facts"})
+    kept = refreshed.facts().select("adherence_key", "trip_key", VARIANCE)
+    assert rows_of(kept) == [(1, 7, 0), (3, 1, 0), (4, None, 10)]
+    report = operator_report(spark, refreshed).select("logon_id", "on_time")
+    assert rows_of(report) == [("101", 1), ("102", 1)]
+
+
+def test_refresh_that_loses_a_row_publishes_nothing(spark, three_feeds, output, monkeypatch):
+    intact = refresh.with_corrections
+    monkeypatch.setattr(refresh, "with_corrections", lambda *x: intact(*x).where("adherence_key > 1"))
+    with pytest.raises(refresh.UnbalancedLoad, match="7 rows were received and 4 traced"):
+        refresh.warehouse_refresh(spark, three_feeds, output=output)
+    assert not output.exists()
