@@ -29,7 +29,8 @@ def first_offers(
     details = offers.drop(place, choice, "at").columns
     slotted = offers.withColumn("_slot", clock_slot("at", length))
     # An offer early in its slot also serves the rows at the end of the slot before.
-    earlier = F.when(F.col("at") - duration(wait) < F.col("_slot"), F.col("_slot") - duration(length))
+    slot = F.col("_slot")
+    earlier = F.when(F.col("at") - duration(wait) < slot, slot - duration(length))
     spread = slotted.select(
         place,
         choice,
@@ -45,11 +46,11 @@ def first_offers(
         .orderBy(F.desc("at"), F.desc_nulls_last("offer"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    following = {"_waits": F.col("offer").isNull(), "offer": F.last("offer", True).over(from_the_end)}
+    following = F.last("offer", ignorenulls=True).over(from_the_end)
     return (
         waiting.where(suits)
         .unionByName(spread, allowMissingColumns=True)
-        .withColumns(following)
+        .withColumns({"_waits": F.col("offer").isNull(), "offer": following})
         .where(F.col("_waits") & (F.col("offer.at") <= F.col("at") + duration(wait)))
         .drop("_waits", "_slot")
     )

@@ -96,7 +96,8 @@ def warehouse_refresh(
     require_columns(facts, FACTS, "adherence_key", "loaded_at")
     output = output or new_folder(spark)
 
-    readings, bad_lines = split_lines(materialize(parse_export_lines(warehouse.table(EXPORT_LINES))))
+    lines = materialize(parse_export_lines(warehouse.table(EXPORT_LINES)))
+    readings, bad_lines = split_lines(lines)
     received = facts.withColumn("from_export", F.lit(False)).unionByName(
         readings.select(*READING, F.lit(True).alias("from_export")), allowMissingColumns=True
     )

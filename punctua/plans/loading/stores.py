@@ -81,14 +81,16 @@ def update_daily_store(
     for batch in batches:
         sizes = deliveries.where(batch.touches(F.col("load_day"))).collect()
         arrived = {day: Batch(str(day), fact_rows) for day, fact_rows in sizes}
-        _recount(table, counts, {day: each for day, each in arrived.items() if not table.holds(each)})
+        grown = {day: delivery for day, delivery in arrived.items() if not table.holds(delivery)}
+        _recount(table, counts, grown)
     return table
 
 
 def _recount(table: StoredTable, counts: DataFrame, grown: Mapping[date, Batch]) -> None:
     """Replace the counts of some load days, and record their new sizes in the same step."""
     if grown:
-        recounted = F.col("load_day").between(min(grown), max(grown)) & F.col("load_day").isin(*grown)
+        day = F.col("load_day")
+        recounted = day.between(min(grown), max(grown)) & day.isin(*grown)
         table.merge(
             checkpoint(counts.where(recounted)),
             lambda stored, changes: stored.where(~recounted).unionByName(changes),

@@ -92,7 +92,8 @@ def detail_file_name(month: Month, label: Column) -> Column:
 
 def write_detail(rows: DataFrame, month: Month, label: str, output: str | None) -> str:
     """File one label's drill-down, even an empty one, and return its path."""
-    (name,) = rows.sparkSession.sql("VALUES (1)").select(detail_file_name(month, F.lit(label))).head()
+    one_row = rows.sparkSession.sql("VALUES (1)")
+    (name,) = one_row.select(detail_file_name(month, F.lit(label))).head()
     (path,) = write_named_exports(rows.withColumn(EXPORT_NAME, F.lit(name)), output, [name])
     return path
 

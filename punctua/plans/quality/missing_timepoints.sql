@@ -7,7 +7,8 @@ WITH seen AS (
            count(*) OVER (PARTITION BY pattern_key) AS pattern_trips
     FROM seen GROUP BY 1, 2
 ), stops AS (
-    SELECT pattern_key, stop_sequence, count(DISTINCT trip_key) AS stop_trips FROM seen GROUP BY 1, 2
+    SELECT pattern_key, stop_sequence, count(DISTINCT trip_key) AS stop_trips
+    FROM seen GROUP BY 1, 2
 ), usual AS (
     SELECT pattern_key, stop_sequence, timepoint_key FROM seen
     WHERE timepoint_key IS NOT NULL GROUP BY 1, 2, 3

@@ -5,7 +5,8 @@ WITH visits AS (
     WHERE timepoint_key IS NOT NULL AND route_key IS NOT NULL AND trip_key IS NOT NULL
         AND scheduled_at IS NOT NULL
     QUALIFY row_number() OVER (
-        PARTITION BY timepoint_key, route_key, trip_key, scheduled_at ORDER BY loaded_at DESC, v DESC
+        PARTITION BY timepoint_key, route_key, trip_key, scheduled_at
+        ORDER BY loaded_at DESC, v DESC
     ) = 1
 ), connected AS (
     SELECT f.timepoint_key, f.route_key AS from_route_key, o.route_key AS to_route_key,

@@ -7,12 +7,19 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from punctua.folder import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_working_folder: ContextVar[str | None] = ContextVar("working_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may go without one."""
@@ -45,6 +52,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     their own key. Spark then knows their true size, and can split a hot key of the other side,
     which it does not do while an aggregation sits between a shuffle and the join.
     """
-    path = new_folder(rows.sparkSession)
+    working = _working_folder.get()
+    return _write(rows, f"{working}/{uuid4().hex}" if working else new_folder(rows.sparkSession))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove at the end whatever this thread materializes in the block.
+
+    Yields a function that materializes a result so that it outlasts the block.
+    """
+    folder = Folder(spark, shared_folder(spark))
+    with folder.drafts() as drafts:
+        outer = _working_folder.set(folder.path(drafts))
+        try:
+            yield lambda rows: _write(rows, new_folder(spark))
+        finally:
+            _working_folder.reset(outer)
+
+
+def _write(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -97,8 +97,8 @@ class StoredTable:
 
     def holds(self, *batches: Batch) -> bool:
         """Whether some batches were given and all have been applied already."""
-        applied = self._state["batches"]
-        return bool(batches) and all(number <= applied.get(sender, -1) for sender, number in batches)
+        last = self._state["batches"]
+        return bool(batches) and all(number <= last.get(sender, -1) for sender, number in batches)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table or of some of its partitions."""

@@ -77,7 +77,7 @@ def test_batch_that_was_still_filling_picks_up_later_loads(spark, tmp_path, outp
 
 
 @pytest.mark.parametrize("loaded_at", [datetime(2020, 7, 1, 23), datetime(2020, 6, 2)], ids=str)
-def test_file_with_an_equal_or_older_load_time_still_counts_once(spark, tmp_path, output, loaded_at):
+def test_file_with_an_equal_or_older_load_time_counts_once(spark, tmp_path, output, loaded_at):
     source = write_warehouse(tmp_path, [fact("2020-07-01")])
     daily_store_merge(spark, source, output=output)
     add_file(source, FACTS, [fact("2020-07-01", 300, loaded_at=loaded_at)])
@@ -179,7 +179,8 @@ def test_reports_run_on_the_extract(spark, sample):
 
 def test_corrections_move_departures_between_operators(spark, tmp_path):
     noon = datetime(2020, 7, 2, 12)
-    facts = [fact(secs=secs, adherence_key=key) for key, secs in enumerate([0, 400, 400, 400, None])]
+    readings = enumerate([0, 400, 400, 400, None])
+    facts = [fact(secs=secs, adherence_key=key) for key, secs in readings]
     corrections = [(1, 1, "D", 1, 0, noon), (2, 2, "U", 1, 5, noon), (3, 3, "U", 2, 400, noon)]
     source = write_warehouse(tmp_path, facts, corrections=[*corrections, (4, 4, "U", 1, 0, noon)])
     assert rows_of(corrections_impact(spark, source, club=ClubRule(min_departures=3))) == [
@@ -229,7 +230,9 @@ def test_refresh_accounts_for_every_row_and_feeds_the_reports(spark, three_feeds
 
 def test_refresh_that_loses_a_row_publishes_nothing(spark, three_feeds, output, monkeypatch):
     intact = refresh.with_corrections
-    monkeypatch.setattr(refresh, "with_corrections", lambda *x: intact(*x).where("adherence_key > 1"))
+    monkeypatch.setattr(
+        refresh, "with_corrections", lambda *feeds: intact(*feeds).where("adherence_key > 1")
+    )
     with pytest.raises(refresh.UnbalancedLoad, match="7 rows were received and 4 traced"):
         refresh.warehouse_refresh(spark, three_feeds, output=output)
     assert not output.exists()

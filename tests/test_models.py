@@ -217,7 +217,8 @@ def test_estimates_do_not_depend_on_how_the_stops_are_numbered(spark, tmp_path):
         ]
         found = unmeasured_estimates(spark, write_warehouse(tmp_path / str(first_stop), facts))
         place = F.col("stop_sequence") - first_stop
-        return rows_of(found.select("trip_key", place, "method", "estimated_secs", "on_time_chance"))
+        figures = ("method", "estimated_secs", "on_time_chance")
+        return rows_of(found.select("trip_key", place, *figures))
 
     low, across_a_block_border = together(spark, lambda: estimates(1), lambda: estimates(1022))
     assert [row[2] for row in low] == ["between"] * 2 + ["nearest"] * 3

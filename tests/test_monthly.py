@@ -178,8 +178,10 @@ def test_detail_passes_unknown_columns_through(spark, edge, output):
 
 
 def test_every_label_gets_a_file_of_its_own(spark, tmp_path, output):
-    surnames = {"Lee, A": "lee", "lee, a": "lee", "Lee, A ": "lee", "": "", "é/../" + "x" * 99: "x" * 20}
-    users = [(key, str(key), label) for key, label in enumerate([*surnames, "Lee, A", None, "Idle"])]
+    surnames = {"Lee, A": "lee", "lee, a": "lee", "Lee, A ": "lee", "": ""}
+    surnames["é/../" + "x" * 99] = "x" * 20
+    labels = [*surnames, "Lee, A", None, "Idle"]
+    users = [(key, str(key), label) for key, label in enumerate(labels)]
     facts = [fact(user_key=key) for key in (*range(7), 99)] + [fact(secs=300, user_key=0)]
     source = write_warehouse(tmp_path, facts, users=users)
     names = {label: detail_file("202007", surname, label) for label, surname in surnames.items()}

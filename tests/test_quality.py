@@ -52,9 +52,9 @@ def test_clock_slips_are_told_from_real_delay(spark, tmp_path):
 def test_trips_lack_the_stops_that_most_of_their_pattern_has(spark, tmp_path):
     # Stop 5 is in exactly half of the four trips, so it is not a regular one.
     trips = {1: [1, 2, 5, 900], 2: [2, 5, 900], 3: [1, 900, 900], 4: [1, 2]}
-    timepoints = {(1, 1): 30, (3, 1): 20, (1, 900): 50, (2, 900): 50, (3, 900): 40}
+    places = {(1, 1): 30, (3, 1): 20, (1, 900): 50, (2, 900): 50, (3, 900): 40}
     facts = [
-        fact(secs=None, trip_key=trip, stop_sequence=stop, timepoint_key=timepoints.get((trip, stop)))
+        fact(secs=None, trip_key=trip, stop_sequence=stop, timepoint_key=places.get((trip, stop)))
         for trip, stops in trips.items()
         for stop in stops
     ]

@@ -20,7 +20,8 @@ def trip_facts(trips):
 def test_each_kind_of_trip_gets_its_outcome(spark, tmp_path):
     trips = {1: [0, 299], 2: [300, 0, 400], 3: [-60, 300], 4: [0, 300, 0], 5: [0, -60], 6: [900, 0]}
     resent = fact(secs=5, trip_key=6, loaded_at=datetime(2020, 7, 5))
-    assert rows_of(trip_outcomes(spark, write_warehouse(tmp_path, [*trip_facts(trips), resent]))) == [
+    source = write_warehouse(tmp_path, [*trip_facts(trips), resent])
+    assert rows_of(trip_outcomes(spark, source)) == [
         (1, 2, 0, 299, "on_time"),
         (2, 3, 300, 400, "stayed_late"),
         (3, 2, -60, 300, "fell_late"),
