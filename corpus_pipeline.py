@@ -41,7 +41,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents, up to three times under the same id, to reweigh the sources."""
+    """Reweigh the sources by leaving documents out or repeating them under the same id."""
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
