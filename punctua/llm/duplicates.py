@@ -3,16 +3,21 @@
 Exact copies are folded into one node before a search, so a mass of them costs what one does. A
 search compares nodes in tiles of bounded size, and a tile reports one finding per linked node
 instead of its pairs. That is enough to count every link and to rebuild every component.
+
+A crowd of near copies would still need work for every pair. But nodes within half the allowed
+distance of one pivot are all linked, by the triangle inequality. Such a clique is settled at one
+comparison per member, and its members are searched only against nodes outside it.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.operators.components import with_components
+from punctua.operators.lookups import broadcast_if_small
 from punctua.scratch import materialize
 
 FINDINGS = "node long, hub long, n_links long"
@@ -33,6 +38,33 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("node", F.col("first.row_no")))
 
 
+def likely_pivots(holdings: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Each ``node`` with the ``pivot`` of the largest crowd that it shares a key with, if any.
+
+    ``holdings`` are pairs of ``node`` and ``key``, and ``crowds`` have a ``node`` and a ``load``.
+    """
+    claims = holdings.join(broadcast_if_small(materialize(crowds.select("node", "load"))), "node")
+    strongest = claims.groupBy("key").agg(F.max(F.struct("load", "node")).alias("claim"))
+    reached = holdings.join(broadcast_if_small(materialize(strongest)), "key")
+    return materialize(reached.groupBy("node").agg(F.max("claim").node.alias("pivot")))
+
+
+def find_cliques(nodes: DataFrame, pivots: DataFrame, value: str, is_near: Column) -> DataFrame:
+    """Each ``node`` whose value ``is_near`` the ``pivot_value``, with ``pivot`` and ``copies``."""
+    chosen = broadcast_if_small(pivots)
+    centres = nodes.select(F.col("node").alias("pivot"), F.col(value).alias("pivot_value"))
+    paired = nodes.join(chosen, "node").join(centres.join(chosen, "pivot", "semi"), "pivot")
+    return materialize(paired.where(is_near).select("node", "pivot", "copies"))
+
+
+def clique_findings(cliques: DataFrame) -> DataFrame:
+    """The links inside cliques as ``FINDINGS``."""
+    sizes = cliques.groupBy("pivot").agg(F.sum("copies").alias("rows"), F.min("node").alias("hub"))
+    return cliques.join(broadcast_if_small(materialize(sizes)), "pivot").select(
+        "node", "hub", (F.col("rows") - F.col("copies")).alias("n_links")
+    )
+
+
 def findings_of(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table:
     """Reduce the links between rows ``left[i]`` and ``right[i]`` of a tile to ``FINDINGS``.
 
@@ -59,7 +91,7 @@ def findings_of(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> pa.Table
 def with_groups(rows: DataFrame, nodes: DataFrame, findings: DataFrame) -> DataFrame:
     """Add ``n_links``, ``component_id`` and ``kept``, which holds for one row of each component.
 
-    Each link must have been reported by exactly one tile. A row without a fingerprint is alone.
+    Each link must have been reported exactly once. A row without a fingerprint is alone.
     """
     findings = materialize(findings)
     linked = nodes.join(findings.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node")

@@ -21,14 +21,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.llm.batches import SCRAMBLE, as_lists
-from punctua.llm.duplicates import FINDINGS, findings_of, fold_copies, with_groups
+from punctua.llm.duplicates import (
+    FINDINGS,
+    clique_findings,
+    find_cliques,
+    findings_of,
+    fold_copies,
+    likely_pivots,
+    with_groups,
+)
 from punctua.operators.lookups import broadcast_if_small
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 _MIN_DEPTH = 3
 # Splits draw their planes from a pool of 2**11, so a forest of any depth fits in a task.
 _POOL_BITS = 11
 _ROWS_AT_ONCE = 2048
+# A vector joins a clique only if neither rounding nor overflow can have put it there.
+_ROUNDING = 1e-9
+_SAFE_SQUARES = (1e-100, 1e100)
 
 
 class Forest(NamedTuple):
@@ -89,17 +100,54 @@ def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.Rec
                 yield part.append_column("leaves", _leaves(_matrix(part["vector"]), forest))
 
 
-def _tiles(routed: DataFrame, block_size: int) -> DataFrame:
-    """Each vector in each of its leaves. A crowded leaf is cut into blocks, every two of which meet."""
-    members = routed.withColumn("leaf", F.explode("leaves"))
-    sizes = members.groupBy("leaf").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    crowded = broadcast_if_small(materialize(sizes.where(F.col("blocks") > 1)))
-    blocks = F.coalesce("blocks", F.lit(1))
-    return (
-        members.join(crowded, "leaf", "left")
-        .withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("host", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .drop("blocks")
+def _cliques(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The nodes within half the allowed angle of a random member of a crowded leaf."""
+
+    def dot(first: str, second: str) -> Column:
+        products = F.zip_with(first, second, lambda left, right: left.cast("double") * right)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    holdings = routed.select("node", F.explode("leaves").alias("key"))
+    crowds = holdings.groupBy("key").agg(
+        F.count("*").alias("load"), F.min_by("node", F.xxhash64("node")).alias("node")
+    )
+    pivots = likely_pivots(holdings, crowds.where(F.col("load") > block_size))
+    own, pivot = dot("vector", "vector"), dot("pivot_value", "pivot_value")
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    is_near = dot("vector", "pivot_value") >= half_angle_cosine * F.sqrt(own * pivot)
+    is_exact = own.between(*_SAFE_SQUARES) & pivot.between(*_SAFE_SQUARES)
+    return find_cliques(routed, pivots, "vector", is_near & is_exact)
+
+
+def _tiles(routed: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+    """Each vector in each of its leaves, once for every ``host`` block that its own has to meet.
+
+    Most leaves are one block. A crowded one is cut into several, with its largest clique in the
+    last ones, which do not meet each other.
+    """
+    members = routed.join(broadcast_if_small(cliques).drop("copies"), "node", "left")
+    members = members.withColumn("leaf", F.explode("leaves"))
+    largest = F.max(F.when(F.col("pivot").isNotNull(), F.struct("count", "pivot")))
+    in_clique = F.coalesce(F.col("largest.count"), F.lit(0))
+    crowded = materialize(
+        members.groupBy("leaf", "pivot")
+        .count()
+        .groupBy("leaf")
+        .agg(F.sum("count").alias("size"), largest.alias("largest"))
+        .where(F.col("size") > block_size)
+        .select(
+            "leaf",
+            F.col("largest.pivot").alias("clique"),
+            F.ceil(in_clique / block_size).alias("tight"),
+            F.ceil((F.col("size") - in_clique) / block_size).alias("loose"),
+        )
+    )
+    tight, loose = F.greatest("tight", F.lit(0)), F.greatest("loose", F.lit(1))
+    is_tight, lot = F.col("pivot") == F.col("clique"), F.xxhash64("node")
+    block = F.when(is_tight, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
+    hosts = F.sequence(F.lit(0), F.when(is_tight, loose).otherwise(loose + tight) - 1)
+    return members.join(broadcast_if_small(crowded), "leaf", "left").select(
+        *members.columns, block.alias("block"), F.explode(hosts).alias("host")
     )
 
 
@@ -124,7 +172,8 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     blocks, hosts = tile["block"].to_numpy(), tile["host"].to_numpy()
     lower, upper = np.flatnonzero(blocks <= hosts), np.flatnonzero(blocks >= hosts)
     cosines = vectors[lower] @ vectors[upper].T / np.sqrt(np.outer(squares[lower], squares[upper]))
-    close = cosines >= threshold
+    cliques = pc.coalesce(tile["pivot"], pc.bit_wise_not(tile["node"])).to_numpy()
+    close = (cosines >= threshold) & (cliques[lower, None] != cliques[upper])
     left, right = np.nonzero(np.triu(close, 1) if blocks[0] == hosts[0] else close)
     left, right = lower[left], upper[right]
     if len(left):
@@ -142,6 +191,18 @@ def _fingerprint(vector: Column) -> Column:
     return F.when(finite & F.exists(vector, lambda value: value != 0), hashes)
 
 
+def _search(distinct: DataFrame, forest: Forest, threshold: float, block_size: int) -> DataFrame:
+    """The ``FINDINGS`` among distinct vectors, each with its ``node`` and number of ``copies``."""
+    schema = distinct.withColumn("leaves", F.lit(None).cast("array<long>")).schema
+    routed = materialize(distinct.mapInArrow(partial(_route, forest=forest), schema))
+    cliques = _cliques(routed, threshold, block_size)
+    tiles = _tiles(routed, cliques, block_size).groupBy(
+        "leaf", F.least("block", "host"), F.greatest("block", "host")
+    )
+    findings = tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), FINDINGS)
+    return findings.union(clique_findings(cliques))
+
+
 def embedding_groups(
     embeddings: DataFrame,
     *,
@@ -156,8 +217,8 @@ def embedding_groups(
     Returns for each row ``vec_id``, ``n_links`` (other rows linked directly), ``component_id``
     (the smallest id that links lead to) and ``kept`` (one row per component). Every link is
     verified in double precision. A pair at the threshold is found with the chance ``recall``, a
-    closer one more surely. Leaves hold about ``leaf_size`` vectors; a crowded one is still
-    compared in full, by several tasks.
+    closer one more surely. Leaves hold about ``leaf_size`` vectors; a crowded one is shared
+    among tasks and loses no link.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows link with each other. Rows
@@ -166,26 +227,17 @@ def embedding_groups(
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("threshold must be above 0 and at most 1, and recall between 0 and 1")
-    rows = materialize(
-        embeddings.select(
-            F.col("vec_id").alias("id"),
-            F.col("embedding").alias("vector"),
-            _fingerprint(F.col("embedding")).alias("fingerprint"),
-            F.monotonically_increasing_id().alias("row_no"),
-        )
-    )
-    nodes = fold_copies(rows)
-    forest = plan_forest(nodes.count(), threshold, recall, leaf_size, spill, seed)
-
-    distinct = rows.select(F.col("row_no").alias("node"), "vector").join(
-        nodes.select("node", "copies"), "node"
-    )
-    schema = f"node long, vector {dict(rows.dtypes)['vector']}, copies long, leaves array<long>"
-    routed = materialize(distinct.mapInArrow(partial(_route, forest=forest), schema))
-    tiles = _tiles(routed, 2 * leaf_size).groupBy(
-        "leaf", F.least("block", "host"), F.greatest("block", "host")
-    )
-    findings = tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), FINDINGS)
-    return with_groups(rows, nodes, findings).select(
-        F.col("id").alias("vec_id"), "n_links", "component_id", "kept"
+    numbered = embeddings.select(
+        F.col("vec_id").alias("id"),
+        F.col("embedding").alias("vector"),
+        _fingerprint(F.col("embedding")).alias("fingerprint"),
+        F.monotonically_increasing_id().alias("row_no"),
     )
+    with working_tables(embeddings.sparkSession) as keep:
+        rows = materialize(numbered)
+        nodes = fold_copies(rows)
+        forest = plan_forest(nodes.count(), threshold, recall, leaf_size, spill, seed)
+        vectors = rows.select(F.col("row_no").alias("node"), "vector")
+        distinct = vectors.join(nodes.select("node", "copies"), "node")
+        groups = with_groups(rows, nodes, _search(distinct, forest, threshold, 2 * leaf_size))
+        return keep(groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept"))

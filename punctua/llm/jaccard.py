@@ -37,9 +37,17 @@ from punctua.llm.batches import (
 )
 from punctua.llm.columns import ceil_div, row_key, spare_name
 from punctua.llm.divide_skip import InvertedIndex
-from punctua.llm.duplicates import FINDINGS, findings_of, fold_copies, with_groups
+from punctua.llm.duplicates import (
+    FINDINGS,
+    clique_findings,
+    find_cliques,
+    findings_of,
+    fold_copies,
+    likely_pivots,
+    with_groups,
+)
 from punctua.operators.lookups import broadcast_if_small
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 BLOCK_SHINGLES = 1 << 19
 
@@ -47,6 +55,7 @@ BLOCK_SHINGLES = 1 << 19
 _SCREEN_MARGIN = 1.5
 # A rarity key is a shingle's class of frequency followed by this many bits of its hash.
 _HASH_BITS = 56
+_NO_CLIQUE = -1
 
 
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> Fields:
@@ -130,31 +139,66 @@ def _prefixes(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _with_blocks(prefixes: DataFrame, block_documents: int) -> DataFrame:
-    """Add each node's ``block``.
+def _anchored(prefixes: DataFrame, block_documents: int) -> DataFrame:
+    """Add the share of a block that a node fills, and an ``anchor`` that its near copies share.
 
-    Nodes are grouped by the smallest key in the commonest class of their prefix, on which near
-    copies mostly agree. A group too large for one block is dealt out over as many as it needs.
+    The anchor is the smallest key in the commonest class of the prefix, which few edits change.
     """
     floor = F.shiftleft(F.shiftright(F.element_at("prefix", -1), _HASH_BITS), _HASH_BITS)
-    anchored = prefixes.withColumn("anchor", F.filter("prefix", lambda key: key >= floor)[0])
-    load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / block_documents))
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("parts"))
+    return prefixes.withColumns(
+        {
+            "anchor": F.filter("prefix", lambda key: key >= floor)[0],
+            "load": F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / block_documents)),
+        }
+    )
+
+
+def _cliques(anchored: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
+    """The nodes within half the allowed Jaccard distance of a crowd's least peculiar member."""
+    plainness = F.struct(F.size("prefix") / F.col("size"), F.col("prefix")[0], "node")
+    crowds = anchored.groupBy("anchor").agg(
+        F.sum("load").alias("load"), F.max(plainness).node.alias("node")
+    )
+    holdings = anchored.select("node", F.explode("prefix").alias("key"))
+    pivots = likely_pivots(holdings, crowds.where(F.col("load") > 1))
+    similarity = (1 + threshold) / 2
+    share = similarity / (1 + similarity)
+    overlap = F.size(F.array_intersect("shingles", "pivot_value")).cast("long")
+    both_sizes = F.col("size") + F.size("pivot_value")
+    is_near = overlap * share.denominator >= both_sizes * share.numerator
+    return find_cliques(sets, pivots, "shingles", is_near)
+
+
+def _with_blocks(anchored: DataFrame, cliques: DataFrame) -> DataFrame:
+    """Add each node's ``block``: its clique or anchor, dealt out over as many as that needs."""
+    members = anchored.join(broadcast_if_small(cliques), "node", "left").withColumns(
+        {"family": F.coalesce("pivot", "anchor"), "pivot": F.coalesce("pivot", F.lit(_NO_CLIQUE))}
+    )
+    parts = members.groupBy("family").agg(F.ceil(F.sum("load")).alias("parts"))
     crowded = broadcast_if_small(materialize(parts.where(F.col("parts") > 1)))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), F.col("parts")))
-    return anchored.join(crowded, "anchor", "left").withColumn("block", block)
+    block = F.xxhash64("family", F.pmod(F.xxhash64("node"), F.col("parts")))
+    return members.join(crowded, "family", "left").withColumn("block", block)
 
 
 def _visits(blocked: DataFrame) -> DataFrame:
-    """Each node with every block, as ``host``, in which it may have a partner."""
+    """Each node with every block, as ``host``, that may have a partner outside its clique."""
     entries = blocked.select(
-        "node", "block", "indexed", F.posexplode("prefix").alias("place", "key")
+        "node", "pivot", "block", "indexed", F.posexplode("prefix").alias("place", "key")
     ).withColumn("indexed", F.col("place") < F.col("indexed"))
-    hosts = entries.groupBy("key", F.col("block").alias("host")).agg(
-        F.bool_or("indexed").alias("indexed_by_host")
+    hosts = materialize(
+        entries.groupBy("key", F.col("pivot").alias("clique"), F.col("block").alias("host")).agg(
+            F.bool_or("indexed").alias("indexed_by_host")
+        )
+    )
+    # A node's own clique is ruled out as a whole, before the clique's many blocks are listed.
+    return (
+        entries.join(materialize(hosts.select("key", "clique").distinct()), "key")
+        .where((F.col("clique") != F.col("pivot")) | (F.col("clique") == _NO_CLIQUE))
+        .join(hosts, ["key", "clique"])
+        .where(F.col("indexed") | F.col("indexed_by_host"))
+        .select("node", "block", "host")
+        .distinct()
     )
-    met = entries.join(materialize(hosts), "key").where(F.col("indexed") | F.col("indexed_by_host"))
-    return met.select("node", "block", "host").distinct()
 
 
 def _search_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
@@ -202,10 +246,12 @@ def _group(docs: DataFrame, width: int, similarity: float, block_documents: int)
         .select("node", "copies", _shingle_set(width))
         .select("node", "copies", "set.size", "set.shingles")
     )
-    visits = _visits(_with_blocks(_prefixes(sets, threshold), block_documents))
+    anchored = _anchored(_prefixes(sets, threshold), block_documents)
+    cliques = _cliques(anchored, sets, threshold)
+    visits = _visits(_with_blocks(anchored, cliques))
     tiles = visits.join(sets, "node").groupBy(F.least("block", "host"), F.greatest("block", "host"))
     findings = tiles.applyInArrow(lambda tile: _search_tile(tile, threshold), FINDINGS)
-    return with_groups(rows, nodes, findings)
+    return with_groups(rows, nodes, findings.union(clique_findings(cliques)))
 
 
 def jaccard_groups(
@@ -222,26 +268,24 @@ def jaccard_groups(
     rows link with each other. Rows with a null id link as any other, but name a component only if
     it has no other id. ``block_documents`` bounds the work of a tile and changes no result.
     """
-    return _group(docs, shingle_words, threshold, block_documents).select(
-        F.col("id").alias("doc_id"),
-        F.col("size").alias("n_shingles"),
-        "component_id",
-        "n_links",
-        "kept",
-    )
+    with working_tables(docs.sparkSession) as keep:
+        groups = _group(docs, shingle_words, threshold, block_documents)
+        named = groups.withColumnsRenamed({"id": "doc_id", "size": "n_shingles"})
+        return keep(named.select("doc_id", "n_shingles", "component_id", "n_links", "kept"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, block_documents: int = 200
 ) -> DataFrame:
-    """The rows, unchanged, that ``jaccard_groups`` keeps: that with the smallest id of each group."""
+    """The rows, unchanged, that ``jaccard_groups`` keeps: the smallest id of each group."""
     key = spare_name(docs, "_row_key")
-    fates = materialize(
-        _group(docs, shingle_words, threshold, block_documents)
-        .groupBy(F.col("row_key").alias(key))
-        .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
-        .where(~F.col("all_stay"))
-    )
+    with working_tables(docs.sparkSession) as keep:
+        fates = keep(
+            _group(docs, shingle_words, threshold, block_documents)
+            .groupBy(F.col("row_key").alias(key))
+            .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
+            .where(~F.col("all_stay"))
+        )
     keyed, thinned = docs.withColumn(key, row_key()), broadcast_if_small(fates)
     repeated = keyed.join(thinned.where("one_stays"), key, "semi").dropDuplicates([key])
     return keyed.join(thinned, key, "anti").union(repeated).drop(key)

@@ -75,3 +75,16 @@ def brute_groups(ids: Sequence[int | None], linked: Callable[[int, int], bool])
                     members[row] = united
     smallest = [min({ids[row] for row in group} - {None}, default=None) for group in members]
     return list(zip(smallest, links))
+
+
+def watch_rows(monkeypatch, module, name: str) -> list:
+    """A list that gains the rows of every table that a function of a module returns from now on."""
+    rows, function = [], getattr(module, name)
+
+    def watched(*arguments) -> DataFrame:
+        result = function(*arguments)
+        rows.extend(result.collect())
+        return result
+
+    monkeypatch.setattr(module, name, watched)
+    return rows

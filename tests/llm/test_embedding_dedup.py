@@ -5,10 +5,11 @@ import math
 import numpy as np
 import pytest
 
+from punctua.llm import embedding_dedup
 from punctua.llm.embedding_dedup import embedding_groups, plan_forest
 from punctua.llm.queries import read_table, similar_embeddings
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import brute_groups, with_clashes
+from tests.llm.corpus import brute_groups, watch_rows, with_clashes
 
 
 def table(spark, rows, kind="double"):
@@ -43,15 +44,22 @@ def test_crowded_leaves_copies_and_chains_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=16)
     arc = [[math.cos(n / 4), math.sin(n / 4), *[0] * 14] for n in range(12)]
-    vectors = np.vstack(
-        [centre + rng.normal(size=(150, 16)) / 20, [centre] * 40, arc, rng.normal(size=(100, 16))]
-    ).astype(np.float32)
+    crowd = centre + rng.normal(size=(200, 16)) / np.repeat([20, 3], [150, 50])[:, None]
+    vectors = np.vstack([crowd, [centre] * 40, arc, rng.normal(size=(100, 16))]).astype(np.float32)
     ids = rng.permutation(len(vectors)).tolist()
     rows = table(spark, list(zip(ids, vectors.tolist())), "float")
     groups = embedding_groups(rows, leaf_size=25, recall=0.9999)
     assert_same_rows(rows_of(groups), brute_force(ids, vectors.astype(float)))
 
 
+def test_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    vectors = 1 + np.random.default_rng(3).normal(size=(3000, 8)) / 100
+    routed = watch_rows(monkeypatch, embedding_dedup, "_tiles")
+    groups = embedding_groups(table(spark, list(enumerate(vectors.tolist()))), leaf_size=20)
+    assert rows_of(groups.select("component_id", "n_links").distinct()) == [(0, 2999)]
+    assert len(routed) == len({(row.node, row.leaf) for row in routed})
+
+
 def test_odd_vectors_have_defined_groups(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [
@@ -77,4 +85,5 @@ def test_forest_without_spill_follows_the_angle():
 
 def test_sample_equals_brute_force(spark, sample):
     ids, vectors = zip(*read_table(spark, sample, "embeddings").drop("label").collect())
-    assert_same_rows(rows_of(similar_embeddings(spark, sample)), brute_force(ids, np.array(vectors)))
+    expected = brute_force(ids, np.array(vectors))
+    assert_same_rows(rows_of(similar_embeddings(spark, sample)), expected)

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from punctua.llm import jaccard
 from punctua.llm.divide_skip import InvertedIndex, merge_skip
 from punctua.llm.jaccard import drop_near_duplicates, jaccard_groups
 from punctua.llm.queries import read_table, similar_documents
@@ -18,6 +19,7 @@ from tests.llm.corpus import (
     documents,
     lower_ascii,
     prose,
+    watch_rows,
     with_clashes,
     words_of,
 )
@@ -107,6 +109,16 @@ def test_sample_equals_brute_force(spark, sample):
     assert all(kept == (doc_id == component) for doc_id, _, component, _, kept in found)
 
 
+def test_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng = random.Random(3)
+    base = prose(rng, 300)
+    texts = [f"{edited(rng, base, 1)} n{number}" for number in range(2000)] + [base] * 500
+    visits = watch_rows(monkeypatch, jaccard, "_visits")
+    groups = jaccard_groups(documents(spark, enumerate(texts)), block_documents=20)
+    assert rows_of(groups.select("component_id", "n_links").distinct()) == [(0, 2499)]
+    assert len(visits) < len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(random.Random(2), 200)
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (7, None), (8, None)]

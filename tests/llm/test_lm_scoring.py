@@ -57,7 +57,8 @@ def grown_tree(texts, depth):
         gain = 0.0
         for length in range(depth, -1, -1):
             node = context[:length], before
-            gain = mixed(node, estimate[node] + step(node, bit), below(node) + gain) - weighted(node)
+            with_bit = mixed(node, estimate[node] + step(node, bit), below(node) + gain)
+            gain = with_bit - weighted(node)
         return gain
 
     return log_chance
@@ -100,7 +101,7 @@ def test_scores_equal_those_of_a_sequential_tree(spark, depth, broadcast):
 
 
 def test_chances_of_all_bytes_add_up_to_one(spark):
-    grams = [(byte << 16 | context, byte % 7 * context) for byte in range(256) for context in (0, 9)]
+    grams = [(byte << 16 | past, byte % 7 * past) for byte in range(256) for past in (0, 9)]
     lengths = code_lengths(spark.createDataFrame(grams, "gram long, count long"), 2)
     totals = lengths.groupBy(F.col("gram") % 256).agg(F.sum(F.pow(2, -F.col("bits"))))
     assert_same_rows(rows_of(totals), [(0, 1.0), (9, 1.0)])

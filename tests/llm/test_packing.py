@@ -59,8 +59,8 @@ def test_sequences_hold_every_piece_at_its_offset(spark):
     rng = random.Random(2)
     rows = [(number, prose(rng, rng.randrange(60))) for number in range(200)] + [(None, None)] * 2
     pieces = token_pieces(documents(spark, rows), tokenizer_file(TOKENIZER), max_length=100)
-    unpacked = []
-    for _, ids, doc_ids, offsets in assemble_sequences(with_sequences(pieces, capacity=100)).collect():
+    sequences, unpacked = assemble_sequences(with_sequences(pieces, capacity=100)), []
+    for _, ids, doc_ids, offsets in sequences.collect():
         parts = np.split(np.frombuffer(ids, "<u4"), offsets[1:])
         unpacked += [(doc_id, part.tobytes()) for doc_id, part in zip(doc_ids, parts)]
     assert_same_rows(unpacked, [(piece[0], piece[-1]) for piece in cut_by_hand(rows, capacity=100)])
