@@ -178,11 +178,11 @@ def fit_language_model(
         "lang", "place", F.posexplode(F.array(text, snippet)).alias("view", "text")
     )
     vectors = per_text(_feature_lists, "features array<float>")["features"].alias("features")
-    table = examples.where(F.col("text").rlike(_LETTER)).select("lang", "place", "view", vectors)
-    ordered = table.toArrow().sort_by([(name, "ascending") for name in ("lang", "place", "view")])
+    usable = examples.where(F.col("text").rlike(_LETTER))
+    table = usable.select("lang", "place", "view", vectors).toArrow()
+    order = pc.sort_indices(table, [(name, "ascending") for name in ("lang", "place", "view")])
 
-    features = pc.list_flatten(ordered["features"]).to_numpy().reshape(-1, _FEATURES)
-    labels = ordered["lang"].to_numpy()
+    features, labels = (table[name].to_numpy()[order.to_numpy()] for name in ("features", "lang"))
     families = np.array([family_of.get(label, label) for label in labels], object)
     within = {
         family: _fit_contest(features[families == family], labels[families == family], seed)

@@ -32,7 +32,7 @@ from punctua.llm.batches import (
     split_words,
 )
 from punctua.llm.context_tree import MAX_DEPTH, code_lengths
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 # Grams and tokens share one column of keys: a gram is never negative, a token's hash always is.
 _SIGN_BIT = np.uint64(1 << 63)
@@ -128,32 +128,7 @@ def _add_rare_costs(scored: DataFrame, costs: DataFrame) -> DataFrame:
     return scored.join(rest, "row_no", "left").withColumns(totals)
 
 
-def score_documents(
-    docs: DataFrame,
-    held_out: Column | None = None,
-    *,
-    depth: int = 4,
-    max_broadcast_keys: int = 1 << 20,
-) -> DataFrame:
-    """Learn from all documents but those ``held_out``, and score every whole text.
-
-    A text is its words, A to Z lower-cased, with one blank between them and an end mark after
-    them; a null or empty text is the end mark alone. Returns for each row:
-
-    - ``doc_id`` and ``held_out``, where null counts as false;
-    - ``n_tokens`` (words and the end), ``n_known`` (those seen in training), ``train_tokens`` and
-      ``base_score``, the log10 probability under add-one token frequencies;
-    - ``score``, the log10 probability under the context tree of ``depth`` bytes, and the same as
-      ``bits_per_byte``.
-
-    Repeated rows teach and are scored once each. Without training texts a byte costs 8 bits. Other
-    columns are ignored, and an empty table gives an empty result. Words are told apart by 63-bit
-    hashes. ``max_broadcast_keys`` changes the plan and no result.
-    """
-    if not 0 <= depth <= MAX_DEPTH:
-        raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
-    is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
-    texts = docs.select("doc_id", is_held_out.alias("held_out"), "text")
+def _score(texts: DataFrame, depth: int, max_broadcast_keys: int) -> DataFrame:
     counts = materialize(
         texts.mapInArrow(partial(_count_keys, depth=depth), "key long, uses long, count long")
         .groupBy("key")
@@ -180,3 +155,33 @@ def score_documents(
         (F.col("bits") * -math.log10(2)).alias("score"),
         (F.col("bits") / F.col("n_bytes")).alias("bits_per_byte"),
     )
+
+
+def score_documents(
+    docs: DataFrame,
+    held_out: Column | None = None,
+    *,
+    depth: int = 4,
+    max_broadcast_keys: int = 1 << 20,
+) -> DataFrame:
+    """Learn from all documents but those ``held_out``, and score every whole text.
+
+    A text is its words, A to Z lower-cased, with one blank between them and an end mark after
+    them; a null or empty text is the end mark alone. Returns for each row:
+
+    - ``doc_id`` and ``held_out``, where null counts as false;
+    - ``n_tokens`` (words and the end), ``n_known`` (those seen in training), ``train_tokens`` and
+      ``base_score``, the log10 probability under add-one token frequencies;
+    - ``score``, the log10 probability under the context tree of ``depth`` bytes, and the same as
+      ``bits_per_byte``.
+
+    Repeated rows teach and are scored once each. Without training texts a byte costs 8 bits. Other
+    columns are ignored, and an empty table gives an empty result. Words are told apart by 63-bit
+    hashes. ``max_broadcast_keys`` changes the plan and no result.
+    """
+    if not 0 <= depth <= MAX_DEPTH:
+        raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
+    is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
+    texts = docs.select("doc_id", is_held_out.alias("held_out"), "text")
+    with working_tables(docs.sparkSession) as keep:
+        return keep(_score(texts, depth, max_broadcast_keys))

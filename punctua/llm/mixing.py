@@ -46,7 +46,7 @@ def _water_level(sources: DataFrame, capacity: Column, share: float) -> float:
 
 
 def _plan(ledger: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
-    """Each source's ``target``, its whole ``epochs`` and the ``last_draw`` that is read once more."""
+    """Each source's ``target``, its whole ``epochs`` and the ``last_draw`` read once more."""
     if share < 0 or max_epochs < 1:
         raise ValueError("share must not be negative, and max_epochs must be at least 1")
     sizes = ledger.groupBy("source").agg(

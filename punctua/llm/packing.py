@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from punctua.llm.columns import floor_div, spare_name
+from punctua.operators.lookups import broadcast_if_small
 from punctua.scratch import materialize
 
 _PLACED = "group long, item long, bin long, offset long, open_load long"
@@ -80,7 +81,7 @@ def with_sequences(
     A sequence's ``length`` values add up to at most ``capacity``. A bin is final once ``min_fill``
     of it is used. A group has about ``group_items`` items, and ``fan_in`` groups merge into one;
     so that this stays as small, each sends on only its share of emptiest bins and the others are
-    final as they are. Only lengths are packed, and the pieces themselves move once.
+    final as they are. Only lengths are packed, and the pieces themselves move once at most.
 
     Every row is placed once, repeated ones too; of equal lengths the one read first goes first.
     A null or negative length counts as 0, and a piece above the capacity gets a sequence to
@@ -113,7 +114,8 @@ def with_sequences(
         )
         levels.append(materialize(items.groupBy("group").applyInArrow(pack, _PLACED)))
     places = reduce(_nest, [level.select("item", "bin", "offset") for level in reversed(levels)])
-    return numbered.join(places.toDF(name, "sequence_id", "offset"), name).drop(name)
+    places = materialize(places.toDF(name, "sequence_id", "offset"))
+    return numbered.join(broadcast_if_small(places), name).drop(name)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

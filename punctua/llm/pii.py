@@ -29,7 +29,7 @@ from punctua.llm.spans import (
     with_excerpts,
 )
 from punctua.operators.lookups import broadcast_if_small
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 # Possessive repeats keep a very long match off the stack, and the look-behinds keep the search from
 # starting again inside a run that has already failed. Neither changes what is matched.
@@ -193,8 +193,8 @@ def _telling_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> D
     return uses.join(telling, ["text_key", "term"]).withColumn("replacement", replacement)
 
 
-def _with_findings(docs: DataFrame, rule: Disclosure, name: str) -> DataFrame:
-    """Add a struct of the text's ``spans`` and ``edits``, null if it has none."""
+def _findings(docs: DataFrame, rule: Disclosure) -> DataFrame:
+    """The key of each text that has personal data, and a struct of its ``spans`` and ``edits``."""
     texts = docs.select(text_key().alias("text_key"), "text")
     mentions = _mentions(texts, rule.listed)
     masked = mentions.withColumn("replacement", F.format_string("[%s]", "kind"))
@@ -206,13 +206,18 @@ def _with_findings(docs: DataFrame, rule: Disclosure, name: str) -> DataFrame:
         F.transform(in_order, lambda span: span.dropFields("rank")).alias("spans"),
         collect_edits().alias("edits"),
     )
-    key = spare_name(docs, "_text_key")
-    findings = materialize(
+    return (
         with_covered(ranked, "rank")
         .where((F.col("kind") != "term") | (F.col("end") > F.col("covered")))
-        .groupBy(F.col("text_key").alias(key))
-        .agg(found.alias(name))
+        .groupBy("text_key")
+        .agg(found)
     )
+
+
+def _with_findings(docs: DataFrame, rule: Disclosure, name: str) -> DataFrame:
+    key = spare_name(docs, "_text_key")
+    with working_tables(docs.sparkSession) as keep:
+        findings = keep(_findings(docs, rule).toDF(key, name))
     keyed = docs.withColumn(key, text_key())
     return keyed.join(broadcast_if_small(findings), key, "left").drop(key)
 

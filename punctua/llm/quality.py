@@ -35,7 +35,7 @@ from punctua.llm.batches import (
 )
 from punctua.llm.columns import with_fields
 from punctua.operators.ordering import top_per_group
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 MAX_REFERENCES = 1000
 
@@ -160,12 +160,8 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[p
                 yield from _tally_piece(lang, texts, rules)
 
 
-def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
-    """Draw up a reference for each ``lang``, null included, from all that pass the base rules.
-
-    Class shares are medians over the documents, so a minority of junk does not move them. A
-    language with fewer than ``rules.min_reference_documents`` gets no reference.
-    """
+def _language_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
+    """One row of medians and word counts for each language that has enough documents."""
     texts = docs.select("lang", F.make_valid_utf8("text").alias("text"))
     tallies = materialize(
         texts.mapInArrow(partial(_tally, rules=rules), _TALLIES)
@@ -188,12 +184,21 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
         .groupBy(F.col("lang").alias("of_lang"))
         .agg(F.sort_array(F.collect_list(F.struct("word", "count"))).alias("common"))
     )
-    found = (
+    return (
         languages.where(F.col("documents") >= rules.min_reference_documents)
         .join(common, F.col("lang").eqNullSafe(F.col("of_lang")), "left")
         .orderBy(F.asc_nulls_last("lang"))
-        .take(MAX_REFERENCES + 1)
     )
+
+
+def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
+    """Draw up a reference for each ``lang``, null included, from all that pass the base rules.
+
+    Class shares are medians over the documents, so a minority of junk does not move them. A
+    language with fewer than ``rules.min_reference_documents`` gets no reference.
+    """
+    with working_tables(docs.sparkSession):
+        found = _language_profiles(docs, rules).take(MAX_REFERENCES + 1)
     if len(found) > MAX_REFERENCES:
         raise ValueError(f"lang has more than {MAX_REFERENCES} frequent values")
 

@@ -26,7 +26,7 @@ def text_key() -> Column:
 def find_matches(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
     """The leftmost non-overlapping matches of each pattern, none of which may match nothing.
 
-    Returns ``text_key``, ``kind``, ``value``, ``start``, ``end`` and the text's number of ``copies``.
+    Returns ``text_key``, ``kind``, ``value``, ``start``, ``end`` and the text's ``copies``.
     """
 
     def hits(kind: str, pattern: str) -> Column:
@@ -69,7 +69,7 @@ def with_excerpts(text: Column, use: Callable[[Excerpt], Column]) -> Column:
 
 
 def with_covered(spans: DataFrame, *ties: Column | str) -> DataFrame:
-    """Add ``covered``: how far the text's earlier spans reach. Of equal starts the longest leads."""
+    """Add ``covered``: how far the text's earlier spans reach. At one start the longest leads."""
     earlier = (
         Window.partitionBy("text_key")
         .orderBy("start", F.desc("end"), *ties)
@@ -79,7 +79,7 @@ def with_covered(spans: DataFrame, *ties: Column | str) -> DataFrame:
 
 
 def collect_edits() -> Column:
-    """An aggregate of one text's spans, with ``covered`` and ``replacement``, for ``apply_edits``."""
+    """Aggregate one text's spans, with ``covered`` and ``replacement``, for ``apply_edits``."""
     return F.sort_array(F.collect_list(F.struct("start", "covered", "end", "replacement")))
 
 
