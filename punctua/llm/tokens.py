@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
 from pathlib import Path
 
@@ -13,12 +13,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_128_digest
 
-from punctua.llm.batches import offsets_of, owners_of, pieces, ranges, split_words
+from punctua.llm.batches import as_bytes, offsets_of, owners_of, pieces, ranges, split_words
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_WORDS = 500_000
+_CACHE_SLOTS = 1 << 21
+_IDS_PER_SLOT = 7
+_SLOT = np.dtype([("tag", "<u8"), ("length", "<i4"), ("ids", ID_TYPE, _IDS_PER_SLOT)])
 _WORDS_PER_CALL = 256
 _DIVIDER = "^"
 
@@ -27,12 +30,13 @@ class _Encoder:
     """Encodes texts as the tokenizer does.
 
     A tokenizer that marks the ends of words and drops white space gives a word the same ids
-    wherever it stands. Each distinct word is then encoded only once, which is several times faster.
+    wherever it stands. Recent words are then looked up in a table of fixed size, which is several
+    times faster. The table lies in ``memory``, which may outlast the encoder.
     """
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, memory: dict[str, np.ndarray]) -> None:
         self._tokenizer = tokenizer
-        self._remembered: dict[str, bytes] = {}
+        self._cache = memory.setdefault("cache", np.zeros(_CACHE_SLOTS, _SLOT))
         self._divider = self._ids(_DIVIDER)
         marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._by_word = marks_ends and len(self._divider) == 1 and not len(self._ids(" \t\n\v\f\r"))
@@ -41,48 +45,57 @@ class _Encoder:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(encoding.ids, ID_TYPE)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _encode_each(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        each = [self._ids(text) for text in texts]
+        return np.concatenate(each), np.array([len(ids) for ids in each])
+
+    def _encode_words(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
         """Encode many words in one call, unless one of them holds the divider between them."""
         ids = self._ids(f" {_DIVIDER} ".join([*words, ""]))
-        ends = (np.flatnonzero(ids == self._divider) * ID_TYPE.itemsize).tolist()
-        if len(ends) != len(words):
-            return [self._ids(word).tobytes() for word in words]
-        data, starts = ids.tobytes(), [0, *(end + ID_TYPE.itemsize for end in ends)]
-        return [data[start:end] for start, end in zip(starts, ends)]
-
-    def _look_up(self, words: list[str]) -> list[bytes]:
-        codes = list(map(self._remembered.get, words))
-        missing = [place for place, code in enumerate(codes) if code is None]
-        for start in range(0, len(missing), _WORDS_PER_CALL):
-            places = missing[start : start + _WORDS_PER_CALL]
-            for place, code in zip(places, self._encode_words([words[at] for at in places])):
-                codes[place] = code
-        room = _MAX_REMEMBERED_WORDS - len(self._remembered)
-        self._remembered.update((words[place], codes[place]) for place in missing[:room])
-        return codes
+        dividers = np.flatnonzero(ids == self._divider)
+        if len(dividers) != len(words):
+            return self._encode_each(words)
+        return np.delete(ids, dividers), np.diff(dividers, prepend=-1) - 1
+
+    def _look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it each distinct word starts and how long it is."""
+        digests = b"".join(map(xxh3_128_digest, as_bytes(words)))
+        places, tags = np.frombuffer(digests, "<u8").reshape(-1, 2).T
+        slots = self._cache[places % _CACHE_SLOTS]
+        missing = np.flatnonzero(slots["tag"] != tags)
+        unknown = words.take(missing).to_numpy(zero_copy_only=False)
+        calls = np.array_split(unknown, len(unknown) // _WORDS_PER_CALL + 1)
+        ids, lengths = map(np.concatenate, zip(*map(self._encode_words, calls)))
+
+        pool = np.concatenate([slots["ids"].ravel(), ids])
+        starts = np.arange(len(words)) * _IDS_PER_SLOT
+        starts[missing] = slots["ids"].size + offsets_of(lengths)[:-1]
+        slots["tag"], slots["length"][missing] = tags, lengths
+        short = missing[lengths <= _IDS_PER_SLOT]
+        slots["ids"][short] = pool.take(starts[short, None] + np.arange(_IDS_PER_SLOT), mode="clip")
+        self._cache[places[short] % _CACHE_SLOTS] = slots[short]
+        return pool, starts, slots["length"]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in a row, and where each text's ids end."""
+        """The ids of all the texts in a row, and how many each text has."""
         if not self._by_word:
-            each = [self._ids(text) for text in texts.to_pylist()]
-            return np.concatenate(each), offsets_of([len(ids) for ids in each])[1:]
+            return self._encode_each(texts.to_pylist())
         words = split_words(texts)
-        codes = self._look_up(words.vocabulary.to_numpy(zero_copy_only=False).tolist())
-        _, offsets, data = pa.array(codes, pa.large_binary()).take(words.ids).buffers()
-        ends = np.frombuffer(offsets, np.int64)[offsets_of(words.counts)[1:]] // ID_TYPE.itemsize
-        return np.frombuffer(data, ID_TYPE, ends[-1]), ends
+        pool, starts, lengths = self._look_up(words.vocabulary)
+        starts, lengths = starts[words.ids], lengths[words.ids]
+        return pool[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(words.counts)])
 
 
 def _cut(
-    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, max_length: int, end_id: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = _Encoder(tokenizer.value)
+    encoder = _Encoder(*shared.value)
     for batch in batches:
         for rows, texts in pieces(batch["text"]):
-            ids, ends = encoder.encode(texts)
-            ids, totals = np.insert(ids, ends, end_id), np.diff(ends, prepend=0) + 1
+            ids, sizes = encoder.encode(texts)
+            ids, totals = np.insert(ids, offsets_of(sizes)[1:], end_id), sizes + 1
             counts = -(-totals // max_length)
             owners, numbers = owners_of(counts), ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(totals[owners] - numbers * max_length, max_length)
@@ -118,9 +131,10 @@ def token_pieces(
     tokenizer = Tokenizer.from_file(str(tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    # A worker keeps its copy from task to task, and with it the words that it has encoded.
+    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(
-        partial(_cut, tokenizer=shared, max_length=max_length, end_id=end_id),
+        partial(_cut, shared=shared, max_length=max_length, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
