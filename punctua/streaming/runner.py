@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 
 from punctua.operators.versions import upsert
-from punctua.scratch import checkpoint
+from punctua.scratch import checkpoint, working_tables
 from punctua.sinks.stored_table import Batch, StoredTable
 
 
@@ -39,10 +39,15 @@ def drive(
     After a stop Spark delivers the unfinished batch again under the same number. The stream's
     checkpoint lies inside the table's folder, so the two always count batches alike.
     """
+
+    def take_in(rows: DataFrame, number: int) -> None:
+        with working_tables(rows.sparkSession):
+            apply(rows, Batch("stream", number))
+
     writer = (
         stream.writeStream.outputMode(mode)
         .option("checkpointLocation", f"{table.location}/_stream")
-        .foreachBatch(lambda rows, number: apply(rows, Batch("stream", number)))
+        .foreachBatch(take_in)
     )
     if pace.every_secs is None:
         query = writer.trigger(availableNow=True).start()

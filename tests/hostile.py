@@ -51,6 +51,8 @@ ODD_PATTERNS = [
     (5, None),
     (6, 2),
     (6, None),
+    (7, 0),
+    (7, 0),
     (None, 0),
 ]
 ODD_ROUTES = [(0, 10), (1, 2), (2, 2), (3, None), (4, -1), (4, INT_MAX), (5, 0), (None, 7), (6, 99)]
@@ -96,6 +98,16 @@ def _fact(rng: random.Random) -> dict:
     }
 
 
+def _regular_fact(rng: random.Random) -> dict:
+    """A fact of the one pattern whose few trips mostly have the same stops."""
+    return _fact(rng) | {
+        "pattern_key": 7,
+        "trip_key": rng.randrange(16),
+        "stop_sequence": rng.choice([INT_MIN, -1, 255, 256, 700, INT_MAX, None]),
+        "timepoint_key": rng.choice([None, None, 1, 2, LONG_MIN]),
+    }
+
+
 def _correction(rng: random.Random, key: int, target: dict) -> tuple:
     edges = [timedelta(days=-1), timedelta(0), timedelta(days=30)]
     delay = rng.choice(edges) + timedelta(microseconds=rng.choice([-1, 0, 0, 1]))
@@ -125,7 +137,7 @@ def hostile_tables(seed: int = 1, size: int = 24_000) -> dict[str, list]:
     corrections = [_correction(rng, key, rng.choice(targets)) for key in range(size // 30)]
     corrections += rng.choices(corrections, k=size // 200)
     return {
-        "facts": facts,
+        "facts": facts + [_regular_fact(rng) for _ in range(size // 200)],
         "users": ODD_STAFF,
         "patterns": ODD_PATTERNS,
         "routes": ODD_ROUTES,
