@@ -93,7 +93,13 @@ def _shingle_set(width: int, share: float = 1.0) -> Column:
 
 def _suspects(rows: DataFrame, nodes: DataFrame, threshold: Fraction) -> DataFrame:
     """The nodes that are not proved to have too many shingles to themselves."""
-    distinct = rows.join(nodes.select("node", "copies"), F.col("row_no") == F.col("node"))
+    copied = materialize(nodes.where(F.col("copies") > 1).select("fingerprint", "node", "copies"))
+    distinct = (
+        rows.join(broadcast_if_small(copied), "fingerprint", "left")
+        .withColumn("node", F.coalesce("node", "row_no"))
+        .withColumn("copies", F.coalesce("copies", F.lit(1)))
+        .where((F.col("node") == F.col("row_no")) & (F.col("size") > 0))
+    )
     private = (
         distinct.select("node", F.explode("shingles").alias("shingle"))
         .groupBy("shingle")
