@@ -34,6 +34,7 @@ from punctua.llm.batches import (
     window_hashes,
 )
 from punctua.llm.columns import with_fields
+from punctua.operators.lookups import broadcast_if_small
 from punctua.operators.ordering import top_per_group
 from punctua.scratch import materialize, working_tables
 
@@ -48,6 +49,10 @@ _AROUND_WORDS = "!\"'(),.:;?¡¿«»“”"
 _ALPHANUMERIC = r"[\p{L}\p{N}]"
 _REPEAT_WINDOW = 3
 _SHARE_STEPS = 1000
+# The votes that a document spreads over its words, so that a long one has no more say.
+_VOTES = 1 << 20
+# Copies that make up one in so many of a language's documents are a crowd.
+_CROWD_RARITY = 1000
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -142,7 +147,8 @@ def _tally_rows(lang: str | None, counts: np.ndarray, **keys: object) -> pa.Reco
 def _tally_piece(lang: str | None, texts: pa.Array, rules: QualityRules) -> Iterator:
     words = split_words(texts)
     sound = ~_fails_base(words, _repeated_words(words), rules) & (words.counts > 0)
-    uses = np.bincount(words.ids[sound[words.rows]], minlength=len(words.vocabulary))
+    votes = sound * np.ceil(_VOTES / np.maximum(words.counts, 1))
+    uses = np.bincount(words.ids, votes[words.rows], len(words.vocabulary)).astype(np.int64)
     yield _tally_rows(lang, uses[uses > 0], word=_plain_forms(words).filter(uses > 0))
 
     classes = _class_counts(texts)[sound]
@@ -152,7 +158,7 @@ def _tally_piece(lang: str | None, texts: pa.Array, rules: QualityRules) -> Iter
 
 
 def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[pa.RecordBatch]:
-    """Count, by language, the uses of each word and the documents with each share of a class."""
+    """Count, by language, the votes for each word and the documents with each share of a class."""
     for batch in batches:
         labels = batch["lang"].dictionary_encode(null_encoding="encode")
         for number, lang in enumerate(labels.dictionary.to_pylist()):
@@ -160,9 +166,26 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[p
                 yield from _tally_piece(lang, texts, rules)
 
 
+def _without_crowds(docs: DataFrame) -> DataFrame:
+    """All rows, but of a crowd of copies only the first id. A language has few such crowds."""
+    keyed = docs.select("doc_id", "text", F.struct("lang", F.xxhash64("text")).alias("content"))
+    copies = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
+    sizes = docs.groupBy("lang").agg(F.count("*").alias("documents"))
+    crowds = materialize(
+        materialize(copies.where(F.col("copies") > 1))
+        .join(broadcast_if_small(materialize(sizes)), F.expr("content.lang <=> lang"))
+        .where(F.col("copies") * _CROWD_RARITY >= F.col("documents"))
+    )
+    return (
+        keyed.join(broadcast_if_small(crowds), "content", "left")
+        .where(F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("id")))
+        .select("content.lang", "text")
+    )
+
+
 def _language_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """One row of medians and word counts for each language that has enough documents."""
-    texts = docs.select("lang", F.make_valid_utf8("text").alias("text"))
+    texts = _without_crowds(docs).withColumn("text", F.make_valid_utf8("text"))
     tallies = materialize(
         texts.mapInArrow(partial(_tally, rules=rules), _TALLIES)
         .groupBy("lang", "word", "char_class", "share")
@@ -194,8 +217,9 @@ def _language_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """Draw up a reference for each ``lang``, null included, from all that pass the base rules.
 
-    Class shares are medians over the documents, so a minority of junk does not move them. A
-    language with fewer than ``rules.min_reference_documents`` gets no reference.
+    Class shares are medians over the documents, word shares are means, and a crowd of copies counts
+    once, so neither a huge nor a much-copied piece of junk sets the standard. A language with fewer
+    than ``rules.min_reference_documents`` gets no reference.
     """
     with working_tables(docs.sparkSession):
         found = _language_profiles(docs, rules).take(MAX_REFERENCES + 1)

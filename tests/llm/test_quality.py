@@ -97,6 +97,14 @@ def test_junk_goes_and_prose_stays_whatever_its_label(spark, clean):
     assert [row[:3] for row in kept.collect()] == [*clean, *good]
 
 
+def test_junk_that_dominates_a_language_does_not_become_its_reference(spark, clean):
+    # Deliberately corrupted text, made up for the test.
+    menu, huge_menu = (" | ".join(f"ITEM{n}" for n in range(size)) for size in (60, 50_000))
+    junk = [(number, menu, "fr") for number in range(100, 200)] + [(200, huge_menu, "en")]
+    kept = keep_good_documents(documents(spark, [*clean, *junk]))
+    assert [row[:3] for row in kept.collect()] == clean
+
+
 def test_equally_common_words_are_listed_alphabetically(spark):
     words = [first + second for first in "hgfedcba" for second in "abcdefgh"]
     [reference] = fit_references(documents(spark, [(1, " ".join(words), "xx")] * 10))
