@@ -6,7 +6,8 @@
 3. The remaining nodes are dealt into blocks of bounded size, near copies together. A node visits
    another block only if they share one of their rarest shingles, as any linked pair must (Xiao et
    al., WWW 2008). Widespread passages therefore bring no documents together.
-4. The nodes that meet from two blocks form a tile, which is searched with DivideSkip.
+4. The nodes that meet from two blocks form a tile, which is searched with DivideSkip. Only pairs
+   inside a crowd's clique, which are known to link, are not searched.
 
 Shingles are compared as 64-bit hashes. Nothing else is approximate and nothing is capped.
 """
