@@ -6,17 +6,21 @@ of the input tables. All but the last return the columns that they were given.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.llm.jaccard import drop_near_duplicates
 from punctua.llm.mixing import cyclic_weights, mix_sources
-from punctua.llm.packing import with_sequences
+from punctua.llm.packing import assemble_sequences, with_sequences
 from punctua.llm.pii import sanitise
 from punctua.llm.quality import keep_good_documents
 from punctua.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_table
 from punctua.llm.tokens import token_pieces, tokenizer_file
 from punctua.scratch import materialize
+from punctua.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,3 +70,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write its sequences of token ids as a new Parquet table."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the table goes")
+    given = parser.parse_args(argv)
+    assemble_sequences(run(build_session(), given.folder)).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
