@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
 from punctua.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
@@ -62,7 +62,8 @@ def test_stage_takes_odd_rows(spark, name, expected):
     assert Counter(row.doc_id for row in found) == Counter(expected)
 
 
-def test_empty_corpus_gives_no_sequences(spark, tmp_path):
+def test_empty_corpus_gives_no_sequences(spark, tmp_path, output):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = run(spark, str(tmp_path))
+    main([str(tmp_path), str(output)])
+    packed = spark.read.parquet(str(output))
     assert "sequence_id" in packed.columns and packed.collect() == []
