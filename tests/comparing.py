@@ -77,9 +77,12 @@ def assert_matches_sql(result: DataFrame, statement: str, source: str) -> int:
 
 
 def exported_records(path: Path) -> list[dict[str, str]]:
-    """The records of a CSV file, parsed without Spark."""
-    with path.open(newline="", encoding="utf-8") as lines:
-        return list(csv.DictReader(lines))
+    """The records of a CSV file or a folder of them, parsed without Spark."""
+    records = []
+    for part in sorted(path.glob("*.csv")) if path.is_dir() else [path]:
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
 
 
 def published(folder: Path) -> list[str]:
