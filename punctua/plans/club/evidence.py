@@ -52,7 +52,8 @@ def club_evidence_export(
         [*map(F.asc_nulls_last, EVIDENCE_ORDER), "copy_id"],
         {"departure_no": F.lit(1), "on_time_so_far": is_on_time().cast("int")},
     )
-    evidence = tallied.select(*OPERATOR, "departure_no", *EVIDENCE_ORDER, "on_time_so_far")
+    columns = (*OPERATOR, "departure_no", *EVIDENCE_ORDER, "on_time_so_far")
+    evidence = checkpoint(tallied.select(*columns))
     write_export(evidence, month, EVIDENCE_TITLE, output)
     return evidence
 

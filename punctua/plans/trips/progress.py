@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctua.functions.punctuality import VARIANCE, is_late, is_on_time, share, total, widened
 from punctua.operators.departures import non_null, service_readings
 from punctua.operators.histograms import cumulative_histogram, percentile
-from punctua.operators.visits import PREVIOUS_VARIANCE, VISIT, trip_visits
+from punctua.operators.visits import PREVIOUS_VARIANCE, VISIT, latest_visits, trip_visits
 from punctua.sources.warehouse import Source, Warehouse
 
 SEGMENT = ("from_timepoint_key", "to_timepoint_key")
@@ -20,7 +20,7 @@ def trip_outcomes(spark: SparkSession, source: Source) -> DataFrame:
     A trip that was not is ``stayed_late``, ``fell_late``, ``recovered`` or, if it was never late,
     ``ran_early``.
     """
-    visits = trip_visits(service_readings(Warehouse.open(spark, source), *VISIT), ["trip_key"])
+    visits = latest_visits(service_readings(Warehouse.open(spark, source), *VISIT), VISIT)
     first, last = F.min_by(VARIANCE, "stop_sequence"), F.max_by(VARIANCE, "stop_sequence")
     outcome = (
         F.when(F.bool_and(is_on_time()), "on_time")
