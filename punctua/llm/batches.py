@@ -6,13 +6,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 # Working arrays are some tens of times as large as the piece of text that they describe.
 PIECE_BYTES = 1 << 20
 PIECE_ROWS = 1024
+BATCH_BYTES = 4 * PIECE_BYTES
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2**64 divided by the golden ratio, the usual factor of multiplicative hashing.
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
@@ -20,6 +22,16 @@ SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
 Fields = Mapping[str, np.ndarray | pa.Array]
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most ``BATCH_BYTES`` at once, unless it has its own limit.
+
+    By default a batch of texts is tens of megabytes, which a task holds several times over
+    outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def pieces(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
     """Consecutive runs of whole texts with their row ranges. Null texts become empty.
 

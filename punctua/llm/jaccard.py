@@ -29,6 +29,7 @@ from xxhash import xxh3_128_digest
 from punctua.llm.batches import (
     Fields,
     as_lists,
+    limit_batches,
     offsets_of,
     owners_of,
     per_text,
@@ -239,6 +240,7 @@ def _group(docs: DataFrame, width: int, similarity: float, block_documents: int)
     threshold = Fraction(similarity).limit_denominator(10_000)
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").alias("id"), row_key().alias("row_key"), "text")
     screened = texts.select("id", "row_key", _shingle_set(width, _SCREEN_MARGIN * (1 - similarity)))
     rows = materialize(

@@ -23,6 +23,7 @@ from punctua.llm.batches import (
     as_lists,
     byte_windows,
     histograms,
+    limit_batches,
     owners_of,
     per_text,
 )
@@ -197,6 +198,7 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A text that is null or has no letter gets ``und`` and 0. Every row is judged by itself without
     a shuffle, so repeated rows get equal answers and an empty table stays empty.
     """
+    limit_batches(docs.sparkSession)
     predicted = per_text(model.predict, "lang_pred string, score double", F.make_valid_utf8("text"))
     unknown = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     return with_fields(docs, F.when(F.col("text").rlike(_LETTER), predicted).otherwise(unknown))

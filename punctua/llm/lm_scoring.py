@@ -26,6 +26,7 @@ from punctua.llm.batches import (
     as_bytes,
     as_lists,
     byte_windows,
+    limit_batches,
     offsets_of,
     per_text,
     pieces,
@@ -183,5 +184,6 @@ def score_documents(
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")
     is_held_out = F.lit(False) if held_out is None else held_out.eqNullSafe(True)
     texts = docs.select("doc_id", is_held_out.alias("held_out"), "text")
+    limit_batches(docs.sparkSession)
     with working_tables(docs.sparkSession) as keep:
         return keep(_score(texts, depth, max_broadcast_keys))

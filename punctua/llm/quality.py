@@ -27,6 +27,7 @@ from punctua.llm.batches import (
     Words,
     as_bytes,
     histograms,
+    limit_batches,
     owners_of,
     per_text,
     pieces,
@@ -221,6 +222,7 @@ def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> lis
     once, so neither a huge nor a much-copied piece of junk sets the standard. A language with fewer
     than ``rules.min_reference_documents`` gets no reference.
     """
+    limit_batches(docs.sparkSession)
     with working_tables(docs.sparkSession):
         found = _language_profiles(docs, rules).take(MAX_REFERENCES + 1)
     if len(found) > MAX_REFERENCES:
@@ -318,6 +320,7 @@ def with_quality(
 
     Every row is judged by itself: repeated rows get equal verdicts, an empty table stays empty.
     """
+    limit_batches(docs.sparkSession)
     return with_fields(docs, _verdict(references, rules))
 
 

@@ -15,7 +15,15 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
-from punctua.llm.batches import as_bytes, offsets_of, owners_of, pieces, ranges, split_words
+from punctua.llm.batches import (
+    as_bytes,
+    limit_batches,
+    offsets_of,
+    owners_of,
+    pieces,
+    ranges,
+    split_words,
+)
 
 ID_TYPE = np.dtype("<u4")
 
@@ -133,6 +141,7 @@ def token_pieces(
     tokenizer.no_padding()
     # A worker keeps its copy from task to task, and with it the words that it has encoded.
     shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     return texts.mapInArrow(
         partial(_cut, shared=shared, max_length=max_length, end_id=end_id),
