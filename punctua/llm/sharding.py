@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from punctua.llm.columns import ceil_div, floor_div, seeded_draw, spare_name
 from punctua.llm.running import with_total_before
 from punctua.operators.lookups import broadcast_if_small, join_null_safe
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
+
+# The repeats of a row are placed in lots of at most this many, so that no task has them all.
+_LOT_ROWS = 4096
 
 
 def _whole_row_key(docs: DataFrame) -> Column:
@@ -25,6 +28,20 @@ def _whole_row_key(docs: DataFrame) -> Column:
     return F.struct("doc_id", "source", F.xxhash64(*values).alias("row_hash"))
 
 
+def _last_lot(copies: Column) -> Column:
+    return floor_div(copies - 1, _LOT_ROWS)
+
+
+def _ledger(distinct: DataFrame, seed: int) -> DataFrame:
+    """An entry with a ``draw`` of its own for every copy of a row. Its ``key`` is row and lot."""
+    lots = distinct.withColumn("lot", F.explode(F.sequence(F.lit(0), _last_lot(F.col("copies")))))
+    first = F.col("lot") * _LOT_ROWS
+    numbers = F.sequence(first, F.least(first + _LOT_ROWS, F.col("copies")) - 1)
+    entries = lots.repartition("row", "lot").withColumn("copy", F.explode(numbers))
+    key, draw = F.struct("row", "lot"), seeded_draw(seed, "row", "copy")
+    return materialize(entries.select(key.alias("key"), "row.source", draw.alias("draw")))
+
+
 def _interleave(ledger: DataFrame, total: int, seed: int) -> DataFrame:
     """Each ``key`` of the ledger with the number of rows ``before`` it in the interleaved order."""
     sizes = materialize(ledger.groupBy("source").agg(F.count("*").alias("source_rows")))
@@ -42,26 +59,35 @@ def with_shards(docs: DataFrame, shards: int, *, seed: int = 0) -> DataFrame:
     The shards' numbers of rows are at most one apart. Only keys are ranked, in slices, so a
     dominant source is split among tasks and the rows themselves move once.
 
-    The order depends on seed, id, text and source, and not on how the input is partitioned. Null
-    is a source, an id and a text like any other, and the length of a text plays no part. Equal
-    texts are placed independently. Repeated rows each get a slot, next to each other within their
-    source. With fewer rows than shards some shards are empty, and an empty table stays empty.
+    The order depends on the seed and the rows' values, and not on how the input is partitioned.
+    Null is a source, an id and a text like any other, and the length of a text plays no part.
+    Equal texts and repeated rows are placed independently, so a mix's epochs do not follow each
+    other. With fewer rows than shards some shards are empty, and an empty table stays empty.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
     rows = docs.drop("shard", "slot")
-    key, draw = _whole_row_key(rows), seeded_draw(seed, "doc_id", "text")
-    ledger = materialize(rows.select(key.alias("key"), "source", draw.alias("draw")))
-    total = max(ledger.count(), 1)
-
-    name = spare_name(rows, "_row_key")
-    shard = floor_div(F.col("before") * shards, total)
-    places = _interleave(ledger, total, seed).select(
-        F.col("key").alias(name),
-        shard.cast("int").alias("shard"),
-        (F.col("before") - ceil_div(shard * total, shards)).alias("slot"),
+    key, lot = spare_name(rows, "_row_key"), spare_name(rows, "_lot")
+    keyed = rows.withColumn(key, _whole_row_key(rows))
+    with working_tables(docs.sparkSession) as keep:
+        distinct = materialize(keyed.groupBy(key).count().toDF("row", "copies"))
+        crowded = distinct.where(F.col("copies") > _LOT_ROWS)
+        last_lots = keep(crowded.select("row", _last_lot(F.col("copies"))).toDF(key, lot))
+        ledger = _ledger(distinct, seed)
+        total = max(ledger.count(), 1)
+        shard = floor_div(F.col("before") * shards, total)
+        slot = F.col("before") - ceil_div(shard * total, shards)
+        ordered = _interleave(ledger, total, seed).select("key.*", shard.cast("int"), slot)
+        places = keep(ordered.toDF(key, lot, "shard", "slot"))
+
+    # One row stands for each lot, and the join repeats it once for each of the lot's places.
+    later_lots = (
+        keyed.join(broadcast_if_small(last_lots), key)
+        .dropDuplicates([key])
+        .withColumn(lot, F.explode(F.sequence(F.lit(1), F.col(lot))))
     )
-    return rows.withColumn(name, key).dropDuplicates([name]).join(places, name).drop(name)
+    lots = keyed.withColumn(lot, F.lit(0)).unionByName(later_lots).dropDuplicates([key, lot])
+    return lots.join(places, [key, lot]).drop(key, lot)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -22,7 +22,7 @@ TONGUES = {
 WORKING_NAMES = (
     "_record _row_key _text_key _findings _plan _copy _item _url _winners _slice row_key text_key "
     "row_no id node set size count key draw before plan kind term token action regex group item "
-    "bin block weight fingerprint vector partial odd.name"
+    "bin block weight fingerprint vector partial _lot lot row copy copies odd.name"
 ).split()
 
 

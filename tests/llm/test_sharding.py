@@ -42,6 +42,18 @@ def test_every_shard_has_the_mixture_however_the_input_lies(spark, rows):
     assert rows_of(with_shards(documents(spark, rows), 7, seed=1)) != rows_of(again)
 
 
+def test_mass_of_repeats_is_spread_over_the_shards(spark):
+    repeated = [(7, "repeated", "en", "a", 0)] * 9000
+    nameless = [(None, "nameless", "en", "a", n) for n in range(3000)]
+    rows = [*repeated, *nameless, *[(n, "plain", "en", "a", 0) for n in range(6000)]]
+    found = with_shards(documents(spark, rows), 6).collect()
+    assert_sharded(found, 6)
+    assert Counter(row[:5] for row in found) == Counter(rows)
+    held = Counter((row.text, row.shard) for row in found)
+    for text, total in Counter(row[1] for row in rows).items():
+        assert [held[text, shard] for shard in range(6)] == [pytest.approx(total / 6, rel=0.2)] * 6
+
+
 def test_files_hold_the_rows_in_slot_order(spark, rows, output):
     write_shards(with_shards(documents(spark, rows), 3), str(output))
     written = []
