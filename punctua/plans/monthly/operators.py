@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,7 +86,9 @@ def detail_file_name(month: Month, label: Column) -> Column:
     The label's first ASCII letters let a person find the file. A digest of the whole label tells
     apart those that differ only in case, spacing, accents or first name.
     """
-    surname = F.lower(F.regexp_extract(label, "[A-Za-z]{1,20}", 0))
+    letters = F.regexp_extract(label, "[A-Za-z]{1,20}", 0)
+    # ``lower`` would first spend a second on building Unicode's case tables.
+    surname = F.translate(letters, ascii_uppercase, ascii_lowercase)
     digest = F.substring(F.sha2(label, 256), 1, 24)
     return F.concat(F.lit(f"{month}_{DETAIL_TITLE}_"), surname, F.lit("_"), digest, F.lit(".csv"))
 
