@@ -168,7 +168,7 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[p
 
 
 def _without_crowds(docs: DataFrame) -> DataFrame:
-    """All rows, but of a crowd of copies only the first id. A language has few such crowds."""
+    """All rows, but of a crowd of copies only one. A language has few such crowds."""
     keyed = docs.select("doc_id", "text", F.struct("lang", F.xxhash64("text")).alias("content"))
     copies = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
     sizes = docs.groupBy("lang").agg(F.count("*").alias("documents"))
@@ -177,11 +177,13 @@ def _without_crowds(docs: DataFrame) -> DataFrame:
         .join(broadcast_if_small(materialize(sizes)), F.expr("content.lang <=> lang"))
         .where(F.col("copies") * _CROWD_RARITY >= F.col("documents"))
     )
-    return (
-        keyed.join(broadcast_if_small(crowds), "content", "left")
-        .where(F.col("copies").isNull() | F.col("doc_id").eqNullSafe(F.col("id")))
-        .select("content.lang", "text")
-    )
+    firsts = crowds.select(F.struct("content", F.col("id").alias("doc_id")).alias("first"))
+    # Narrowing a crowd to its first id spares sorting its texts, but that id may be repeated.
+    delegates = keyed.join(
+        broadcast_if_small(firsts), F.struct("content", "doc_id") == F.col("first"), "semi"
+    ).dropDuplicates(["content"])
+    others = keyed.join(broadcast_if_small(crowds), "content", "anti")
+    return others.unionByName(delegates).select("content.lang", "text")
 
 
 def _language_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:

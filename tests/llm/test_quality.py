@@ -105,9 +105,19 @@ def test_junk_that_dominates_a_language_does_not_become_its_reference(spark, cle
     assert [row[:3] for row in kept.collect()] == clean
 
 
+@pytest.mark.parametrize("doc_id", [100, None])
+def test_junk_repeated_under_one_id_does_not_become_a_reference(spark, clean, doc_id):
+    # Deliberately corrupted text, made up for the test.
+    menu = " | ".join(f"ITEM{n}" for n in range(60))
+    kept = keep_good_documents(documents(spark, [*clean, *[(doc_id, menu, "fr")] * 100]))
+    assert [row[:3] for row in kept.collect()] == clean
+
+
 def test_equally_common_words_are_listed_alphabetically(spark):
     words = [first + second for first in "hgfedcba" for second in "abcdefgh"]
-    [reference] = fit_references(documents(spark, [(1, " ".join(words), "xx")] * 10))
+    rotations = [(n, " ".join(words[n:] + words[:n]), "xx") for n in range(10)]
+    assert fit_references(documents(spark, rotations[:1] * 10)) == []
+    [reference] = fit_references(documents(spark, rotations))
     assert reference.words == sorted(words)[:16]
     assert reference.word_shares == pytest.approx([1 / 64] * 16 + [0.75, 0])
 
