@@ -98,10 +98,11 @@ def mixture_counts(
     positive weight is not used. Returns for each row ``doc_id``, its ``size`` in words, its
     source's ``source_size`` and ``target``, the words ``taken``, ``repeats`` and ``source``.
 
-    A source's taken words are within half a document of its target. If all sources are clamped,
-    the mix stays below the budget. A null or empty text has size 0, and a source of only such
-    texts is left out. The choice depends on seed, id and text alone, so reruns agree and repeated
-    rows share one fate. Other columns are ignored, and an empty table gives an empty result.
+    The choice depends on seed, id and text alone, so reruns agree and repeated rows share one
+    fate. A source's taken words are within half a document of its target, where rows that repeat
+    both id and text weigh as one document of their total size. If all sources are clamped, the
+    mix stays below the budget. A null or empty text has size 0, and a source of only such texts
+    is left out. Other columns are ignored, and an empty table gives an empty result.
     """
     ledger = _ledger(docs, seeded_draw(seed, "doc_id", "text"))
     repeats = _repeats(F.col("plan"), F.col("draw"))
