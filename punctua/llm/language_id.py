@@ -140,9 +140,10 @@ class LanguageModel(NamedTuple):
 
 
 def _sample(docs: DataFrame, max_examples: int, seed: int) -> DataFrame:
-    """A seeded sample of usable labelled texts, with an equal quota for each language."""
+    """A seeded sample of distinct labelled texts, with an equal quota for each language."""
     usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    sizes = dict(usable.groupBy("lang").count().take(MAX_LANGUAGES + 1))
+    drawn = usable.select("lang", "text", seeded_draw(seed, "text").alias("draw"))
+    sizes = dict(drawn.groupBy("lang").agg(F.approx_count_distinct("draw")).take(MAX_LANGUAGES + 1))
     if len(sizes) > min(MAX_LANGUAGES, max_examples):
         raise ValueError(f"lang has more than {min(MAX_LANGUAGES, max_examples)} values")
     quota = max_examples // max(len(sizes), 1)
@@ -151,8 +152,7 @@ def _sample(docs: DataFrame, max_examples: int, seed: int) -> DataFrame:
     if sizes:
         rates = [F.lit((2 * quota + 20) / size) for size in sizes.values()]
         rate = F.map_from_arrays(F.lit(list(sizes)), F.array(*rates))[F.col("lang")]
-    drawn = usable.select("lang", "text", seeded_draw(seed, "doc_id", "text").alias("draw"))
-    return top_per_group(drawn.where(F.col("draw") < rate), ["lang"], ["draw"], quota)
+    return top_per_group(drawn.where(F.col("draw") < rate).distinct(), ["lang"], ["draw"], quota)
 
 
 def _feature_lists(texts: pa.Array) -> Fields:
@@ -171,7 +171,8 @@ def fit_language_model(
     The sample is seeded and shared evenly among up to ``MAX_LANGUAGES`` languages. Each document
     teaches with its whole text and with a snippet, which stands for short texts; the two take
     32 KB in the calling process. Rows with a null label or without a letter are not used, and
-    with no other rows the model answers ``und`` to everything.
+    with no other rows the model answers ``und`` to everything. Copies and repeated rows are one
+    example, so a mass of them cannot crowd out the rest of their language. Ids play no part.
     """
     text = F.make_valid_utf8("text")
     snippet = F.substring(text, (F.length(text) / 2).cast("int"), F.col("place") % _LONGEST_SNIPPET)

@@ -5,6 +5,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from punctua.llm.language_id import fit_language_model, with_language
 from punctua.llm.queries import document_languages, read_table
@@ -73,6 +74,15 @@ def test_sample_is_bounded_and_ignores_partitioning(spark, labelled):
         fit_language_model(documents(spark, labelled), max_examples=3)
 
 
+@pytest.mark.parametrize("doc_id", ["1L", "id + 1000"])
+def test_mass_of_copies_teaches_what_one_does(spark, labelled, model, doc_id):
+    docs = documents(spark, labelled).select("doc_id", "text", "lang")
+    copies = spark.range(50_000).select(F.expr(doc_id), *map(F.lit, labelled[1][1:]))
+    crowded = fit_language_model(docs.union(copies))
+    assert list(crowded.languages["germanic"].labels) == ["de", "en"]
+    assert np.array_equal(crowded.families.machines, model.families.machines)
+
+
 def test_one_language_or_none(spark, model):
     lone, nothing = documents(spark, [(1, "hei", "fi")]), documents(spark, [])
     for source, answer in ((lone, ("fi", 1.0)), (nothing, ("und", 0.0))):
