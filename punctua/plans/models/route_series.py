@@ -148,7 +148,8 @@ def route_change_points(
     A moving-sum test: the ``span_days`` from each date are compared with those before it, given
     ``min_days`` of data on both sides. A date is a candidate if the level moved by ``min_shift``
     and by ``min_score`` standard errors, the median day moved with it, and no date within the span
-    scores higher. ``shift`` leaves out passing network-wide events; the two shares are raw.
+    scores higher in the same direction, so a spell gets a row for its beginning and one for its
+    end. ``shift`` leaves out passing network-wide events; the two shares are raw.
 
     Every date of every route gets a try, so noise alone yields some candidates. Only a row marked
     ``significant`` is a change: the chance that a network of steady routes has any such row is at
@@ -171,8 +172,9 @@ def route_change_points(
         .where((F.abs(shift) >= min_shift) & (F.abs("z_score") >= min_score) & lasting)
     )
     strength = F.struct(F.abs("z_score"), -F.unix_date("calendar_date"))
+    rivals = days_around(-span_days, span_days).partitionBy(ROUTE, F.signum("z_score"))
     return (
-        candidates.withColumn("peak", F.max(strength).over(days_around(-span_days, span_days)))
+        candidates.withColumn("peak", F.max(strength).over(rivals))
         .where(strength == F.col("peak"))
         .select(
             ROUTE,

@@ -165,6 +165,21 @@ def test_lasting_shift_is_dated_and_passing_trouble_is_not(spark, tmp_path):
     assert change.false_alarm_chance < 0.001 and change.significant
 
 
+def test_spell_of_five_weeks_has_a_beginning_and_an_end(spark, tmp_path):
+    first = date(2020, 4, 1)
+    facts = []
+    for offset, route in product(range(120), (1, 2, 4)):
+        late = 8 if route == 1 and 45 <= offset < 80 else 1
+        day = first + timedelta(days=offset)
+        facts += [fact(day, 300 * (number < late), route_key=route) for number in range(20)]
+
+    changes = route_change_points(spark, write_warehouse(tmp_path, facts))
+    assert sorted(rows_of(changes.select("change_date", F.round("shift", 2), "significant"))) == [
+        (date(2020, 5, 16), -0.35, True),
+        (date(2020, 6, 20), 0.35, True),
+    ]
+
+
 def test_fifty_steady_routes_show_no_significant_change(spark, tmp_path):
     source = write_warehouse(tmp_path, [], routes=[(key, key) for key in range(50)])
     warehouse = Warehouse.open(spark, source)
