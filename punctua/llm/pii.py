@@ -19,15 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.llm.columns import spare_name
-from punctua.llm.spans import (
-    Excerpt,
-    apply_edits,
-    collect_edits,
-    find_matches,
-    text_key,
-    with_covered,
-    with_excerpts,
-)
+from punctua.llm.spans import apply_edits, collect_edits, find_matches, text_key, with_covered
 from punctua.operators.lookups import broadcast_if_small
 from punctua.scratch import materialize, working_tables
 
@@ -52,7 +44,7 @@ _SPANS = "array<struct<kind:string,start:int,end:int>>"
 class Disclosure:
     """When a term gives too much away.
 
-    A term stands beside an entity if it lies within ``reach`` characters of a mention. It must do
+    A term stands beside an entity if one text holds both, however far apart they are. It must do
     so in ``min_texts`` different texts before it is judged. From ``generalise_at`` it is replaced
     with its class (name, number or word), and from ``remove_at`` with nothing. ``listed`` are
     words or phrases to protect like identifiers, in any case.
@@ -61,7 +53,6 @@ class Disclosure:
     generalise_at: float = 0.8
     remove_at: float = 0.98
     min_texts: int = 3
-    reach: int = 300
     listed: tuple[str, ...] = ()
 
 
@@ -104,71 +95,74 @@ def _distinct_terms(text: Column) -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.lower(term)))
 
 
-def _neighbours(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
-    """Each text's pairs of a recurring entity and a term beside it, with the text's ``copies``."""
-    named = materialize(
-        mentions.groupBy("text_key", "entity", "copies").agg(
-            F.collect_list(F.struct("start", "end")).alias("spans")
-        )
-    )
-    entities = (
+def _recurring(mentions: DataFrame, rule: Disclosure) -> DataFrame:
+    """Each text's recurring entities, with ``n_entity`` and the text's ``copies``.
+
+    The same terms give away all entities that are named in exactly the same texts. So one of them
+    stands for the rest, and a long list of addresses is not paired with every word around it.
+    """
+    named = materialize(mentions.select("text_key", "entity", "copies").distinct())
+    digest = F.struct(F.bit_xor("text_key.low"), F.bit_xor("text_key.high")).alias("named_in")
+    entities = materialize(
         named.groupBy("entity")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_entity"))
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_entity"), digest)
         .where(F.col("texts") >= rule.min_texts)
+        .groupBy("named_in", "n_entity")
+        .agg(F.min("entity").alias("entity"))
+        .drop("named_in")
     )
-    recurring = materialize(
-        named.join(materialize(entities), "entity")
-        .groupBy("text_key")
-        .agg(F.collect_list(F.struct("entity", "n_entity", "spans")).alias("entities"))
-    )
+    return materialize(named.join(entities, "entity"))
 
-    def surroundings(excerpt: Excerpt, span: Column) -> Column:
-        # The character just out of reach takes with it any term that the limit cuts in two.
-        before = excerpt(F.greatest(span.start - rule.reach - 1, F.lit(0)), span.start)
-        after = excerpt(span.end, span.end + rule.reach + 1)
-        whole = [
-            F.when(F.length(side) > rule.reach, F.regexp_replace(side, cut, "")).otherwise(side)
-            for side, cut in ((before, f"^{_IN_TERM}+"), (after, rf"{_IN_TERM}++\z"))
-        ]
-        return F.concat_ws(" ", *whole)
-
-    def with_terms(excerpt: Excerpt, found: Column) -> Column:
-        context = F.transform(found.spans, lambda span: surroundings(excerpt, span))
-        return found.withField("terms", _distinct_terms(F.array_join(context, " ")))
-
-    described = with_excerpts(
-        F.col("text"), lambda excerpt: F.transform("entities", lambda e: with_terms(excerpt, e))
-    )
-    return materialize(
-        texts.join(broadcast_if_small(recurring), "text_key")
-        .select("text_key", F.inline(described))
-        .select("text_key", "entity", "n_entity", F.explode("terms").alias("term"))
-        .groupBy("text_key", "entity", "n_entity", "term")
-        .agg(F.count("*").alias("copies"))
-    )
 
+def _neighbours(
+    texts: DataFrame, recurring: DataFrame, documents: int, rule: Disclosure
+) -> DataFrame:
+    """The rows of ``recurring``, once for each ``term`` of their whole text, with its ``n_term``.
 
-def _disclosures(texts: DataFrame, neighbours: DataFrame, rule: Disclosure) -> DataFrame:
-    """The pairs of ``entity`` and ``term`` whose ``disclosure`` reaches the lower threshold."""
-    pairs = materialize(
-        neighbours.groupBy("entity", "n_entity", "term")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_both"))
-        .where(F.col("texts") >= rule.min_texts)
+    Only pairs whose term is too common to reach the lower threshold are left out.
+    """
+
+    def rare_enough(most_shared: Column) -> Column:
+        # The best case: the entity is in just the documents that it can share with the term.
+        ceiling = most_shared * F.pow(documents / most_shared, 1 - rule.generalise_at)
+        return F.col("n_term") <= F.ceil(ceiling)
+
+    term = F.explode(_distinct_terms(F.col("text"))).alias("term")
+    naming = broadcast_if_small(
+        materialize(recurring.groupBy("text_key").agg(F.max("n_entity").alias("commonest")))
     )
     terms = materialize(
-        texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
-        .join(broadcast_if_small(materialize(pairs.select("term").distinct())), "term", "semi")
+        texts.join(naming, "text_key", "left")
+        .select("commonest", term)
         .groupBy("term")
-        .agg(F.count("*").alias("n_term"))
+        .agg(
+            F.count("*").alias("n_term"),
+            F.nullifzero(F.least(F.count("commonest"), F.max("commonest"))).alias("most_shared"),
+        )
+        .where((F.col("most_shared") >= rule.min_texts) & rare_enough(F.col("most_shared")))
+        .drop("most_shared")
     )
-    documents = max(texts.count(), 1)
+    held = materialize(
+        texts.join(naming, "text_key")
+        .select("text_key", "commonest", term)
+        .join(broadcast_if_small(terms), "term")
+        .where(rare_enough(F.col("commonest")))
+        .drop("commonest")
+        .distinct()
+    )
+    return held.join(recurring, "text_key").where(rare_enough(F.col("n_entity")))
+
+
+def _disclosures(neighbours: DataFrame, documents: int, rule: Disclosure) -> DataFrame:
+    """The pairs of ``entity`` and ``term`` whose ``disclosure`` reaches the lower threshold."""
     content = F.log2(documents / F.col("n_entity"))
     mutual = content + F.log2(F.col("n_both") / F.col("n_term"))
     # A rare term may fall beside a very common entity a few times by luck.
     beyond_chance = F.col("texts") * mutual >= math.log2(documents)
     return materialize(
-        pairs.join(terms, "term")
-        .where(beyond_chance)
+        neighbours.groupBy("entity", "n_entity", "term", "n_term")
+        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_both"))
+        .where((F.col("texts") >= rule.min_texts) & beyond_chance)
         .select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
         .where(F.col("disclosure") >= rule.generalise_at)
     )
@@ -176,9 +170,10 @@ def _disclosures(texts: DataFrame, neighbours: DataFrame, rule: Disclosure) -> D
 
 def _telling_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
     """Every use of a term in a text where it gives an entity away, with its replacement."""
-    neighbours = _neighbours(texts, mentions, rule)
+    documents = max(texts.count(), 1)
+    neighbours = _neighbours(texts, _recurring(mentions, rule), documents, rule)
     telling = materialize(
-        neighbours.join(_disclosures(texts, neighbours, rule), ["entity", "term"])
+        neighbours.join(_disclosures(neighbours, documents, rule), ["entity", "term"])
         .groupBy("text_key", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )
@@ -229,7 +224,7 @@ def with_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> Data
     by the order of ``KINDS``, then by start. Identifiers are the leftmost non-overlapping matches
     of each kind that pass its check, and become ``[kind]``. Kinds may overlap; the span that
     starts first, then the longest, names the replacement of them all. A telling term is changed
-    only in texts where it stands beside its entity, so a text without an entity stays as it is.
+    throughout every text that names its entity, and a text without an entity stays as it is.
 
     Null and empty texts have no spans and stay as they are. Results depend on the text and not on
     the id. Copies and repeated rows count in the probabilities, but are one text as evidence. An

@@ -116,6 +116,41 @@ def test_copies_are_no_evidence_and_listed_names_are_protected(telling):
     assert rows[22].sanitised == "n0 takes  for [listed]"
 
 
+def sanitised(spark, texts):
+    cleaned = sanitise(documents(spark, enumerate(texts)))
+    return [text for _, text in rows_of(cleaned.select("doc_id", "text"))]
+
+
+def test_terms_count_however_far_they_stand_from_the_entity(spark):
+    """Of 256 documents 8 name the address, which is 5 bits.
+
+    "Zorvik" is close to it in three of them, and the other terms in none. "Ulmstead" is in 15
+    documents, a share of 0.82, and "violin" in 17, a share of 0.78.
+    """
+    far = "and so on " * 200
+    texts = [f"n{n} Quellmar Ulmstead violin {far}Zorvik zv@example.org" for n in range(3)]
+    texts += [f"n{n} Quellmar Ulmstead violin Zorvik {far}zv@example.org" for n in range(3, 8)]
+    others = [f"Ulmstead n{n}" for n in range(7)] + [f"violin n{n}" for n in range(9)]
+    others += [f"and so on n{n}" for n in range(232)]
+    assert sanitised(spark, texts + others) == [
+        *[f"n{n}  [name] violin {far} [email]" for n in range(3)],
+        *[f"n{n}  [name] violin  {far}[email]" for n in range(3, 8)],
+        *others,
+    ]
+
+
+def test_long_list_of_addresses_is_judged_whole(spark):
+    addresses = " ".join(f"m{n}@example.org" for n in range(5000))
+    texts = [f"n{n} Zorvik {addresses}" for n in range(3)]
+    texts += [f"n{n} Quellmar m7@example.org" for n in range(3, 6)]
+    others = [f"n{n}" for n in range(122)]
+    assert sanitised(spark, texts + others) == [
+        *[f"n{n} {' [email]' * 5000}" for n in range(3)],
+        *[f"n{n}  [email]" for n in range(3, 6)],
+        *others,
+    ]
+
+
 def test_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
