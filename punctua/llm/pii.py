@@ -48,6 +48,11 @@ class Disclosure:
     so in ``min_texts`` different texts before it is judged. From ``generalise_at`` it is replaced
     with its class (name, number or word), and from ``remove_at`` with nothing. ``listed`` are
     words or phrases to protect like identifiers, in any case.
+
+    A rare term may fall beside a very common entity a few times by luck. So a term also stays
+    unless the number of texts that hold both, times the pair's PMI, reaches ``log2`` of the number
+    of all texts. That bar rises with the corpus. It is computed from different texts alone, the PMI
+    included, so copies cannot move it.
     """
 
     generalise_at: float = 0.8
@@ -96,7 +101,7 @@ def _distinct_terms(text: Column) -> Column:
 
 
 def _recurring(mentions: DataFrame, rule: Disclosure) -> DataFrame:
-    """Each text's recurring entities, with ``n_entity`` and the text's ``copies``.
+    """Each text's recurring entities, with ``n_entity``, ``entity_texts`` and its ``copies``.
 
     The same terms give away all entities that are named in exactly the same texts. So one of them
     stands for the rest, and a long list of addresses is not paired with every word around it.
@@ -105,9 +110,9 @@ def _recurring(mentions: DataFrame, rule: Disclosure) -> DataFrame:
     digest = F.struct(F.bit_xor("text_key.low"), F.bit_xor("text_key.high")).alias("named_in")
     entities = materialize(
         named.groupBy("entity")
-        .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_entity"), digest)
-        .where(F.col("texts") >= rule.min_texts)
-        .groupBy("named_in", "n_entity")
+        .agg(F.count("*").alias("entity_texts"), F.sum("copies").alias("n_entity"), digest)
+        .where(F.col("entity_texts") >= rule.min_texts)
+        .groupBy("named_in", "n_entity", "entity_texts")
         .agg(F.min("entity").alias("entity"))
         .drop("named_in")
     )
@@ -115,11 +120,12 @@ def _recurring(mentions: DataFrame, rule: Disclosure) -> DataFrame:
 
 
 def _neighbours(
-    texts: DataFrame, recurring: DataFrame, documents: int, rule: Disclosure
+    texts: DataFrame, copied: DataFrame, recurring: DataFrame, documents: int, rule: Disclosure
 ) -> DataFrame:
     """The rows of ``recurring``, once for each ``term`` of their whole text, with its ``n_term``.
 
-    Only pairs whose term is too common to reach the lower threshold are left out.
+    ``term_texts`` is that count without copies, which ``copied`` lists. Only pairs whose term is
+    too common to reach the lower threshold are left out.
     """
 
     def rare_enough(most_shared: Column) -> Column:
@@ -133,10 +139,12 @@ def _neighbours(
     )
     terms = materialize(
         texts.join(naming, "text_key", "left")
-        .select("commonest", term)
+        .join(broadcast_if_small(copied), "text_key", "left")
+        .select("commonest", F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("weight"), term)
         .groupBy("term")
         .agg(
             F.count("*").alias("n_term"),
+            F.rint(F.sum("weight")).cast("long").alias("term_texts"),
             F.nullifzero(F.least(F.count("commonest"), F.max("commonest"))).alias("most_shared"),
         )
         .where((F.col("most_shared") >= rule.min_texts) & rare_enough(F.col("most_shared")))
@@ -153,14 +161,16 @@ def _neighbours(
     return held.join(recurring, "text_key").where(rare_enough(F.col("n_entity")))
 
 
-def _disclosures(neighbours: DataFrame, documents: int, rule: Disclosure) -> DataFrame:
+def _disclosures(
+    neighbours: DataFrame, documents: int, all_texts: int, rule: Disclosure
+) -> DataFrame:
     """The pairs of ``entity`` and ``term`` whose ``disclosure`` reaches the lower threshold."""
     content = F.log2(documents / F.col("n_entity"))
     mutual = content + F.log2(F.col("n_both") / F.col("n_term"))
-    # A rare term may fall beside a very common entity a few times by luck.
-    beyond_chance = F.col("texts") * mutual >= math.log2(documents)
+    by_luck = F.col("entity_texts") / all_texts * F.col("term_texts")
+    beyond_chance = F.col("texts") * F.log2(F.col("texts") / by_luck) >= math.log2(all_texts)
     return materialize(
-        neighbours.groupBy("entity", "n_entity", "term", "n_term")
+        neighbours.groupBy("entity", "n_entity", "entity_texts", "term", "n_term", "term_texts")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_both"))
         .where((F.col("texts") >= rule.min_texts) & beyond_chance)
         .select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
@@ -171,9 +181,13 @@ def _disclosures(neighbours: DataFrame, documents: int, rule: Disclosure) -> Dat
 def _telling_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
     """Every use of a term in a text where it gives an entity away, with its replacement."""
     documents = max(texts.count(), 1)
-    neighbours = _neighbours(texts, _recurring(mentions, rule), documents, rule)
+    copied = materialize(
+        texts.groupBy("text_key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
+    )
+    all_texts = documents - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    neighbours = _neighbours(texts, copied, _recurring(mentions, rule), documents, rule)
     telling = materialize(
-        neighbours.join(_disclosures(neighbours, documents, rule), ["entity", "term"])
+        neighbours.join(_disclosures(neighbours, documents, all_texts, rule), ["entity", "term"])
         .groupBy("text_key", "term")
         .agg(F.max("disclosure").alias("disclosure"))
     )

@@ -151,6 +151,20 @@ def test_long_list_of_addresses_is_judged_whole(spark):
     ]
 
 
+def test_crowd_of_copies_does_not_shield_a_telling_term(spark):
+    numbers = [*range(5), *[0] * 200]
+    texts = [f"n{n} Zorvik zv@example.org" for n in numbers]
+    others = [f"n{n}" for n in range(395)]
+    assert sanitised(spark, texts + others) == [*[f"n{n}  [email]" for n in numbers], *others]
+
+
+def test_crowd_of_copies_does_not_turn_luck_into_evidence(spark):
+    """Half of the different texts name the address, so three of them may well share a word."""
+    texts = [f"n{n} {'violin' if n < 3 else 'to'} desk@example.org" for n in range(32)]
+    texts += [f"n{n} to nobody" for n in range(32)] + ["n0 to nobody"] * 960
+    assert sanitised(spark, texts) == list(map(masked, texts))
+
+
 def test_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
