@@ -28,7 +28,6 @@ from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, OPERATORS_L
 from punctua.rules import STANDARD_CLUB, ClubRule, Dialect, Unmatched
 from punctua.scratch import checkpoint, new_folder
 from punctua.sinks.csv_files import EXPORT_NAME, read_exports, write_named_exports, write_reports
-from punctua.sinks.publishing import publish
 from punctua.sources.pushdown import few_keys, is_among
 from punctua.sources.schemas import FACTS, OPERATOR_TABLES
 from punctua.sources.warehouse import Source, Warehouse
@@ -93,11 +92,14 @@ def detail_file_name(month: Month, label: Column) -> Column:
     return F.concat(F.lit(f"{month}_{DETAIL_TITLE}_"), surname, F.lit("_"), digest, F.lit(".csv"))
 
 
-def write_detail(rows: DataFrame, month: Month, label: str, output: str | None) -> str:
-    """File one label's drill-down, even an empty one, and return its path."""
+def write_detail(
+    rows: DataFrame, month: Month, label: str, output: str | None, *, as_folder: bool = False
+) -> str:
+    """File one label's drill-down, even an empty one, as a file or a folder; return its path."""
     one_row = rows.sparkSession.sql("VALUES (1)")
     (name,) = one_row.select(detail_file_name(month, F.lit(label))).head()
-    (path,) = write_named_exports(rows.withColumn(EXPORT_NAME, F.lit(name)), output, [name])
+    named = rows.withColumn(EXPORT_NAME, F.lit(name))
+    (path,) = write_named_exports(named, output, [name], as_folders=as_folder)
     return path
 
 
@@ -151,12 +153,12 @@ def operator_detail(
     """Export every departure of one named operator in a month, for checking by hand.
 
     The label must match exactly and takes in every logon that bears it. All fact and pattern
-    columns are exported, including those that the library does not know. The file is named for
-    the label, so it displaces no other operator's.
+    columns are exported, including those that the library does not know. The export is a folder of
+    CSV files, each with a header. It is named for the label, so it displaces no other operator's.
     """
     warehouse = Warehouse.open(spark, source)
     rows = checkpoint(detail_table(departures(warehouse, month), warehouse, [label]))
-    write_detail(rows, month, label, output)
+    write_detail(rows, month, label, output, as_folder=True)
     return rows
 
 
@@ -170,17 +172,16 @@ def operator_detail_files(
 ) -> DataFrame:
     """File every operator's drill-down for a month under a name of their own, and list the files.
 
-    Without ``labels``, every label with departures gets a file: the one that ``operator_detail``
+    Without ``labels``, every label with departures gets a folder: the one that ``operator_detail``
     writes for it. The counts are read back from the files.
     """
     warehouse = Warehouse.open(spark, source)
     rows = detail_table(departures(warehouse, month), warehouse, labels)
     name = detail_file_name(month, F.col("user_report_label")).alias(EXPORT_NAME)
-    # Together the files are as large as the month, so earlier issues are moved and not copied.
-    paths = write_named_exports(rows.select("*", name), output, publisher=publish)
+    paths = write_named_exports(rows.select("*", name), output, as_folders=True)
     counts = (
         read_exports(spark, paths, rows.columns)
-        .groupBy(F.col("_metadata.file_name").alias(EXPORT_NAME))
+        .groupBy(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias(EXPORT_NAME))
         .agg(
             F.count("*").alias("departures"),
             *[F.count_if(F.col(flag) == "1").alias(flag) for flag in CLASSES],

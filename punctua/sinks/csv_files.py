@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -34,6 +34,7 @@ _MINIMAL_WRITER = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READER = {"escape": '"', "multiLine": True, "lineSep": "\n"}
+_EMPTY_PART = "part-00000-empty.c000.csv"
 
 
 @dataclass(frozen=True)
@@ -135,15 +136,13 @@ def write_export(rows: DataFrame, month: Month, title: str, output: str | None)
 
 
 def write_named_exports(
-    rows: DataFrame,
-    output: str | None,
-    expected: Iterable[str] = (),
-    publisher: Callable[[Folder, str, str], str] = publish_file,
+    rows: DataFrame, output: str | None, expected: Iterable[str] = (), *, as_folders: bool = False
 ) -> list[str]:
-    """Write one minimally quoted CSV file for each ``export_name`` and return their paths.
+    """Write one minimally quoted CSV export for each ``export_name`` and return their paths.
 
-    Executors write the files whole. Only one too large for a task is written in parts, which are
-    then joined in a stream. An ``expected`` name without rows gets the header alone.
+    With ``as_folders`` an export of any size is the folder of headed parts that the executors
+    wrote, published by renaming it. Otherwise it is one file, for which several parts must be
+    joined in a single stream. An ``expected`` name without rows gets the header alone.
     """
     spark = rows.sparkSession
     folder = Folder(spark, output or new_folder(spark))
@@ -155,8 +154,14 @@ def write_named_exports(
         written = [child.removeprefix(prefix) for child in folder.children(f"{drafts}/parts")]
         paths = []
         for name in sorted({*written, *expected}):
-            draft = _assemble(folder, f"{drafts}/parts/{prefix}{name}", header, headed=True)
-            paths.append(publisher(folder, draft, name))
+            parts = f"{drafts}/parts/{prefix}{name}"
+            if not folder.exists(parts):
+                folder.write(f"{parts}/{_EMPTY_PART}", header)
+            if as_folders:
+                paths.append(publish(folder, parts, name))
+            else:
+                draft = _assemble(folder, parts, header, headed=True)
+                paths.append(publish_file(folder, draft, name))
     return paths
 
 

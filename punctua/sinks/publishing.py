@@ -26,9 +26,12 @@ def publish_file(folder: Folder, draft: str, name: str) -> str:
     """Give a finished file its public name and return its path.
 
     An earlier issue is copied aside and then replaced in one rename, so wherever a run stops, the
-    name holds the old file or the new one.
+    name holds the old file or the new one. No rename replaces a folder, so an earlier issue that
+    is one makes way as in ``publish``.
     """
     reissued = folder.exists(name)
+    if reissued and not folder.is_file(name):
+        return publish(folder, draft, name)
     if reissued:
         folder.write(f"{draft}.previous", "", [name])
         folder.rename(f"{draft}.previous", _next_issue(folder, name))

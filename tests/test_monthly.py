@@ -177,6 +177,34 @@ def test_detail_passes_unknown_columns_through(spark, edge, output):
     assert "coordinate_list" not in record
 
 
+def exported_bytes(output):
+    return {
+        name: [(output / name / part).read_bytes() for part in published(output / name)]
+        for name in published(output)
+    }
+
+
+def test_large_drill_down_is_published_without_copying(spark, edge, output, settings, monkeypatch):
+    settings({"spark.sql.files.maxRecordsPerFile": "500"})
+    export = output / detail_file("202007", "cole", "Cole, C")
+    with monkeypatch.context() as patch:
+        patch.setattr("punctua.folder.Folder.write", lambda *_, **__: pytest.fail("copied"))
+        operator_detail(spark, edge, label="Cole, C", output=output)
+        assert len(published(export)) == 4 and len(exported_records(export)) == 1600
+        listed = operator_detail_files(spark, edge, labels=["Cole, C"], output=output)
+        assert rows_of(listed) == [("Cole, C", export.name, 1600, 1431, 42, 127)]
+
+    monthly_close(spark, edge, label="Cole, C", output=output)
+    assert export.is_file() and len(exported_records(export)) == 1600
+    assert len(exported_records(output / "_previous" / export.name / "0002")) == 1600
+
+
+def test_empty_drill_down_is_a_folder_with_the_header(spark, edge, output):
+    rows = operator_detail(spark, edge, label="Cole, C", month=MAY, output=output)
+    header = f"{','.join(rows.columns)}\n".encode()
+    assert exported_bytes(output) == {detail_file("202005", "cole", "Cole, C"): [header]}
+
+
 def test_every_label_gets_a_file_of_its_own(spark, tmp_path, output):
     surnames = {"Lee, A": "lee", "lee, a": "lee", "Lee, A ": "lee", "": ""}
     surnames["é/../" + "x" * 99] = "x" * 20
@@ -191,12 +219,12 @@ def test_every_label_gets_a_file_of_its_own(spark, tmp_path, output):
         (label, names[label], *((3, 2, 0, 1) if label == "Lee, A" else (1, 1, 0, 0)))
         for label in sorted(names)
     ]
-    before = {name: (output / name).read_bytes() for name in published(output)}
+    before = exported_bytes(output)
     assert set(before) == set(names.values())
 
     operator_detail(spark, source, label="lee, a", output=output)
     assert rows_of(operator_detail_files(spark, source, labels=[""], output=output)) == listed[:1]
-    assert {name: (output / name).read_bytes() for name in published(output)} == before
+    assert exported_bytes(output) == before
     assert set(published(output / "_previous")) == {names[""], names["lee, a"]}
 
 
