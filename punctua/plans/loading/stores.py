@@ -138,7 +138,7 @@ def latest_version_upsert(
         table.append(latest_facts(facts.where(batch.holds())), condense=latest_facts)
     if not compact:
         return latest_facts(table.read())
-    table.overwrite(latest_facts(table.read()))
+    table.overwrite(latest_facts(table.read()).repartitionByRange("adherence_key"))
     return table.read()
 
 

@@ -11,9 +11,7 @@ For other tools, ``_live_paths.txt`` names the Parquet folders of a whole versio
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Callable, Collection
-from itertools import count
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -25,15 +23,12 @@ from pyspark.sql.types import StructType
 from punctua.folder import Folder
 from punctua.scratch import new_folder
 
-# This many pieces of one tier are rewritten as one of the next, so that over its life a row is
-# written a few times and not once for every so many batches.
+# A partition of this many pieces is rewritten as one by the next append.
 MAX_PIECES = 16
 LIVE_PATHS = "_live_paths.txt"
 
 _VERSIONS = "_versions"
 _PARTITION = "table_partition"
-# The tier of a table written whole, which tidying later appends never reaches.
-_WHOLE = 99
 
 
 class Batch(NamedTuple):
@@ -131,20 +126,14 @@ class StoredTable:
     ) -> None:
         """Add rows, unless their batches were applied before, and tidy fragmented partitions.
 
-        ``condense`` is applied to the rows that a tidying rewrites.
+        Tidying reads such a partition whole, applies ``condense`` and writes it back in key ranges.
         """
-        crowded: list[str] = []
-        for tier in count():
-            peers = [[p for p in held if _tier(p) == tier] for held in self.partitions.values()]
-            full = [piece for pieces in peers if len(pieces) >= MAX_PIECES for piece in pieces]
-            if not full:
-                break
-            crowded += full
+        crowded = [name for name, pieces in self.partitions.items() if len(pieces) >= MAX_PIECES]
         if crowded:
-            rows = condense(self._read_pieces(crowded).unionByName(rows))
+            rows = condense(self.read(crowded).unionByName(rows))
             sort_by = self._state.get("sort_by")
             rows = rows.repartitionByRange(sort_by) if sort_by else rows
-        self._change(crowded, rows, batches, tier)
+        self.replace(crowded, rows, *batches)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, *batches: Batch) -> None:
         """Empty some partitions and add ``rows`` in one step, unless the batches were applied."""
@@ -152,7 +141,7 @@ class StoredTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows``, with whatever columns they have, the whole table in one step."""
-        self._change(self._pieces(), rows, (), _WHOLE, schema=rows.schema.jsonValue())
+        self._change(self._pieces(), rows, (), schema=rows.schema.jsonValue())
 
     def merge(
         self,
@@ -173,12 +162,11 @@ class StoredTable:
         dropped: Collection[str],
         rows: DataFrame,
         batches: Collection[Batch],
-        tier: int = 0,
         **layout: object,
     ) -> None:
         if self.holds(*batches):
             return
-        data = f"data/{self.version + 1:08d}-tier{tier}-{uuid4().hex}"
+        data = f"data/{self.version + 1:08d}-{uuid4().hex}"
         placed = rows.withColumn(_PARTITION, self._partition())
         if sort_by := self._state.get("sort_by"):
             placed = placed.sortWithinPartitions(_PARTITION, sort_by)
@@ -213,11 +201,6 @@ class StoredTable:
         return F.coalesce(F.expr(self._state["partition_by"]).cast("string"), F.lit("none"))
 
 
-def _tier(piece: str) -> int:
-    named = re.search(r"-tier(\d+)-", piece)
-    return int(named.group(1)) if named else 0
-
-
 def _record(folder: Folder, state: dict) -> None:
     draft = f"{_VERSIONS}/_{uuid4().hex}"
     folder.write(draft, json.dumps(state))
