@@ -9,6 +9,7 @@ from punctua.llm.columns import in_fold, whole_text
 from punctua.llm.embedding_dedup import embedding_groups
 from punctua.llm.jaccard import jaccard_groups
 from punctua.llm.language_id import fit_language_model, with_language
+from punctua.llm.line_dedup import with_kept_lines
 from punctua.llm.lm_scoring import score_documents
 from punctua.llm.mixing import cyclic_weights, mixture_counts
 from punctua.llm.packing import with_sequences
@@ -31,6 +32,28 @@ SITE_RULES = [
     ("block", "com", "/de/"),
 ]
 
+# The result of ``deduplicated_lines``, in DuckDB's dialect.
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, unnest(parts) AS line, generate_subscripts(parts, 1) AS place
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+), keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM lines
+), widespread AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed WHERE length(line_key) >= 20
+    GROUP BY line_key HAVING count(DISTINCT doc_id) >= 3
+), judged AS (
+    SELECT *, coalesce(doc_id < keeper, false) AS dropped
+    FROM keyed LEFT JOIN widespread USING (line_key)
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+       sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), ''))
+           AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table that a folder holds as ``<name>.parquet``."""
@@ -122,3 +145,11 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return with_url_verdicts(read_table(spark, folder, "pages"), rules).select(
         "page_id", "host", "path", "rule", "verdict", "pattern"
     )
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the shared lines that every document loses, with a digest of the text that is left."""
+    digest = F.sha2(F.coalesce("kept_text", F.lit("")), 256).alias("kept_sha256")
+    return with_kept_lines(read_table(spark, folder, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", digest
+    )
