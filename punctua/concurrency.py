@@ -4,19 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *tasks: Callable[[], object]) -> list:
-    """Run the tasks at once and return their results in order.
+def together(spark: SparkSession, *tasks: Callable[[], object], at_once: int = 32) -> list:
+    """Run the tasks side by side and return their results in order.
 
     One task's small stages then fill the executors that another leaves idle. Each keeps the
-    caller's job group and scheduler pool. If some fail, the first error is raised once all ended.
+    caller's job group, scheduler pool and working tables. If some fail, the first error is raised
+    once all ended.
     """
     if len(tasks) < 2:
         return [task() for task in tasks]
-    with ThreadPoolExecutor(len(tasks)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+    inheriting = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(min(len(tasks), at_once)) as threads:
+        running = [threads.submit(copy_context().run, inheriting(task)) for task in tasks]
     return [task.result() for task in running]

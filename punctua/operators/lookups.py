@@ -28,10 +28,14 @@ MAX_BROADCAST_BYTES = 8 << 20
 _JOIN_TYPE = {Unmatched.KEEP: "left", Unmatched.DROP: "inner"}
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table's stored size is known and within ``MAX_BROADCAST_BYTES``."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(dimension: DataFrame) -> DataFrame:
-    """Mark a table for broadcast if its stored size is known and within ``MAX_BROADCAST_BYTES``."""
-    size = dimension._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(dimension) if size <= MAX_BROADCAST_BYTES else dimension
+    """Mark a table for broadcast if it ``is_small``."""
+    return F.broadcast(dimension) if is_small(dimension) else dimension
 
 
 def join_null_safe(

@@ -53,20 +53,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     which it does not do while an aggregation sits between a shuffle and the join.
     """
     working = _working_folder.get()
-    return _write(rows, f"{working}/{uuid4().hex}" if working else new_folder(rows.sparkSession))
+    return _write(rows, f"{working}/{uuid4().hex}") if working else keep(rows)
+
+
+def keep(rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` so that they outlast any block of ``working_tables``."""
+    return _write(rows, new_folder(rows.sparkSession))
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove at the end whatever this thread materializes in the block.
-
-    Yields a function that materializes a result so that it outlasts the block.
-    """
+    """Remove at the end whatever is materialized in the block. Yields ``keep``, for its result."""
     folder = Folder(spark, shared_folder(spark))
     with folder.drafts() as drafts:
         outer = _working_folder.set(folder.path(drafts))
         try:
-            yield lambda rows: _write(rows, new_folder(spark))
+            yield keep
         finally:
             _working_folder.reset(outer)
 

@@ -11,6 +11,8 @@ from pyspark.sql.streaming import DataStreamReader
 from punctua.concurrency import together
 from punctua.folder import Folder
 from punctua.periods import Period
+from punctua.scratch import materialize
+from punctua.sinks.fact_tables import read_facts
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources import schemas
 from punctua.sources.pushdown import few_keys, is_among
@@ -49,6 +51,13 @@ class Warehouse:
             return CatalogWarehouse(spark, source.removeprefix(CATALOG_PREFIX), names)
         return FolderWarehouse(spark, source, names)
 
+    @staticmethod
+    def holding(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Warehouse:
+        """A warehouse of some tables that are in standard form already, by their default names."""
+        warehouse = Warehouse(spark, lambda table: tables[table.name])
+        warehouse._opened.update(tables)
+        return warehouse
+
     def replacing(self, table: Table, rows: DataFrame) -> Warehouse:
         """This warehouse with other rows for one table, such as an extract or corrected facts."""
         return Warehouse(self.spark, lambda wanted: rows if wanted is table else self.table(wanted))
@@ -63,6 +72,10 @@ class Warehouse:
             self._opened[table.name] = conform(self._read(table), table)
         return self._opened[table.name]
 
+    def pinned(self, table: Table) -> DataFrame:
+        """A dimension as it stands now, which no later load changes."""
+        return materialize(self.table(table))
+
     def refresh(self) -> None:
         """Forget the opened tables, so that they are next read as they then stand."""
         self._opened.clear()
@@ -132,12 +145,33 @@ class FolderWarehouse(Warehouse):
     ) -> None:
         super().__init__(spark, self._read_files, names)
         self._location = location
+        self._stored: dict[str, StoredTable] = {}
 
-    def _read_files(self, table: Table) -> DataFrame:
+    def pinned(self, table: Table) -> DataFrame:
+        """A dimension as it stands now. Opening it has fixed its files, so it needs no copy."""
+        return self.table(table)
+
+    def refresh(self) -> None:
+        """Forget the opened tables, so that they are next read as they then stand."""
+        super().refresh()
+        self._stored.clear()
+
+    def _stored_table(self, table: Table) -> StoredTable | None:
         name = self.name_of(table)
-        if name.startswith(STORED_PREFIX):
-            return StoredTable(self.spark, name.removeprefix(STORED_PREFIX)).read()
-        return self.spark.read.parquet(f"{self._location}/{name}.parquet")
+        if name.startswith(STORED_PREFIX) and name not in self._stored:
+            self._stored[name] = StoredTable(self.spark, name.removeprefix(STORED_PREFIX))
+        return self._stored.get(name)
+
+    def _read_files(self, table: Table) -> DataFrame:
+        if stored := self._stored_table(table):
+            return read_facts(stored) if table is schemas.FACTS else stored.read()
+        return self.spark.read.parquet(f"{self._location}/{self.name_of(table)}.parquet")
+
+    def _facts_of_days(self, date_keys: Collection[int]) -> DataFrame:
+        if stored := self._stored_table(schemas.FACTS):
+            days = conform(read_facts(stored, date_keys), schemas.FACTS)
+            return days.where(is_among("date_key", date_keys))
+        return super()._facts_of_days(date_keys)
 
     def _read_stream(self, reader: DataStreamReader, table: Table) -> DataFrame:
         folder, name = Folder(self.spark, self._location), f"{self.name_of(table)}.parquet"

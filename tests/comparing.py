@@ -90,6 +90,12 @@ def published(folder: Path) -> list[str]:
     return sorted(path.name for path in folder.iterdir() if path.name[0] not in "._")
 
 
+def files_below(folder: Path) -> dict[str, bytes]:
+    """The content of every file in a folder and its subfolders, by relative path."""
+    files = (path for path in folder.rglob("*") if path.is_file())
+    return {str(path.relative_to(folder)): path.read_bytes() for path in files}
+
+
 def plan_of(result: DataFrame) -> str:
     """The text of ``explain("formatted")``."""
     execution = result._jdf.queryExecution()

@@ -35,6 +35,22 @@ stop_before_naming = partial(_stop_at_naming, named=False)
 stop_after_naming = partial(_stop_at_naming, named=True)
 
 
+@contextmanager
+def killed_after_renames(count: int) -> Iterator[None]:
+    """Expect a block to end as a killed process does: after so many renames, none succeeds."""
+    rename, allowed = Folder.rename, iter(range(count))
+
+    def failing(*arguments, **options) -> None:
+        if next(allowed, None) is None:
+            raise RuntimeError("killed for the test")
+        rename(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "rename", failing)
+        with pytest.raises(RuntimeError, match="killed for the test"):
+            yield
+
+
 def version_file(table: str, version: int) -> str:
     """The ending of the file that makes a stored table's change take effect."""
     return f"{table}/_versions/{version:012d}.json"
