@@ -23,6 +23,11 @@ class Folder:
         self._files = self._path_class(self.location).getFileSystem(settings)
         self._is_local = self._files.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The folder's location in full, with its scheme."""
+        return self._files.makeQualified(self._path_class(self.location)).toUri().toASCIIString()
+
     def path(self, name: str) -> str:
         """An entry's full path."""
         return f"{self.location}/{name}"
@@ -50,15 +55,14 @@ class Folder:
         with closing(self._files.open(self._entry(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def write(self, name: str, text: str, followed_by: Iterable[str] = (), skip: int = 0) -> None:
-        """Make a new file of ``text`` and then other files, each less its first ``skip`` bytes."""
+    def write(self, name: str, text: str, followed_by: Iterable[str] = ()) -> None:
+        """Make a new file of ``text`` and then the content of other files."""
         # Locally a checksum would be a second file, which cannot be renamed in the same step.
         files = self._files.getRawFileSystem() if self._is_local else self._files
         with closing(files.create(self._entry(name), False)) as target:
             target.write(text.encode())
             for other in followed_by:
                 with closing(files.open(self._entry(other))) as stream:
-                    self._io.skipFully(stream, skip)
                     self._io.copyBytes(stream, target, _COPY_BUFFER_BYTES, False)
 
     def rename(self, name: str, new_name: str, replace: bool = False) -> None:

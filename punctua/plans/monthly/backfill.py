@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from punctua import defaults
-from punctua.folder import Folder
 from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import route_layout
 from punctua.plans.monthly.routes import route_key_months, route_table
 from punctua.rules import Dialect, Unmatched
-from punctua.scratch import checkpoint, new_folder
+from punctua.scratch import checkpoint
 from punctua.sinks.csv_files import read_reports, write_reports
+from punctua.sinks.publishing import open_output
 from punctua.sources.warehouse import Source, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ def monthly_backfill(
     months = first_month.through(last_month).months()
     if not months:
         raise ValueError(f"{first_month.stamp} is after {last_month.stamp}")
-    folder = Folder(spark, output or new_folder(spark))
+    folder = open_output(spark, output)
     layout = route_layout()
 
     pending = [month for month in months if not folder.exists(layout.file_name(month))]

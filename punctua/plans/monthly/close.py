@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +18,19 @@ from punctua.operators.departures import to_departures
 from punctua.operators.lookups import OPERATOR, with_operators
 from punctua.periods import Month
 from punctua.plans.monthly.layouts import CLUB_LAYOUT, ROUTE_COLUMNS, route_layout
-from punctua.plans.monthly.operators import club_table, detail_table, write_detail
+from punctua.plans.monthly.operators import club_table, detail_table, title_for
 from punctua.plans.monthly.routes import route_table
 from punctua.plans.quality.coverage import Coverage, measure_coverage
 from punctua.rules import BOARD_EDITION, MATCHED_EDITION, STANDARD_EDITION, Edition
-from punctua.scratch import checkpoint, materialize, new_folder
-from punctua.sinks.csv_files import Layout, read_exports, read_reports, write_reports
+from punctua.scratch import checkpoint, materialize, new_folder, working_tables
+from punctua.sinks.csv_files import (
+    Layout,
+    read_exports,
+    read_reports,
+    write_export_file,
+    write_reports,
+)
+from punctua.sinks.publishing import open_output
 from punctua.sources.schemas import FACTS, STAR
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -40,7 +47,7 @@ class Filed:
 
 @dataclass(frozen=True)
 class ClosedMonth:
-    """What a run found and filed. ``detail`` is ``None`` if no drill-down was asked for."""
+    """What a run found and filed. ``detail``, if asked for, has its records as read back."""
 
     month: Month
     edition: Edition
@@ -77,9 +84,8 @@ class ClosedMonth:
             _entries(self.routes.rows.where("is_total"), "routes", 0, F.col("departures")),
         ]
         if self.detail is not None:
-            detail = read_exports(spark, [self.detail.path], self.detail.rows.columns)
             reports.append("detail")
-            entries.append(_entries(detail, "detail", 1, F.lit(1)))
+            entries.append(_entries(self.detail.rows, "detail", 1, F.lit(1)))
 
         every_report = reduce(DataFrame.unionByName, entries).unionByName(
             literal_rows(spark, "report", reports), allowMissingColumns=True
@@ -123,15 +129,25 @@ def _log_coverage(coverage: Coverage) -> None:
         logger.warning("reporting an incomplete month; no facts on %s", missing)
 
 
-def fetch_month(warehouse: Warehouse, month: Month) -> Warehouse:
-    """The warehouse with a copy of the facts that a month and the one before have right now.
+def fetch_month(warehouse: Warehouse, month: Month, *, drill_down: bool = True) -> Warehouse:
+    """The star as it stands right now, with a copy of just the facts that a run needs.
 
-    Whatever is loaded afterwards reaches no report made from the copy, so they all agree. A missing
-    column in any of the five tables stops the run here, before anything is written.
+    The coverage, the club and the routes use the month's five required columns. A run with a
+    ``drill_down`` is one whose figures get looked into, so it takes whole rows, and those of the
+    month before too. Whatever is loaded afterwards, into the facts or a dimension, reaches no
+    report made from the result, so they all agree. A missing column in any of the five tables stops
+    the run here, before anything is written.
     """
     warehouse.refresh()
     warehouse.check(*STAR)
-    return warehouse.replacing(FACTS, materialize(warehouse.facts(month.with_prior())))
+    if drill_down:
+        facts = warehouse.facts(month.with_prior())
+    else:
+        facts = warehouse.facts(month).select(*FACTS.required)
+    fetches = {table.name: partial(warehouse.pinned, table) for table in STAR}
+    fetches[FACTS.name] = partial(materialize, facts)
+    fetched = dict(zip(fetches, together(warehouse.spark, *fetches.values())))
+    return Warehouse.holding(warehouse.spark, fetched)
 
 
 def report_month(
@@ -175,7 +191,8 @@ def report_month(
         if label is None:
             return None
         rows = detail_table(departures, warehouse, [label])
-        return Filed(rows, write_detail(rows, month, label, output))
+        path = write_export_file(rows, month, title_for(spark, label), output)
+        return Filed(read_exports(spark, [path], rows.columns), path)
 
     filed = together(spark, file_club, file_routes, file_detail)
     logger.info("filed %s in %s", month.stamp, output)
@@ -189,9 +206,12 @@ def close_month(
     edition: Edition = STANDARD_EDITION,
     label: str | None = None,
 ) -> ClosedMonth:
-    """Fetch the facts once, and report the edition's month from that copy."""
+    """Fetch the facts once, report the edition's month from that copy, and remove the copy."""
     month = Month.before(run_date, edition.months_back)
-    return report_month(fetch_month(warehouse, month), month, output, edition, label)
+    folder = open_output(warehouse.spark, output)
+    with working_tables(warehouse.spark):
+        fetched = fetch_month(warehouse, month, drill_down=label is not None)
+        return report_month(fetched, month, folder.location, edition, label)
 
 
 def monthly_close(

@@ -23,15 +23,19 @@ from punctua.operators.lookups import (
     with_operators,
 )
 from punctua.operators.ordering import with_running_totals
+from punctua.operators.versions import upsert
 from punctua.periods import Month, Period
 from punctua.plans.monthly.layouts import CLUB_LAYOUT, DETAIL_TITLE, OPERATORS_LAYOUT
 from punctua.rules import STANDARD_CLUB, ClubRule, Dialect, Unmatched
-from punctua.scratch import checkpoint, new_folder
-from punctua.sinks.csv_files import EXPORT_NAME, read_exports, write_named_exports, write_reports
+from punctua.scratch import checkpoint, keep, new_folder
+from punctua.sinks.csv_files import EXPORT_NAME, write_export, write_named_exports, write_reports
+from punctua.sinks.publishing import open_output, publish_table
 from punctua.sources.pushdown import few_keys, is_among
 from punctua.sources.schemas import FACTS, OPERATOR_TABLES
 from punctua.sources.warehouse import Source, Warehouse
 
+EXPORT_LISTS = "_exports"
+
 
 def operator_months(warehouse: Warehouse, period: Period | None = None) -> DataFrame:
     """Class counts for each ``month_stamp`` and operator."""
@@ -79,8 +83,8 @@ def detail_table(
     return dated.withColumns(class_indicators())
 
 
-def detail_file_name(month: Month, label: Column) -> Column:
-    """A drill-down's file name, which is safe on any file system and differs for every label.
+def detail_title(label: Column) -> Column:
+    """A drill-down's name after its month: safe on any file system, and different for every label.
 
     The label's first ASCII letters let a person find the file. A digest of the whole label tells
     apart those that differ only in case, spacing, accents or first name.
@@ -89,18 +93,12 @@ def detail_file_name(month: Month, label: Column) -> Column:
     # ``lower`` would first spend a second on building Unicode's case tables.
     surname = F.translate(letters, ascii_uppercase, ascii_lowercase)
     digest = F.substring(F.sha2(label, 256), 1, 24)
-    return F.concat(F.lit(f"{month}_{DETAIL_TITLE}_"), surname, F.lit("_"), digest, F.lit(".csv"))
+    return F.concat(F.lit(f"{DETAIL_TITLE}_"), surname, F.lit("_"), digest, F.lit(".csv"))
 
 
-def write_detail(
-    rows: DataFrame, month: Month, label: str, output: str | None, *, as_folder: bool = False
-) -> str:
-    """File one label's drill-down, even an empty one, as a file or a folder; return its path."""
-    one_row = rows.sparkSession.sql("VALUES (1)")
-    (name,) = one_row.select(detail_file_name(month, F.lit(label))).head()
-    named = rows.withColumn(EXPORT_NAME, F.lit(name))
-    (path,) = write_named_exports(named, output, [name], as_folders=as_folder)
-    return path
+def title_for(spark: SparkSession, label: str) -> str:
+    """The ``detail_title`` of one label."""
+    return spark.sql("VALUES (1)").select(detail_title(F.lit(label))).head()[0]
 
 
 def operator_report(
@@ -156,9 +154,9 @@ def operator_detail(
     columns are exported, including those that the library does not know. The export is a folder of
     CSV files, each with a header. It is named for the label, so it displaces no other operator's.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse, folder = Warehouse.open(spark, source), open_output(spark, output)
     rows = checkpoint(detail_table(departures(warehouse, month), warehouse, [label]))
-    write_detail(rows, month, label, output, as_folder=True)
+    write_export(rows.hint("rebalance"), month, title_for(spark, label), folder.location)
     return rows
 
 
@@ -173,22 +171,27 @@ def operator_detail_files(
     """File every operator's drill-down for a month under a name of their own, and list the files.
 
     Without ``labels``, every label with departures gets a folder: the one that ``operator_detail``
-    writes for it. The counts are read back from the files.
+    writes for it. The counts are read back from the files. The list is also kept as the table
+    ``_exports/<month>``, where it is merged with those of earlier runs.
     """
-    warehouse = Warehouse.open(spark, source)
+    warehouse, folder = Warehouse.open(spark, source), open_output(spark, output)
     rows = detail_table(departures(warehouse, month), warehouse, labels)
-    name = detail_file_name(month, F.col("user_report_label")).alias(EXPORT_NAME)
-    paths = write_named_exports(rows.select("*", name), output, as_folders=True)
-    counts = (
-        read_exports(spark, paths, rows.columns)
-        .groupBy(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)).alias(EXPORT_NAME))
-        .agg(
-            F.count("*").alias("departures"),
-            *[F.count_if(F.col(flag) == "1").alias(flag) for flag in CLASSES],
-        )
+    name = F.concat(F.lit(f"{month}_"), detail_title(F.col("user_report_label"))).alias(EXPORT_NAME)
+    counts = write_named_exports(
+        rows.select("*", name),
+        folder.location,
+        F.count("*").alias("departures"),
+        *[F.count_if(F.col(flag) == "1").alias(flag) for flag in CLASSES],
     )
     owners = warehouse.users.select("user_report_label", name).distinct()
-    return owners.join(counts, EXPORT_NAME).select("user_report_label", *counts.columns)
+    filed = keep(owners.join(counts, EXPORT_NAME).select("user_report_label", *counts.columns))
+
+    lists = open_output(spark, folder.path(EXPORT_LISTS))
+    listed = filed
+    if lists.exists(month.stamp):
+        listed = upsert(spark.read.parquet(lists.path(month.stamp)), filed, [EXPORT_NAME])
+    publish_table(listed, lists.location, month.stamp)
+    return filed
 
 
 def operator_csv_dialects(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +16,8 @@ from punctua.folder import Folder
 from punctua.functions.csv_text import NULL_TEXT, csv_header, csv_record
 from punctua.periods import Month
 from punctua.rules import Dialect
-from punctua.scratch import new_folder
-from punctua.sinks.publishing import publish, publish_file
+from punctua.scratch import keep
+from punctua.sinks.publishing import open_output, publish, publish_each, publish_file
 
 # The column that says in which file a row of ``write_named_exports`` goes.
 EXPORT_NAME = "export_name"
@@ -34,7 +34,7 @@ _MINIMAL_WRITER = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _READER = {"escape": '"', "multiLine": True, "lineSep": "\n"}
-_EMPTY_PART = "part-00000-empty.c000.csv"
+_ONE_FILE = {"maxRecordsPerFile": 0, "compression": "none"}
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,10 @@ def _part_order(name: str) -> tuple[int, int]:
     return int(task), int(piece)
 
 
-def _assemble(folder: Folder, parts: str, header: str, headed: bool = False) -> str:
-    """Make one file of a folder of parts, which if ``headed`` each have the header already."""
+def _assemble(folder: Folder, parts: str, header: str) -> str:
+    """Make one file of a header and a folder of parts."""
     names = [f"{parts}/{name}" for name in sorted(folder.children(parts), key=_part_order)]
-    if headed and len(names) == 1:
-        return names[0]
-    folder.write(f"{parts}.whole", header, names, skip=len(header.encode()) if headed else 0)
+    folder.write(f"{parts}.whole", header, names)
     return f"{parts}.whole"
 
 
@@ -73,8 +71,7 @@ def write_reports(
     Executors sort and encode ranges of the rows in parallel, and the parts are then joined in a
     stream. A month without rows gets its header alone.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, output or new_folder(spark))
+    folder = open_output(rows.sparkSession, output)
     header = csv_header(layout.headings.values(), dialect) + "\n"
     record = csv_record([rows.schema[name] for name in layout.headings], dialect)
     in_order = rows.orderBy("month_stamp", *map(F.asc_nulls_last, layout.order))
@@ -127,42 +124,62 @@ def write_export(rows: DataFrame, month: Month, title: str, output: str | None)
 
     An export grows with the facts, so every task writes its own file, each with a header.
     """
-    spark = rows.sparkSession
-    folder = Folder(spark, output or new_folder(spark))
+    folder = open_output(rows.sparkSession, output)
     name = f"{month.stamp}_{title}"
     with folder.drafts() as drafts:
         _printable(rows).write.options(**_MINIMAL_WRITER).csv(folder.path(f"{drafts}/{name}"))
         return publish(folder, f"{drafts}/{name}", name)
 
 
-def write_named_exports(
-    rows: DataFrame, output: str | None, expected: Iterable[str] = (), *, as_folders: bool = False
-) -> list[str]:
-    """Write one minimally quoted CSV export for each ``export_name`` and return their paths.
+def _only_part(folder: Folder, parts: str) -> str:
+    (part,) = folder.children(parts)
+    return f"{parts}/{part}"
+
+
+def _copy_on_executors(spark: SparkSession, folder: Folder, name: str, new_name: str) -> None:
+    """Copy a file of lines that each end in a line feed, as all exports do."""
+    lines = spark.read.text(folder.path(name), lineSep="\n").select(
+        "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
+    )
+    in_order = lines.repartition(1).sortWithinPartitions("file_block_start", "place")
+    writer = in_order.select("value").write.options(**_ONE_FILE)
+    writer.text(folder.path(f"{new_name}.parts"), lineSep="\n")
+    folder.rename(_only_part(folder, f"{new_name}.parts"), new_name)
+
+
+def write_export_file(rows: DataFrame, month: Month, title: str, output: str | None) -> str:
+    """``write_export`` for a reader who needs a single file, which one rename replaces.
 
-    With ``as_folders`` an export of any size is the folder of headed parts that the executors
-    wrote, published by renaming it. Otherwise it is one file, for which several parts must be
-    joined in a single stream. An ``expected`` name without rows gets the header alone.
+    The rows are found in parallel and stream through one task into the file, as a file has one
+    writer. Neither they nor the issue that they replace pass through the driver.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, output or new_folder(spark))
-    header = csv_header(rows.drop(EXPORT_NAME).columns, Dialect.MINIMAL) + "\n"
-    prefix = f"{EXPORT_NAME}="
+    folder = open_output(spark, output)
     with folder.drafts() as drafts:
+        writer = _printable(rows).repartition(1).write.options(**_MINIMAL_WRITER, **_ONE_FILE)
+        writer.csv(folder.path(f"{drafts}/whole"))
+        draft, name = _only_part(folder, f"{drafts}/whole"), f"{month.stamp}_{title}"
+        return publish_file(folder, draft, name, partial(_copy_on_executors, spark))
+
+
+def write_named_exports(rows: DataFrame, output: str | None, *figures: Column) -> DataFrame:
+    """Write a folder like ``write_export``'s for each ``export_name``, and return their list.
+
+    A name may hold ASCII letters, digits, ``_``, ``-`` and ``.``. The list is a table with a row
+    for each, whose ``figures`` are aggregates over the records as read back. It is drawn up before
+    anything is published, and tells the executors what to rename.
+    """
+    spark = rows.sparkSession
+    folder = open_output(spark, output)
+    with folder.drafts() as drafts:
+        parts = f"{drafts}/parts"
         writer = _printable(rows).hint("rebalance", EXPORT_NAME).write.partitionBy(EXPORT_NAME)
-        writer.options(**_MINIMAL_WRITER).csv(folder.path(f"{drafts}/parts"))
-        written = [child.removeprefix(prefix) for child in folder.children(f"{drafts}/parts")]
-        paths = []
-        for name in sorted({*written, *expected}):
-            parts = f"{drafts}/parts/{prefix}{name}"
-            if not folder.exists(parts):
-                folder.write(f"{parts}/{_EMPTY_PART}", header)
-            if as_folders:
-                paths.append(publish(folder, parts, name))
-            else:
-                draft = _assemble(folder, parts, header, headed=True)
-                paths.append(publish_file(folder, draft, name))
-    return paths
+        writer.options(**_MINIMAL_WRITER).csv(folder.path(parts))
+        records = read_exports(spark, [folder.path(parts)], rows.columns)
+        exports = keep(records.groupBy(EXPORT_NAME).agg(*figures))
+        draft = F.concat(F.lit(f"{parts}/{EXPORT_NAME}="), EXPORT_NAME)
+        publish_each(folder, exports.select(draft, EXPORT_NAME).toDF("draft", "name"))
+    return exports
 
 
 def read_exports(spark: SparkSession, paths: Sequence[str], columns: Sequence[str]) -> DataFrame:

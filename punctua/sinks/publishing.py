@@ -2,39 +2,60 @@
 
 Output is finished under a hidden name and then renamed into place, so a run that stops leaves
 nothing half-written under a published name. What it replaces is kept under ``_previous``, where a
-restated figure can be traced.
+restated figure can be traced. An output folder is written by one process at a time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Callable, Sequence
+from functools import partial
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from punctua.folder import Folder
-from punctua.scratch import new_folder
+from punctua.scratch import materialize, new_folder, working_tables
+from punctua.sinks.swapping import REPLACING, next_issue, settle, swap, swap_in_task
 
-PREVIOUS = "_previous"
+logger = logging.getLogger(__name__)
 
+# Keeps one thread from taking another's swap for one that was cut short.
+_swapping = Lock()
 
-def _next_issue(folder: Folder, name: str) -> str:
-    issue = max(map(int, folder.children(f"{PREVIOUS}/{name}")), default=0) + 1
-    return f"{PREVIOUS}/{name}/{issue:04d}"
 
+def open_output(spark: SparkSession, output: str | None) -> Folder:
+    """The folder to publish in, once whatever a killed run had moved aside is back in place."""
+    folder = Folder(spark, output or new_folder(spark))
+    with _swapping:
+        for name in folder.children(REPLACING):
+            logger.warning("settling %s, which an earlier run was replacing", folder.path(name))
+            settle(folder, name)
+    return folder
+
+
+def _copy_in_driver(folder: Folder, name: str, new_name: str) -> None:
+    folder.write(new_name, "", [name])
 
-def publish_file(folder: Folder, draft: str, name: str) -> str:
+
+def publish_file(
+    folder: Folder,
+    draft: str,
+    name: str,
+    copy: Callable[[Folder, str, str], None] = _copy_in_driver,
+) -> str:
     """Give a finished file its public name and return its path.
 
-    An earlier issue is copied aside and then replaced in one rename, so wherever a run stops, the
-    name holds the old file or the new one. No rename replaces a folder, so an earlier issue that
-    is one makes way as in ``publish``.
+    An earlier issue is put aside by ``copy`` and then replaced in one rename, so wherever a run
+    stops, the name holds the old file or the new one. No rename replaces a folder, so an earlier
+    issue that is one makes way as in ``publish``.
     """
     reissued = folder.exists(name)
     if reissued and not folder.is_file(name):
         return publish(folder, draft, name)
     if reissued:
-        folder.write(f"{draft}.previous", "", [name])
-        folder.rename(f"{draft}.previous", _next_issue(folder, name))
+        copy(folder, name, f"{draft}.previous")
+        folder.rename(f"{draft}.previous", next_issue(folder, name))
     folder.rename(draft, name, replace=reissued)
     return folder.path(name)
 
@@ -42,25 +63,31 @@ def publish_file(folder: Folder, draft: str, name: str) -> str:
 def publish(folder: Folder, draft: str, name: str) -> str:
     """Give a finished file or folder its public name without copying, and return its path.
 
-    An earlier issue is moved aside first, and moved back if the draft cannot take its place.
+    If the process is killed while the name is vacant, ``open_output`` restores the earlier issue.
     """
-    aside = _next_issue(folder, name) if folder.exists(name) else None
-    try:
-        if aside:
-            folder.rename(name, aside)
-        folder.rename(draft, name)
-    finally:
-        if aside and not folder.exists(name):
-            folder.rename(aside, name)
+    with _swapping:
+        swap(folder, draft, name)
     return folder.path(name)
 
 
+def publish_each(folder: Folder, moves: DataFrame) -> None:
+    """Publish every ``draft`` of a table under its ``name``, which no other row may have.
+
+    The executors do the renaming. Only on storage that their Python cannot reach does it fall to
+    the driver, which then takes the rows a partition at a time.
+    """
+    with working_tables(moves.sparkSession):
+        left = materialize(moves.mapInArrow(partial(swap_in_task, uri=folder.uri), moves.schema))
+        for move in left.toLocalIterator():
+            publish(folder, move["draft"], move["name"])
+
+
 def publish_table(
     rows: DataFrame, output: str | None, name: str, partition_by: Sequence[str] = ()
 ) -> DataFrame:
     """Write ``rows`` as the Parquet table ``<output>/<name>`` and return them as read back."""
     spark = rows.sparkSession
-    folder = Folder(spark, output or new_folder(spark))
+    folder = open_output(spark, output)
     with folder.drafts() as drafts:
         rows.write.partitionBy(*partition_by).parquet(folder.path(f"{drafts}/{name}"))
         path = publish(folder, f"{drafts}/{name}", name)

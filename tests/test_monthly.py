@@ -226,6 +226,7 @@ def test_every_label_gets_a_file_of_its_own(spark, tmp_path, output):
     assert rows_of(operator_detail_files(spark, source, labels=[""], output=output)) == listed[:1]
     assert exported_bytes(output) == before
     assert set(published(output / "_previous")) == {names[""], names["lee, a"]}
+    assert rows_of(spark.read.parquet(str(output / "_exports" / "202007"))) == listed
 
 
 def test_system_figures_pool_counts_with_and_without_unknown_routes(spark, edge):
