@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua import defaults
 from punctua.concurrency import together
 from punctua.functions.punctuality import VARIANCE
+from punctua.operators.lookups import broadcast_if_small, is_small
 from punctua.operators.versions import keep_greatest
 from punctua.periods import Month
 from punctua.plans.monthly.operators import compare_operators
 from punctua.rules import STANDARD_CLUB, ClubRule
-from punctua.scratch import materialize, new_folder
-from punctua.sinks.publishing import publish_table
+from punctua.scratch import materialize, working_tables
+from punctua.sinks.fact_tables import by_service_day
+from punctua.sinks.publishing import open_output, publish_table
 from punctua.sources.schemas import CORRECTIONS, READING
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -47,7 +47,7 @@ def with_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
         for name in ("correction_key", *CORRECTED_COLUMNS)
     }
     return (
-        facts.join(changes, "adherence_key", "left")
+        facts.join(broadcast_if_small(changes), "adherence_key", "left")
         .withColumns({**new_values, "change_type": F.col("change.change_type")})
         .drop("change")
     )
@@ -89,19 +89,24 @@ def corrections_merge(
 
     Writes ``corrected_facts``, with every column of the facts, and ``quarantined_corrections``.
     The source is left as it is. The result is each corrected reading and its correction.
+
+    A small feed is sent to the facts, which keep their layout. A large one scatters them by event,
+    so they are brought together by service day again, for the reports that read a month.
     """
     warehouse = Warehouse.open(spark, source)
     facts, corrections = warehouse.facts(), warehouse.table(CORRECTIONS)
-    output = output or new_folder(spark)
+    output = open_output(spark, output).location
 
-    def write(name: str, build: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        return publish_table(build(facts, corrections), output, name)
+    def write_facts() -> DataFrame:
+        rows = apply_corrections(facts, corrections)
+        laid_out = rows if is_small(corrections) else by_service_day(rows)
+        return publish_table(laid_out, output, "corrected_facts")
 
-    corrected, _ = together(
-        spark,
-        lambda: write("corrected_facts", apply_corrections),
-        lambda: write("quarantined_corrections", rejected_corrections),
-    )
+    def write_quarantine() -> None:
+        publish_table(rejected_corrections(facts, corrections), output, "quarantined_corrections")
+
+    with working_tables(spark):
+        corrected, _ = together(spark, write_facts, write_quarantine)
     return corrected.select(*READING, "correction_key")
 
 

@@ -21,10 +21,9 @@ from punctua.plans.loading.corrections import (
 )
 from punctua.plans.loading.export_lines import parse_export_lines, split_lines
 from punctua.rules import Unmatched
-from punctua.scratch import checkpoint, materialize, new_folder
-from punctua.sinks.partitioning import WHOLE_TABLE
-from punctua.sinks.publishing import publish_table
-from punctua.sinks.stored_table import StoredTable
+from punctua.scratch import checkpoint, materialize, working_tables
+from punctua.sinks.fact_tables import store_facts
+from punctua.sinks.publishing import open_output, publish_table
 from punctua.sources.schemas import (
     CORRECTIONS,
     DATES,
@@ -79,23 +78,8 @@ def _ledger(received: DataFrame, events: DataFrame, warehouse: Warehouse) -> Dat
     return with_month_stamp(pool(dated, MONTH_NO, columns=days.drop("date_key").columns))
 
 
-def warehouse_refresh(
-    spark: SparkSession, source: Source, *, output: str | None = None
-) -> DataFrame:
-    """Bring facts, export lines and corrections together in one table, and account for every row.
-
-    Each event keeps its newest version; a line has no load time and never replaces a fact. Its last
-    correction then updates or deletes it. The stored table ``refreshed_facts`` is replaced in one
-    step, and only if the counts add up. What cannot be used goes to ``quarantined_lines`` and
-    ``quarantined_corrections``. The result has a row for each month, null for undated rows, in
-    which ``received`` is ``superseded`` plus ``deleted`` plus ``kept``.
-    """
-    warehouse = Warehouse.open(spark, source)
-    warehouse.check(FACTS, EXPORT_LINES, CORRECTIONS, DATES, PATTERNS)
+def _refresh(warehouse: Warehouse, output: str) -> DataFrame:
     facts, corrections = warehouse.facts(), warehouse.table(CORRECTIONS)
-    require_columns(facts, FACTS, "adherence_key", "loaded_at")
-    output = output or new_folder(spark)
-
     lines = materialize(parse_export_lines(warehouse.table(EXPORT_LINES)))
     readings, bad_lines = split_lines(lines)
     received = facts.withColumn("from_export", F.lit(False)).unionByName(
@@ -112,10 +96,9 @@ def warehouse_refresh(
         raise UnbalancedLoad(f"{arrived} rows were received and {traced} traced to an event")
 
     kept = events.where(~is_deleted()).drop("versions", "change_type")
-    table = StoredTable.like(kept, output, TABLE_NAME, WHOLE_TABLE)
     together(
-        spark,
-        lambda: table.overwrite(kept),
+        warehouse.spark,
+        lambda: store_facts(kept, warehouse.dates, output, TABLE_NAME),
         lambda: publish_table(bad_lines, output, "quarantined_lines"),
         lambda: publish_table(
             rejected_corrections(events, corrections), output, "quarantined_corrections"
@@ -123,3 +106,23 @@ def warehouse_refresh(
     )
     outcomes = ledger.drop("month_stamp", "received", "versions").columns
     return ledger.select("month_stamp", "received", superseded.alias("superseded"), *outcomes)
+
+
+def warehouse_refresh(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Bring facts, export lines and corrections together in one table, and account for every row.
+
+    Each event keeps its newest version; a line has no load time and never replaces a fact. Its last
+    correction then updates or deletes it. The stored table ``refreshed_facts`` is replaced in one
+    step, and only if the counts add up. What cannot be used goes to ``quarantined_lines`` and
+    ``quarantined_corrections``. The result has a row for each month, null for undated rows, in
+    which ``received`` is ``superseded`` plus ``deleted`` plus ``kept``.
+
+    The table has a partition for each service day, so a report on a month opens no other's files.
+    """
+    warehouse = Warehouse.open(spark, source)
+    warehouse.check(FACTS, EXPORT_LINES, CORRECTIONS, DATES, PATTERNS)
+    require_columns(warehouse.facts(), FACTS, "adherence_key", "loaded_at")
+    with working_tables(spark):
+        return _refresh(warehouse, open_output(spark, output).location)
