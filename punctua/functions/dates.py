@@ -7,7 +7,7 @@ around a daylight-saving change. The functions here do not.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,11 @@ def days_from(start: Column, end: Column) -> Column:
     return F.when(start < end, F.sequence(start, F.date_sub(end, 1))).otherwise(F.array())
 
 
+def calendar_day(day: date) -> Column:
+    """A date literal of any year."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def clock_time(moment: datetime) -> Column:
     """A wall-clock literal."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 from itertools import pairwise
@@ -13,19 +13,17 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.functions.dates import clock_time
 from punctua.functions.punctuality import share
-from punctua.operators.counts import count_classes, pool
-from punctua.operators.departures import dated_departures
-from punctua.operators.lookups import OPERATOR, with_operators
+from punctua.operators.counts import pool
+from punctua.operators.lookups import OPERATOR, broadcast_if_small, join_on_key, with_operators
 from punctua.operators.versions import latest_facts
 from punctua.periods import Month, Period
+from punctua.plans.loading.daily_store import DAILY_KEYS, DailyStore
 from punctua.rules import STANDARD_CLUB, ClubRule
-from punctua.scratch import checkpoint
-from punctua.sinks.partitioning import WHOLE_TABLE, by_month
-from punctua.sinks.stored_table import Batch, StoredTable
-from punctua.sources.schemas import READING
+from punctua.sinks.partitioning import WHOLE_TABLE
+from punctua.sinks.stored_table import StoredTable
+from punctua.sources.schemas import DATES, PATTERNS, READING, Table
 from punctua.sources.warehouse import Source, Warehouse
 
-DAILY_KEYS = ("calendar_date", "user_key", "route_key")
 _TICK = timedelta(microseconds=1)
 
 
@@ -54,11 +52,9 @@ class LoadWindow:
         begun = (loaded_at >= clock_time(self.start)) | F.lit(self.start == datetime.min)
         return begun & ((loaded_at < clock_time(self.end)) | F.lit(self.end == datetime.max))
 
-    def touches(self, day: Column) -> Column:
-        """Whether any moment of a day belongs to the batch."""
-        last = max(self.end, datetime.min + _TICK) - _TICK
-        first_day, last_day = (F.to_date(clock_time(moment)) for moment in (self.start, last))
-        return day.between(first_day, last_day)
+    def days(self) -> tuple[date, date]:
+        """The first and the last day of which any moment belongs to the batch."""
+        return self.start.date(), (max(self.end, datetime.min + _TICK) - _TICK).date()
 
 
 def windows_between(*cuts: datetime) -> tuple[LoadWindow, ...]:
@@ -70,34 +66,6 @@ def windows_between(*cuts: datetime) -> tuple[LoadWindow, ...]:
 DEFAULT_BATCHES = windows_between(*defaults.LOAD_CUTS)
 
 
-def update_daily_store(
-    warehouse: Warehouse, batches: Sequence[LoadWindow], output: str | None
-) -> StoredTable:
-    """Bring the table ``daily_counts`` up to date for every load day that the batches touch."""
-    load_day = F.to_date("loaded_at").alias("load_day")
-    deliveries = warehouse.facts().groupBy(load_day).count()
-    counts = count_classes(dated_departures(warehouse), *DAILY_KEYS, load_day)
-    table = StoredTable.like(counts, output, "daily_counts", by_month("calendar_date"))
-    for batch in batches:
-        sizes = deliveries.where(batch.touches(F.col("load_day"))).collect()
-        arrived = {day: Batch(str(day), fact_rows) for day, fact_rows in sizes}
-        grown = {day: delivery for day, delivery in arrived.items() if not table.holds(delivery)}
-        _recount(table, counts, grown)
-    return table
-
-
-def _recount(table: StoredTable, counts: DataFrame, grown: Mapping[date, Batch]) -> None:
-    """Replace the counts of some load days, and record their new sizes in the same step."""
-    if grown:
-        day = F.col("load_day")
-        recounted = day.between(min(grown), max(grown)) & day.isin(*grown)
-        table.merge(
-            checkpoint(counts.where(recounted)),
-            lambda stored, changes: stored.where(~recounted).unionByName(changes),
-            *grown.values(),
-        )
-
-
 def daily_store_merge(
     spark: SparkSession,
     source: Source,
@@ -107,14 +75,54 @@ def daily_store_merge(
 ) -> DataFrame:
     """Add load batches to the table ``daily_counts``, so that reports need not reread the facts.
 
-    The result has class counts by day, user key and route key. The table keeps them apart by
-    ``load_day``, and remembers how many facts each load day had. A batch stands for the whole load
-    days that it touches, and those that have grown are counted again. So a fact is picked up
-    however old its ``loaded_at`` is, batches may repeat, overlap or come in any order, and a
-    restart continues after the last complete one. Only the months that change are rewritten.
+    The result has class counts by day, user key and route key; the table keeps them apart by
+    ``load_day``. A batch stands for the whole load days that it touches, and those that have grown
+    are counted again. So a fact is picked up however old its ``loaded_at`` is, batches may repeat,
+    overlap or come in any order, and a restart continues after the last complete one.
+
+    Every run first compares the calendar and the patterns with those that the counts were made
+    under. A row that came late, changed or went makes it recount the load days that hold its key,
+    and no others. A run that finds nothing new writes nothing.
     """
-    store = update_daily_store(Warehouse.open(spark, source), batches, output)
-    return pool(store.read(), *DAILY_KEYS)
+    store = DailyStore(Warehouse.open(spark, source), output)
+    for batch in batches:
+        store.take_in(*batch.days())
+    return pool(store.counts.read(), *DAILY_KEYS)
+
+
+def waiting_facts(
+    spark: SparkSession,
+    source: Source,
+    *,
+    batches: Sequence[LoadWindow] = (LoadWindow(),),
+    output: str | None = None,
+) -> DataFrame:
+    """List the date and pattern keys whose facts wait in the daily store for a dimension row.
+
+    The store in ``output`` first takes in the batches, if any. There is a row for each
+    ``dimension`` and ``missing_key``, null included, with its facts, the measured ones among them
+    and the load days that hold them. They are counted as soon as the row is loaded.
+    """
+    warehouse = Warehouse.open(spark, source)
+    store = DailyStore(warehouse, output)
+    for batch in batches:
+        store.take_in(*batch.days())
+
+    def unmatched(table: Table, key: str) -> DataFrame:
+        by_day = pool(store.tallies.read(), key, "load_day", columns=["fact_rows", "departures"])
+        return (
+            join_on_key(by_day, broadcast_if_small(warehouse.table(table)), key, "anti")
+            .groupBy(F.lit(table.name).alias("dimension"), F.col(key).alias("missing_key"))
+            .agg(
+                F.sum("fact_rows").alias("fact_rows"),
+                F.sum("departures").alias("measured_rows"),
+                F.count("*").alias("load_days"),
+                F.min("load_day").alias("first_load_day"),
+                F.max("load_day").alias("last_load_day"),
+            )
+        )
+
+    return unmatched(DATES, "date_key").union(unmatched(PATTERNS, "pattern_key"))
 
 
 def latest_version_upsert(
@@ -128,17 +136,17 @@ def latest_version_upsert(
     """Upsert load batches into ``latest_facts``, and give the newest version of each event.
 
     A batch appends its own winners and reads nothing, so it costs the same for any table and any
-    keys. Versions from different batches are resolved on reading, and for good whenever pieces of
-    the table are tidied. ``compact`` does that for the whole table, leaving one row per event in
-    its files. The winner is chosen by its values, so batches may be replayed or come out of order.
+    keys. Versions from different batches are resolved on reading. ``compact`` resolves them for
+    good, leaving one row per event in the table's files. The winner is chosen by its values, so
+    batches may be replayed or come out of order.
     """
     facts = Warehouse.open(spark, source).facts().select(*READING, "loaded_at")
     table = StoredTable.like(facts, output, "latest_facts", WHOLE_TABLE, "adherence_key")
     for batch in batches:
-        table.append(latest_facts(facts.where(batch.holds())), condense=latest_facts)
+        table.append(latest_facts(facts.where(batch.holds())))
     if not compact:
         return latest_facts(table.read())
-    table.overwrite(latest_facts(table.read()).repartitionByRange("adherence_key"))
+    table.compact(latest_facts)
     return table.read()
 
 
@@ -152,15 +160,16 @@ def month_to_date_operators(
 ) -> DataFrame:
     """Report the running month from the daily store, and say who is on course for the club.
 
-    The store in ``output`` first counts again the load days that have gained facts; the report
-    then reads one month of it. ``projected_departures`` assumes that the rest of the month goes
-    like the days before ``run_date``.
+    The store in ``output`` first follows the dimensions and takes in what this month has gained,
+    reading no other month's facts. ``projected_departures`` assumes that the rest of the month
+    goes like the days before ``run_date``.
     """
     warehouse = Warehouse.open(spark, source)
     month = Month.containing(run_date - timedelta(days=1))
     elapsed = Period(month.start, run_date)
-    store = update_daily_store(warehouse, [LoadWindow()], output)
-    by_user = pool(store.read([month.stamp]).where(elapsed.holds()), "user_key")
+    store = DailyStore(warehouse, output)
+    store.take_in(date.min, date.max, month)
+    by_user = pool(store.counts.read([month.stamp]).where(elapsed.holds()), "user_key")
     projected = F.floor(F.col("departures") * month.days / elapsed.days)
     return pool(with_operators(by_user, warehouse.users), *OPERATOR).withColumns(
         {

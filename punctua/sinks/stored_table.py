@@ -23,8 +23,6 @@ from pyspark.sql.types import StructType
 from punctua.folder import Folder
 from punctua.scratch import new_folder
 
-# A partition of this many pieces is rewritten as one by the next append.
-MAX_PIECES = 16
 LIVE_PATHS = "_live_paths.txt"
 
 _VERSIONS = "_versions"
@@ -90,10 +88,13 @@ class StoredTable:
         """Each partition's name with the folders that hold its rows."""
         return self._state["partitions"]
 
+    def last_number(self, sender: str) -> int:
+        """The number of a sender's last batch that was applied, or -1."""
+        return self._state["batches"].get(sender, -1)
+
     def holds(self, *batches: Batch) -> bool:
         """Whether some batches were given and all have been applied already."""
-        last = self._state["batches"]
-        return bool(batches) and all(number <= last.get(sender, -1) for sender, number in batches)
+        return bool(batches) and all(number <= self.last_number(by) for by, number in batches)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the whole table or of some of its partitions."""
@@ -118,22 +119,18 @@ class StoredTable:
         """The existing partitions that ``rows`` belong in. An empty table need not look."""
         return self.partitions_of(rows) & set(self.partitions) if self.partitions else set()
 
-    def append(
-        self,
-        rows: DataFrame,
-        *batches: Batch,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-    ) -> None:
-        """Add rows, unless their batches were applied before, and tidy fragmented partitions.
+    def append(self, rows: DataFrame, *batches: Batch) -> None:
+        """Add rows, unless their batches were applied before. Nothing stored is read or moved."""
+        self.replace((), rows, *batches)
+
+    def compact(self, condense: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite each partition of several pieces as one, in key ranges, after ``condense``.
 
-        Tidying reads such a partition whole, applies ``condense`` and writes it back in key ranges.
+        This costs what those partitions weigh, so the table's owner chooses when.
         """
-        crowded = [name for name, pieces in self.partitions.items() if len(pieces) >= MAX_PIECES]
-        if crowded:
-            rows = condense(self.read(crowded).unionByName(rows))
-            sort_by = self._state.get("sort_by")
-            rows = rows.repartitionByRange(sort_by) if sort_by else rows
-        self.replace(crowded, rows, *batches)
+        if scattered := [name for name, pieces in self.partitions.items() if len(pieces) > 1]:
+            rows, sort_by = condense(self.read(scattered)), self._state.get("sort_by")
+            self.replace(scattered, rows.repartitionByRange(sort_by) if sort_by else rows)
 
     def replace(self, partitions: Collection[str], rows: DataFrame, *batches: Batch) -> None:
         """Empty some partitions and add ``rows`` in one step, unless the batches were applied."""

@@ -11,6 +11,8 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from punctua.operators.lookups import join_on_key
+
 MAX_LISTED_KEYS = 1000
 MAX_RANGES = 64
 
@@ -32,6 +34,14 @@ def is_among(column: str, keys: Collection[int | None]) -> str:
     return " OR ".join(tests)
 
 
+def holding_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows whose numeric key another table has too, null matching null."""
+    listed = few_keys(keys, key)
+    if listed is None:
+        return join_on_key(rows, keys.select(key), key, "semi")
+    return rows.where(is_among(key, listed))
+
+
 def is_near(rows: DataFrame, key: str) -> str:
     """A SQL condition of a few narrow ranges that hold every non-null integer key of ``rows``.
 

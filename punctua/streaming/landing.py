@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from punctua.concurrency import together
 from punctua.functions.dates import duration
 from punctua.functions.punctuality import VARIANCE
 from punctua.operators.lookups import join_null_safe
@@ -42,16 +43,20 @@ def stream_drop_resent(
     source: Source,
     *,
     pace: Pace = CATCH_UP,
+    compact: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Land the fact feed in the table ``readings``, each reading once however often it is sent.
 
     A row sent again with another value is a new reading. The table is its own record of what has
-    been seen, so copies may arrive any time apart.
+    been seen, so copies may arrive any time apart. Every batch adds a piece to it; ``compact``
+    first merges those that earlier runs left.
     """
     facts = Warehouse.open(spark, source).stream(FACTS, pace.max_files, "adherence_key")
     feed = facts.select(*READING)
     table = _event_table(feed, output, "readings")
+    if compact:
+        table.compact()
 
     def land(rows: DataFrame, batch: Batch) -> None:
         # The first batch meets no stored rows, so it is read only once and needs no copy.
@@ -87,12 +92,14 @@ def stream_correction_matches(
     days_before: int = 1,
     days_after: int = 30,
     pace: Pace = CATCH_UP,
+    compact: bool = False,
     output: str | None = None,
 ) -> DataFrame:
     """Log each correction beside the fact it concerns in ``correction_audit``, whichever is first.
 
     A correction matches the fact rows of its event if it was entered from ``days_before`` before
-    to ``days_after`` after their load. Both feeds are remembered in tables next to the log.
+    to ``days_after`` after their load. Both feeds are remembered in tables next to the log. Every
+    batch adds a piece to each; ``compact`` first merges those that earlier runs left.
     """
     warehouse = Warehouse.open(spark, source)
     output = output or new_folder(spark)
@@ -110,6 +117,8 @@ def stream_correction_matches(
     seen_corrections = _event_table(corrections, output, "seen_corrections")
     matches = match_corrections(facts, corrections, *reach)
     audit = StoredTable.like(matches, output, "correction_audit", by_month("corrected_at"))
+    if compact:
+        together(spark, seen_facts.compact, seen_corrections.compact, audit.compact)
 
     def log_matches(rows: DataFrame, batch: Batch) -> None:
         rows, is_fact = materialize(rows), F.col("correction_key").isNull()

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from punctua.plans.loading.stores import LoadWindow, latest_version_upsert
+from punctua.sinks.partitioning import WHOLE_TABLE
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.pushdown import is_near
 from punctua.sources.schemas import FACTS
 from punctua.streaming.landing import stream_correction_matches, stream_drop_resent
+from punctua.streaming.runner import Pace
 from punctua.streaming.shifts import stream_operator_shifts
 from tests.building import add_file, fact, write_warehouse
 from tests.comparing import rows_of
@@ -56,6 +58,29 @@ def test_one_percent_more_writes_one_percent(spark, tmp_path, output, job, scatt
     assert 0 < rows_written(output) - before <= PER_DAY + 1
 
 
+def test_each_of_forty_batches_writes_its_own_size(spark, output):
+    table = StoredTable.like(spark.range(1), output, "events", WHOLE_TABLE, sort_by="id")
+    table.append(spark.range(100_000))
+    for number in range(1, 41):
+        table.append(spark.range(0, 10, 1, 1))
+        assert rows_written(output) == 100_000 + 10 * number
+
+
+@pytest.mark.parametrize(
+    ("job", "name"), [(stream_drop_resent, "readings"), (stream_correction_matches, "seen_facts")]
+)
+def test_stream_goes_on_from_its_compacted_tables(spark, tmp_path, output, job, name):
+    facts = [fact(adherence_key=key) for key in range(3)]
+    corrections = [(key, key, "U", 1, 9, datetime(2020, 7, 2)) for key in range(3)]
+    source = write_warehouse(tmp_path, facts[:1], corrections=corrections)
+    add_file(source, FACTS, facts[1:2])
+    job(spark, source, pace=Pace(max_files=1), output=output)
+    add_file(source, FACTS, facts[1:])
+    compacted = job(spark, source, compact=True, output=output)
+    assert rows_of(compacted) == rows_of(job(spark, source))
+    assert len(StoredTable(spark, output / name).partitions["all"]) == 2
+
+
 def test_batch_reads_only_the_pages_of_its_keys(spark, output):
     history = spark.range(0, 1_000_000, 1, 1).selectExpr("id * 7919 % 1000000 AS event")
     table = StoredTable.like(history, output, "events", "'all'", sort_by="event")

@@ -11,10 +11,10 @@ from punctua.functions.punctuality import VARIANCE
 from punctua.operators.counts import pool
 from punctua.plans.loading import refresh
 from punctua.plans.loading.corrections import corrections_impact, corrections_merge
+from punctua.plans.loading.daily_store import DAILY_KEYS
 from punctua.plans.loading.export_lines import export_ingest
 from punctua.plans.loading.extracts import classified_facts, two_month_extract
 from punctua.plans.loading.stores import (
-    DAILY_KEYS,
     DEFAULT_BATCHES,
     LoadWindow,
     daily_store_merge,
