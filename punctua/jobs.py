@@ -7,7 +7,7 @@ from punctua.plans.monthly import backfill, close, operators, restatement, route
 from punctua.plans.quality import coverage, feeds, integrity, legacy_windows, missing_stops, staff
 from punctua.plans.routes import profiles, timepoints, trends
 from punctua.plans.sketches import summaries
-from punctua.plans.trips import progress, transfers, vehicles
+from punctua.plans.trips import progress, supply, transfers, vehicles
 from punctua.streaming import boards, landing, shifts
 
 JOBS = {
@@ -34,6 +34,7 @@ JOBS = {
         corrections.corrections_impact,
         refresh.warehouse_refresh,
         stores.daily_store_merge,
+        stores.waiting_facts,
         stores.latest_version_upsert,
         stores.month_to_date_operators,
         coverage.date_coverage,
@@ -76,6 +77,7 @@ JOBS = {
         vehicles.late_episodes,
         vehicles.headway_bunching,
         transfers.missed_connections,
+        supply.service_supplied,
         summaries.approx_variance_quantiles,
         summaries.approx_distinct_trips,
         summaries.approx_late_heavy_hitters,

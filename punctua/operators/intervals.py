@@ -1,13 +1,15 @@
-"""Finding overlapping time spans without comparing all pairs."""
+"""Overlaps and unions of time spans, found without comparing all pairs."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.functions.dates import epoch_micros
+from punctua.functions.punctuality import total
+from punctua.operators.ordering import with_running_totals
 from punctua.scratch import materialize
 
 # Cell widths are powers of four, in microseconds, so there are at most 32 of them.
@@ -77,3 +79,28 @@ def overlapping_pairs(
             F.when(host_first, F.col("guest.row")).otherwise(F.col("host.row")).alias("b"),
         )
     )
+
+
+def coverage_steps(
+    spans: DataFrame, group: Sequence[str], kinds: Mapping[str, Column]
+) -> DataFrame:
+    """Where the time that a group's spans cover begins and ends, overlaps counting once.
+
+    A span runs from ``start`` up to but excluding ``end``. The result has a row for every
+    ``moment`` at which one of a group's does either. For each of the ``kinds`` of span it has 1 if
+    their cover begins there, -1 if it ends and else 0. A group of any size is shared among tasks.
+    """
+    borders = F.stack(F.lit(2), "start", F.lit(1), "end", F.lit(-1)).alias("moment", "step")
+    net = (
+        spans.select("*", borders)
+        .groupBy(*group, "moment")
+        .agg(*[total("step", is_kind).alias(kind) for kind, is_kind in kinds.items()])
+    )
+    under_way = {f"_open_{kind}": F.col(kind) for kind in kinds}
+
+    def step(kind: str) -> Column:
+        after = F.col(f"_open_{kind}")
+        return ((after > 0).cast("int") - (after > F.col(kind)).cast("int")).alias(kind)
+
+    levels = with_running_totals(net, group, ["moment"], under_way)
+    return levels.select(*group, "moment", *map(step, kinds))

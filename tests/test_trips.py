@@ -1,11 +1,12 @@
 """The jobs that follow trips and vehicles, on cases worked out by hand."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from punctua.plans.trips.progress import segment_delay_gain, trip_outcomes
+from punctua.plans.trips.supply import service_supplied
 from punctua.plans.trips.transfers import missed_connections
 from punctua.plans.trips.vehicles import headway_bunching, late_episodes, layover_recovery
-from tests.building import fact, write_warehouse
+from tests.building import PATTERN_FLAGS, fact, write_warehouse
 from tests.comparing import rows_of
 
 
@@ -84,3 +85,30 @@ def test_connections_go_to_the_first_vehicle_within_reach(spark, tmp_path):
         (1, 2, 3, 3, 2, 2, 2),
         (1, 2, 4, 3, 0, 0, 0),
     ]
+
+
+def test_service_counts_overlaps_once_and_finds_the_first_peak(spark, tmp_path):
+    def trip(vehicle, number, start, end, pattern=1, day="2020-03-08"):
+        keys = {"vehicle_key": vehicle, "trip_key": number}
+        first = fact(day, None, start, pattern_key=2, **keys)
+        return [first, first, fact(day, None, end, pattern_key=pattern, **keys)]
+
+    past_midnight = fact("2020-03-08", vehicle_key=3, scheduled_at=datetime(2020, 3, 9, 0, 10))
+    facts = [
+        *trip(1, 1, "01:30", "02:00", pattern=2),
+        *trip(1, 2, "01:50", "02:30"),
+        *trip(1, 3, "02:20", "03:00", pattern=None),
+        *trip(2, 1, "02:15:00.9", "02:16:00.1"),
+        *trip(2, 2, "02:40", "03:00"),
+        *trip(3, 2, "03:00", "03:10"),
+        *trip(3, 1, "23:50", "23:55"),
+        past_midnight,
+        *trip(4, 1, "02:15:30", "02:15:30"),
+        *trip(None, 1, "02:00", "04:00"),
+        *trip(1, 1, "08:00", "08:01", pattern=3, day="2020-03-09"),
+    ]
+    source = write_warehouse(tmp_path, facts, patterns=[*PATTERN_FLAGS, (1, 0)])
+    assert rows_of(service_supplied(spark, source)) == [
+        (date(2020, 3, 8), 4, 7, 60 * (70 + 21 + 30), 60 * 20, 2, datetime(2020, 3, 8, 2, 15)),
+        (date(2020, 3, 9), 1, 0, 0, 60, 0, None),
+    ]
