@@ -52,27 +52,30 @@ def materialize(rows: DataFrame) -> DataFrame:
     their own key. Spark then knows their true size, and can split a hot key of the other side,
     which it does not do while an aggregation sits between a shuffle and the join.
     """
-    working = _working_folder.get()
-    return _write(rows, f"{working}/{uuid4().hex}") if working else keep(rows)
+    return _write(rows, _working_folder.get())
 
 
 def keep(rows: DataFrame) -> DataFrame:
-    """Materialize ``rows`` so that they outlast any block of ``working_tables``."""
-    return _write(rows, new_folder(rows.sparkSession))
+    """Materialize ``rows`` so that they outlast every block of ``working_tables``."""
+    return _write(rows, None)
 
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Remove at the end whatever is materialized in the block. Yields ``keep``, for its result."""
-    folder = Folder(spark, shared_folder(spark))
+    """Remove at the end whatever is materialized in the block.
+
+    Yields a function that materializes the block's result as if from just outside it.
+    """
+    folder, outer = Folder(spark, shared_folder(spark)), _working_folder.get()
     with folder.drafts() as drafts:
-        outer = _working_folder.set(folder.path(drafts))
+        token = _working_folder.set(folder.path(drafts))
         try:
-            yield keep
+            yield lambda rows: _write(rows, outer)
         finally:
-            _working_folder.reset(outer)
+            _working_folder.reset(token)
 
 
-def _write(rows: DataFrame, path: str) -> DataFrame:
+def _write(rows: DataFrame, working: str | None) -> DataFrame:
+    path = f"{working}/{uuid4().hex}" if working else new_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
