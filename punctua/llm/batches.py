@@ -1,5 +1,6 @@
 """Texts as NumPy arrays inside a task, a bounded piece at a time."""
 
+import re
 from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
@@ -10,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-# Working arrays are some tens of times as large as the piece of text that they describe.
+# Working arrays are some tens of times as large as the piece or section that they describe.
 PIECE_BYTES = 1 << 20
 PIECE_ROWS = 1024
 BATCH_BYTES = 4 * PIECE_BYTES
@@ -18,6 +19,7 @@ BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # 2**64 divided by the golden ratio, the usual factor of multiplicative hashing.
 SCRAMBLE = np.uint64(0x9E3779B97F4A7C15)
+_WHITE_SPACE = re.compile(rb"\s")
 
 Fields = Mapping[str, np.ndarray | pa.Array]
 
@@ -47,6 +49,19 @@ def pieces(texts: pa.Array) -> Iterator[tuple[slice, pa.Array]]:
         start = rows.stop
 
 
+def sections(texts: pa.Array) -> Iterator[pa.Array]:
+    """A piece as it is or, if it is one text above ``PIECE_BYTES``, cut between words."""
+    if len(texts) != 1 or pc.binary_length(texts)[0].as_py() <= PIECE_BYTES:
+        yield texts
+        return
+    text, start = memoryview(texts[0].as_buffer()), 0
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + PIECE_BYTES)
+        end = gap.end() if gap else len(text)
+        yield pa.array([bytes(text[start:end])], pa.binary()).cast(texts.type, safe=False)
+        start = end
+
+
 def per_text(
     describe: Callable[[pa.Array], Fields], schema: str, text: Column | str = "text"
 ) -> Column:
@@ -127,16 +142,23 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return hashes
 
 
-def byte_windows(texts: pa.Array, width: int, edge: bytes) -> tuple[np.ndarray, np.ndarray]:
+def byte_windows(
+    texts: pa.Array, width: int, edge: bytes
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each byte together with the ``width - 1`` before it, and how many windows each text has.
 
     A window is one number whose lowest byte is the oldest. The byte ``edge`` fills the places
-    before a text and is added once at its end.
+    before a text and is added once at its end. A lone text comes ``PIECE_BYTES`` at a time.
     """
     lengths = pc.binary_length(texts).to_numpy().astype(np.int64) + 1
-    stream = edge * (width - 1) + (edge * width).join(as_bytes(texts)) + edge * 8
-    everywhere = np.ndarray(len(stream) - 7, "<i8", stream, strides=1)
-    starts = offsets_of(lengths + width - 1)
-    windows = np.concatenate([everywhere[at : at + n] for at, n in zip(starts, lengths)])
-    windows &= (1 << 8 * width) - 1
-    return windows, lengths
+    stream = (edge * width).join([b"", *as_bytes(texts), edge * 8])
+    everywhere = np.ndarray(len(stream) - 8, "<i8", stream, offset=1, strides=1)
+    mask = (1 << 8 * width) - 1
+    runs = [everywhere[at : at + n] for at, n in zip(offsets_of(lengths + width - 1), lengths)]
+    if len(runs) > 1:
+        windows = np.concatenate(runs)
+        windows &= mask
+        yield windows, lengths
+    else:
+        for run in np.split(runs[0], range(PIECE_BYTES, lengths[0], PIECE_BYTES)):
+            yield run & mask, np.array([len(run)])

@@ -61,14 +61,14 @@ _CERTAINTY_PER_MARGIN = 3.0
 
 def _features(texts: pa.Array) -> np.ndarray:
     """One unit vector per text: the square roots of its n-grams' shares."""
-    windows, lengths = byte_windows(pc.utf8_lower(texts), _LONGEST_GRAM, b" ")
-    rows = owners_of(lengths)
     counts = np.zeros((len(texts), _FEATURES), np.float32)
-    for dropped in range(_LONGEST_GRAM):
-        bins = (windows >> 8 * dropped).view(np.uint64)
-        bins *= SCRAMBLE
-        bins >>= 64 - _FEATURE_BITS
-        counts += histograms(rows, bins.view(np.int64), len(texts), _FEATURES)
+    for windows, lengths in byte_windows(pc.utf8_lower(texts), _LONGEST_GRAM, b" "):
+        rows = owners_of(lengths)
+        for dropped in range(_LONGEST_GRAM):
+            bins = (windows >> 8 * dropped).view(np.uint64)
+            bins *= SCRAMBLE
+            bins >>= 64 - _FEATURE_BITS
+            counts += histograms(rows, bins.view(np.int64), len(texts), _FEATURES)
     return np.sqrt(counts / counts.sum(axis=1, keepdims=True))
 
 
@@ -197,7 +197,8 @@ def with_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and a ``score`` from 0 to 1, computed from the whole text alone.
 
     A text that is null or has no letter gets ``und`` and 0. Every row is judged by itself without
-    a shuffle, so repeated rows get equal answers and an empty table stays empty.
+    a shuffle, so repeated rows get equal answers and an empty table stays empty. A very long text
+    is counted a part at a time. The session's Arrow batches are limited as by ``limit_batches``.
     """
     limit_batches(docs.sparkSession)
     predicted = per_text(model.predict, "lang_pred string, score double", F.make_valid_utf8("text"))

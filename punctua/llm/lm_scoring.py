@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -30,6 +30,7 @@ from punctua.llm.batches import (
     offsets_of,
     per_text,
     pieces,
+    sections,
     split_words,
 )
 from punctua.llm.context_tree import MAX_DEPTH, code_lengths
@@ -46,16 +47,25 @@ _PARTIAL_SCORES = (
     "n_tokens long, log_counts double, n_known long, rare_tokens array<long>"
 )
 
+_Runs = Iterator[tuple[np.ndarray, np.ndarray]]
 
-def _grams(texts: pa.Array, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    spaced = [b" ".join(text.lower().split()) for text in as_bytes(texts)]
-    return byte_windows(pa.array(spaced, pa.large_binary()), depth + 1, _END_BYTE)
 
+def _grams(texts: pa.Array, depth: int) -> _Runs:
+    """The keys of the texts' grams with their number per text, in parts if there is one text."""
+    parts = [[b" ".join(text.lower().split()) for text in as_bytes(cut)] for cut in sections(texts)]
+    spaced = pa.array([b" ".join(filter(None, own)) for own in zip(*parts)], pa.large_binary())
+    return byte_windows(spaced, depth + 1, _END_BYTE)
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words = split_words(pc.ascii_lower(texts))
-    keys = (words.hashes() | _SIGN_BIT).view(np.int64)
-    return np.insert(keys, offsets_of(words.counts)[1:], _END_TOKEN), words.counts + 1
+
+def _tokens(texts: pa.Array) -> _Runs:
+    """The same for their words and ends. The first part has the end, as order does not matter."""
+    for number, part in enumerate(sections(texts)):
+        words = split_words(pc.ascii_lower(part))
+        keys = (words.hashes() | _SIGN_BIT).view(np.int64)
+        if number:
+            yield keys, words.counts
+        else:
+            yield np.insert(keys, offsets_of(words.counts)[1:], _END_TOKEN), words.counts + 1
 
 
 def _count_keys(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.RecordBatch]:
@@ -63,7 +73,7 @@ def _count_keys(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Re
     for batch in batches:
         for teaches in (False, True):
             for _, texts in pieces(batch["text"].filter(pc.not_equal(batch["held_out"], teaches))):
-                for keys, _ in (_grams(texts, depth), _tokens(texts)):
+                for keys, _ in chain(_grams(texts, depth), _tokens(texts)):
                     distinct, uses = np.unique(keys, return_counts=True)
                     yield pa.record_batch({"key": distinct, "uses": uses, "count": uses * teaches})
 
@@ -88,26 +98,31 @@ def _most_used(costs: DataFrame, limit: int) -> Broadcast:
     return costs.sparkSession.sparkContext.broadcast(lookup)
 
 
-def _price(keys: np.ndarray, lengths: np.ndarray, common: Broadcast) -> tuple[np.ndarray, pa.Array]:
-    """The cost of each key that is common, and each text's list of those that are not."""
-    index, costs = common.value
-    places = index.get_indexer(keys)
-    rare = np.flatnonzero(places < 0)
-    return costs[places], as_lists(keys[rare], np.diff(np.searchsorted(rare, offsets_of(lengths))))
+def _price(runs: _Runs, common: Broadcast) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Per text: its keys' number, the common ones' cost, how many cost anything, the rare ones."""
+    (index, costs), rare = common.value, []
+    n_keys = cost = n_costly = n_rare = 0
+    for keys, lengths in runs:
+        places, borders = index.get_indexer(keys), offsets_of(lengths)
+        prices, unpriced = np.append(costs[places], 0.0), np.flatnonzero(places < 0)
+        n_keys += lengths
+        cost += np.add.reduceat(prices, borders[:-1])
+        n_costly += np.add.reduceat(prices > 0, borders[:-1], dtype=np.int64)
+        n_rare += np.diff(np.searchsorted(unpriced, borders))
+        rare.append(keys[unpriced])
+    return n_keys, cost, n_costly, as_lists(np.concatenate(rare), n_rare)
 
 
 def _score_common(texts: pa.Array, depth: int, common: Broadcast) -> Fields:
-    (grams, n_bytes), (tokens, n_tokens) = _grams(texts, depth), _tokens(texts)
-    bits, rare_grams = _price(grams, n_bytes, common)
-    log_counts, rare_tokens = _price(tokens, n_tokens, common)
-    first_tokens = offsets_of(n_tokens)[:-1]
+    n_bytes, bits, _, rare_grams = _price(_grams(texts, depth), common)
+    n_tokens, log_counts, n_known, rare_tokens = _price(_tokens(texts), common)
     return {
         "n_bytes": n_bytes,
-        "bits": np.add.reduceat(bits, offsets_of(n_bytes)[:-1]),
+        "bits": bits,
         "rare_grams": rare_grams,
         "n_tokens": n_tokens,
-        "log_counts": np.add.reduceat(log_counts, first_tokens),
-        "n_known": np.add.reduceat(log_counts > 0, first_tokens, dtype=np.int64),
+        "log_counts": log_counts,
+        "n_known": n_known,
         "rare_tokens": rare_tokens,
     }
 
@@ -178,7 +193,8 @@ def score_documents(
 
     Repeated rows teach and are scored once each. Without training texts a byte costs 8 bits. Other
     columns are ignored, and an empty table gives an empty result. Words are told apart by 63-bit
-    hashes. ``max_broadcast_keys`` changes the plan and no result.
+    hashes. ``max_broadcast_keys`` changes the plan and no result. A very long text is scored a
+    part at a time. The session's Arrow batches are limited as by ``limit_batches``.
     """
     if not 0 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 0 to {MAX_DEPTH}")

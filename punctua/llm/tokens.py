@@ -133,6 +133,7 @@ def token_pieces(
     and the ``ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end id
     alone. Repeated rows and null ids give pieces like any other row. Other columns are ignored,
     and an empty table gives an empty result. Only the calling process reads the tokenizer's file.
+    The session's Arrow batches are limited as by ``limit_batches``.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")
