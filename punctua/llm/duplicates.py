@@ -38,6 +38,15 @@ def fold_copies(rows: DataFrame) -> DataFrame:
     return materialize(nodes.withColumn("node", F.col("first.row_no")))
 
 
+def once_each(rows: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+    """Leave one row of each key that a stored table lists. Only those rows are sorted."""
+    if repeated.isEmpty():
+        return rows
+    listed = broadcast_if_small(repeated)
+    delegates = rows.join(listed, key, "semi").dropDuplicates([key])
+    return rows.join(listed, key, "anti").union(delegates)
+
+
 def likely_pivots(holdings: DataFrame, crowds: DataFrame) -> DataFrame:
     """Each ``node`` with the ``pivot`` of the largest crowd that it shares a key with, if any.
 

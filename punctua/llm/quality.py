@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import math
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +22,24 @@ from pyspark.sql import functions as F
 
 from punctua.functions.punctuality import total
 from punctua.llm.batches import (
+    PIECE_BYTES,
     SCRAMBLE,
     Fields,
     Words,
     as_bytes,
     histograms,
     limit_batches,
+    offsets_of,
     owners_of,
     per_text,
     pieces,
+    sections,
     split_words,
     window_hashes,
 )
 from punctua.llm.columns import with_fields
+from punctua.llm.duplicates import once_each
+from punctua.llm.hot_keys import join_counted
 from punctua.operators.lookups import broadcast_if_small
 from punctua.operators.ordering import top_per_group
 from punctua.scratch import materialize, working_tables
@@ -52,8 +57,6 @@ _REPEAT_WINDOW = 3
 _SHARE_STEPS = 1000
 # The votes that a document spreads over its words, so that a long one has no more say.
 _VOTES = 1 << 20
-# Copies that make up one in so many of a language's documents are a crowd.
-_CROWD_RARITY = 1000
 
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -97,24 +100,43 @@ def _class_of(character: str) -> int:
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:
-    points = np.frombuffer(b"".join(as_bytes(texts)).decode().encode("utf-32-le"), "<i4")
-    classes = np.bincount(points)
-    present = np.flatnonzero(classes)
-    classes[present] = [_class_of(chr(point)) for point in present]
-    rows = owners_of(pc.utf8_length(texts).to_numpy())
-    return histograms(rows, classes[points], len(texts), len(_CLASSES))
-
-
-def _repeated_words(words: Words) -> np.ndarray:
-    """How many words of each text lie in a window that the text has more than once."""
-    hashes = window_hashes(words.hashes() + words.rows.view(np.uint64) * SCRAMBLE, _REPEAT_WINDOW)
-    starts = np.flatnonzero(words.rows[: len(hashes)] == words.rows[_REPEAT_WINDOW - 1 :])
-    starts = starts[np.argsort(hashes[starts])]
-    alike = np.flatnonzero(np.diff(hashes[starts]) == 0)
-    repeated = np.concatenate([starts[alike], starts[alike + 1]])
-    covered = np.zeros(len(words.ids), bool)
-    covered[repeated[:, None] + np.arange(_REPEAT_WINDOW)] = True
-    return np.bincount(words.rows[covered], minlength=len(words.counts))
+    characters = b"".join(as_bytes(texts)).decode()
+    borders = offsets_of(pc.utf8_length(texts).to_numpy())
+    counts = np.zeros((len(texts), len(_CLASSES)), np.int64)
+    for start in range(0, len(characters), PIECE_BYTES):
+        points = np.frombuffer(characters[start : start + PIECE_BYTES].encode("utf-32-le"), "<i4")
+        classes = np.bincount(points)
+        present = np.flatnonzero(classes)
+        classes[present] = [_class_of(chr(point)) for point in present]
+        rows = owners_of(np.diff(borders.clip(start, start + PIECE_BYTES)))
+        counts += histograms(rows, classes[points], len(texts), len(_CLASSES))
+    return counts
+
+
+def _repeated_words(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many words of each text lie in a window that the text has more than once.
+
+    A word's hash must depend on its text too. No window across two texts then equals another.
+    """
+    windows = window_hashes(hashes, _REPEAT_WINDOW)
+    order = np.argsort(windows)
+    windows.sort()
+    alike, covered = windows[1:] == windows[:-1], np.zeros(len(hashes), bool)
+    for starts in (order[1:], order[:-1]):
+        for place in range(_REPEAT_WINDOW):
+            covered[place:][starts[alike]] = True
+    return np.diff(np.searchsorted(np.flatnonzero(covered), offsets_of(counts)))
+
+
+def _read(texts: pa.Array, digest: Callable[[Words], Any]) -> tuple[np.ndarray, np.ndarray, list]:
+    """Each text's words and repeated words, and what ``digest`` makes of each section's words."""
+    counts, hashes, digests = 0, [], []
+    for words in map(split_words, sections(texts)):
+        counts += words.counts
+        hashes.append(words.hashes() + words.rows.view(np.uint64) * SCRAMBLE)
+        digests.append(digest(words))
+    hashes = np.concatenate(hashes)
+    return counts, _repeated_words(hashes, counts), digests
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -122,9 +144,8 @@ def _duplicate_lines(text: bytes) -> int:
     return len(lines) - len(set(lines))
 
 
-def _fails_base(words: Words, repeated: np.ndarray, rules: QualityRules) -> np.ndarray:
-    too_short = words.counts < rules.min_words
-    return too_short | (100 * repeated > rules.max_repeat_percent * words.counts)
+def _fails_base(n_words: np.ndarray, repeated: np.ndarray, rules: QualityRules) -> np.ndarray:
+    return (n_words < rules.min_words) | (100 * repeated > rules.max_repeat_percent * n_words)
 
 
 def _plain_forms(words: Words) -> pa.Array:
@@ -146,11 +167,12 @@ def _tally_rows(lang: str | None, counts: np.ndarray, **keys: object) -> pa.Reco
 
 
 def _tally_piece(lang: str | None, texts: pa.Array, rules: QualityRules) -> Iterator:
-    words = split_words(texts)
-    sound = ~_fails_base(words, _repeated_words(words), rules) & (words.counts > 0)
-    votes = sound * np.ceil(_VOTES / np.maximum(words.counts, 1))
-    uses = np.bincount(words.ids, votes[words.rows], len(words.vocabulary)).astype(np.int64)
-    yield _tally_rows(lang, uses[uses > 0], word=_plain_forms(words).filter(uses > 0))
+    n_words, repeated, parts = _read(texts, lambda words: words)
+    sound = ~_fails_base(n_words, repeated, rules) & (n_words > 0)
+    votes = sound * np.ceil(_VOTES / np.maximum(n_words, 1))
+    for words in parts:
+        uses = np.bincount(words.ids, votes[words.rows], len(words.vocabulary)).astype(np.int64)
+        yield _tally_rows(lang, uses[uses > 0], word=_plain_forms(words).filter(uses > 0))
 
     classes = _class_counts(texts)[sound]
     shares = _SHARE_STEPS * classes // classes.sum(axis=1, keepdims=True)
@@ -167,28 +189,26 @@ def _tally(batches: Iterator[pa.RecordBatch], rules: QualityRules) -> Iterator[p
                 yield from _tally_piece(lang, texts, rules)
 
 
-def _without_crowds(docs: DataFrame) -> DataFrame:
-    """All rows, but of a crowd of copies only one. A language has few such crowds."""
-    keyed = docs.select("doc_id", "text", F.struct("lang", F.xxhash64("text")).alias("content"))
-    copies = keyed.groupBy("content").agg(F.count("*").alias("copies"), F.min("doc_id").alias("id"))
-    sizes = docs.groupBy("lang").agg(F.count("*").alias("documents"))
-    crowds = materialize(
-        materialize(copies.where(F.col("copies") > 1))
-        .join(broadcast_if_small(materialize(sizes)), F.expr("content.lang <=> lang"))
-        .where(F.col("copies") * _CROWD_RARITY >= F.col("documents"))
+def _distinct_texts(docs: DataFrame) -> DataFrame:
+    """Each language's texts, every one once. The copies to leave out are chosen among hashes."""
+    content = F.struct("lang", F.xxhash64("text").alias("hash")).alias("content")
+    keyed = docs.select(F.struct(content, "doc_id").alias("key"), "text")
+    keys = materialize(keyed.groupBy("key").count().select("*", "key.content"))
+    copied = materialize(
+        keys.groupBy("content")
+        .agg(F.sum("count").alias("copies"), F.min("key.doc_id").alias("delegate"))
+        .where(F.col("copies") > 1)
     )
-    firsts = crowds.select(F.struct("content", F.col("id").alias("doc_id")).alias("first"))
-    # Narrowing a crowd to its first id spares sorting its texts, but that id may be repeated.
-    delegates = keyed.join(
-        broadcast_if_small(firsts), F.struct("content", "doc_id") == F.col("first"), "semi"
-    ).dropDuplicates(["content"])
-    others = keyed.join(broadcast_if_small(crowds), "content", "anti")
-    return others.unionByName(delegates).select("content.lang", "text")
+    copies = join_counted(keys, copied, "content", "copies")
+    spare = materialize(copies.where("NOT (key.doc_id <=> delegate)").select("key"))
+    repeated = materialize(keys.where(F.col("count") > 1).select("key"))
+    delegates = once_each(keyed.join(broadcast_if_small(spare), "key", "anti"), repeated, "key")
+    return delegates.select("key.content.lang", "text")
 
 
 def _language_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
     """One row of medians and word counts for each language that has enough documents."""
-    texts = _without_crowds(docs).withColumn("text", F.make_valid_utf8("text"))
+    texts = _distinct_texts(docs).withColumn("text", F.make_valid_utf8("text"))
     tallies = materialize(
         texts.mapInArrow(partial(_tally, rules=rules), _TALLIES)
         .groupBy("lang", "word", "char_class", "share")
@@ -220,9 +240,10 @@ def _language_profiles(docs: DataFrame, rules: QualityRules) -> DataFrame:
 def fit_references(docs: DataFrame, rules: QualityRules = QualityRules()) -> list[Reference]:
     """Draw up a reference for each ``lang``, null included, from all that pass the base rules.
 
-    Class shares are medians over the documents, word shares are means, and a crowd of copies counts
-    once, so neither a huge nor a much-copied piece of junk sets the standard. A language with fewer
-    than ``rules.min_reference_documents`` gets no reference.
+    Class shares are medians over the documents, word shares are means, and a text counts once
+    however often it is copied, so neither a huge nor a much-copied piece of junk sets the standard.
+    A language with fewer than ``rules.min_reference_documents`` texts gets no reference. The
+    session's Arrow batches are limited as by ``limit_batches``.
     """
     limit_batches(docs.sparkSession)
     with working_tables(docs.sparkSession):
@@ -251,19 +272,25 @@ def jensen_shannon_distance(counts: np.ndarray, shares: np.ndarray) -> np.ndarra
     return np.sqrt(np.clip(divergence, 0, 1))
 
 
-def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference]) -> Fields:
-    """Each text's distances from the reference whose common words are nearest to its own."""
-    size = len(words.counts)
-    forms = _plain_forms(words)
+def _word_uses(words: Words, references: Sequence[Reference]) -> list[np.ndarray]:
+    """For each reference, how often each text uses its words, other words and bare symbols."""
+    forms, uses = _plain_forms(words), []
     is_bare = ~pc.match_substring_regex(forms, _ALPHANUMERIC).to_numpy(zero_copy_only=False)
-    nearest = np.full(size, None, object)
-    char_distance, word_distance = np.zeros(size), np.full(size, np.inf)
     for reference in references:
         listed = len(reference.words)
-        bins = pc.index_in(forms, pa.array(reference.words, forms.type)).fill_null(listed)
-        uses = histograms(words.rows, (bins.to_numpy() + is_bare)[words.ids], size, listed + 2)
-        distance = jensen_shannon_distance(uses, reference.word_shares)
-        nearer = (distance < word_distance) & (words.counts > 0)
+        places = pc.index_in(forms, pa.array(reference.words, forms.type)).fill_null(listed)
+        bins = (places.to_numpy() + is_bare)[words.ids]
+        uses.append(histograms(words.rows, bins, len(words.counts), listed + 2))
+    return uses
+
+
+def _compare(uses: Iterable, classes: np.ndarray, references: Sequence[Reference]) -> Fields:
+    """Each text's distances from the reference whose common words are nearest to its own."""
+    nearest = np.full(len(classes), None, object)
+    char_distance, word_distance = np.zeros(len(classes)), np.full(len(classes), np.inf)
+    for reference, counts in zip(references, uses):
+        distance = jensen_shannon_distance(counts, reference.word_shares)
+        nearer = (distance < word_distance) & counts.any(axis=1)
         nearest[nearer], word_distance[nearer] = reference.lang, distance[nearer]
         char_distance[nearer] = jensen_shannon_distance(classes[nearer], reference.class_shares)
     unmeasured = np.isinf(word_distance)
@@ -275,16 +302,16 @@ def _compare(words: Words, classes: np.ndarray, references: Sequence[Reference])
 
 
 def _measure(texts: pa.Array, references: Sequence[Reference], rules: QualityRules) -> Fields:
-    words, classes = split_words(texts), _class_counts(texts)
-    repeated = _repeated_words(words)
+    n_words, repeated, by_section = _read(texts, partial(_word_uses, references=references))
+    classes = _class_counts(texts)
     return {
-        "n_words": words.counts,
+        "n_words": n_words,
         "word_chars": classes.sum(axis=1) - classes[:, _SPACE],
         "n_symbols": classes[:, _SYMBOL].copy(),
         "n_dup_lines": np.fromiter(map(_duplicate_lines, as_bytes(texts)), np.int64),
         "n_repeat_words": repeated,
-        "base_failed": _fails_base(words, repeated, rules),
-        **_compare(words, classes, references),
+        "base_failed": _fails_base(n_words, repeated, rules),
+        **_compare(map(sum, zip(*by_section)), classes, references),
     }
 
 
@@ -317,10 +344,12 @@ def with_quality(
     ``base_failed`` marks texts that are too short or mostly repeated three-word windows; null and
     empty texts are among them, with zero counts and null distances. The others are kept if both
     distances are within their limits. They are compared with the nearest reference, the first on
-    a tie, so a wrong or null ``lang`` does no harm. A language without a reference is judged on
-    its characters only, and with no references at all the base rules decide.
+    a tie, so a ``lang`` that is null or names another reference does no harm. One that names no
+    reference is taken at its word: the text may be in a language whose common words are unknown,
+    and is judged on its characters only. With no references at all the base rules decide.
 
-    Every row is judged by itself: repeated rows get equal verdicts, an empty table stays empty.
+    Every row is judged by itself: repeated rows get equal verdicts, an empty table stays empty. A
+    very long text is read in sections. Arrow batches are limited as by ``limit_batches``.
     """
     limit_batches(docs.sparkSession)
     return with_fields(docs, _verdict(references, rules))

@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from punctua.llm.quality import (
     fit_references,
@@ -113,6 +114,54 @@ def test_junk_repeated_under_one_id_does_not_become_a_reference(spark, clean, do
     assert [row[:3] for row in kept.collect()] == clean
 
 
+def test_references_do_not_depend_on_how_often_texts_are_copied(spark):
+    rng = random.Random(3)
+    good = documents(spark, [(n, prose(rng, 50), "en") for n in range(2500)])
+    # Deliberately corrupted text, made up for the test.
+    menus = [" | ".join(f"ITEM{menu}x{n}" for n in range(30)) for menu in range(600)]
+    junk = documents(spark, [(5000 + n, menu, "en") for n, menu in enumerate(menus)])
+
+    def references(copies):
+        ids = F.explode(F.sequence(F.col("doc_id") * 1000, F.col("doc_id") * 1000 + copies - 1))
+        [reference] = fit_references(good.union(junk.withColumn("doc_id", ids)))
+        return reference.words, *reference.class_shares, *reference.word_shares
+
+    once = references(1)
+    assert all(references(copies) == once for copies in (2, 6, 100))
+
+
+def test_references_and_distances_equal_a_plain_computation(spark, clean):
+    def class_counts(text):
+        tests = [str.isspace, str.islower, str.isupper, str.isdigit, ",.".__contains__]
+        return np.array([*[sum(map(test, text)) for test in tests], 0, 0])
+
+    def forms(text):
+        return [word.strip(",.") for word in text.split()]
+
+    def distance(counts, shares):
+        own = np.array(counts) / sum(counts)
+        terms = [p * np.log2(2 * p / (a + b)) for a, b in zip(own, shares) for p in (a, b) if p]
+        return (sum(terms) / 2) ** 0.5
+
+    docs = documents(spark, clean)
+    found = {row.doc_id: row for row in with_quality(docs, fit_references(docs)).collect()}
+    for lang in ("en", "fr"):
+        texts, votes = {n: text for n, text, own in clean if own == lang}, Counter()
+        for words in map(forms, texts.values()):
+            for word in words:
+                votes[word] += -(-(1 << 20) // len(words))
+        common = sorted(votes, key=lambda word: (-votes[word], word))[:16]
+        word_shares = [votes[word] / votes.total() for word in common]
+        steps = np.median([1000 * class_counts(t) // len(t) for t in texts.values()], axis=0) + 0.5
+        for number, text in texts.items():
+            uses, row = [forms(text).count(word) for word in common], found[number]
+            others = len(forms(text)) - sum(uses), 1 - sum(word_shares)
+            by_words = distance([*uses, others[0]], [*word_shares, others[1]])
+            by_classes = distance(class_counts(text), steps / steps.sum())
+            assert (row.nearest_lang, row.kept) == (lang, True)
+            assert (row.word_distance, row.char_distance) == pytest.approx((by_words, by_classes))
+
+
 def test_equally_common_words_are_listed_alphabetically(spark):
     words = [first + second for first in "hgfedcba" for second in "abcdefgh"]
     rotations = [(n, " ".join(words[n:] + words[:n]), "xx") for n in range(10)]
