@@ -37,26 +37,31 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[np.ndarray, np.ndarray]
     return np.array(bins), np.array(offsets)
 
 
-def _pack_group(group: pa.Table, capacity: int, full_load: float, max_open: int) -> pa.Table:
-    """Pack one group, longest first. The first item of a bin that goes on has its ``open_load``."""
+def _pack_group(group: pa.Table, capacity: int, full_load: float) -> pa.Table:
+    """Pack one group, longest first. The first item of an underfull bin has its ``open_load``."""
     group = group.sort_by([("length", "descending"), ("item", "ascending")])
     lengths = group["length"].to_numpy()
     bins, offsets = best_fit(lengths.tolist(), capacity)
     loads = np.bincount(bins, lengths, len(group)).astype(np.int64)
-    underfull = np.flatnonzero((bins == np.arange(len(group))) & (loads < full_load))
-    is_final = np.ones(len(group), bool)
-    is_final[underfull[np.argsort(loads[underfull], kind="stable")[:max_open]]] = False
+    is_underfull = (bins == np.arange(len(group))) & (loads < full_load)
     return pa.table(
         {
             "group": group["group"],
             "item": group["item"],
             "bin": group["item"].take(bins),
             "offset": offsets,
-            "open_load": pa.array(loads, mask=is_final),
+            "open_load": pa.array(loads, mask=~is_underfull),
         }
     )
 
 
+def _mergeable(level: DataFrame, capacity: int) -> DataFrame:
+    """A level's underfull bins as items, less those whose gap no other underfull bin fits."""
+    bins = level.select("group", "item", F.col("open_load").alias("length"))
+    smallest = bins.agg(F.min("length")).first()[0] or 0
+    return bins.where(F.col("length") + smallest <= capacity)
+
+
 def _nest(outer: DataFrame, inner: DataFrame) -> DataFrame:
     """Move the items of ``inner`` to wherever ``outer`` put their bins."""
     moved = inner.join(outer.toDF("bin", "outer_bin", "shift"), "bin", "left")
@@ -78,9 +83,11 @@ def with_sequences(
     """Add each piece's ``sequence_id`` and its ``offset`` there, gapless from 0.
 
     A sequence's ``length`` values add up to at most ``capacity``. A bin is final once ``min_fill``
-    of it is used. A group has about ``group_items`` items, and ``fan_in`` groups merge into one;
-    so that this stays as small, each sends on only its share of emptiest bins and the others are
-    final as they are. Only lengths are packed, and the pieces themselves move once.
+    of it is used. So is one whose gap no other open bin fits; all the rest go up the tree. A group
+    has about ``group_items`` items. ``fan_in`` groups merge into one or, if their bins are too many
+    for that, are dealt anew over as many as they need. Only lengths are packed, and the pieces
+    themselves move once. The result reads a copy of them, which a surrounding block of
+    ``working_tables`` removes.
 
     Every row is placed once, repeated ones too; of equal lengths the one read first goes first.
     A null or negative length counts as 0, and a piece above the capacity gets a sequence to
@@ -100,18 +107,18 @@ def with_sequences(
     )
 
     def pack(group: pa.Table) -> pa.Table:
-        return _pack_group(group, capacity, min_fill * capacity, group_items // fan_in)
+        return _pack_group(group, capacity, min_fill * capacity)
 
     levels = [materialize(items.groupBy("group").applyInArrow(pack, _PLACED))]
     while groups > 1:
-        groups = -(-groups // fan_in)
-        items = levels[-1].where(F.col("open_load").isNotNull())
-        items = items.select(
-            floor_div(F.col("group"), fan_in).alias("group"),
-            "item",
-            F.col("open_load").alias("length"),
-        )
-        levels.append(materialize(items.groupBy("group").applyInArrow(pack, _PLACED)))
+        items = _mergeable(levels[-1], capacity)
+        parents, needed = -(-groups // fan_in), items.count() // group_items + 1
+        if needed <= parents:
+            groups, group = parents, floor_div(F.col("group"), fan_in)
+        else:
+            groups, group = needed, F.pmod(F.xxhash64(F.lit(len(levels)), "item"), F.lit(needed))
+        regrouped = items.withColumn("group", group).groupBy("group")
+        levels.append(materialize(regrouped.applyInArrow(pack, _PLACED)))
     places = reduce(_nest, [level.select("item", "bin", "offset") for level in reversed(levels)])
     return numbered.join(places.toDF(name, "sequence_id", "offset"), name).drop(name)
 

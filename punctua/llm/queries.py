@@ -18,6 +18,7 @@ from punctua.llm.quality import fit_references, with_quality
 from punctua.llm.sharding import with_shards
 from punctua.llm.tokens import token_pieces, tokenizer_file
 from punctua.llm.url_filter import rule_table, site_rules, standard_patterns, with_url_verdicts
+from punctua.scratch import working_tables
 
 HELD_OUT_FOLD = 2
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -135,7 +136,8 @@ def shard_manifest(spark: SparkSession, folder: str) -> DataFrame:
 def packing_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """List every piece's place in the packed sequences, with a checksum in place of its ids."""
     pieces = token_pieces(read_table(spark, folder, "documents"), tokenizer_file(TOKENIZER))
-    return with_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    with working_tables(spark) as keep:
+        return keep(with_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import accumulate
 
 import numpy as np
@@ -73,6 +73,32 @@ def test_underfull_bins_merge_up_the_tree(spark):
     assert_clashes_kept(packed[0])
 
 
+def test_one_group_equals_plain_best_fit_decreasing(spark):
+    rng, bins = random.Random(3), []
+    lengths = [rng.randint(1, 70) for _ in range(400)]
+    for length in sorted(lengths, reverse=True):
+        if roomy := [each for each in bins if sum(each) + length <= 100]:
+            max(roomy, key=sum).append(length)
+        else:
+            bins.append([length])
+    pieces = spark.createDataFrame(zip(lengths), "length long")
+    sequences = defaultdict(list)
+    for row in with_sequences(pieces, capacity=100).orderBy("offset").collect():
+        sequences[row.sequence_id].append(row.length)
+    assert sorted(sequences.values()) == sorted(bins)
+
+
+@pytest.mark.parametrize("lengths", [range(45, 95), [*range(51, 60)] * 9 + [1, 41]])
+def test_no_two_underfull_sequences_are_left_that_fit_together(spark, lengths):
+    pieces = spark.createDataFrame(zip(random.Random(4).choices(lengths, k=1500)), "length long")
+    packed = with_sequences(pieces, capacity=100, group_items=20, fan_in=16).collect()
+    loads = Counter()
+    for row in packed:
+        loads[row.sequence_id] += row.length
+    assert len(packed) == 1500 and count_sequences(packed, 100) == len(loads)
+    assert sum(sorted(loads.values())[:2]) > 100
+
+
 def test_pieces_that_cannot_share_are_all_placed(spark):
     pieces = spark.range(500).selectExpr("6L AS length")
     packed = with_sequences(pieces, capacity=10, group_items=100, fan_in=8).collect()
