@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from punctua.llm.columns import spare_name
 from punctua.llm.spans import apply_edits, collect_edits, find_matches, text_key, with_covered
-from punctua.operators.lookups import broadcast_if_small
+from punctua.operators.lookups import broadcast_if_small, is_small
 from punctua.scratch import materialize, working_tables
 
 # Possessive repeats keep a very long match off the stack, and the look-behinds keep the search from
@@ -35,7 +35,11 @@ IDENTIFIERS = {
 }
 KINDS = (*IDENTIFIERS, "listed", "term")
 
-_IDENTIFIER_SIGN = "[0-9@]"
+PAIRS_PER_PART = 1 << 20
+
+_MAX_TASKS = 100_000
+# What no valid identifier lacks: an at sign, a plus before a digit, four dotted numbers, 16 digits.
+_IDENTIFIER_SIGN = r"[0-9@](?:(?<=@|\+[0-9])|(?:\.[0-9]++){2}\.[0-9]|(?:[\x20-]?[0-9]){15})"
 _IN_TERM = r"[\p{L}\p{M}\p{N}]"
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
@@ -72,13 +76,20 @@ def _passes_luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def _mentions(texts: DataFrame, listed: tuple[str, ...]) -> DataFrame:
+def _listed_pattern(rule: Disclosure) -> dict[str, str]:
+    names = "|".join(map(re.escape, sorted(filter(None, rule.listed), key=len, reverse=True)))
+    return {"listed": f"(?<!{_IN_TERM})(?iu:{names})(?!{_IN_TERM})"} if names else {}
+
+
+def _may_name(rule: Disclosure) -> Column:
+    """Whether a text has a sign of an entity. Most have none, and need not be joined."""
+    signs = "|".join([_IDENTIFIER_SIGN, *_listed_pattern(rule).values()])
+    return F.coalesce(F.col("text").rlike(signs), F.lit(False))
+
+
+def _mentions(suspects: DataFrame, rule: Disclosure) -> DataFrame:
     """The valid matches, each with the ``entity`` that it names however it is written."""
-    patterns, signs = dict(IDENTIFIERS), [_IDENTIFIER_SIGN]
-    if names := "|".join(map(re.escape, sorted(filter(None, listed), key=len, reverse=True))):
-        patterns["listed"] = f"(?<!{_IN_TERM})(?iu:{names})(?!{_IN_TERM})"
-        signs.append(patterns["listed"])
-    matches = find_matches(texts.where(F.col("text").rlike("|".join(signs))), patterns)
+    matches = find_matches(suspects, IDENTIFIERS | _listed_pattern(rule))
 
     kind, value = F.col("kind"), F.col("value")
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -95,9 +106,14 @@ def _mentions(texts: DataFrame, listed: tuple[str, ...]) -> DataFrame:
     )
 
 
-def _distinct_terms(text: Column) -> Column:
-    terms = F.regexp_extract_all(text, F.lit(f"{_IN_TERM}+"), 0)
-    return F.array_distinct(F.transform(terms, lambda term: F.lower(term)))
+def _each_term() -> Column:
+    terms = F.regexp_extract_all("text", F.lit(f"{_IN_TERM}+"), 0)
+    return F.explode(F.array_distinct(F.transform(terms, lambda term: F.lower(term)))).alias("term")
+
+
+def _set_of_texts() -> Column:
+    """Aggregate: a 128-bit digest of some distinct texts."""
+    return F.struct(*[F.bit_xor(f"text_key.{half}").alias(half) for half in ("low", "high")])
 
 
 def _recurring(mentions: DataFrame, rule: Disclosure) -> DataFrame:
@@ -107,91 +123,157 @@ def _recurring(mentions: DataFrame, rule: Disclosure) -> DataFrame:
     stands for the rest, and a long list of addresses is not paired with every word around it.
     """
     named = materialize(mentions.select("text_key", "entity", "copies").distinct())
-    digest = F.struct(F.bit_xor("text_key.low"), F.bit_xor("text_key.high")).alias("named_in")
+    digest = _set_of_texts().alias("found_in")
     entities = materialize(
         named.groupBy("entity")
         .agg(F.count("*").alias("entity_texts"), F.sum("copies").alias("n_entity"), digest)
         .where(F.col("entity_texts") >= rule.min_texts)
-        .groupBy("named_in", "n_entity", "entity_texts")
+        .groupBy("found_in", "n_entity", "entity_texts")
         .agg(F.min("entity").alias("entity"))
-        .drop("named_in")
     )
     return materialize(named.join(entities, "entity"))
 
 
-def _neighbours(
-    texts: DataFrame, copied: DataFrame, recurring: DataFrame, documents: int, rule: Disclosure
-) -> DataFrame:
-    """The rows of ``recurring``, once for each ``term`` of their whole text, with its ``n_term``.
+def _rare_enough(most_shared: Column, documents: int, rule: Disclosure) -> Column:
+    """Whether a term could reach the lower threshold, were an entity in just the shared texts."""
+    ceiling = most_shared * F.pow(documents / most_shared, 1 - rule.generalise_at)
+    return F.col("n_term") <= F.ceil(ceiling)
 
-    ``term_texts`` is that count without copies, which ``copied`` lists. Only pairs whose term is
-    too common to reach the lower threshold are left out.
-    """
 
-    def rare_enough(most_shared: Column) -> Column:
-        # The best case: the entity is in just the documents that it can share with the term.
-        ceiling = most_shared * F.pow(documents / most_shared, 1 - rule.generalise_at)
-        return F.col("n_term") <= F.ceil(ceiling)
+def _rare_terms(
+    texts: DataFrame, copied: DataFrame, naming: DataFrame, documents: int, rule: Disclosure
+) -> DataFrame:
+    """The terms that recur beside entities and are rare enough, counted over the whole corpus.
 
-    term = F.explode(_distinct_terms(F.col("text"))).alias("term")
-    naming = broadcast_if_small(
-        materialize(recurring.groupBy("text_key").agg(F.max("n_entity").alias("commonest")))
-    )
-    terms = materialize(
+    ``n_term`` counts their documents, and ``term_texts`` the same without what ``copied`` lists.
+    """
+    weight = F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("weight")
+    most_shared = F.col("most_shared")
+    return materialize(
         texts.join(naming, "text_key", "left")
         .join(broadcast_if_small(copied), "text_key", "left")
-        .select("commonest", F.coalesce(1 / F.col("copies"), F.lit(1.0)).alias("weight"), term)
+        .select("commonest", weight, _each_term())
         .groupBy("term")
         .agg(
             F.count("*").alias("n_term"),
             F.rint(F.sum("weight")).cast("long").alias("term_texts"),
             F.nullifzero(F.least(F.count("commonest"), F.max("commonest"))).alias("most_shared"),
         )
-        .where((F.col("most_shared") >= rule.min_texts) & rare_enough(F.col("most_shared")))
+        .where((most_shared >= rule.min_texts) & _rare_enough(most_shared, documents, rule))
         .drop("most_shared")
     )
-    held = materialize(
-        texts.join(naming, "text_key")
-        .select("text_key", "commonest", term)
-        .join(broadcast_if_small(terms), "term")
-        .where(rare_enough(F.col("commonest")))
-        .drop("commonest")
-        .distinct()
+
+
+def _with_leaders(held: DataFrame) -> DataFrame:
+    """Add each term's ``leader``, which is judged for all that have its counts and its texts."""
+    counts = ["n_term", "term_texts"]
+    terms = materialize(held.groupBy("term", *counts).agg(_set_of_texts().alias("found_in")))
+    leaders = materialize(terms.groupBy("found_in", *counts).agg(F.min("term").alias("leader")))
+    led = terms.join(leaders, ["found_in", *counts]).select("term", "leader")
+    return materialize(held.join(led, "term"))
+
+
+def _pairs(terms: DataFrame, entities: DataFrame) -> DataFrame:
+    """Each text's terms beside its entities. A text with many of both is shared among tasks."""
+    n_terms, n_entities = (side.groupBy("text_key").count() for side in (terms, entities))
+    crowded = materialize(
+        n_terms.join(n_entities.toDF("text_key", "entities"), "text_key")
+        .select("text_key", F.ceil(F.expr("count * entities") / PAIRS_PER_PART).alias("parts"))
+        .where(F.col("parts") > 1)
     )
-    return held.join(recurring, "text_key").where(rare_enough(F.col("n_entity")))
+    all_parts = crowded.agg(F.sum("parts")).first()[0]
+    if not all_parts:
+        return terms.join(entities, "text_key")
+    parts, keys = F.coalesce("parts", F.lit(1)), ["text_key", "part"]
+    tasks = all_parts + int(terms.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
+    def dealt(side: DataFrame, part: Column) -> DataFrame:
+        placed = side.join(broadcast_if_small(crowded), "text_key", "left").withColumn("part", part)
+        return placed.drop("parts").repartition(min(tasks, _MAX_TASKS), *keys)
 
-def _disclosures(
-    neighbours: DataFrame, documents: int, all_texts: int, rule: Disclosure
-) -> DataFrame:
+    everywhere = dealt(entities, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return dealt(terms, F.pmod(F.xxhash64("term"), parts)).join(everywhere, keys).drop("part")
+
+
+def _is_beyond_chance(texts: Column, all_texts: int) -> Column:
+    by_luck = F.col("entity_texts") / all_texts * F.col("term_texts")
+    return texts * F.log2(texts / by_luck) >= math.log2(all_texts)
+
+
+def _disclosures(pairs: DataFrame, documents: int, all_texts: int, rule: Disclosure) -> DataFrame:
     """The pairs of ``entity`` and ``term`` whose ``disclosure`` reaches the lower threshold."""
     content = F.log2(documents / F.col("n_entity"))
     mutual = content + F.log2(F.col("n_both") / F.col("n_term"))
-    by_luck = F.col("entity_texts") / all_texts * F.col("term_texts")
-    beyond_chance = F.col("texts") * F.log2(F.col("texts") / by_luck) >= math.log2(all_texts)
     return materialize(
-        neighbours.groupBy("entity", "n_entity", "entity_texts", "term", "n_term", "term_texts")
+        pairs.groupBy("entity", "n_entity", "entity_texts", "term", "n_term", "term_texts")
         .agg(F.count("*").alias("texts"), F.sum("copies").alias("n_both"))
-        .where((F.col("texts") >= rule.min_texts) & beyond_chance)
+        .where((F.col("texts") >= rule.min_texts) & _is_beyond_chance(F.col("texts"), all_texts))
         .select("entity", "term", F.try_divide(mutual, content).alias("disclosure"))
         .where(F.col("disclosure") >= rule.generalise_at)
     )
 
 
-def _telling_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> DataFrame:
+def _worst_disclosures(
+    terms: DataFrame, recurring: DataFrame, documents: int, all_texts: int, rule: Disclosure
+) -> DataFrame:
+    """For each text and telling term, the most that it discloses of any of the text's entities.
+
+    A term in exactly the texts of an entity, as a name on staff lists is with its address,
+    discloses all that can be. It is settled by its set of texts, and paired with no entity.
+    """
+    entities = recurring.select("found_in", "entity_texts").where(F.col("entity_texts") < all_texts)
+    settled = materialize(
+        terms.groupBy("term", "term_texts")
+        .agg(_set_of_texts().alias("found_in"))
+        .join(entities.distinct(), "found_in")
+        .where(F.col("entity_texts") == F.col("term_texts"))
+        .where(_is_beyond_chance(F.col("term_texts"), all_texts))
+        .select("term", F.lit(1.0).alias("disclosure"))
+        .where(F.col("disclosure") >= rule.generalise_at)
+    )
+    named = recurring.drop("found_in")
+    pairs = _pairs(terms.join(settled, "term", "anti"), named)
+    found = _disclosures(pairs, documents, all_texts, rule)
+
+    def involved(side: DataFrame, key: str) -> DataFrame:
+        return materialize(side.join(found.select(key).distinct(), key).select("text_key", key))
+
+    return (
+        _pairs(involved(terms, "term"), involved(named, "entity"))
+        .join(found, ["entity", "term"])
+        .groupBy("text_key", "term")
+        .agg(F.max("disclosure").alias("disclosure"))
+        .union(terms.join(settled, "term").select("text_key", "term", "disclosure"))
+    )
+
+
+def _telling_terms(
+    texts: DataFrame, suspects: DataFrame, mentions: DataFrame, rule: Disclosure
+) -> DataFrame:
     """Every use of a term in a text where it gives an entity away, with its replacement."""
     documents = max(texts.count(), 1)
     copied = materialize(
         texts.groupBy("text_key").agg(F.count("*").alias("copies")).where(F.col("copies") > 1)
     )
     all_texts = documents - (copied.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
-    neighbours = _neighbours(texts, copied, _recurring(mentions, rule), documents, rule)
-    telling = materialize(
-        neighbours.join(_disclosures(neighbours, documents, all_texts, rule), ["entity", "term"])
-        .groupBy("text_key", "term")
-        .agg(F.max("disclosure").alias("disclosure"))
+    recurring = _recurring(mentions, rule)
+    naming = broadcast_if_small(
+        materialize(recurring.groupBy("text_key").agg(F.max("n_entity").alias("commonest")))
+    )
+    held = materialize(
+        suspects.join(naming, "text_key")
+        .select("text_key", "commonest", _each_term())
+        .join(broadcast_if_small(_rare_terms(texts, copied, naming, documents, rule)), "term")
+        .where(_rare_enough(F.col("commonest"), documents, rule))
+        .drop("commonest")
+        .distinct()
     )
-    affected = texts.join(broadcast_if_small(telling), "text_key", "semi")
+    led = _with_leaders(held)
+    leaders = led.where(F.col("term") == F.col("leader")).drop("leader")
+    worst = _worst_disclosures(leaders, recurring, documents, all_texts, rule)
+    judged = worst.withColumnRenamed("term", "leader")
+    telling = materialize(led.join(judged, ["text_key", "leader"]).select(worst.columns))
+    affected = suspects.join(broadcast_if_small(telling), "text_key", "semi")
     uses = find_matches(affected, {"term": f"{_IN_TERM}+"}).withColumn("term", F.lower("value"))
     replacement = (
         F.when(F.col("disclosure") >= rule.remove_at, "")
@@ -205,10 +287,12 @@ def _telling_terms(texts: DataFrame, mentions: DataFrame, rule: Disclosure) -> D
 def _findings(docs: DataFrame, rule: Disclosure) -> DataFrame:
     """The key of each text that has personal data, and a struct of its ``spans`` and ``edits``."""
     texts = docs.select(text_key().alias("text_key"), "text")
-    mentions = _mentions(texts, rule.listed)
+    suspects = materialize(texts.where(_may_name(rule)))
+    mentions = _mentions(suspects, rule)
     masked = mentions.withColumn("replacement", F.format_string("[%s]", "kind"))
     shared = ["text_key", "kind", "start", "end", "replacement"]
-    spans = masked.select(shared).union(_telling_terms(texts, mentions, rule).select(shared))
+    telling = _telling_terms(texts, suspects, mentions, rule)
+    spans = masked.select(shared).union(telling.select(shared))
     ranked = spans.withColumn("rank", F.array_position(F.lit(list(KINDS)), F.col("kind")))
     in_order = F.sort_array(F.collect_list(F.struct("rank", "kind", "start", "end")))
     found = F.struct(
@@ -228,7 +312,10 @@ def _with_findings(docs: DataFrame, rule: Disclosure, name: str) -> DataFrame:
     with working_tables(docs.sparkSession) as keep:
         findings = keep(_findings(docs, rule).toDF(key, name))
     keyed = docs.withColumn(key, text_key())
-    return keyed.join(broadcast_if_small(findings), key, "left").drop(key)
+    if is_small(findings):
+        return keyed.join(F.broadcast(findings), key, "left").drop(key)
+    joined = keyed.where(_may_name(rule)).join(findings, key, "left").drop(key)
+    return joined.union(docs.where(~_may_name(rule)).withColumn(name, F.lit(None)))
 
 
 def with_personal_data(docs: DataFrame, rule: Disclosure = Disclosure()) -> DataFrame:

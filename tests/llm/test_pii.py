@@ -3,13 +3,17 @@
 import hashlib
 import random
 import re
+from collections import Counter, defaultdict
+from functools import cache
+from math import log2
 
 import pytest
 
+from punctua.llm import pii
 from punctua.llm.pii import Disclosure, sanitise, with_personal_data
 from punctua.llm.queries import personal_data, read_table
 from tests.comparing import plan_of, rows_of
-from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
+from tests.llm.corpus import assert_clashes_kept, documents, prose, watch_rows, with_clashes
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -165,6 +169,63 @@ def test_crowd_of_copies_does_not_turn_luck_into_evidence(spark):
     assert sanitised(spark, texts) == list(map(masked, texts))
 
 
+def sanitised_by_hand(texts):
+    """For texts of blank-separated words, some of them addresses, and the default thresholds."""
+    copies, holders, namers = Counter(texts), defaultdict(set), defaultdict(set)
+    for text in copies:
+        for word in text.split(" "):
+            (namers if "@" in word else holders)[word].add(text)
+
+    @cache
+    def disclosure(entity, term):
+        named, held = namers[entity], holders[term]
+        n_entity, n_term, n_both = (sum(map(copies.get, x)) for x in (named, held, named & held))
+        both, by_luck = len(named & held), len(named) / len(copies) * len(held)
+        if both < 3 or both * log2(both / by_luck) < log2(len(copies)):
+            return 0
+        return 1 + log2(n_both / n_term) / log2(len(texts) / n_entity)
+
+    def replaced(word, entities):
+        if "@" in word:
+            return "[email]"
+        worst = max((disclosure(entity, word) for entity in entities), default=0)
+        return "" if worst >= 0.98 else "[word]" if worst >= 0.8 else word
+
+    words = [text.split(" ") for text in texts]
+    return [" ".join(replaced(w, [e for e in own if "@" in e]) for w in own) for own in words]
+
+
+@pytest.mark.parametrize("at_scale", [False, True], ids=["broadcast", "shuffled_and_split"])
+def test_random_corpus_equals_brute_force(spark, monkeypatch, settings, at_scale):
+    if at_scale:
+        settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+        monkeypatch.setattr("punctua.operators.lookups.MAX_BROADCAST_BYTES", 0)
+        monkeypatch.setattr(pii, "PAIRS_PER_PART", 40)
+    rng = random.Random(at_scale)
+
+    def text():
+        people = rng.sample(range(30), rng.choices([0, 1, 2, 8], [60, 20, 10, 1])[0])
+        words = [f"m{n}@example.org" for n in people] + [f"w{rng.randrange(400)}" for _ in range(4)]
+        words += [f"{kind}{n}" for n in people for kind in rng.choice(["ab", "abw", "abw", "abw"])]
+        return " ".join(rng.sample(words, len(words)))
+
+    texts = [text() for _ in range(300)]
+    texts += rng.choices(texts, k=60)
+    expected = sanitised_by_hand(texts)
+    assert sum("[word]" in text for text in expected) > 10
+    assert sanitised(spark, texts) == expected
+
+
+def test_names_on_staff_lists_are_not_paired_with_every_address(spark, monkeypatch):
+    rng = random.Random(5)
+    pages = [rng.sample(range(300), 100) for _ in range(20)]
+    texts = [" ".join(f"a{n} b{n} m{n}@example.org" for n in page) for page in pages]
+    texts += [f"w{number}" for number in range(200)]
+    pairs = watch_rows(monkeypatch, pii, "_pairs")
+    assert sanitised(spark, texts) == sanitised_by_hand(texts)
+    assert len(pairs) < 20 * 300 * 100 / 50
+
+
 def test_empty_table_stays_empty(spark):
     assert sanitise(documents(spark, [])).collect() == []
 
