@@ -19,38 +19,60 @@ from punctua.llm.pii import sanitise
 from punctua.llm.quality import keep_good_documents
 from punctua.llm.queries import SOURCE_WEIGHTS, TOKENIZER, read_table
 from punctua.llm.tokens import token_pieces, tokenizer_file
-from punctua.scratch import materialize
+from punctua.scratch import working_tables
 from punctua.session import build_session
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are null, short, repetitive or unlike the prose of any language."""
+    """Drop documents that are null, empty, short, repetitive or unlike any language's prose.
+
+    A very long text is judged whole. Repeated rows fare alike, and a null id or ``lang`` does no
+    harm. Of equally near languages the first decides. Other columns pass through whatever their
+    names, and an empty table stays empty.
+    """
     return keep_good_documents(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group whose five-word shingles are at least 80% alike.
 
-    Repeated rows are such a group. Texts without a word belong to none and stay.
+    That is the row with the smallest id, null coming last, and one of them on a tie. Repeated rows
+    are such a group. Null texts and those without a word belong to none and stay; a very long one
+    is compared whole. Other columns pass through whatever their names. An empty table stays empty.
     """
     return drop_near_duplicates(docs, shingle_words=5, threshold=0.8)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask identifiers and the terms that give them away, and bring ``n_chars`` up to date.
+    """Mask identifiers and the terms that give them away, and update ``n_chars`` if there is one.
 
-    Every row stays. A null text stays null and keeps the ``n_chars`` that it came with.
+    Every row stays, repeated ones alike. A null text stays null with the ``n_chars`` it came with,
+    an empty one stays empty and a very long one is searched whole. Of spans that start together the
+    longest wins. Other columns pass through whatever their names. An empty table stays empty.
     """
-    return sanitise(docs).withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
+    cleaned = sanitise(docs)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweigh the sources by leaving documents out or repeating them under the same id."""
+    """Reweigh the sources by leaving documents out or repeating them under the same id.
+
+    Null is a source like any other, and the last. A null or empty text weighs nothing, and a very
+    long one is taken whole or not at all. Rows that tie in both id and text share one fate. Other
+    columns pass through whatever their names, and an empty table stays empty.
+    """
     return mix_sources(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give the token ids of every row, repeats included, in pieces placed in their sequences."""
+    """Give the token ids of every row, repeats included, in pieces placed in their sequences.
+
+    A null or empty text is the end token alone, a very long one is cut into pieces, and a null id
+    stays null. Of equally long pieces the one read first is placed first. Other columns are left
+    out whatever their names, and an empty table gives no pieces.
+    """
     pieces = token_pieces(docs, tokenizer_file(TOKENIZER))
     return with_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")))
 
@@ -64,12 +86,21 @@ STAGES = [
 ]
 
 
+def _result_of(spark: SparkSession, sf_dir: str, count: int) -> DataFrame:
+    """The table that the first stages make. The last one's input goes once that is written."""
+    if not count:
+        return read_table(spark, sf_dir, "documents")
+    _, stage = STAGES[count - 1]
+    with working_tables(spark) as keep:
+        return keep(stage(spark, _result_of(spark, sf_dir, count - 1), sf_dir))
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, writing each result to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's documents, through Parquet tables in the shared folder.
+
+    Only the last of those tables is left behind.
+    """
+    return _result_of(spark, sf_dir, len(STAGES))
 
 
 def main(argv: Sequence[str] | None = None) -> None:
