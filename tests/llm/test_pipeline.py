@@ -2,10 +2,12 @@
 
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
-from corpus_pipeline import STAGES, main
+from corpus_pipeline import STAGES, main, run
 from punctua.scratch import materialize
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_clashes_kept, documents, prose, with_clashes
@@ -62,6 +64,17 @@ def test_stage_takes_odd_rows(spark, name, expected):
     assert Counter(row.doc_id for row in found) == Counter(expected)
 
 
+def test_run_needs_no_character_counts_and_leaves_only_its_result(spark, tmp_path):
+    rng, shared = random.Random(3), Path(spark.conf.get("spark.checkpoint.dir"))
+    docs = documents(spark, [(number, prose(rng, 60)) for number in range(5)]).drop("n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    before = set(shared.rglob("*.parquet"))
+    packed = run(spark, str(tmp_path))
+    assert packed.count() == 5
+    left = set(shared.rglob("*.parquet")) - before
+    assert left == {Path(urlparse(name).path) for name in packed.inputFiles()}
+
+
 def test_empty_corpus_gives_no_sequences(spark, tmp_path, output):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     main([str(tmp_path), str(output)])
