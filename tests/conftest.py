@@ -7,6 +7,7 @@ import pytest
 
 from punctua import build_session
 from tests.building import write_warehouse
+from tests.comparing import rows_of
 from tests.hostile import write_hostile_warehouse
 
 # These only lower the fixed cost of the thousands of tiny stages that the tests run.
@@ -68,6 +69,16 @@ def output(tmp_path):
     return tmp_path / "output"
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on a warehouse of given facts and other tables, and give its rows in order."""
+
+    def run_job(job, facts, **tables):
+        return rows_of(job(spark, write_warehouse(tmp_path, facts, **tables)))
+
+    return run_job
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for the length of one test."""

@@ -4,7 +4,8 @@ import pytest
 
 from punctua.plans.club.evidence import club_evidence_export
 from punctua.plans.club.membership import club_history, club_streaks, club_turnover
-from punctua.plans.club.thresholds import club_shortfall
+from punctua.plans.club.rankings import route_adjusted_operators
+from punctua.plans.club.thresholds import club_shortfall, club_threshold_grid, rule_reconciliation
 from punctua.rules import ClubRule, MinimumChange
 from tests.building import fact, write_warehouse
 from tests.comparing import exported_records, rows_of
@@ -75,3 +76,32 @@ def test_evidence_files_hold_the_tally(spark, source, output):
         *[("", counts) for counts in ("11", "22", "33", "44", "55")],
         *[("101", counts) for counts in ("11", "22", "33", "43")],
     ]
+
+
+def test_editions_differ_on_the_exact_share_and_on_unknown_users(run):
+    records = [(1, 716, 84), (2, 717, 83), (3, 674, 0), (99, 675, 0)]
+    facts = [each for record in records for each in month_of("2020-07-05", *record)]
+    assert run(rule_reconciliation, facts) == [
+        ("202007", None, None, 675, 675, 0, 0, True, False),
+        ("202007", "Baker, B", "102", 800, 717, 800, 717, True, True),
+        ("202007", "Zane, Z", "101", 800, 716, 800, 716, True, False),
+    ]
+
+
+def test_grid_counts_those_on_a_threshold_as_members_but_not_strictly(run):
+    facts = month_of("2020-07-05", 1, 716, 84) + month_of("2020-07-05", 2, 270, 30)
+    grid = {row[1:3]: row[3:] for row in run(club_threshold_grid, facts)}
+    shares = (850, 895, 900, 950)
+    assert [grid[300, share] for share in shares] == [(2, 2, 2), (2, 2, 1), (2, 1, 0), (2, 0, 0)]
+    assert [grid[675, share] for share in shares] == [(1, 1, 1), (1, 1, 0), (1, 0, 0), (1, 0, 0)]
+    assert len(grid) == 16 and grid[900, 850] == (0, 0, 0)
+
+
+def test_hard_assignment_lowers_what_is_expected(run):
+    hard = month_of("2020-07-05", 1, 2, 2) + month_of("2020-07-05", 2, 0, 4)
+    easy, hopeless = fact(at="09:00", user_key=2), fact(secs=300, user_key=3, route_key=2)
+    assert run(route_adjusted_operators, [*hard, easy, hopeless]) == [
+        ("Baker, B", "102", 5, 1, 2.0, 0.5),
+        ("Cole, C", "103", 1, 0, 0.0, None),
+        ("Zane, Z", "101", 4, 2, 1.0, 2.0),
+    ]

@@ -39,7 +39,7 @@ def facts():
 
 
 @pytest.fixture
-def run(spark, tmp_path_factory, facts, output):
+def update(spark, tmp_path_factory, facts, output):
     """Update one store from the same facts under given patterns and days, and give its rows."""
 
     def merge(patterns, dates=None, batches=EVERYTHING):
@@ -69,58 +69,58 @@ def stored(spark, output):
     return rows_of(pool(counts, "calendar_date", columns=["departures"]))
 
 
-def test_pattern_that_comes_late_repeats_and_turns_deadhead(spark, run, recounted, output):
-    assert run([(1, 0)]) == [(MAY_1, 1), (JULY_1, 1)]
+def test_pattern_that_comes_late_repeats_and_turns_deadhead(spark, update, recounted, output):
+    assert update([(1, 0)]) == [(MAY_1, 1), (JULY_1, 1)]
     may = StoredTable(spark, output / "daily_counts").partitions["202005"]
 
-    assert run([(1, 0), (8, 0)]) == [(MAY_1, 1), (JUNE_1, 1), (JULY_1, 2)]
-    assert run([(1, 0), (8, 0), (8, 0)]) == [(MAY_1, 1), (JUNE_1, 2), (JULY_1, 3)]
-    assert run([(1, 0), (8, 1)]) == [(MAY_1, 1), (JULY_1, 1)]
+    assert update([(1, 0), (8, 0)]) == [(MAY_1, 1), (JUNE_1, 1), (JULY_1, 2)]
+    assert update([(1, 0), (8, 0), (8, 0)]) == [(MAY_1, 1), (JUNE_1, 2), (JULY_1, 3)]
+    assert update([(1, 0), (8, 1)]) == [(MAY_1, 1), (JULY_1, 1)]
     assert recounted[1:] == [[JUNE_1, JULY_9]] * 3
     assert StoredTable(spark, output / "daily_counts").partitions["202005"] == may
 
 
-def test_day_that_comes_late_moves_and_goes(run, recounted):
+def test_day_that_comes_late_moves_and_goes(update, recounted):
     patterns, others = [(1, 0), (8, 0)], [day for day in calendar() if day[1] != JULY_1]
-    assert run(patterns, others) == [(MAY_1, 1), (JUNE_1, 1)]
-    assert run(patterns) == [(MAY_1, 1), (JUNE_1, 1), (JULY_1, 2)]
-    assert run(patterns, [*others, (date_key(JULY_1), JUNE_1)]) == [(MAY_1, 1), (JUNE_1, 3)]
-    assert run(patterns, others) == [(MAY_1, 1), (JUNE_1, 1)]
+    assert update(patterns, others) == [(MAY_1, 1), (JUNE_1, 1)]
+    assert update(patterns) == [(MAY_1, 1), (JUNE_1, 1), (JULY_1, 2)]
+    assert update(patterns, [*others, (date_key(JULY_1), JUNE_1)]) == [(MAY_1, 1), (JUNE_1, 3)]
+    assert update(patterns, others) == [(MAY_1, 1), (JUNE_1, 1)]
     assert recounted[1:] == [[JULY_1, JULY_9]] * 3
 
 
-def test_run_on_unchanged_tables_writes_nothing(run, recounted, output):
-    rows = run([(1, 0), (8, 0, "old label")])
+def test_run_on_unchanged_tables_writes_nothing(update, recounted, output):
+    rows = update([(1, 0), (8, 0, "old label")])
     before = files_below(output)
-    assert run([(8, 0, "new label"), (1, 0), (5, 1)]) == rows
+    assert update([(8, 0, "new label"), (1, 0), (5, 1)]) == rows
     assert files_below(output) == before
 
-    assert run([(1, 0), (8, 0), (9, 0)], calendar(days=900)) == rows
+    assert update([(1, 0), (8, 0), (9, 0)], calendar(days=900)) == rows
     assert recounted[1:] == [[]]
 
 
-def test_changed_dimension_needs_no_fact(run, facts):
-    run([(1, 0)])
+def test_changed_dimension_needs_no_fact(update, facts):
+    update([(1, 0)])
     facts.clear()
-    assert run([(8, 0)], batches=[]) == [(JUNE_1, 1), (JULY_1, 1)]
+    assert update([(8, 0)], batches=[]) == [(JUNE_1, 1), (JULY_1, 1)]
 
 
 @pytest.mark.parametrize("patterns", [[(1, 0)], [(8, 0)]], ids=["change_undone", "change_kept"])
-def test_stop_during_a_recount_leaves_the_last_state(spark, run, output, patterns):
-    first = run([(1, 0)])
+def test_stop_during_a_recount_leaves_the_last_state(spark, update, output, patterns):
+    first = update([(1, 0)])
     with stop_before_naming(version_file("daily_counts", 2)):
-        run([(8, 0)])
+        update([(8, 0)])
     assert stored(spark, output) == first
-    assert run(patterns) == (first if patterns == [(1, 0)] else [(JUNE_1, 1), (JULY_1, 1)])
+    assert update(patterns) == (first if patterns == [(1, 0)] else [(JUNE_1, 1), (JULY_1, 1)])
 
 
-def test_restart_counts_what_a_stopped_run_had_only_tallied(spark, run, facts, output):
-    first = run([(1, 0)])
+def test_restart_counts_what_a_stopped_run_had_only_tallied(spark, update, facts, output):
+    first = update([(1, 0)])
     facts.append(fact(MAY_1, loaded_at=datetime(2020, 8, 1)))
     with stop_after_naming(version_file("daily_tallies", 2)):
-        run([(1, 0)])
+        update([(1, 0)])
     assert stored(spark, output) == first
-    assert run([(1, 0)], batches=[]) == [(MAY_1, 2), (JULY_1, 1)]
+    assert update([(1, 0)], batches=[]) == [(MAY_1, 2), (JULY_1, 1)]
 
 
 @pytest.mark.parametrize("max_listed_keys", [1000, 1], ids=["listed", "joined"])

@@ -1,10 +1,13 @@
 """The checks of the data, on cases worked out by hand."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
-from punctua.plans.quality.coverage import daily_volume_check, date_coverage
-from punctua.plans.quality.feeds import clock_faults
+from punctua.plans.quality.coverage import daily_volume_check, date_coverage, route_coverage_gaps
+from punctua.plans.quality.feeds import clock_faults, load_lag_profile, unmeasured_vehicles
+from punctua.plans.quality.integrity import key_integrity_audit, repeated_rows_impact
+from punctua.plans.quality.legacy_windows import legacy_window_audit
 from punctua.plans.quality.missing_stops import missing_timepoints
+from punctua.plans.quality.staff import operator_identity_groups, overlapping_logons
 from tests.building import calendar, fact, write_warehouse
 from tests.comparing import rows_of
 
@@ -63,3 +66,84 @@ def test_trips_lack_the_stops_that_most_of_their_pattern_has(spark, tmp_path):
         (1, 3, 2, None, "middle", 1),
         (1, 4, 900, 50, "end", 1),
     ]
+
+
+def test_day_offsets_take_in_one_month_none_or_two(run):
+    days = ["2020-06-30", *["2020-07-01"] * 2, *["2021-01-31"] * 4, *["2021-02-01"] * 8]
+    found = run(legacy_window_audit, [*map(fact, days), fact(date_key=-1)])
+    windows = {(str(row[0]), row[1]): (*map(str, row[2:6]), *row[6:]) for row in found}
+    expected = {
+        ("2020-08-15", "offset_30"): ("2020-06-01", "2020-07-01", "2020-08-01", "202007", 1, 2, 1),
+        ("2020-08-15", "offset_59"): ("2020-06-01", "2020-06-01", "2020-07-01", "202006", 1, 1, 0),
+        ("2020-08-31", "offset_30"): ("2020-07-01", "2020-08-01", "2020-08-01", "202008", 0, 0, 2),
+        ("2021-03-01", "offset_30"): ("2020-12-01", "2021-01-01", "2021-03-01", "202101", 2, 12, 0),
+    }
+    assert {key: windows[key] for key in expected} == expected
+
+
+def test_gap_is_closed_by_any_key_of_the_route(run):
+    seen = [(1, 1), (1, 2), (1, 6), (2, 1), (3, 2), (2, 3), (98, 1), (99, 3)]
+    facts = [fact(date(2020, 7, day), None, route_key=route) for route, day in seen]
+    assert run(route_coverage_gaps, facts) == [
+        (None, date(2020, 7, 2), date(2020, 7, 2), 1),
+        (2, date(2020, 7, 3), date(2020, 7, 5), 3),
+    ]
+
+
+def test_bad_keys_are_counted_for_each_dimension(run):
+    facts = [fact(), fact(pattern_key=None, user_key=None), fact(date_key=-1, route_key=9)]
+    users, days = [(1, "1", "A")] * 3 + [(2, "2", "B")] * 2, calendar(date(2020, 7, 1), 5)
+    assert run(key_integrity_audit, facts, users=users, dates=days) == [
+        ("dim_date", 0, 1, 0, 3, 0, 4),
+        ("dim_pattern", 1, 0, 0, 3, 0, 2),
+        ("dim_route", 0, 1, 0, 3, 0, 3),
+        ("dim_user", 1, 1, 2, 7, 2, 1),
+    ]
+
+
+def test_resent_facts_lift_one_operator_into_the_club_and_keep_one_out(run):
+    first, late, moved = fact(), fact(secs=300, user_key=2), fact(user_key=3)
+    facts = [fact(user_key=user) for user in (1, 2) for _ in range(673)] + [fact(user_key=2)]
+    newer = fact("2020-08-01", user_key=3, adherence_key=moved["adherence_key"])
+    assert run(repeated_rows_impact, [*facts, first, first, *[late] * 100, moved, newer]) == [
+        ("Baker, B", "102", 774, 674, 675, 674, False, True),
+        ("Cole, C", "103", 1, 1, 0, 0, False, False),
+        ("Zane, Z", "101", 675, 675, 674, 674, True, False),
+    ]
+
+
+def test_silent_run_spans_idle_days_and_ends_at_a_half_measured_one(run):
+    days = {1: [None], 5: [None, None, 0], 6: [None, 0], 7: [None], 8: [None]}
+    facts = [fact(date(2020, 7, day), secs) for day, readings in days.items() for secs in readings]
+    assert run(unmeasured_vehicles, [*facts, fact(vehicle_key=2), fact(vehicle_key=None)]) == [
+        (1, 8, 6, 5, 4, 2, date(2020, 7, 1)),
+        (2, 1, 0, 1, 0, 0, None),
+    ]
+
+
+def test_day_is_settled_once_99_percent_have_arrived(run):
+    lags = [-1, *[1] * 96, 7, 8, 30]
+    facts = [fact(loaded_at=datetime(2020, 7, 1, 23, 59) + timedelta(days=lag)) for lag in lags]
+    assert run(load_lag_profile, facts) == [(date(2020, 7, 1), 100, 97, 98, 30, 8)]
+
+
+def test_logons_overlap_only_on_two_vehicles_and_for_some_time(run):
+    stints = [(2, 1, "08:00", "09:00"), (1, 2, "08:30", "10:00"), (1, 3, "09:00", "09:30")]
+    facts = [
+        fact(at=at, user_key=user, vehicle_key=vehicle, trip_key=trip)
+        for user in (1, 99)
+        for vehicle, trip, *times in stints
+        for at in times
+    ]
+    overlap = datetime(2020, 7, 1, 8, 30), datetime(2020, 7, 1, 9)
+    assert run(overlapping_logons, facts) == [(1, 1, 2, 2, 1, *overlap)]
+
+
+def test_new_logon_and_then_new_name_are_one_person(run):
+    users = [(5, "01", "Ash"), (3, "02", "Ash"), (4, "02", "Oak"), (6, "1", ""), (7, None, "")]
+    facts = [fact(user_key=user) for user in (5, 4, 4, 6, None)]
+    assert run(operator_identity_groups, facts, users=[*users, (None, "1", "Oak")]) == [
+        *[(key, 3, 3, 3) for key in (3, 4, 5)],
+        (6, 6, 1, 1),
+        (7, 7, 1, 0),
+    ]
