@@ -2,11 +2,13 @@
 
 import random
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from punctua.llm.batches import SCRAMBLE
 from punctua.llm.language_id import fit_language_model, with_language
 from punctua.llm.queries import document_languages, read_table
 from tests.comparing import rows_of
@@ -89,3 +91,30 @@ def test_one_language_or_none(spark, model):
         result = with_language(lone, fit_language_model(source))
         assert rows_of(result.select("lang_pred", "score")) == [answer]
     assert with_language(nothing, model).collect() == []
+
+
+def predicted_by_hand(model, text):
+    padded, counts = b"  " + text.lower().encode() + b" ", np.zeros(4096)
+    for end in range(3, len(padded) + 1):
+        for gram in (padded[end - width : end] for width in (1, 2, 3)):
+            counts[int.from_bytes(gram, "little") * int(SCRAMBLE) % 2**64 >> 52] += 1
+
+    def winner(contest):
+        chances = {label: [1] for label in contest.labels}
+        for (first, second), weights in zip(combinations(contest.labels, 2), contest.machines):
+            chances[first].append(1 / (1 + np.exp(-3 * weights @ np.sqrt(counts / counts.sum()))))
+            chances[second].append(1 - chances[first][-1])
+        standings = {key: (sum(p > 0.5 for p in own), min(own)) for key, own in chances.items()}
+        best = max(standings, key=standings.get)
+        return best, standings[best][1]
+
+    family, certainty = winner(model.families)
+    language, certainty_within = winner(model.languages[family])
+    return language, pytest.approx(certainty * certainty_within, rel=1e-4)
+
+
+def test_predictions_equal_a_plain_vote_on_counted_grams(spark, model):
+    rng = random.Random(7)
+    texts = [prose(rng, words, lang).title() for lang in TONGUES for words in (1, 2, 5, 80)]
+    for row in with_language(documents(spark, enumerate(texts)), model).collect():
+        assert (row.lang_pred, row.score) == predicted_by_hand(model, row.text)

@@ -6,6 +6,7 @@ from itertools import cycle
 
 import pytest
 
+from punctua.llm.columns import seeded_draw
 from punctua.llm.mixing import cyclic_weights, mix_sources, mixture_counts
 from punctua.llm.queries import read_table, source_mixture
 from tests.comparing import rows_of
@@ -94,3 +95,18 @@ def test_empty_table_stays_empty(spark):
 def test_sample_meets_its_targets(spark, sample):
     rows = read_table(spark, sample, "documents").drop("n_chars").collect()
     assert_mixed(source_mixture(spark, sample).collect(), rows)
+
+
+def test_documents_are_taken_as_by_reading_each_source_in_its_seeded_order(spark, uneven):
+    docs = documents(spark, {row[0]: row for row in uneven if words_of(row[1])}.values())
+    draws = dict(docs.select("doc_id", seeded_draw(5, "doc_id", "text")).collect())
+    found = mixture_counts(docs, cyclic_weights(docs, [5, 2, 1]), seed=5).collect()
+    expected = Counter()
+    for source, target in assert_mixed(found, [row[:4] for row in docs.collect()]).items():
+        queue = sorted((draws[row.doc_id], row) for row in found if row.source == source)
+        for _, row in cycle(queue):
+            if row.size / 2 >= target:
+                break
+            expected[row.doc_id] += 1
+            target -= row.size
+    assert Counter({row.doc_id: row.repeats for row in found}) == expected

@@ -7,10 +7,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from punctua.llm import sharding
+from punctua.llm.columns import seeded_draw
 from punctua.llm.queries import read_table, shard_manifest
 from punctua.llm.sharding import with_shards, write_shards
 from tests.comparing import assert_same_rows, plan_of, rows_of
-from tests.llm.corpus import assert_clashes_kept, documents, with_clashes
+from tests.llm.corpus import assert_clashes_kept, documents, watch_rows, with_clashes
 
 
 def assert_sharded(found, shards):
@@ -81,3 +83,15 @@ def test_manifest_describes_the_sample(spark, sample):
     texts = read_table(spark, sample, "documents").select("doc_id", "text").collect()
     expected = [(key, len(text.encode()) + 1, zlib.crc32(text.encode())) for key, text in texts]
     assert_same_rows([row[:3] for row in found], expected)
+
+
+def test_order_equals_one_plain_sort_by_fractional_rank(spark, rows, monkeypatch):
+    docs, ledger = documents(spark, rows[:1998]), watch_rows(monkeypatch, sharding, "_ledger")
+    found = rows_of(with_shards(docs, 9, seed=3).select("shard", "slot", "doc_id"))
+    fractions = {}
+    for source, phase in docs.select("source", seeded_draw(3, "source")).distinct().collect():
+        shuffled = sorted((row.draw, row.key.row.doc_id) for row in ledger if row.source == source)
+        for rank, (_, doc_id) in enumerate(shuffled):
+            fractions[doc_id] = (rank + phase) / len(shuffled)
+    in_order = sorted(fractions, key=fractions.get)
+    assert found == [(*divmod(place, 222), doc_id) for place, doc_id in enumerate(in_order)]
