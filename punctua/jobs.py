@@ -3,7 +3,7 @@
 from punctua.plans.club import evidence, membership, rankings, thresholds
 from punctua.plans.loading import corrections, export_lines, extracts, refresh, stores
 from punctua.plans.models import habits, imputation, predictions, route_series
-from punctua.plans.monthly import backfill, close, operators, restatement, routes
+from punctua.plans.monthly import backfill, close, operators, restatement, routes, stored_closes
 from punctua.plans.quality import coverage, feeds, integrity, legacy_windows, missing_stops, staff
 from punctua.plans.routes import profiles, timepoints, trends
 from punctua.plans.sketches import summaries
@@ -16,6 +16,8 @@ JOBS = {
         close.monthly_close,
         close.monthly_close_matched,
         close.prior_month_board,
+        stored_closes.stored_month_close,
+        stored_closes.refreshed_month_close,
         operators.operator_report,
         operators.ninety_percent_club,
         operators.operator_detail,

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial, reduce
 
@@ -54,7 +54,7 @@ class ClosedMonth:
     coverage: Coverage
     club: Filed
     routes: Filed
-    detail: Filed | None
+    detail: Filed | None = None
 
     def records(self) -> DataFrame:
         """The records of the club and the route report; a column of the other one is null."""
@@ -150,28 +150,15 @@ def fetch_month(warehouse: Warehouse, month: Month, *, drill_down: bool = True)
     return Warehouse.holding(warehouse.spark, fetched)
 
 
-def report_month(
+def file_month(
     warehouse: Warehouse,
     month: Month,
-    output: str | None,
-    edition: Edition = STANDARD_EDITION,
-    label: str | None = None,
+    coverage: Coverage,
+    counts: DataFrame,
+    output: str,
+    edition: Edition,
 ) -> ClosedMonth:
-    """Check a month's coverage, then file its club, its route report and a label's drill-down.
-
-    A missing day is only logged. Both reports come from one pass over the month's facts. Running
-    again replaces this month's files and no others, each in one step.
-    """
-    spark = warehouse.spark
-    output = output or new_folder(spark)
-    facts = warehouse.facts(month)
-    departures = to_departures(facts, warehouse.patterns)
-
-    coverage, counts = together(
-        spark,
-        lambda: measure_coverage(facts, warehouse.dates, month),
-        lambda: checkpoint(count_classes(departures, "user_key", "route_key")),
-    )
+    """Log a month's coverage, and file its club and routes from counts by user and route key."""
     _log_coverage(coverage)
 
     def file_report(table: DataFrame, layout: Layout) -> Filed:
@@ -187,16 +174,45 @@ def report_month(
         table = route_table(stamped, warehouse.routes, month, edition.unmatched)
         return file_report(table, route_layout(edition.headings))
 
-    def file_detail() -> Filed | None:
-        if label is None:
-            return None
+    filed = together(warehouse.spark, file_club, file_routes)
+    logger.info("filed %s in %s", month.stamp, output)
+    return ClosedMonth(month, edition, coverage, *filed)
+
+
+def report_month(
+    warehouse: Warehouse,
+    month: Month,
+    output: str | None,
+    edition: Edition = STANDARD_EDITION,
+    label: str | None = None,
+) -> ClosedMonth:
+    """Check a month's coverage, and file its club, its route report and a label's drill-down.
+
+    A missing day is only logged. Both reports come from one pass over the month's facts. Running
+    again replaces this month's files and no others, each in one step.
+    """
+    spark = warehouse.spark
+    output = output or new_folder(spark)
+    facts = warehouse.facts(month)
+    departures = to_departures(facts, warehouse.patterns)
+
+    def file_reports() -> ClosedMonth:
+        coverage, counts = together(
+            spark,
+            lambda: measure_coverage(facts, warehouse.dates, month),
+            lambda: checkpoint(count_classes(departures, "user_key", "route_key")),
+        )
+        return file_month(warehouse, month, coverage, counts, output, edition)
+
+    def file_detail() -> Filed:
         rows = detail_table(departures, warehouse, [label])
         path = write_export_file(rows, month, title_for(spark, label), output)
         return Filed(read_exports(spark, [path], rows.columns), path)
 
-    filed = together(spark, file_club, file_routes, file_detail)
-    logger.info("filed %s in %s", month.stamp, output)
-    return ClosedMonth(month, edition, coverage, *filed)
+    if label is None:
+        return file_reports()
+    closed, detail = together(spark, file_reports, file_detail)
+    return replace(closed, detail=detail)
 
 
 def close_month(

@@ -25,6 +25,13 @@ class Coverage:
 
     fact_rows: Mapping[date, int]
 
+    @classmethod
+    def of(cls, counts: DataFrame, month: Month) -> Coverage:
+        """Add up a month's ``fact_rows`` by their date. At most 31 rows leave the cluster."""
+        observed = dict(counts.groupBy("calendar_date").agg(total("fact_rows")).collect())
+        every_day = (month.start + timedelta(days=offset) for offset in range(month.days))
+        return cls({day: observed.get(day, 0) for day in every_day})
+
     @property
     def missing_days(self) -> list[date]:
         """The days without facts, in order."""
@@ -37,11 +44,8 @@ class Coverage:
 
 
 def measure_coverage(facts: DataFrame, dates: DataFrame, month: Month) -> Coverage:
-    """Count a month's facts per day. At most 31 rows leave the cluster."""
-    days = count_facts_by_day(facts, dates.where(month.holds()))
-    observed = dict(days.groupBy("calendar_date").agg(total("fact_rows")).collect())
-    every_day = (month.start + timedelta(days=offset) for offset in range(month.days))
-    return Coverage({day: observed.get(day, 0) for day in every_day})
+    """Count a month's facts per day."""
+    return Coverage.of(count_facts_by_day(facts, dates.where(month.holds())), month)
 
 
 def date_coverage(spark: SparkSession, source: Source, *, year: int = defaults.YEAR) -> DataFrame:

@@ -32,7 +32,7 @@ def store_facts(facts: DataFrame, dates: DataFrame, output: str | None, name: st
     StoredTable.like(filed, output, name, _FILED_UNDER).overwrite(filed)
 
 
-def read_facts(table: StoredTable, date_keys: Collection[int] | None = None) -> DataFrame:
+def read_days(table: StoredTable, date_keys: Collection[int] | None = None) -> DataFrame:
     """A stored table's rows. With ``date_keys`` the partitions of other days are not opened."""
     chosen = set(table.partitions)
     if date_keys is not None:

@@ -12,7 +12,7 @@ from punctua.concurrency import together
 from punctua.folder import Folder
 from punctua.periods import Period
 from punctua.scratch import materialize
-from punctua.sinks.fact_tables import read_facts
+from punctua.sinks.fact_tables import read_days
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources import schemas
 from punctua.sources.pushdown import few_keys, is_among
@@ -26,7 +26,8 @@ class Warehouse:
     """The star schema and its two feeds, wherever they are kept.
 
     ``read`` gives the rows of a ``Table``. ``names`` maps default table names to the ones
-    this warehouse uses. A table is opened and checked when a job first asks for it.
+    this warehouse uses; one that starts with ``stored:`` is the location of a ``StoredTable``. A
+    table is opened and checked when a job first asks for it.
     """
 
     def __init__(
@@ -39,6 +40,7 @@ class Warehouse:
         self._read = read
         self._names = dict(names or {})
         self._opened: dict[str, DataFrame] = {}
+        self._stored: dict[str, StoredTable] = {}
 
     @staticmethod
     def open(
@@ -62,6 +64,10 @@ class Warehouse:
         """This warehouse with other rows for one table, such as an extract or corrected facts."""
         return Warehouse(self.spark, lambda wanted: rows if wanted is table else self.table(wanted))
 
+    def with_stored(self, table: Table, location: str) -> Warehouse:
+        """This warehouse with a stored table in the place of one of its own."""
+        return Warehouse(self.spark, self.table, {table.name: f"{STORED_PREFIX}{location}"})
+
     def name_of(self, table: Table) -> str:
         """What this warehouse calls a table."""
         return self._names.get(table.name, table.name)
@@ -69,9 +75,17 @@ class Warehouse:
     def table(self, table: Table) -> DataFrame:
         """A table in standard form. Raises ``SchemaError`` if it is below its minimum schema."""
         if table.name not in self._opened:
-            self._opened[table.name] = conform(self._read(table), table)
+            stored = self._stored_table(table)
+            rows = read_days(stored) if stored else self._read(table)
+            self._opened[table.name] = conform(rows, table)
         return self._opened[table.name]
 
+    def _stored_table(self, table: Table) -> StoredTable | None:
+        name = self.name_of(table)
+        if name.startswith(STORED_PREFIX) and name not in self._stored:
+            self._stored[name] = StoredTable(self.spark, name.removeprefix(STORED_PREFIX))
+        return self._stored.get(name)
+
     def pinned(self, table: Table) -> DataFrame:
         """A dimension as it stands now, which no later load changes."""
         return materialize(self.table(table))
@@ -79,6 +93,7 @@ class Warehouse:
     def refresh(self) -> None:
         """Forget the opened tables, so that they are next read as they then stand."""
         self._opened.clear()
+        self._stored.clear()
 
     def check(self, *tables: Table) -> None:
         """Open and check several tables now, side by side."""
@@ -114,6 +129,9 @@ class Warehouse:
         date_keys = few_keys(days, "date_key")
         if date_keys is None:
             return self.facts().join(days, "date_key", "semi").select(self.facts().columns)
+        if stored := self._stored_table(schemas.FACTS):
+            opened = conform(read_days(stored, date_keys), schemas.FACTS)
+            return opened.where(is_among("date_key", date_keys))
         return self._facts_of_days(date_keys)
 
     def _facts_of_days(self, date_keys: Collection[int]) -> DataFrame:
@@ -135,44 +153,21 @@ class Warehouse:
 
 
 class FolderWarehouse(Warehouse):
-    """A folder in which each table is ``<name>.parquet``: one file or a folder of them.
-
-    A name that starts with ``stored:`` is instead the location of a ``StoredTable``.
-    """
+    """A folder in which each table is ``<name>.parquet``: one file or a folder of them."""
 
     def __init__(
         self, spark: SparkSession, location: str, names: Mapping[str, str] | None = None
     ) -> None:
         super().__init__(spark, self._read_files, names)
         self._location = location
-        self._stored: dict[str, StoredTable] = {}
 
     def pinned(self, table: Table) -> DataFrame:
         """A dimension as it stands now. Opening it has fixed its files, so it needs no copy."""
         return self.table(table)
 
-    def refresh(self) -> None:
-        """Forget the opened tables, so that they are next read as they then stand."""
-        super().refresh()
-        self._stored.clear()
-
-    def _stored_table(self, table: Table) -> StoredTable | None:
-        name = self.name_of(table)
-        if name.startswith(STORED_PREFIX) and name not in self._stored:
-            self._stored[name] = StoredTable(self.spark, name.removeprefix(STORED_PREFIX))
-        return self._stored.get(name)
-
     def _read_files(self, table: Table) -> DataFrame:
-        if stored := self._stored_table(table):
-            return read_facts(stored) if table is schemas.FACTS else stored.read()
         return self.spark.read.parquet(f"{self._location}/{self.name_of(table)}.parquet")
 
-    def _facts_of_days(self, date_keys: Collection[int]) -> DataFrame:
-        if stored := self._stored_table(schemas.FACTS):
-            days = conform(read_facts(stored, date_keys), schemas.FACTS)
-            return days.where(is_among("date_key", date_keys))
-        return super()._facts_of_days(date_keys)
-
     def _read_stream(self, reader: DataStreamReader, table: Table) -> DataFrame:
         folder, name = Folder(self.spark, self._location), f"{self.name_of(table)}.parquet"
         # Declaring the usual schema for files that differ from it would read columns as null.

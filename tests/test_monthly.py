@@ -18,7 +18,8 @@ from punctua.plans.monthly.operators import (
 )
 from punctua.plans.monthly.restatement import late_rows_restatement
 from punctua.plans.monthly.routes import route_report_with_total, system_report
-from punctua.rules import BOARD_EDITION, ClubRule, Unmatched
+from punctua.plans.monthly.stored_closes import refreshed_month_close, stored_month_close
+from punctua.rules import BOARD_EDITION, MATCHED_EDITION, ClubRule, Unmatched
 from punctua.sinks.stored_table import StoredTable
 from punctua.sources.schemas import FACTS, PATTERNS, ROUTES, SchemaError
 from punctua.sources.warehouse import Warehouse
@@ -156,6 +157,36 @@ def test_board_takes_its_month_and_minimum_as_parameters(spark, edge):
     ]
 
 
+def test_close_from_the_store_files_the_same_bytes_and_sees_a_late_pattern(spark, edge, tmp_path):
+    output, options = tmp_path / "output", {"store": tmp_path / "store"}
+    warehouse = Warehouse.open(spark, edge)
+    lacking = warehouse.replacing(PATTERNS, warehouse.patterns.where("pattern_key IS NOT NULL"))
+    stored_month_close(spark, lacking, output=output, **options)
+    assert "de Vry" not in (output / CLUB_FILE).read_text()
+
+    stored_month_close(spark, edge, output=output, **options)
+    assert (output / CLUB_FILE).read_bytes() == QUOTED_CLUB.encode()
+    assert (output / ROUTE_FILE).read_bytes() == QUOTED_ROUTES.encode()
+
+    options |= {"run_date": date(2020, 9, 30), "edition": MATCHED_EDITION}
+    stored_month_close(spark, edge, output=output, **options)
+    assert (output / CLUB_FILE).read_bytes() == MATCHED_CLUB.encode()
+    assert StoredTable(spark, tmp_path / "store" / "daily_tallies").version == 1
+
+
+def test_close_after_the_whole_load_counts_each_corrected_event_once(spark, tmp_path):
+    resent, excused = fact(secs=-60), fact(secs=400)
+    corrections = [(1, excused["adherence_key"], "U", 1, 0, datetime(2020, 7, 2))]
+    lines = [("a.csv", 1, f"-5,{resent['date_key']},1,1,2,300")]
+    facts = [resent] * 9 + [excused]
+    source = write_warehouse(tmp_path, facts, corrections=corrections, lines=lines)
+    assert rows_of(refreshed_month_close(spark, source).drop("logon_id", "departures")) == [
+        ("routes", "10", "0%", "0%", "100%"),
+        ("routes", "2", "50%", "50%", "0%"),
+        ("routes", "TOTAL", "33%", "33%", "33%"),
+    ]
+
+
 def test_missing_column_stops_the_close_before_it_writes(spark, edge, output):
     warehouse = Warehouse.open(spark, edge)
     broken = warehouse.replacing(ROUTES, warehouse.routes.drop("route_farebox_id"))
