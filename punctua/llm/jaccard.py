@@ -46,6 +46,7 @@ from punctua.llm.duplicates import (
     findings_of,
     fold_copies,
     likely_pivots,
+    once_each,
     with_groups,
 )
 from punctua.operators.lookups import broadcast_if_small
@@ -249,9 +250,9 @@ def _group(docs: DataFrame, width: int, similarity: float, block_documents: int)
     nodes = fold_copies(rows)
 
     suspects = broadcast_if_small(_suspects(rows, nodes, threshold))
+    repeated = materialize(rows.groupBy("row_key").count().where(F.col("count") > 1))
     sets = materialize(
-        texts.join(suspects, "row_key")
-        .dropDuplicates(["node"])
+        once_each(texts.join(suspects, "row_key"), repeated, "row_key")
         .select("node", "copies", _shingle_set(width))
         .select("node", "copies", "set.size", "set.shingles")
     )
@@ -275,7 +276,8 @@ def jaccard_groups(
     Words are cut at ASCII white space from the whole text, A to Z lower-cased. A text with too few
     words is one shingle. One that is null or has no word has none and links with nothing. Repeated
     rows link with each other. Rows with a null id link as any other, but name a component only if
-    it has no other id. ``block_documents`` bounds the work of a tile and changes no result.
+    it has no other id. ``block_documents`` bounds the work of a tile and changes no result. The
+    session's Arrow batches are limited as by ``limit_batches``.
     """
     with working_tables(docs.sparkSession) as keep:
         groups = _group(docs, shingle_words, threshold, block_documents)
@@ -289,12 +291,12 @@ def drop_near_duplicates(
     """The rows, unchanged, that ``jaccard_groups`` keeps: the smallest id of each group."""
     key = spare_name(docs, "_row_key")
     with working_tables(docs.sparkSession) as keep:
-        fates = keep(
+        fates = materialize(
             _group(docs, shingle_words, threshold, block_documents)
             .groupBy(F.col("row_key").alias(key))
             .agg(F.bool_and("kept").alias("all_stay"), F.bool_or("kept").alias("one_stays"))
             .where(~F.col("all_stay"))
         )
-    keyed, thinned = docs.withColumn(key, row_key()), broadcast_if_small(fates)
-    repeated = keyed.join(thinned.where("one_stays"), key, "semi").dropDuplicates([key])
-    return keyed.join(thinned, key, "anti").union(repeated).drop(key)
+        gone, repeated = (keep(fates.where(F.col("one_stays") == one)) for one in (False, True))
+    staying = docs.withColumn(key, row_key()).join(broadcast_if_small(gone), key, "anti")
+    return once_each(staying, repeated, key).drop(key)
