@@ -1,16 +1,17 @@
 """Near-duplicate vectors, found with a forest of random-projection trees that spill.
 
-Each tree splits the vectors again and again by a random hyperplane through the origin. A vector
-close to the plane goes down both sides. Vectors that share a leaf are compared exactly.
+Each tree splits the vectors' directions again and again by a random hyperplane through one centre.
+A vector close to the plane goes down both sides. Vectors that share a leaf are compared exactly.
 
-The planes do not depend on the data, so the chance of finding a pair follows from its angle alone,
+The centre is the origin, unless a bounded sample shows that the vectors lean one way and would
+crowd into few leaves. The chance of finding a pair follows from its angle as seen from the centre,
 and the number of trees is set from the recall asked for. Every task can route its own vectors.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from punctua.llm.batches import SCRAMBLE, as_lists
+from punctua.llm.columns import seeded_draw
 from punctua.llm.duplicates import (
     FINDINGS,
     clique_findings,
@@ -40,6 +42,12 @@ _ROWS_AT_ONCE = 2048
 # A vector joins a clique only if neither rounding nor overflow can have put it there.
 _ROUNDING = 1e-9
 _SAFE_SQUARES = (1e-100, 1e100)
+# The centres tried, as parts of the way to the mean. None may widen a link's angle beyond this.
+_SHIFTS = (0.25, 0.5, 0.75, 0.95)
+_WIDEST_COSINE = 0.5
+_MIN_SAMPLE = 100
+# Sending a vector to one more tile costs about as much as this many comparisons.
+_COMPARISONS_PER_COPY = 1000
 
 
 class Forest(NamedTuple):
@@ -49,6 +57,7 @@ class Forest(NamedTuple):
     depth: int
     spill: float
     seed: int
+    centre: tuple[float, ...] = ()
 
 
 def plan_forest(
@@ -71,13 +80,22 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
-def _leaves(vectors: np.ndarray, forest: Forest) -> pa.Array:
-    """For each vector, the names of all the leaves that it reaches."""
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-    random = np.random.default_rng([forest.seed, units.shape[1]])
-    planes = random.standard_normal((1 << _POOL_BITS, units.shape[1]))
-    reached = []
-    for root in random.integers(1 << 63, size=forest.trees, dtype=np.uint64):
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def _leaves(vectors: np.ndarray, forest: Forest, pools: dict) -> pa.Array:
+    """For each vector, the names of all the leaves that it reaches. ``pools`` saves the planes."""
+    units, width = _units(vectors), vectors.shape[1]
+    if width == len(forest.centre):
+        units = _units(units - forest.centre)
+    if width not in pools:
+        pools.clear()
+        random = np.random.default_rng([forest.seed, width])
+        planes = random.standard_normal((1 << _POOL_BITS, width))
+        pools[width] = planes, random.integers(1 << 63, size=forest.trees, dtype=np.uint64)
+    (planes, roots), reached = pools[width], []
+    for root in roots:
         rows, names = np.arange(len(units)), np.full(len(units), root)
         for _ in range(forest.depth):
             heights = np.einsum("ij,ij->i", units[rows], planes[names >> 64 - _POOL_BITS])
@@ -90,28 +108,64 @@ def _leaves(vectors: np.ndarray, forest: Forest) -> pa.Array:
     return as_lists(names[np.argsort(rows, kind="stable")], np.bincount(rows))
 
 
+def _sample(distinct: DataFrame, count: int, size: int, seed: int) -> np.ndarray:
+    """At most ``size`` of ``count`` vectors, chosen by their values and all of one length."""
+    drawn = distinct.select("vector", seeded_draw(seed, "vector").alias("draw"))
+    vectors = drawn.where(F.col("draw") * count < size).orderBy("draw").limit(size).toArrow()[0]
+    if not len(vectors):
+        return np.zeros((0, 0))
+    lengths = pc.list_value_length(vectors)
+    return _matrix(vectors.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"])))
+
+
+def fit_forest(
+    sample: np.ndarray, vectors: int, threshold: float, block: int, plan: Callable[[float], Forest]
+) -> Forest:
+    """The forest that promises least work, of those centred from the origin to the sample's mean.
+
+    From a centre nearer to them, close vectors lie at a wider angle and need more trees. ``plan``
+    is given the cosine of that angle for the tenth of the sample that is nearest to the centre.
+    A leaf above ``block`` vectors costs further copies too, as it is compared in several tiles.
+    """
+    if len(sample) < _MIN_SAMPLE:
+        return plan(threshold)
+    units, forests = _units(sample), [plan(threshold)]
+    for centre in np.outer(_SHIFTS, units.mean(axis=0)):
+        squared_distance = np.quantile(np.sum((units - centre) ** 2, axis=1), 0.1)
+        if squared_distance * (1 - _WIDEST_COSINE) > 1 - threshold:
+            forest = plan(1 - (1 - threshold) / squared_distance)
+            forests.append(forest._replace(centre=tuple(centre.tolist())))
+
+    def work(forest: Forest) -> float:
+        sampled = np.unique(_leaves(sample, forest, {}).values, return_counts=True)[1]
+        loads = (sampled - 1) * vectors / len(sample)
+        return np.sum(sampled * (loads + _COMPARISONS_PER_COPY * np.maximum(loads / block, 1)))
+
+    return min(forests, key=work)
+
+
 def _route(batches: Iterator[pa.RecordBatch], forest: Forest) -> Iterator[pa.RecordBatch]:
+    pools = {}
     for batch in batches:
         lengths = pc.list_value_length(batch["vector"])
         for length in pc.unique(lengths):
             alike = batch.filter(pc.equal(lengths, length))
             for start in range(0, len(alike), _ROWS_AT_ONCE):
                 part = alike.slice(start, _ROWS_AT_ONCE)
-                yield part.append_column("leaves", _leaves(_matrix(part["vector"]), forest))
+                yield part.append_column("leaves", _leaves(_matrix(part["vector"]), forest, pools))
 
 
-def _cliques(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+def _cliques(routed: DataFrame, holdings: DataFrame, threshold: float, block: int) -> DataFrame:
     """The nodes within half the allowed angle of a random member of a crowded leaf."""
 
     def dot(first: str, second: str) -> Column:
         products = F.zip_with(first, second, lambda left, right: left.cast("double") * right)
         return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
-    holdings = routed.select("node", F.explode("leaves").alias("key"))
     crowds = holdings.groupBy("key").agg(
         F.count("*").alias("load"), F.min_by("node", F.xxhash64("node")).alias("node")
     )
-    pivots = likely_pivots(holdings, crowds.where(F.col("load") > block_size))
+    pivots = likely_pivots(holdings, crowds.where(F.col("load") > block))
     own, pivot = dot("vector", "vector"), dot("pivot_value", "pivot_value")
     half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
     is_near = dot("vector", "pivot_value") >= half_angle_cosine * F.sqrt(own * pivot)
@@ -119,18 +173,21 @@ def _cliques(routed: DataFrame, threshold: float, block_size: int) -> DataFrame:
     return find_cliques(routed, pivots, "vector", is_near & is_exact)
 
 
-def _tiles(routed: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
+def _tiles(
+    routed: DataFrame, holdings: DataFrame, cliques: DataFrame, block_size: int
+) -> DataFrame:
     """Each vector in each of its leaves, once for every ``host`` block that its own has to meet.
 
     Most leaves are one block. A crowded one is cut into several, with its largest clique in the
     last ones, which do not meet each other.
     """
-    members = routed.join(broadcast_if_small(cliques).drop("copies"), "node", "left")
-    members = members.withColumn("leaf", F.explode("leaves"))
+    pivots = broadcast_if_small(cliques).drop("copies")
+    members = routed.join(pivots, "node", "left").withColumn("leaf", F.explode("leaves"))
     largest = F.max(F.when(F.col("pivot").isNotNull(), F.struct("count", "pivot")))
     in_clique = F.coalesce(F.col("largest.count"), F.lit(0))
     crowded = materialize(
-        members.groupBy("leaf", "pivot")
+        holdings.join(pivots, "node", "left")
+        .groupBy(F.col("key").alias("leaf"), "pivot")
         .count()
         .groupBy("leaf")
         .agg(F.sum("count").alias("size"), largest.alias("largest"))
@@ -147,14 +204,17 @@ def _tiles(routed: DataFrame, cliques: DataFrame, block_size: int) -> DataFrame:
     block = F.when(is_tight, loose + F.pmod(lot, tight)).otherwise(F.pmod(lot, loose))
     hosts = F.sequence(F.lit(0), F.when(is_tight, loose).otherwise(loose + tight) - 1)
     return members.join(broadcast_if_small(crowded), "leaf", "left").select(
-        *members.columns, block.alias("block"), F.explode(hosts).alias("host")
+        *members.drop("leaves").columns, block.alias("block"), F.explode(hosts).alias("host")
     )
 
 
-def _met_earlier(tile: pa.Table) -> np.ndarray:
-    """Which pairs of a tile also share a leaf of a smaller name, where their link is counted."""
-    names = pc.list_flatten(tile["leaves"]).to_numpy()
-    rows = pc.list_parent_indices(tile["leaves"]).to_numpy()
+def _met_earlier(tile: pa.Table, forest: Forest, pools: dict) -> np.ndarray:
+    """Which pairs of a tile also share a leaf of a smaller name, where their link is counted.
+
+    Few vectors have links. Routing those again spares every copy carrying its list of leaves.
+    """
+    reached = _leaves(_matrix(tile["vector"]), forest, pools)
+    names, rows = reached.values.to_numpy(), pc.list_parent_indices(reached).to_numpy()
     earlier = names < tile["leaf"][0].as_py()
     _, leaves, members = np.unique(names[earlier], return_inverse=True, return_counts=True)
     by_leaf = np.split(rows[earlier][np.argsort(leaves)], np.cumsum(members)[:-1])
@@ -165,7 +225,7 @@ def _met_earlier(tile: pa.Table) -> np.ndarray:
     return met
 
 
-def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
+def _compare_tile(tile: pa.Table, threshold: float, forest: Forest, pools: dict) -> pa.Table:
     """Find the links inside one block of a leaf, or those from one block to another."""
     vectors = _matrix(tile["vector"])
     squares = np.einsum("ij,ij->i", vectors, vectors)
@@ -179,7 +239,7 @@ def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:
     if len(left):
         linked, ends = np.unique([left, right], return_inverse=True)
         tile, (left, right) = tile.take(linked), ends.reshape(2, -1)
-        new = ~_met_earlier(tile)[left, right]
+        new = ~_met_earlier(tile, forest, pools)[left, right]
         left, right = left[new], right[new]
     return findings_of(tile, left, right)
 
@@ -195,12 +255,13 @@ def _search(distinct: DataFrame, forest: Forest, threshold: float, block_size: i
     """The ``FINDINGS`` among distinct vectors, each with its ``node`` and number of ``copies``."""
     schema = distinct.withColumn("leaves", F.lit(None).cast("array<long>")).schema
     routed = materialize(distinct.mapInArrow(partial(_route, forest=forest), schema))
-    cliques = _cliques(routed, threshold, block_size)
-    tiles = _tiles(routed, cliques, block_size).groupBy(
+    holdings, pools = materialize(routed.select("node", F.explode("leaves").alias("key"))), {}
+    cliques = _cliques(routed, holdings, threshold, block_size)
+    tiles = _tiles(routed, holdings, cliques, block_size).groupBy(
         "leaf", F.least("block", "host"), F.greatest("block", "host")
     )
-    findings = tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold), FINDINGS)
-    return findings.union(clique_findings(cliques))
+    found = tiles.applyInArrow(lambda tile: _compare_tile(tile, threshold, forest, pools), FINDINGS)
+    return found.union(clique_findings(cliques))
 
 
 def embedding_groups(
@@ -210,6 +271,7 @@ def embedding_groups(
     recall: float = 0.99,
     leaf_size: int = 512,
     spill: float = 0.1,
+    sample_size: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
     """Link rows whose ``embedding`` has a cosine of at least ``threshold``, and group them.
@@ -218,7 +280,8 @@ def embedding_groups(
     (the smallest id that links lead to) and ``kept`` (one row per component). Every link is
     verified in double precision. A pair at the threshold is found with the chance ``recall``, a
     closer one more surely. Leaves hold about ``leaf_size`` vectors; a crowded one is shared
-    among tasks and loses no link.
+    among tasks and loses no link. The forest's centre is chosen on at most ``sample_size`` vectors,
+    and all are indexed. Off the origin, the tenth nearest to it may fall short of ``recall``.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with
     nothing, and neither do vectors of different lengths. Repeated rows link with each other. Rows
@@ -236,8 +299,13 @@ def embedding_groups(
     with working_tables(embeddings.sparkSession) as keep:
         rows = materialize(numbered)
         nodes = fold_copies(rows)
-        forest = plan_forest(nodes.count(), threshold, recall, leaf_size, spill, seed)
         vectors = rows.select(F.col("row_no").alias("node"), "vector")
         distinct = vectors.join(nodes.select("node", "copies"), "node")
-        groups = with_groups(rows, nodes, _search(distinct, forest, threshold, 2 * leaf_size))
+        count, block = nodes.count(), 2 * leaf_size
+        plan = partial(
+            plan_forest, count, recall=recall, leaf_size=leaf_size, spill=spill, seed=seed
+        )
+        sample = _sample(distinct, count, sample_size, seed)
+        forest = fit_forest(sample, count, threshold, block, plan)
+        groups = with_groups(rows, nodes, _search(distinct, forest, threshold, block))
         return keep(groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", "kept"))

@@ -1,12 +1,13 @@
 """The projection forest against comparing every two vectors."""
 
 import math
+from functools import partial
 
 import numpy as np
 import pytest
 
 from punctua.llm import embedding_dedup
-from punctua.llm.embedding_dedup import embedding_groups, plan_forest
+from punctua.llm.embedding_dedup import embedding_groups, fit_forest, plan_forest
 from punctua.llm.queries import read_table, similar_embeddings
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import brute_groups, watch_rows, with_clashes
@@ -40,6 +41,26 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it(spark):
     assert links.sum() >= 0.98 * true_links.sum()
 
 
+def test_vectors_that_lean_one_way_get_even_leaves_and_keep_their_links(spark):
+    rng = np.random.default_rng(4)
+    first, noise = units(1 + rng.normal(size=(6000, 64))), rng.normal(size=(500, 64))
+    across = units(noise - first[:500] * np.sum(noise * first[:500], axis=1, keepdims=True))
+    vectors = np.vstack([first, 0.9001 * first[:500] + math.sqrt(1 - 0.9001**2) * across])
+    true_links = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+
+    groups = embedding_groups(table(spark, list(enumerate(vectors.tolist()))), leaf_size=64)
+    links = np.array([row[1] for row in rows_of(groups)])
+    assert np.all(links <= true_links) and links.sum() >= 0.98 * true_links.sum() >= 980
+
+    def largest_leaf(forest):
+        names = embedding_dedup._leaves(vectors, forest, {}).values
+        return np.unique(names, return_counts=True)[1].max() / len(vectors)
+
+    plan = partial(plan_forest, 50_000, recall=0.99, leaf_size=512, spill=0.1, seed=0)
+    assert largest_leaf(fit_forest(vectors[:2048], 50_000, 0.9, 1024, plan)) < 0.1
+    assert largest_leaf(plan(0.9)) > 0.25
+
+
 def test_crowded_leaves_copies_and_chains_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     centre = rng.normal(size=16)
