@@ -15,10 +15,10 @@ import numpy as np
 
 # Every bound is widened by the square of this times both norms, far more than rounding can move it.
 _SLACK = 1e-5
-_VALUES_AT_ONCE = 1 << 18
+_VALUES_AT_ONCE = 1 << 15
 _ANCHORS_AT_ONCE = 256
 # The first rows raise the windows' floors, so the runs of rows start short and then double.
-_FIRST_RUN, _LONGEST_RUN = 32, 2048
+_FIRST_RUN, _LONGEST_RUN = 32, 512
 # Above this share of all pairs, a matrix product is cheaper than looking each pair up.
 _DENSE_SHARE = 1 / 16
 
@@ -63,8 +63,6 @@ def summarise(vectors: np.ndarray, segments: Sequence[int]) -> Summarised:
 def _products(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
     """The inner products of some pairs of rows."""
     first, second = pairs
-    if len(first) >= _DENSE_SHARE * len(left) * len(right):
-        return (left @ right.T)[pairs]
     products, step = np.empty(len(first), left.dtype), _VALUES_AT_ONCE // left.shape[1] + 1
     for start in range(0, len(first), step):
         run = slice(start, start + step)
@@ -73,13 +71,25 @@ def _products(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
 
 
 def unrefuted(
-    anchors: Summarised, rows: Summarised, pairs: Pairs, floors: np.ndarray, ceilings: np.ndarray
+    anchors: Summarised,
+    rows: Summarised,
+    among: np.ndarray,
+    floors: np.ndarray,
+    ceilings: np.ndarray,
 ) -> Pairs:
-    """The pairs that no level's bounds put below their anchor's floor or above its ceiling."""
-    for (means, deviations), (row_means, row_deviations) in zip(anchors.levels, rows.levels):
-        centres = _products(means, row_means, pairs)
-        radii = _products(deviations, row_deviations, pairs)
-        possible = (centres + radii >= floors[pairs[0]]) & (centres - radii <= ceilings[pairs[0]])
+    """The pairs ``among`` a matrix's true cells that no bounds put outside their anchor's range."""
+
+    def is_possible(centres: np.ndarray, radii: np.ndarray, owners: np.ndarray) -> np.ndarray:
+        return (centres + radii >= floors[owners]) & (centres - radii <= ceilings[owners])
+
+    levels, everyone = zip(anchors.levels, rows.levels), np.arange(len(floors))[:, None]
+    for (means, deviations), (row_means, row_deviations) in levels:
+        among = among & is_possible(means @ row_means.T, deviations @ row_deviations.T, everyone)
+        if np.count_nonzero(among) < _DENSE_SHARE * among.size:
+            break
+    pairs = np.nonzero(among)
+    for own, others in levels:
+        possible = is_possible(*[_products(*sides, pairs) for sides in zip(own, others)], pairs[0])
         pairs = pairs[0][possible], pairs[1][possible]
     return pairs
 
@@ -104,7 +114,7 @@ def _search(
     start = 0
     while start < len(rows.vectors):
         run = slice(start, start + min(max(start, _FIRST_RUN), _LONGEST_RUN))
-        part, eligible = rows.part(run), np.nonzero(marks[0][:, None] != marks[1][run])
+        part, eligible = rows.part(run), marks[0][:, None] != marks[1][run]
         pairs = unrefuted(anchors, part, eligible, floors.min(axis=1), ceilings.max(axis=1))
         scores, (owners, found) = _products(anchors.vectors, part.vectors, pairs), pairs
         inside = (scores[:, None] >= floors[owners]) & (scores[:, None] <= ceilings[owners])
