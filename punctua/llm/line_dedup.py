@@ -56,15 +56,17 @@ def _positions_to_drop(docs: DataFrame, rule: LineRule) -> DataFrame:
     """Each ``document`` that loses lines, with their positions."""
     lines = materialize(_hashed_lines(docs, rule))
     widespread = materialize(
-        lines.select("hash", "document")
-        .distinct()
-        .groupBy("hash")
-        .agg(F.count("*").alias("documents"), F.max("document.doc_id").alias("keeper"))
+        lines.groupBy("hash")
+        .agg(
+            F.count_distinct("document").alias("documents"),
+            F.max("document.doc_id").alias("keeper"),
+            F.count("*").alias("uses"),
+        )
         .where(F.col("documents") >= rule.min_documents)
     )
     is_spared = F.lit(rule.keep_one) & F.col("document.doc_id").eqNullSafe(F.col("keeper"))
     return (
-        join_counted(lines, widespread, "hash", "documents")
+        join_counted(lines, widespread, "hash", "uses")
         .where(~is_spared)
         .groupBy("document")
         .agg(F.collect_set("position"))
