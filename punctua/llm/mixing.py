@@ -19,7 +19,7 @@ from punctua.llm.columns import seeded_draw, spare_name, word_count
 from punctua.llm.running import with_total_before
 from punctua.operators.lookups import broadcast_if_small, join_null_safe
 from punctua.operators.ordering import with_running_totals
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -104,17 +104,13 @@ def mixture_counts(
     mix stays below the budget. A null or empty text has size 0, and a source of only such texts
     is left out. Other columns are ignored, and an empty table gives an empty result.
     """
-    ledger = _ledger(docs, seeded_draw(seed, "doc_id", "text"))
     repeats = _repeats(F.col("plan"), F.col("draw"))
-    return _with_plan(ledger, _plan(ledger, weights, share, max_epochs), "plan").select(
-        "doc_id",
-        "size",
-        "plan.source_size",
-        "plan.target",
-        (F.col("size") * repeats).alias("taken"),
-        repeats.alias("repeats"),
-        "source",
-    )
+    taken = (F.col("size") * repeats).alias("taken")
+    figures = ["size", "plan.source_size", "plan.target", taken, repeats.alias("repeats")]
+    with working_tables(docs.sparkSession) as keep:
+        ledger = _ledger(docs, seeded_draw(seed, "doc_id", "text"))
+        planned = _with_plan(ledger, _plan(ledger, weights, share, max_epochs), "plan")
+        return keep(planned.select("doc_id", *figures, "source"))
 
 
 def mix_sources(
@@ -123,6 +119,8 @@ def mix_sources(
     """The mix itself: each row, unchanged, as many times as ``mixture_counts`` says."""
     draw = seeded_draw(seed, "doc_id", "text")
     plan, copy = spare_name(docs, "_plan"), spare_name(docs, "_copy")
-    planned = _with_plan(docs, _plan(_ledger(docs, draw), weights, share, max_epochs), plan)
+    with working_tables(docs.sparkSession) as keep:
+        targets = keep(_plan(_ledger(docs, draw), weights, share, max_epochs))
+    planned = _with_plan(docs, targets, plan)
     copies = F.explode(F.array_repeat(F.lit(0), _repeats(F.col(plan), draw)))
     return planned.withColumn(copy, copies).drop(plan, copy)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from punctua.llm.columns import ascii_lower, spare_name
 from punctua.operators.lookups import broadcast_if_small
-from punctua.scratch import materialize
+from punctua.scratch import materialize, working_tables
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -152,12 +152,13 @@ def with_url_verdicts(pages: DataFrame, rules: DataFrame) -> DataFrame:
         F.max(F.when(scope != "site", pattern)).alias("pattern"),
     )
     key, name = spare_name(pages, "_url"), spare_name(pages, "_winners")
-    judged = materialize(
-        candidate_rules(pages, rules)
-        .where(F.regexp_like(subject, F.col("regex")))
-        .groupBy(url.alias(key))
-        .agg(winners.alias(name))
-    )
+    with working_tables(pages.sparkSession) as keep:
+        judged = keep(
+            candidate_rules(pages, rules)
+            .where(F.regexp_like(subject, F.col("regex")))
+            .groupBy(url.alias(key))
+            .agg(winners.alias(name))
+        )
     found = F.col(name)
     added = {
         "host": host_of(url),
