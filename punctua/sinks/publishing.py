@@ -76,8 +76,10 @@ def publish_each(folder: Folder, moves: DataFrame) -> None:
     The executors do the renaming. Only on storage that their Python cannot reach does it fall to
     the driver, which then takes the rows a partition at a time.
     """
-    with working_tables(moves.sparkSession):
-        left = materialize(moves.mapInArrow(partial(swap_in_task, uri=folder.uri), moves.schema))
+    spark = moves.sparkSession
+    shares = moves.repartition(spark.sparkContext.defaultParallelism, "name")
+    with working_tables(spark):
+        left = materialize(shares.mapInArrow(partial(swap_in_task, uri=folder.uri), moves.schema))
         for move in left.toLocalIterator():
             publish(folder, move["draft"], move["name"])
 
