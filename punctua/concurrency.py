@@ -19,7 +19,7 @@ def together(spark: SparkSession, *tasks: Callable[[], object], at_once: int = 3
     """
     if len(tasks) < 2:
         return [task() for task in tasks]
-    inheriting = inheritable_thread_target(spark)
+    inheriting = [inheritable_thread_target(spark)(task) for task in tasks]
     with ThreadPoolExecutor(min(len(tasks), at_once)) as threads:
-        running = [threads.submit(copy_context().run, inheriting(task)) for task in tasks]
+        running = [threads.submit(copy_context().run, task) for task in inheriting]
     return [task.result() for task in running]
