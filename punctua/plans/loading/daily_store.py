@@ -22,7 +22,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctua.functions.dates import calendar_day
+from punctua.functions.dates import EPOCH, calendar_day
 from punctua.functions.punctuality import COUNTS, class_counts, total
 from punctua.operators.counts import pool
 from punctua.operators.departures import non_null, with_service_patterns
@@ -106,9 +106,10 @@ class DailyStore:
     def __init__(self, warehouse: Warehouse, output: str | None) -> None:
         warehouse.refresh()
         warehouse.check(FACTS, DATES, PATTERNS)
-        require_columns(warehouse.facts(), FACTS, "loaded_at")
+        no_facts = warehouse.facts(Period(EPOCH.date(), EPOCH.date()))
+        require_columns(no_facts, FACTS, "loaded_at")
         output = output or new_folder(warehouse.spark)
-        tallies, dimensions = _tally(warehouse.facts(), 0), _current_dimensions(warehouse)
+        tallies, dimensions = _tally(no_facts, 0), _current_dimensions(warehouse)
 
         self._warehouse = warehouse
         self._editions = open_output(warehouse.spark, f"{output}/{_DIMENSIONS}")

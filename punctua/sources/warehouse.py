@@ -96,9 +96,18 @@ class Warehouse:
         self._stored.clear()
 
     def check(self, *tables: Table) -> None:
-        """Open and check several tables now, side by side."""
+        """Check the columns of several tables now, side by side."""
         unopened = [table for table in tables if table.name not in self._opened]
-        together(self.spark, *[partial(self.table, table) for table in unopened])
+        together(self.spark, *[partial(self._check, table) for table in unopened])
+
+    def _check(self, table: Table) -> None:
+        if stored := self._stored_table(table):
+            conform(stored.read(partitions=()), table)
+        else:
+            self._check_own(table)
+
+    def _check_own(self, table: Table) -> None:
+        self.table(table)
 
     @property
     def dates(self) -> DataFrame:
