@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from punctua import defaults
 from punctua.concurrency import together
 from punctua.functions.punctuality import VARIANCE
-from punctua.operators.lookups import broadcast_if_small, is_small
+from punctua.operators.lookups import is_small
 from punctua.operators.versions import keep_greatest
 from punctua.periods import Month
 from punctua.plans.monthly.operators import compare_operators
@@ -47,7 +47,7 @@ def with_corrections(facts: DataFrame, corrections: DataFrame) -> DataFrame:
         for name in ("correction_key", *CORRECTED_COLUMNS)
     }
     return (
-        facts.join(broadcast_if_small(changes), "adherence_key", "left")
+        facts.join(changes, "adherence_key", "left")
         .withColumns({**new_values, "change_type": F.col("change.change_type")})
         .drop("change")
     )
