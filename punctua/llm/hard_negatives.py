@@ -1,30 +1,41 @@
 """Mining hard negatives: rows of another label that score almost as high as an anchor's positives.
 
-Two exact searches run one after the other, the first inside each label and the second over all
-rows. In both, anchors and rows are dealt into blocks of bounded size, and each tile of one block of
-either kind is a task. A tile summarises the segments of its vectors, scores only the pairs that
-those summaries cannot rule out, and reports its few best rows. Summaries are made where they are
-used, because they cost less to compute than to send.
+All vectors are stored once with the means and deviations of their segments. Anchors visit that
+index in broadcast blocks of bounded size, first for their positives and then for negatives. A task
+scores only the pairs that the summaries cannot rule out, so the search is exact, and no vector is
+shuffled for it.
+
+The index is cut into random tiers, each many times as large as the one before. What a tier finds
+raises the floors for the next, whose tasks thus rule out more and report few rows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctua.llm.columns import ceil_div, floor_div
-from punctua.llm.hot_keys import join_counted
-from punctua.llm.segment_bounds import Hits, Summarised, best_in_windows, summarise
-from punctua.operators.ordering import top_per_group
+from punctua.concurrency import together
+from punctua.llm.batches import as_lists
+from punctua.llm.columns import ceil_div, floor_div, seeded_draw
+from punctua.llm.segment_bounds import Summarised, WindowSearch, summarise
+from punctua.operators.ordering import top_per_group, with_running_totals
 from punctua.scratch import materialize, working_tables
 
 # No squared norm reaches this, so neither does any score.
 _SCORE_LIMIT = 1 << 62
+_TIER_GROWTH = 32
+_MAX_FILES = 20_000
+_BLOCKS_AT_ONCE = 4
+_ANCHORS_AT_ONCE, _ROWS_AT_ONCE = 256, 512
+_SUMMARIES = ("means", "deviations")
 _HITS = "anchor long, window int, id long, score long"
 
 
@@ -36,8 +47,8 @@ class Mining:
     up to ``positives`` rows of its label. Each of those gets up to ``negatives`` rows of other
     labels that score from ``min_percent`` to ``max_percent`` of its own score.
 
-    The other two change no result. Bounds are tried with each number of ``segments`` in turn, and a
-    block holds about ``block_values`` components.
+    The rest change no result. Bounds are tried with each number of ``segments`` in turn, a block of
+    anchors holds at most ``block_values`` components, and the first tier about ``tier_rows`` rows.
     """
 
     scale: int = 256
@@ -46,7 +57,15 @@ class Mining:
     min_percent: int = 80
     max_percent: int = 100
     segments: tuple[int, ...] = (4, 16, 32)
-    block_values: int = 1 << 20
+    block_values: int = 1 << 21
+    tier_rows: int = 8192
+
+    def __post_init__(self) -> None:
+        if not 0 <= self.min_percent < self.max_percent <= 100:
+            raise ValueError("min_percent must be below max_percent, and both from 0 to 100")
+        sizes = self.positives, self.negatives, self.block_values, self.tier_rows
+        if not self.segments or min(*sizes, *self.segments) < 1:
+            raise ValueError("segments must be given, and they and all sizes be at least 1")
 
 
 def _participants(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataFrame:
@@ -70,9 +89,41 @@ def _participants(embeddings: DataFrame, is_anchor: Column, scale: int) -> DataF
     )
 
 
-def _summarised(block: pa.Table, mining: Mining) -> Summarised:
-    values = pc.list_flatten(block["vector"]).to_numpy().astype(np.int64)
-    return summarise(values.reshape(len(block), -1), mining.segments)
+def _runs(rows: pa.RecordBatch | pa.Table, size: int) -> list:
+    return [rows.slice(start, size) for start in range(0, len(rows), size)]
+
+
+def _matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
+
+
+def _add_summaries(batches: Iterator[pa.RecordBatch], mining: Mining) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for width in pc.unique(batch["width"]):
+            for rows in _runs(batch.filter(pc.equal(batch["width"], width)), _ROWS_AT_ONCE):
+                summaries = summarise(_matrix(rows["vector"]), mining.segments)
+                for name, matrix in zip(_SUMMARIES, summaries):
+                    lengths = np.full(len(matrix), matrix.shape[1])
+                    rows = rows.append_column(name, as_lists(matrix.ravel(), lengths))
+                yield rows
+
+
+def _index(rows: DataFrame, mining: Mining) -> list[DataFrame]:
+    """The rows with their summaries, as stored tiers of growing size."""
+    schema = rows.withColumns(dict.fromkeys(_SUMMARIES, F.lit(None).cast("array<float>"))).schema
+    count, tiers, start, end = rows.count(), [], 0, mining.tier_rows
+    position = F.floor(seeded_draw(0, "row_no") * count)
+    while start <= count:
+        files = min((min(end, count + 1) - start - 1) // mining.tier_rows + 1, _MAX_FILES)
+        tier = rows.where(position.between(start, end - 1)).repartition(files, "row_no")
+        tiers.append(materialize(tier.mapInArrow(partial(_add_summaries, mining=mining), schema)))
+        start, end = end, end * _TIER_GROWTH
+    return tiers
+
+
+def _summarised(rows: pa.RecordBatch | pa.Table, mining: Mining) -> Summarised:
+    stored = [_matrix(rows[name]) for name in ("vector", *_SUMMARIES)]
+    return Summarised.of(*stored, mining.segments)
 
 
 def _window_ends(anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -86,69 +137,92 @@ def _window_ends(anchors: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return floors, ceilings
 
 
-def _search_tile(tile: pa.Table, apart: str, limit: int, mining: Mining) -> pa.Table:
-    """A tile's best rows for each window, of those that differ from its anchor in ``apart``."""
-    tile = tile.sort_by([("asks", "descending"), ("id", "ascending")])
-    n_anchors = pc.sum(tile["asks"]).as_py()
-    anchors, rows = tile[:n_anchors], tile[n_anchors:]
-    hits = Hits(*np.zeros((4, 0), np.int64))
-    if len(anchors) and len(rows):
-        marks = tile[apart].combine_chunks().dictionary_encode().indices.to_numpy()
-        sides = _summarised(anchors, mining), _summarised(rows, mining)
-        hits = best_in_windows(*sides, np.split(marks, [n_anchors]), *_window_ends(anchors), limit)
-    return pa.table(
-        {
-            "anchor": anchors["row_no"].take(hits.anchors),
-            "window": hits.windows.astype(np.int32),
-            "id": rows["id"].take(hits.rows),
-            "score": hits.scores,
-        }
-    )
+def _scan(
+    batches: Iterator[pa.RecordBatch], block: Broadcast, alike: bool, limit: int, mining: Mining
+) -> Iterator[pa.RecordBatch]:
+    """A task's best rows in each window: other rows of the anchor's label, or those of others."""
+    labels, groups = pc.unique(block.value["label"]), _runs(block.value, _ANCHORS_AT_ONCE)
 
+    def marks(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+        return np.array([rows["id"], pc.index_in(rows["label"], labels).fill_null(-1)])
 
-def _best_rows(
-    anchors: DataFrame, rows: DataFrame, alike: list[str], apart: str, limit: int, mining: Mining
-) -> DataFrame:
-    """The ``limit`` best rows in each of the anchors' ``windows``, with their ``rank``.
+    searches = [
+        (WindowSearch(_summarised(anchors, mining), *_window_ends(anchors), limit), *marks(anchors))
+        for anchors in groups
+    ]
+    for batch in batches:
+        for rows in _runs(batch, _ROWS_AT_ONCE):
+            offered, (ids, classes) = _summarised(rows, mining), marks(rows)
+            for search, own_ids, own_classes in searches:
+                same = own_classes[:, None] == classes
+                search.offer(offered, ids, same & (own_ids[:, None] != ids) if alike else ~same)
+    for anchors, (search, *_) in zip(groups, searches):
+        owners, windows, ids, scores = search.best
+        found = [anchors["anchor"].to_numpy()[owners], windows.astype(np.int32), ids, scores]
+        yield pa.record_batch(found, names=["anchor", "window", "id", "score"])
 
-    An anchor meets the rows that equal it in all the columns ``alike`` and differ in ``apart``.
-    """
-    asks = F.col("asks")
-    members = anchors.unionByName(rows, allowMissingColumns=True).select(
-        F.struct(*alike).alias("group"),
-        F.col("windows").isNotNull().alias("asks"),
-        *["row_no", "id", "label", "vector", "windows"],
-    )
 
-    def blocks(is_counted: Column) -> Column:
-        return ceil_div(F.count_if(is_counted) * F.col("group.width"), mining.block_values)
+def _blocks(anchors: DataFrame, mining: Mining) -> Iterator[tuple[Column, Column]]:
+    """For each block of anchors, a filter on their width and one on their ``place`` within it."""
+    for width, last in anchors.groupBy("width").agg(F.max("place")).collect():
+        size = max(mining.block_values // width, 1)
+        for start in range(1, last + 1, size):
+            yield F.col("width") == width, F.col("place").between(start, start + size - 1)
 
-    groups = materialize(
-        members.groupBy("group")
-        .agg(F.count("*").alias("size"), blocks(asks).alias("asking"), blocks(~asks).alias("asked"))
-        .where(F.col("asking") > 0)
-    )
 
-    def numbers(is_own_side: Column, count: str) -> Column:
-        own = F.array(F.pmod(F.xxhash64("row_no"), count))
-        return F.explode(F.when(is_own_side, own).otherwise(F.sequence(F.lit(0), F.col(count) - 1)))
+def _with_floors(anchors: DataFrame, last_hits: DataFrame) -> DataFrame:
+    """Raise the floor of every full window to the score of its last row."""
+    scores = F.map_from_entries(F.collect_list(F.struct("window", "score")))
+    lasts = last_hits.groupBy("anchor").agg(scores.alias("lasts"))
 
-    hits = (
-        join_counted(members, groups, "group", "size")
-        .withColumn("anchor_block", numbers(asks, "asking"))
-        .withColumn("row_block", numbers(~asks, "asked"))
-        .groupBy("group", "anchor_block", "row_block")
-        .applyInArrow(lambda tile: _search_tile(tile, apart, limit, mining), _HITS)
-    )
-    return top_per_group(hits, ["anchor", "window"], [F.desc("score"), "id"], limit, "rank")
+    def raised(window: Column, number: Column) -> Column:
+        return window.withField("floor", F.coalesce(F.col("lasts")[number], window["floor"]))
+
+    joined = anchors.join(lasts, "anchor", "left")
+    return materialize(joined.withColumn("windows", F.transform("windows", raised)).drop("lasts"))
+
+
+def _best_rows(
+    anchors: DataFrame, index: list[DataFrame], mining: Mining, *, alike: bool
+) -> DataFrame:
+    """The positives, or else the negatives, in the anchors' ``windows``, with their ``rank``."""
+    spark, limit = anchors.sparkSession, mining.positives if alike else mining.negatives
+
+    def visit(asking: DataFrame, rows: DataFrame) -> DataFrame:
+        block = spark.sparkContext.broadcast(asking.toArrow())
+        try:
+            scan = partial(_scan, block=block, alike=alike, limit=limit, mining=mining)
+            return materialize(rows.mapInArrow(scan, _HITS))
+        finally:
+            block.destroy()
+
+    blocks, best = list(_blocks(anchors, mining)), spark.createDataFrame([], _HITS).limit(0)
+    for number, tier in enumerate(index):
+        asking = _with_floors(anchors, best.where(F.col("rank") == limit)) if number else anchors
+        visits = [
+            partial(visit, asking.where(has_width & in_block), tier.where(has_width))
+            for has_width, in_block in blocks
+        ]
+        found = together(spark, *visits, at_once=_BLOCKS_AT_ONCE)
+        hits, order = reduce(DataFrame.union, found, best.drop("rank")), [F.desc("score"), "id"]
+        best = materialize(top_per_group(hits, ["anchor", "window"], order, limit, "rank"))
+    return best
 
 
 def _window(floor: Column, ceiling: Column) -> Column:
     return F.struct(floor.alias("floor"), ceiling.alias("ceiling"))
 
 
-def _with_positives(rows: DataFrame, mining: Mining) -> DataFrame:
-    """Each anchor with its ``positives``, and for each the window that negatives must lie in."""
+def _anchors(index: list[DataFrame]) -> DataFrame:
+    """The anchors, numbered within their width, each with one window that holds any score."""
+    chosen = reduce(DataFrame.union, index).where("is_anchor").withColumnRenamed("row_no", "anchor")
+    numbered = with_running_totals(chosen, ["width"], ["anchor"], {"place": F.lit(1)})
+    any_score = F.array(_window(F.lit(-_SCORE_LIMIT), F.lit(_SCORE_LIMIT)))
+    return materialize(numbered.withColumn("windows", any_score))
+
+
+def _with_positives(anchors: DataFrame, index: list[DataFrame], mining: Mining) -> DataFrame:
+    """The anchors with their ``positives``, and for each the window that negatives must lie in."""
 
     def window_below(positive: Column) -> Column:
         score = positive.score.cast("decimal(25)")
@@ -156,17 +230,14 @@ def _with_positives(rows: DataFrame, mining: Mining) -> DataFrame:
             ceil_div(score * mining.min_percent, 100), floor_div(score * mining.max_percent, 100)
         )
 
-    anchors = rows.where("is_anchor")
-    any_score = F.array(_window(F.lit(-_SCORE_LIMIT), F.lit(_SCORE_LIMIT)))
-    asking = anchors.withColumn("windows", any_score)
     positives = (
-        _best_rows(asking, rows, ["width", "label"], "id", mining.positives, mining)
+        _best_rows(anchors, index, mining, alike=True)
         .where(F.col("score") >= 0)
-        .groupBy(F.col("anchor").alias("row_no"))
+        .groupBy("anchor")
         .agg(F.collect_list(F.struct("id", "score")).alias("positives"))
     )
-    found = anchors.join(positives, "row_no")
-    return found.withColumn("windows", F.transform("positives", window_below))
+    found = anchors.join(positives, "anchor")
+    return materialize(found.withColumn("windows", F.transform("positives", window_below)))
 
 
 def mine_hard_negatives(
@@ -186,15 +257,11 @@ def mine_hard_negatives(
     too, except that no row is a positive of its own id. Other columns are ignored, and an empty
     table gives an empty result.
     """
-    if not 0 <= mining.min_percent < mining.max_percent <= 100:
-        raise ValueError("min_percent must be below max_percent, and both from 0 to 100")
-    if min(mining.positives, mining.negatives, mining.block_values, *mining.segments) < 1:
-        raise ValueError("positives, negatives, segments and block_values must be at least 1")
     with working_tables(embeddings.sparkSession) as keep:
-        rows = materialize(_participants(embeddings, is_anchor, mining.scale))
-        anchors = materialize(_with_positives(rows, mining))
-        negatives = _best_rows(anchors, rows, ["width"], "label", mining.negatives, mining)
-        owners = anchors.selectExpr("row_no AS anchor", "id AS anchor_id", "positives")
+        index = _index(materialize(_participants(embeddings, is_anchor, mining.scale)), mining)
+        anchors = _with_positives(_anchors(index), index, mining)
+        negatives = _best_rows(anchors, index, mining, alike=False)
+        owners = anchors.select("anchor", F.col("id").alias("anchor_id"), "positives")
         positive = F.col("positives")[F.col("window")]
         return keep(
             negatives.join(owners, "anchor").select(

@@ -1,4 +1,4 @@
-"""The best inner products inside score windows, searched in one tile behind segment summaries.
+"""The best inner products inside score windows, searched behind segment summaries.
 
 Over a segment of ``m`` components, ``x·y`` lies within ``m·σx·σy`` of ``m·μx·μy``, by the
 Cauchy-Schwarz inequality (Hwang, Han and Ahn, CVPR 2012). Summed over the segments this bounds a
@@ -13,53 +13,61 @@ from typing import NamedTuple
 
 import numpy as np
 
-# Every bound is widened by the square of this times both norms, far more than rounding can move it.
-_SLACK = 1e-5
+# Every bound is widened by the square of this times both norms, which is several times what
+# keeping the summaries in single precision can move it.
+_SLACK = 1e-3
 _VALUES_AT_ONCE = 1 << 15
-_ANCHORS_AT_ONCE = 256
-# The first rows raise the windows' floors, so the runs of rows start short and then double.
-_FIRST_RUN, _LONGEST_RUN = 32, 512
 # Above this share of all pairs, a matrix product is cheaper than looking each pair up.
-_DENSE_SHARE = 1 / 16
+_DENSE_SHARE = 1 / 8
 
 Pairs = tuple[np.ndarray, np.ndarray]
 
 
+def _levels(segments: Sequence[int], width: int) -> list[int]:
+    return sorted({min(count, width) for count in segments})
+
+
+def summarise(vectors: np.ndarray, segments: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The means and the deviations, times ``√m``, of near-equal segments, level after level."""
+    values, width = vectors.astype(np.float64), vectors.shape[1]
+    means, deviations = [], []
+    for count in _levels(segments, width):
+        starts = np.arange(count) * width // count
+        sizes = np.diff(starts, append=width)
+        centres = np.add.reduceat(values, starts, axis=1) / sizes
+        squares = np.add.reduceat((values - centres.repeat(sizes, axis=1)) ** 2, starts, axis=1)
+        means.append(centres * np.sqrt(sizes))
+        deviations.append(np.sqrt(squares))
+    return np.hstack(means, dtype=np.float32), np.hstack(deviations, dtype=np.float32)
+
+
 class Summarised(NamedTuple):
-    """Integer vectors, and for each level their segments' means and deviations times ``√m``."""
+    """Integer vectors, and for each level the means and deviations that bound their scores."""
 
     vectors: np.ndarray
     levels: list[tuple[np.ndarray, np.ndarray]]
 
-    def part(self, rows: slice) -> Summarised:
-        """Some consecutive rows."""
-        levels = [(means[rows], deviations[rows]) for means, deviations in self.levels]
-        return Summarised(self.vectors[rows], levels)
+    @classmethod
+    def of(
+        cls, vectors: np.ndarray, means: np.ndarray, deviations: np.ndarray, segments: Sequence[int]
+    ) -> Summarised:
+        """Vectors with what ``summarise`` made of them."""
+        slack = _SLACK * np.linalg.norm(vectors, axis=1, keepdims=True)
+        borders = np.cumsum(_levels(segments, vectors.shape[1]))[:-1]
+        widened = [np.hstack([level, slack]) for level in np.hsplit(deviations, borders)]
+        levels = zip(np.hsplit(means.astype(np.float64), borders), widened)
+        return cls(vectors.astype(np.int64), list(levels))
 
 
 class Hits(NamedTuple):
-    """Rows found: for which anchor, in which of its windows and with what score."""
+    """Rows found: for which anchor, in which of its windows, and their ids and scores."""
 
     anchors: np.ndarray
     windows: np.ndarray
-    rows: np.ndarray
+    ids: np.ndarray
     scores: np.ndarray
 
 
-def summarise(vectors: np.ndarray, segments: Sequence[int]) -> Summarised:
-    """Cut vectors into each of the given numbers of near-equal segments, and summarise those."""
-    values, width = vectors.astype(np.float64), vectors.shape[1]
-    slack = _SLACK * np.linalg.norm(values, axis=1, keepdims=True)
-    levels = []
-    for count in sorted({min(count, width) for count in segments}):
-        starts = np.arange(count) * width // count
-        sizes = np.diff(starts, append=width)
-        means = np.add.reduceat(values, starts, axis=1) / sizes
-        squares = np.add.reduceat((values - means.repeat(sizes, axis=1)) ** 2, starts, axis=1)
-        levels.append((means * np.sqrt(sizes), np.hstack([np.sqrt(squares), slack])))
-    return Summarised(vectors, levels)
-
-
 def _products(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
     """The inner products of some pairs of rows."""
     first, second = pairs
@@ -70,81 +78,54 @@ def _products(left: np.ndarray, right: np.ndarray, pairs: Pairs) -> np.ndarray:
     return products
 
 
-def unrefuted(
-    anchors: Summarised,
-    rows: Summarised,
-    among: np.ndarray,
-    floors: np.ndarray,
-    ceilings: np.ndarray,
-) -> Pairs:
-    """The pairs ``among`` a matrix's true cells that no bounds put outside their anchor's range."""
-
-    def is_possible(centres: np.ndarray, radii: np.ndarray, owners: np.ndarray) -> np.ndarray:
-        return (centres + radii >= floors[owners]) & (centres - radii <= ceilings[owners])
-
-    levels, everyone = zip(anchors.levels, rows.levels), np.arange(len(floors))[:, None]
-    for (means, deviations), (row_means, row_deviations) in levels:
-        among = among & is_possible(means @ row_means.T, deviations @ row_deviations.T, everyone)
-        if np.count_nonzero(among) < _DENSE_SHARE * among.size:
-            break
-    pairs = np.nonzero(among)
-    for own, others in levels:
-        possible = is_possible(*[_products(*sides, pairs) for sides in zip(own, others)], pairs[0])
-        pairs = pairs[0][possible], pairs[1][possible]
-    return pairs
-
-
-def _leaders(hits: Hits, n_windows: int, limit: int) -> tuple[Hits, np.ndarray]:
-    """Each window's first ``limit`` hits, by score and then row, with their places from 0."""
-    groups = hits.anchors * n_windows + hits.windows
-    order = np.lexsort((hits.rows, -hits.scores, groups))
-    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
-    return Hits(*[column[order[places < limit]] for column in hits]), places[places < limit]
-
-
-def _search(
-    anchors: Summarised,
-    rows: Summarised,
-    marks: Pairs,
-    floors: np.ndarray,
-    ceilings: np.ndarray,
-    limit: int,
-) -> Hits:
-    best, floors = Hits(*np.zeros((4, 0), np.int64)), floors.copy()
-    start = 0
-    while start < len(rows.vectors):
-        run = slice(start, start + min(max(start, _FIRST_RUN), _LONGEST_RUN))
-        part, eligible = rows.part(run), marks[0][:, None] != marks[1][run]
-        pairs = unrefuted(anchors, part, eligible, floors.min(axis=1), ceilings.max(axis=1))
-        scores, (owners, found) = _products(anchors.vectors, part.vectors, pairs), pairs
-        inside = (scores[:, None] >= floors[owners]) & (scores[:, None] <= ceilings[owners])
-        hit, windows = np.nonzero(inside)
-        new = Hits(owners[hit], windows, found[hit] + start, scores[hit])
-        best, places = _leaders(Hits(*np.hstack([best, new])), floors.shape[1], limit)
-        # A later row loses a tie, so it must beat the last of a full window.
-        last = places == limit - 1
-        floors[best.anchors[last], best.windows[last]] = best.scores[last] + 1
-        start = run.stop
-    return best
-
-
-def best_in_windows(
-    anchors: Summarised,
-    rows: Summarised,
-    marks: Pairs,
-    floors: np.ndarray,
-    ceilings: np.ndarray,
-    limit: int,
-) -> Hits:
-    """For each window of each anchor, the ``limit`` rows that score highest inside it.
+class WindowSearch:
+    """The ``limit`` best rows so far in each window of some anchors; on a tie, the smaller ids.
 
     ``floors`` and ``ceilings`` have a row per anchor and a column per window, and are inclusive.
-    An anchor passes over the rows that have its own mark. Of equal scores the earlier row wins.
+    The floor of a full window rises to its last row, so the bounds rule out ever more.
     """
-    found = []
-    for start in range(0, len(anchors.vectors), _ANCHORS_AT_ONCE):
-        run = slice(start, start + _ANCHORS_AT_ONCE)
-        own_marks = marks[0][run], marks[1]
-        hits = _search(anchors.part(run), rows, own_marks, floors[run], ceilings[run], limit)
-        found.append(hits._replace(anchors=hits.anchors + start))
-    return Hits(*np.hstack(found))
+
+    def __init__(
+        self, anchors: Summarised, floors: np.ndarray, ceilings: np.ndarray, limit: int
+    ) -> None:
+        self._anchors, self._limit = anchors, limit
+        self._floors, self._ceilings = floors.copy(), ceilings
+        self._last_ids = np.full(floors.shape, np.iinfo(np.int64).max)
+        self.best = Hits(*np.zeros((4, 0), np.int64))
+
+    def unrefuted(self, rows: Summarised, among: np.ndarray) -> Pairs:
+        """The pairs, ``among`` a matrix's true cells, that no bounds put outside all windows."""
+        floors, ceilings = self._floors.min(axis=1), self._ceilings.max(axis=1)
+
+        def is_possible(centres: np.ndarray, radii: np.ndarray, owners: np.ndarray) -> np.ndarray:
+            return (centres + radii >= floors[owners]) & (centres - radii <= ceilings[owners])
+
+        levels = [list(zip(*level)) for level in zip(self._anchors.levels, rows.levels)]
+        while levels and np.count_nonzero(among) >= _DENSE_SHARE * among.size:
+            products = [own @ others.T for own, others in levels.pop(0)]
+            among = among & is_possible(*products, np.arange(len(among))[:, None])
+        pairs = np.nonzero(among)
+        for level in levels:
+            possible = is_possible(*[_products(*sides, pairs) for sides in level], pairs[0])
+            pairs = pairs[0][possible], pairs[1][possible]
+        return pairs
+
+    def offer(self, rows: Summarised, ids: np.ndarray, eligible: np.ndarray) -> None:
+        """Take in some rows, each for the anchors whose cell of ``eligible`` is true."""
+        owners, found = pairs = self.unrefuted(rows, eligible)
+        scores, ids = _products(self._anchors.vectors, rows.vectors, pairs), ids[found]
+        needed = self._floors[owners] + (ids[:, None] > self._last_ids[owners])
+        inside = (scores[:, None] >= needed) & (scores[:, None] <= self._ceilings[owners])
+        hit, windows = np.nonzero(inside)
+        if len(hit):
+            self._keep_best(np.hstack([self.best, [owners[hit], windows, ids[hit], scores[hit]]]))
+
+    def _keep_best(self, columns: np.ndarray) -> None:
+        hits = Hits(*columns)
+        groups = hits.anchors * self._floors.shape[1] + hits.windows
+        order = np.lexsort((hits.ids, -hits.scores, groups))
+        places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+        self.best = Hits(*columns[:, order[places < self._limit]])
+        last = Hits(*columns[:, order[places == self._limit - 1]])
+        self._floors[last.anchors, last.windows] = last.scores
+        self._last_ids[last.anchors, last.windows] = last.ids
