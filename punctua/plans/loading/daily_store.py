@@ -22,7 +22,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from punctua.functions.dates import EPOCH, calendar_day
+from punctua.functions.dates import EPOCH
 from punctua.functions.punctuality import COUNTS, class_counts, total
 from punctua.operators.counts import pool
 from punctua.operators.departures import non_null, with_service_patterns
@@ -42,16 +42,19 @@ DAILY_KEYS = ("calendar_date", "user_key", "route_key")
 
 _RAW_KEYS = ("date_key", "pattern_key", "user_key", "route_key")
 _TALLIES, _DIMENSIONS, _COUNTS = "daily_tallies", "daily_dimensions", "daily_counts"
+_LOAD_DAY = "to_date(loaded_at)"
 
 
-def _load_day() -> Column:
-    return F.to_date("loaded_at")
+def _is_between(column: str, first: date, last: date) -> Column:
+    return F.expr(f"{column} >= DATE '{first}' AND {column} <= DATE '{last}'")
 
 
-def _is_on(day: Column, days: Collection[date]) -> Column:
-    """Whether a day is one of some. The range is there for the scan to skip by."""
-    listed = list(map(calendar_day, sorted(days)))
-    return day.between(listed[0], listed[-1]) & day.isin(listed) if days else F.lit(False)
+def _is_on(column: str, days: Collection[date]) -> Column:
+    """Whether a column holds one of some days. The range is there for the scan to skip by."""
+    if not days:
+        return F.lit(False)
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return _is_between(column, min(days), max(days)) & F.expr(f"{column} IN ({listed})")
 
 
 def _months_of(days: Collection[date]) -> set[str]:
@@ -68,7 +71,7 @@ def _tally(facts: DataFrame, version: int) -> DataFrame:
     # The store outlives its source, whose keys may come in any numeric type.
     keys = [F.col(name).cast("long").alias(name) for name in _RAW_KEYS]
     return (
-        facts.groupBy(_load_day().alias("load_day"), *keys)
+        facts.groupBy(F.expr(_LOAD_DAY).alias("load_day"), *keys)
         .agg(F.count("*").alias("fact_rows"), *class_counts())
         .withColumn("version", F.lit(version).cast("long"))
     )
@@ -132,15 +135,14 @@ class DailyStore:
             facts = self._warehouse.facts(period)
             in_period = F.col("date_key").isNotNull() & F.expr(is_among("date_key", date_keys))
 
-        arrived = facts.select(_load_day().alias("load_day"), F.lit(1).alias("gain"))
+        arrived = facts.selectExpr(f"{_LOAD_DAY} AS load_day", "1 AS gain")
         tallied = self.tallies.read().where(in_period).select("load_day", -F.col("fact_rows"))
-        in_range = F.col("load_day").between(calendar_day(first_day), calendar_day(last_day))
-        both = arrived.union(tallied).where(in_range)
+        both = arrived.union(tallied).where(_is_between("load_day", first_day, last_day))
         grown = _load_days(pool(both, "load_day", columns=["gain"]).where("gain > 0"))
         if grown:
             months = _months_of(grown)
-            kept = self.tallies.read(months).where(~(in_period & _is_on(F.col("load_day"), grown)))
-            fresh = _tally(facts.where(_is_on(_load_day(), grown)), self.tallies.version + 1)
+            kept = self.tallies.read(months).where(~(in_period & _is_on("load_day", grown)))
+            fresh = _tally(facts.where(_is_on(_LOAD_DAY, grown)), self.tallies.version + 1)
             self.tallies.replace(months, kept.unionByName(fresh))
             self._recount(grown, self._applied_edition())
 
@@ -171,7 +173,7 @@ class DailyStore:
 
     def _recount(self, days: Collection[date], edition: int) -> None:
         """Withdraw the counts of some load days and enter them anew, in one step."""
-        is_stale = _is_on(F.col("load_day"), days)
+        is_stale = _is_on("load_day", days)
         tallies = self.tallies.read(_months_of(days)).where(is_stale)
         with working_tables(self._warehouse.spark):
             fresh = materialize(_resolve(tallies, self._edition(edition)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from punctua.definitions import load_definitions
 from punctua.functions.punctuality import VARIANCE
 from punctua.jobs import JOBS
+from punctua.operators.intervals import coverage_steps
 from punctua.operators.lookups import broadcast_if_small, with_operators
 from punctua.operators.ordering import with_next
 from punctua.plans.club.evidence import club_evidence_export
@@ -118,3 +119,16 @@ def test_followers_in_one_group_are_found_by_many_tasks(spark, settings):
     rows = spark.range(6000).withColumn("owner", F.lit("everything"))
     linked = with_next(rows, ["owner"], ["id"], F.floor(F.col("id") / 100), ["id"])
     assert largest_task_share(checkpoint(linked)) < 0.25
+
+
+def test_spans_of_one_vehicle_are_united_by_many_tasks(spark, settings):
+    settings(MANY_TASKS)
+    # Each span overlaps the next, but every thousandth ends short of it.
+    spans = spark.range(6000).selectExpr(
+        "1 AS vehicle", "10 * id AS start", "10 * id + if(id % 1000 = 999, 5, 15) AS end"
+    )
+    steps = checkpoint(coverage_steps(spans, ["vehicle"], {"step": F.lit(True)}))
+    assert rows_of(steps.where("step <> 0").drop("vehicle")) == [
+        border for start in range(0, 60_000, 10_000) for border in [(start, 1), (start + 9995, -1)]
+    ]
+    assert largest_task_share(steps) < 0.25
