@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from xxhash import xxh3_128_digest
 
 from punctua.llm.batches import (
+    Words,
     as_bytes,
     limit_batches,
     offsets_of,
@@ -32,6 +34,21 @@ _IDS_PER_SLOT = 7
 _SLOT = np.dtype([("tag", "<u8"), ("length", "<i4"), ("ids", ID_TYPE, _IDS_PER_SLOT)])
 _WORDS_PER_CALL = 256
 _DIVIDER = "^"
+_ORDINARY_WORD = "^[A-Za-zÀ-ÖØ-öø-ÿ]+[.,]?$"
+
+
+def _plain(words: pa.Array) -> pa.Array:
+    """Ordinary words with A to Z lower-cased and their comma or full stop set apart."""
+    apart = pc.replace_substring(pc.replace_substring(pc.ascii_lower(words), ",", " ,"), ".", " .")
+    return pc.if_else(pc.match_substring_regex(words, _ORDINARY_WORD), apart, words)
+
+
+def _in_a_row(
+    words: Words, pool: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of some texts, gathered from those of their vocabulary, and how many each has."""
+    starts, lengths = starts[words.ids], lengths[words.ids]
+    return pool[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(words.counts)])
 
 
 class _Encoder:
@@ -39,7 +56,8 @@ class _Encoder:
 
     A tokenizer that marks the ends of words and drops white space gives a word the same ids
     wherever it stands. Recent words are then looked up in a table of fixed size, which is several
-    times faster. The table lies in ``memory``, which may outlast the encoder.
+    times faster. The table lies in ``memory``, which may outlast the encoder. If the tokenizer also
+    ignores case and cuts off punctuation, a word's entry serves at both ends of a sentence too.
     """
 
     def __init__(self, tokenizer: Tokenizer, memory: dict[str, np.ndarray]) -> None:
@@ -48,6 +66,7 @@ class _Encoder:
         self._divider = self._ids(_DIVIDER)
         marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._by_word = marks_ends and len(self._divider) == 1 and not len(self._ids(" \t\n\v\f\r"))
+        self._folds = np.array_equal(self._ids("The, ÉTÉ. I."), self._ids("the , ÉtÉ . i ."))
 
     def _ids(self, text: str) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
@@ -89,9 +108,9 @@ class _Encoder:
         if not self._by_word:
             return self._encode_each(texts.to_pylist())
         words = split_words(texts)
-        pool, starts, lengths = self._look_up(words.vocabulary)
-        starts, lengths = starts[words.ids], lengths[words.ids]
-        return pool[ranges(starts, lengths)], np.diff(offsets_of(lengths)[offsets_of(words.counts)])
+        parts = split_words(_plain(words.vocabulary) if self._folds else words.vocabulary)
+        pool, lengths = _in_a_row(parts, *self._look_up(parts.vocabulary))
+        return _in_a_row(words, pool, offsets_of(lengths), lengths)
 
 
 def _cut(

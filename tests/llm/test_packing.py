@@ -47,6 +47,7 @@ def test_item_goes_to_the_tightest_bin():
 def test_pieces_equal_the_tokenizers_own_ids(spark, name):
     rng = random.Random(1)
     bits = [*" \t\n\v\f\r^!'Σİé🚌\u0301\u00a0\x1c\x85\0", "it's", "A", "12", "<|endoftext|>"]
+    bits += [*".,JÉß×", ". ", ", ", " Ab", "<|ENDOFTEXT|>"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(30))) for _ in range(300)]
     texts += [None, "", " ", "a " * 63, "a " * 64, prose(rng, 2000, "de") * 60]
     rows = [*enumerate(texts), (None, "no id"), (1, texts[1])]
