@@ -31,9 +31,8 @@ from punctua.llm.batches import (
     as_lists,
     limit_batches,
     offsets_of,
-    owners_of,
     per_text,
-    ranges,
+    sections,
     split_words,
     window_hashes,
 )
@@ -61,30 +60,41 @@ _HASH_BITS = 56
 _NO_CLIQUE = -1
 
 
+def _spaced_words(texts: pa.Array, blanks: int) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of the texts' words with ``blanks`` zeros after each text, and its word count."""
+    cut = (split_words(pc.ascii_lower(section)) for section in sections(texts))
+    hashes, counts = zip(*[(words.hashes(), words.counts) for words in cut])
+    hashes, counts = np.concatenate(hashes), sum(counts)
+    return np.insert(hashes, np.repeat(offsets_of(counts)[1:], blanks), 0), counts
+
+
+def _sorted_set(hashes: np.ndarray) -> np.ndarray:
+    """The distinct values in order. Sorts its argument in place, which spares a copy."""
+    hashes.sort()
+    is_new = np.ones(len(hashes), bool)
+    np.not_equal(hashes[1:], hashes[:-1], out=is_new[1:])
+    return hashes[is_new]
+
+
+def _sets_of(texts: pa.Array, width: int) -> list[np.ndarray]:
+    # Blanks after each text complete the single shingle of one that has too few words.
+    hashes, counts = _spaced_words(texts, width - 1)
+    hashes = window_hashes(hashes, width)
+    starts = offsets_of(counts + width - 1)[:-1]
+    ends = starts + np.maximum(counts - width + 1, counts > 0)
+    return [_sorted_set(hashes[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+
+
 def _shingle_sets(texts: pa.Array, width: int, share: float) -> Fields:
     """Each text's set size and fingerprint, and its shingles in the lowest ``share`` of hashes."""
-    words = split_words(pc.ascii_lower(texts))
-    # Blanks after each text complete the single shingle of one that has too few words.
-    spaced = np.zeros(len(words.ids) + len(texts) * (width - 1), np.uint64)
-    starts = offsets_of(words.counts + width - 1)[:-1]
-    spaced[ranges(starts, words.counts)] = words.hashes()
-    windows = np.maximum(words.counts - width + 1, words.counts > 0)
-    shingles, rows = window_hashes(spaced, width)[ranges(starts, windows)], owners_of(windows)
-
-    for own in np.split(shingles, offsets_of(windows)[1:-1]):
-        own.sort()
-    is_new = np.ones(len(shingles), bool)
-    is_new[1:] = (shingles[1:] != shingles[:-1]) | (rows[1:] != rows[:-1])
-    shingles, rows = shingles[is_new], rows[is_new]
-    sizes = np.bincount(rows, minlength=len(texts))
-    sets = np.split(shingles, offsets_of(sizes)[1:-1])
+    sets, highest = _sets_of(texts, width), np.uint64(min(int(share * 2**64), 2**64 - 1))
     fingerprints = [xxh3_128_digest(own) if len(own) else None for own in sets]
-    listed = shingles <= min(int(share * 2**64), 2**64 - 1)
+    listed = [own[: own.searchsorted(highest, "right")] for own in sets]
     return {
-        "size": sizes,
+        "size": np.array([len(own) for own in sets]),
         "fingerprint": pa.array(fingerprints, pa.binary()),
         "shingles": as_lists(
-            shingles[listed].view(np.int64), np.bincount(rows[listed], minlength=len(texts))
+            np.concatenate(listed).view(np.int64), np.array([len(own) for own in listed])
         ),
     }
 
@@ -276,8 +286,9 @@ def jaccard_groups(
     Words are cut at ASCII white space from the whole text, A to Z lower-cased. A text with too few
     words is one shingle. One that is null or has no word has none and links with nothing. Repeated
     rows link with each other. Rows with a null id link as any other, but name a component only if
-    it has no other id. ``block_documents`` bounds the work of a tile and changes no result. The
-    session's Arrow batches are limited as by ``limit_batches``.
+    it has no other id. A very long text is shingled whole, in memory of a few times its size.
+    ``block_documents`` bounds the work of a tile and changes no result. The session's Arrow batches
+    are limited as by ``limit_batches``.
     """
     with working_tables(docs.sparkSession) as keep:
         groups = _group(docs, shingle_words, threshold, block_documents)

@@ -24,6 +24,7 @@ from punctua.llm.batches import (
     owners_of,
     pieces,
     ranges,
+    sections,
     split_words,
 )
 
@@ -62,7 +63,9 @@ class _Encoder:
 
     def __init__(self, tokenizer: Tokenizer, memory: dict[str, np.ndarray]) -> None:
         self._tokenizer = tokenizer
-        self._cache = memory.setdefault("cache", np.zeros(_CACHE_SLOTS, _SLOT))
+        if "cache" not in memory:
+            memory["cache"] = np.zeros(_CACHE_SLOTS, _SLOT)
+        self._cache = memory["cache"]
         self._divider = self._ids(_DIVIDER)
         marks_ends = getattr(tokenizer.model, "end_of_word_suffix", None)
         self._by_word = marks_ends and len(self._divider) == 1 and not len(self._ids(" \t\n\v\f\r"))
@@ -103,15 +106,25 @@ class _Encoder:
         self._cache[places[short] % _CACHE_SLOTS] = slots[short]
         return pool, starts, slots["length"]
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all the texts in a row, and how many each text has."""
-        if not self._by_word:
-            return self._encode_each(texts.to_pylist())
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(texts)
         parts = split_words(_plain(words.vocabulary) if self._folds else words.vocabulary)
         pool, lengths = _in_a_row(parts, *self._look_up(parts.vocabulary))
         return _in_a_row(words, pool, offsets_of(lengths), lengths)
 
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts in a row, and how many each text has."""
+        if not self._by_word:
+            return self._encode_each(texts.to_pylist())
+        ids, counts = zip(*map(self._encode_by_word, sections(texts)))
+        return np.concatenate(ids), sum(counts)
+
+
+def _as_binaries(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """Consecutive runs of ids as binary values, which share the memory of ``ids``."""
+    borders = pa.array(offsets_of(lengths) * ID_TYPE.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), [None, borders, pa.py_buffer(ids)])
+
 
 def _cut(
     batches: Iterator[pa.RecordBatch], shared: Broadcast, max_length: int, end_id: int
@@ -126,14 +139,13 @@ def _cut(
             counts = -(-totals // max_length)
             owners, numbers = owners_of(counts), ranges(np.zeros_like(counts), counts)
             lengths = np.minimum(totals[owners] - numbers * max_length, max_length)
-            cut = [part.tobytes() for part in np.split(ids, offsets_of(lengths)[1:-1])]
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"][rows].take(owners),
                     "piece": numbers.astype(np.int32),
                     "start": numbers * max_length,
                     "length": lengths,
-                    "ids": pa.array(cut, pa.binary()),
+                    "ids": _as_binaries(ids, lengths),
                 }
             )
 
@@ -153,6 +165,9 @@ def token_pieces(
     alone. Repeated rows and null ids give pieces like any other row. Other columns are ignored,
     and an empty table gives an empty result. Only the calling process reads the tokenizer's file.
     The session's Arrow batches are limited as by ``limit_batches``.
+
+    If the tokenizer encodes each word by itself, a very long text takes memory of a few times its
+    size. Any other tokenizer is given the text in one call, as a cut could change its ids.
     """
     if max_length < 1:
         raise ValueError("max_length must be at least 1")

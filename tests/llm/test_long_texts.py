@@ -9,8 +9,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
+from tokenizers import Tokenizer
 
-from punctua.llm import batches, language_id, lm_scoring, quality
+from punctua.llm import batches, jaccard, language_id, lm_scoring, quality, tokens
 from tests.llm.corpus import prose
 
 REFERENCE = quality.Reference("en", np.full(7, 1 / 7), ["of", "the"], np.full(4, 1 / 4))
@@ -22,6 +23,19 @@ def text_of(words):
     return " ".join(rng.choices(vocabulary, k=words))
 
 
+def token_cutter():
+    """Cuts a text as a worker does that already has its table of words."""
+    tokenizer = Tokenizer.from_file(str(tokens.tokenizer_file("word_bpe_49k.json")))
+    shared = SimpleNamespace(value=(tokenizer, {}))
+
+    def cut(texts):
+        (batch,) = tokens._cut([pa.record_batch({"doc_id": [1], "text": texts})], shared, 2048, 0)
+        return batch
+
+    cut(pa.array(["the"]))
+    return cut
+
+
 def measures():
     """The work that each operator does on a piece of texts."""
     sample = pa.array([text_of(200_000)])
@@ -32,10 +46,12 @@ def measures():
         "language": language_id._feature_lists,
         "quality": partial(quality._measure, references=[REFERENCE], rules=quality.QualityRules()),
         "scoring": partial(lm_scoring._score_common, depth=4, common=common),
+        "shingles": partial(jaccard._shingle_sets, width=5, share=1.0),
+        "tokens": token_cutter(),
     }
 
 
-@pytest.fixture(scope="module", params=["language", "quality", "scoring"])
+@pytest.fixture(scope="module", params=["language", "quality", "scoring", "shingles", "tokens"])
 def measure(request):
     return measures()[request.param]
 
