@@ -12,7 +12,10 @@ _COPY_BUFFER_BYTES = 1 << 20
 
 
 class Folder:
-    """A folder and the entries below it, which are given by relative names."""
+    """A folder and the entries below it, which are given by relative names.
+
+    It ``is_mounted`` if it lies in the machines' own file tree: on a local disk or a network share.
+    """
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.location = str(location).rstrip("/")
@@ -21,7 +24,7 @@ class Folder:
         self._gateway = spark.sparkContext._gateway
         settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._files = self._path_class(self.location).getFileSystem(settings)
-        self._is_local = self._files.getUri().getScheme() == "file"
+        self.is_mounted = self._files.getUri().getScheme() == "file"
 
     @property
     def uri(self) -> str:
@@ -43,6 +46,10 @@ class Folder:
         """Whether an existing entry is a file rather than a folder."""
         return self._files.getFileStatus(self._entry(name)).isFile()
 
+    def size(self, name: str) -> int:
+        """A file's length in bytes."""
+        return self._files.getFileStatus(self._entry(name)).getLen()
+
     def children(self, name: str) -> list[str]:
         """The sorted names in a folder, without those that Spark's readers treat as hidden."""
         if not self.exists(name):
@@ -58,7 +65,7 @@ class Folder:
     def write(self, name: str, text: str, followed_by: Iterable[str] = ()) -> None:
         """Make a new file of ``text`` and then the content of other files."""
         # Locally a checksum would be a second file, which cannot be renamed in the same step.
-        files = self._files.getRawFileSystem() if self._is_local else self._files
+        files = self._files.getRawFileSystem() if self.is_mounted else self._files
         with closing(files.create(self._entry(name), False)) as target:
             target.write(text.encode())
             for other in followed_by:
@@ -77,7 +84,7 @@ class Folder:
 
     def _rename_over(self, source, target) -> bool:
         """Replace a file in one step, which Hadoop's ordinary rename refuses to do."""
-        if self._is_local:
+        if self.is_mounted:
             disk, checksum = self._files.getRawFileSystem(), self._files.getChecksumFile(target)
             if disk.exists(checksum):
                 disk.rename(checksum, checksum.suffix(".outdated"))

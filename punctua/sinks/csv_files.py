@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,7 @@ from punctua.periods import Month
 from punctua.rules import Dialect
 from punctua.scratch import keep
 from punctua.sinks.publishing import open_output, publish, publish_each, publish_file
+from punctua.sinks.splicing import splice
 
 # The column that says in which file a row of ``write_named_exports`` goes.
 EXPORT_NAME = "export_name"
@@ -56,11 +57,19 @@ def _part_order(name: str) -> tuple[int, int]:
     return int(task), int(piece)
 
 
-def _assemble(folder: Folder, parts: str, header: str) -> str:
+def _parts_in(folder: Folder, parts: str) -> list[str]:
+    return [f"{parts}/{name}" for name in sorted(folder.children(parts), key=_part_order)]
+
+
+def _assemble(spark: SparkSession, folder: Folder, parts: str, header: str) -> str:
     """Make one file of a header and a folder of parts."""
-    names = [f"{parts}/{name}" for name in sorted(folder.children(parts), key=_part_order)]
-    folder.write(f"{parts}.whole", header, names)
-    return f"{parts}.whole"
+    names, whole = _parts_in(folder, parts), f"{parts}.whole"
+    if folder.is_mounted and len(names) > 1:
+        folder.write(f"{parts}.header", header)
+        splice(spark, folder, [f"{parts}.header", *names], whole)
+    else:
+        folder.write(whole, header, names)
+    return whole
 
 
 def write_reports(
@@ -68,10 +77,12 @@ def write_reports(
 ) -> list[str]:
     """Write one sorted CSV file for each month of ``rows.month_stamp`` and return their paths.
 
-    Executors sort and encode ranges of the rows in parallel, and the parts are then joined in a
-    stream. A month without rows gets its header alone.
+    Executors sort and encode ranges of the rows in parallel. On mounted storage they also join the
+    parts; elsewhere, and for a lone part, that is one stream through the driver. A month without
+    rows gets its header alone.
     """
-    folder = open_output(rows.sparkSession, output)
+    spark = rows.sparkSession
+    folder = open_output(spark, output)
     header = csv_header(layout.headings.values(), dialect) + "\n"
     record = csv_record([rows.schema[name] for name in layout.headings], dialect)
     in_order = rows.orderBy("month_stamp", *map(F.asc_nulls_last, layout.order))
@@ -81,7 +92,7 @@ def write_reports(
         writer = in_order.select("month_stamp", record).write.partitionBy("month_stamp")
         writer.text(folder.path(f"{drafts}/parts"), compression="none", lineSep="\n")
         for month in months:
-            draft = _assemble(folder, f"{drafts}/parts/month_stamp={month.stamp}", header)
+            draft = _assemble(spark, folder, f"{drafts}/parts/month_stamp={month.stamp}", header)
             paths.append(publish_file(folder, draft, layout.file_name(month)))
     return paths
 
@@ -131,34 +142,45 @@ def write_export(rows: DataFrame, month: Month, title: str, output: str | None)
         return publish(folder, f"{drafts}/{name}", name)
 
 
-def _only_part(folder: Folder, parts: str) -> str:
-    (part,) = folder.children(parts)
-    return f"{parts}/{part}"
-
-
 def _copy_on_executors(spark: SparkSession, folder: Folder, name: str, new_name: str) -> None:
     """Copy a file of lines that each end in a line feed, as all exports do."""
+    if folder.is_mounted:
+        splice(spark, folder, [name], new_name)
+        return
     lines = spark.read.text(folder.path(name), lineSep="\n").select(
         "value", "_metadata.file_block_start", F.monotonically_increasing_id().alias("place")
     )
     in_order = lines.repartition(1).sortWithinPartitions("file_block_start", "place")
     writer = in_order.select("value").write.options(**_ONE_FILE)
     writer.text(folder.path(f"{new_name}.parts"), lineSep="\n")
-    folder.rename(_only_part(folder, f"{new_name}.parts"), new_name)
+    (part,) = _parts_in(folder, f"{new_name}.parts")
+    folder.rename(part, new_name)
+
+
+def _draft_export_file(rows: DataFrame, folder: Folder, drafts: str) -> str:
+    def encoded(shares: DataFrame, name: str) -> list[str]:
+        shares.write.options(**_MINIMAL_WRITER, **_ONE_FILE).csv(folder.path(f"{drafts}/{name}"))
+        return _parts_in(folder, f"{drafts}/{name}")
+
+    parts = encoded(rows.hint("rebalance") if folder.is_mounted else rows.repartition(1), "parts")
+    if len(parts) == 1:
+        return parts[0]
+    (header,) = encoded(rows.limit(0), "header")
+    splice(rows.sparkSession, folder, parts, f"{drafts}/whole", folder.size(header))
+    return f"{drafts}/whole"
 
 
 def write_export_file(rows: DataFrame, month: Month, title: str, output: str | None) -> str:
     """``write_export`` for a reader who needs a single file, which one rename replaces.
 
-    The rows are found in parallel and stream through one task into the file, as a file has one
-    writer. Neither they nor the issue that they replace pass through the driver.
+    On mounted storage as many tasks as the size calls for encode the rows and fill the file. Other
+    storage lets a file have one writer, so there the rows stream through one task. Neither they nor
+    the issue that they replace pass through the driver.
     """
     spark = rows.sparkSession
     folder = open_output(spark, output)
     with folder.drafts() as drafts:
-        writer = _printable(rows).repartition(1).write.options(**_MINIMAL_WRITER, **_ONE_FILE)
-        writer.csv(folder.path(f"{drafts}/whole"))
-        draft, name = _only_part(folder, f"{drafts}/whole"), f"{month.stamp}_{title}"
+        draft, name = _draft_export_file(_printable(rows), folder, drafts), f"{month.stamp}_{title}"
         return publish_file(folder, draft, name, partial(_copy_on_executors, spark))
 
 
