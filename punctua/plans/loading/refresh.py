@@ -12,6 +12,7 @@ from punctua.functions.punctuality import total
 from punctua.operators.counts import count_classes, pool
 from punctua.operators.departures import to_departures
 from punctua.operators.lookups import MONTH_NO, with_dates, with_month_stamp
+from punctua.operators.sifting import sift
 from punctua.operators.versions import FACT_PRECEDENCE
 from punctua.plans.loading.corrections import (
     UPDATE,
@@ -42,6 +43,12 @@ class UnbalancedLoad(RuntimeError):
     """The rows received are not all accounted for, so nothing was published."""
 
 
+def _keys_to_settle(received: DataFrame, corrections: DataFrame) -> DataFrame:
+    """The events that came more than once or that a correction names. Only keys are shuffled."""
+    repeated = received.groupBy("adherence_key").count().where("count > 1").drop("count")
+    return repeated.union(corrections.select("adherence_key").distinct())
+
+
 def _one_per_event(received: DataFrame) -> DataFrame:
     """Each event's winning row, whole, with the number of ``versions`` that it stands for."""
     # The other known columns settle what the precedence leaves open, so that reruns agree.
@@ -79,13 +86,18 @@ def _ledger(received: DataFrame, events: DataFrame, warehouse: Warehouse) -> Dat
 
 
 def _refresh(warehouse: Warehouse, output: str) -> DataFrame:
-    facts, corrections = warehouse.facts(), warehouse.table(CORRECTIONS)
+    # Both are read several times, and what is published must be what was counted.
+    facts, corrections = warehouse.pinned(FACTS), warehouse.pinned(CORRECTIONS)
     lines = materialize(parse_export_lines(warehouse.table(EXPORT_LINES)))
     readings, bad_lines = split_lines(lines)
     received = facts.withColumn("from_export", F.lit(False)).unionByName(
         readings.select(*READING, F.lit(True).alias("from_export")), allowMissingColumns=True
     )
-    events = materialize(with_corrections(_one_per_event(received), corrections))
+    keys = materialize(_keys_to_settle(received, corrections))
+    in_doubt, untouched = sift(received, keys, "adherence_key")
+    settled = materialize(with_corrections(_one_per_event(in_doubt), corrections))
+    as_received = untouched.withColumns({"versions": F.lit(1), "change_type": F.lit(None)})
+    events = settled.unionByName(as_received, allowMissingColumns=True)
 
     superseded = F.col("received") - F.col("deleted") - F.col("kept")
     ledger = checkpoint(_ledger(received, events, warehouse))
@@ -101,7 +113,7 @@ def _refresh(warehouse: Warehouse, output: str) -> DataFrame:
         lambda: store_facts(kept, warehouse.dates, output, TABLE_NAME),
         lambda: publish_table(bad_lines, output, "quarantined_lines"),
         lambda: publish_table(
-            rejected_corrections(events, corrections), output, "quarantined_corrections"
+            rejected_corrections(settled, corrections), output, "quarantined_corrections"
         ),
     )
     outcomes = ledger.drop("month_stamp", "received", "versions").columns
@@ -120,6 +132,7 @@ def warehouse_refresh(
     which ``received`` is ``superseded`` plus ``deleted`` plus ``kept``.
 
     The table has a partition for each service day, so a report on a month opens no other's files.
+    Most events come once and are never corrected. Their rows are shuffled only to reach their day.
     """
     warehouse = Warehouse.open(spark, source)
     warehouse.check(FACTS, EXPORT_LINES, CORRECTIONS, DATES, PATTERNS)

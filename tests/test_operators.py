@@ -13,6 +13,7 @@ from punctua.operators.components import with_components
 from punctua.operators.intervals import overlapping_pairs
 from punctua.operators.lookups import join_on_key
 from punctua.operators.ordering import with_next, with_running_totals
+from punctua.operators.sifting import sift
 from punctua.operators.two_way import fit_two_way
 from punctua.scratch import materialize
 from tests.comparing import assert_same_rows, rows_of
@@ -29,6 +30,22 @@ def test_key_join_tells_null_from_zero(spark, settings, threshold):
     assert joined == [(None, "null"), (0, "zero"), (1, "a"), (1, "b"), (2, None)]
 
 
+@pytest.mark.parametrize("kind", ["int", "bigint", "decimal(22, 2)", "double"])
+def test_sifting_misses_no_key_and_takes_few_others(spark, kind):
+    rows = spark.range(-5000, 5000).selectExpr("nullif(id, 1) AS key")
+    keys = rows.where("key % 10 = 0 OR key IS NULL").select(F.col("key").cast(kind))
+    taken, left = map(rows_of, sift(rows, keys, "key"))
+    assert_same_rows(taken + left, rows_of(rows))
+    assert set(rows_of(keys)) <= set(taken) and len(taken) < 1500
+
+
+@pytest.mark.parametrize(("wanted", "taken"), [(0, 0), (1000, 2000)], ids=["empty", "full"])
+def test_sifting_with_an_empty_or_a_full_filter(spark, monkeypatch, wanted, taken):
+    monkeypatch.setattr("punctua.operators.sifting.MAX_WORDS", 2)
+    parts = sift(spark.range(2000), spark.range(wanted), "id")
+    assert [part.count() for part in parts] == [taken, 2000 - taken]
+
+
 def test_running_totals_continue_across_ranges(spark, settings):
     settings(NO_COALESCING)
     rng = random.Random(1)
