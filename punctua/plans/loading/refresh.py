@@ -53,13 +53,17 @@ def _one_per_event(received: DataFrame) -> DataFrame:
     """Each event's winning row, whole, with the number of ``versions`` that it stands for."""
     # The other known columns settle what the precedence leaves open, so that reruns agree.
     others = [name for name in FACTS.optional if name in received.columns]
-    rank = F.struct(*dict.fromkeys([*FACT_PRECEDENCE, *others]))
-    return (
-        received.select("adherence_key", F.struct("*").alias("row"), rank.alias("rank"))
-        .groupBy("adherence_key")
-        .agg(F.max_by("row", "rank").alias("winner"), F.count("*").alias("versions"))
-        .select("winner.*", "versions")
-    )
+    known = dict.fromkeys([*FACT_PRECEDENCE, *others])
+    rank = F.struct(*known, (~F.col("from_export")).alias("is_fact"))
+    # The greatest rank holds the winner's known columns, which thus need no second copy.
+    aggregates = [F.max(rank).alias("rank"), F.count("*").alias("versions")]
+    winner = {name: F.col("rank")[name] for name in known} | {"from_export": ~F.col("rank.is_fact")}
+    if unknown := [name for name in received.columns if name not in winner]:
+        rest = F.struct(*[f"`{name}`" for name in unknown])
+        aggregates.append(F.max_by(rest, rank).alias("rest"))
+        winner |= {name: F.col("rest")[name] for name in unknown}
+    events = received.groupBy("adherence_key").agg(*aggregates)
+    return events.select(*[winner[name].alias(name) for name in received.columns], "versions")
 
 
 def _ledger(received: DataFrame, events: DataFrame, warehouse: Warehouse) -> DataFrame:

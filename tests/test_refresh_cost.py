@@ -3,6 +3,7 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from punctua import scratch
 from punctua.definitions import load_definitions
@@ -10,6 +11,8 @@ from punctua.functions.punctuality import VARIANCE
 from punctua.plans.loading import refresh
 from punctua.plans.monthly.stored_closes import refreshed_month_close
 from punctua.sinks.stored_table import StoredTable
+from punctua.sources.schemas import FACTS
+from punctua.sources.warehouse import Warehouse
 from tests.building import date_key, fact, write_warehouse
 from tests.comparing import assert_matches_sql, rows_of
 
@@ -46,3 +49,31 @@ def test_refreshed_close_makes_no_working_copy_of_all_facts(spark, source, outpu
     assert rows_of(kept) == [(n,) for n in range(EVENTS + 1) if n % 606 != 303]
     quarantined = spark.read.parquet(str(output / "quarantined_corrections"))
     assert rows_of(quarantined.select("adherence_key", "reason")) == [(4242, "unknown_fact")]
+
+
+def bytes_shuffled(rows):
+    rows.collect()
+    step = rows._jdf.queryExecution().executedPlan()
+    while step.nodeName() != "Exchange":
+        step = step.children().head()
+    return step.metrics().apply("dataSize").value()
+
+
+def test_choosing_a_version_shuffles_each_column_once(spark, settings, source):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    received = Warehouse.open(spark, source).facts().withColumn("from_export", F.lit(False))
+    whole_rows = bytes_shuffled(received.repartition("adherence_key"))
+    assert bytes_shuffled(refresh._one_per_event(received)) < 1.5 * whole_rows
+
+
+@pytest.mark.parametrize("words", [1, EVENTS], ids=["full_filter", "roomy_filter"])
+def test_refresh_keeps_whole_winners_whatever_the_filter(spark, source, output, monkeypatch, words):
+    monkeypatch.setattr("punctua.operators.sifting.MAX_WORDS", words)
+    warehouse = Warehouse.open(spark, source)
+    tagged = warehouse.facts().withColumn("unit.tags", F.create_map(F.lit("day"), "date_key"))
+    ledger = refresh.warehouse_refresh(spark, warehouse.replacing(FACTS, tagged), output=output)
+    assert_matches_sql(ledger, DEFINITIONS["warehouse_refresh"], source)
+
+    kept = StoredTable(spark, output / refresh.TABLE_NAME).read()
+    untagged = kept.where("`unit.tags`['day'] IS DISTINCT FROM date_key")
+    assert rows_of(untagged.select("adherence_key", "from_export")) == [(EVENTS, True)]
