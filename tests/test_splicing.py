@@ -87,14 +87,15 @@ def test_large_export_is_shared_among_tasks(spark, settings, output, monkeypatch
 
 
 def test_export_to_storage_with_one_writer_a_file(spark, settings, tmp_path, spliced):
-    settings({**SMALL_SHARES, "fs.viewfs.mounttable.exports.link./out": tmp_path.as_uri()})
+    # Hadoop caches a mount table by its name, so no other test may use this one.
+    settings({**SMALL_SHARES, "fs.viewfs.mounttable.single.link./out": tmp_path.as_uri()})
     rows, path = spark.range(0, 3000, 1, 4), tmp_path / "202007_a.csv"
-    write_export_file(rows, JULY, "a.csv", "viewfs://exports/out")
+    write_export_file(rows, JULY, "a.csv", "viewfs://single/out")
     first = path.read_text()
     assert sorted(first.split()) == sorted(["id", *map(str, range(3000))])
 
     settings({"spark.sql.files.maxPartitionBytes": "2000"})
-    write_export_file(rows.limit(0), JULY, "a.csv", "viewfs://exports/out")
+    write_export_file(rows.limit(0), JULY, "a.csv", "viewfs://single/out")
     assert (tmp_path / "_previous" / path.name / "0001").read_text() == first
     assert path.read_text() == "id\n" and not spliced
 
