@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,47 +12,82 @@ from pyspark.sql import functions as F
 from punctua.functions.dates import clock_slot, duration
 from punctua.scratch import materialize
 
+SLOT = "slot"
 _MIN_SLOT = timedelta(hours=1)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """An offer counts from ``soonest`` to ``latest`` after a row's time ``at``, both included."""
+
+    at: str
+    soonest: timedelta
+    latest: timedelta
+
+    @property
+    def slot_length(self) -> timedelta:
+        """Long enough that at most a quarter of a slot is within reach of either neighbour."""
+        return max(_MIN_SLOT, 4 * abs(self.soonest), 4 * abs(self.latest))
+
+
+def in_slots(rows: DataFrame, reach: Reach) -> DataFrame:
+    """Each row in its ``slot`` of time, and again in a neighbouring one whose rows can reach it."""
+    at, slot, length = F.col(reach.at), F.col(SLOT), duration(reach.slot_length)
+    before = F.when(at - duration(reach.latest) < slot, slot - length)
+    after = F.when(at - duration(reach.soonest) >= slot + length, slot + length)
+    slotted = rows.withColumn(SLOT, clock_slot(at, reach.slot_length))
+    return slotted.withColumn(SLOT, F.explode(F.array_compact(F.array(before, slot, after))))
+
+
 def first_offers(
-    rows: DataFrame, offers: DataFrame, place: str, choice: str, wait: timedelta, suits: Column
+    rows: DataFrame,
+    place: str,
+    choice: str,
+    reach: Reach,
+    suits: Column,
+    details: Sequence[str],
+    crowded: bool,
 ) -> DataFrame:
     """Pair each row with the first offer of every ``choice`` at its ``place`` that ``suits`` it.
 
-    Both inputs have a non-null time ``at``, and an offer counts from a row's time to ``wait``
-    after it, both included. The result adds the choice and the struct ``offer`` of the offers'
-    other columns, the first of which settle ties. ``offers`` is read twice.
+    ``rows`` come from ``in_slots``, and each is also an offer of its own ``choice`` unless that is
+    null. The result adds the choice as ``offered``, which ``suits`` may use, and the struct
+    ``offer`` of the offer's time and ``details``, the first of which settle ties.
 
-    Time is cut into slots. A row is sorted in among one slot's offers of each choice and takes the
-    one that follows it, so rows and offers are never paired off and a busy place is split by slot.
+    A row is sorted in among its slot's offers of each choice and takes the one that follows it, so
+    rows and offers are never paired off. Rows that are partitioned by slot and place need no
+    shuffle. If their slots are ``crowded``, each choice of a slot is sorted on its own instead.
     """
-    length = max(wait, _MIN_SLOT)
-    details = offers.drop(place, choice, "at").columns
-    slotted = offers.withColumn("_slot", clock_slot("at", length))
-    # An offer early in its slot also serves the rows at the end of the slot before.
-    slot = F.col("_slot")
-    earlier = F.when(F.col("at") - duration(wait) < slot, slot - duration(length))
-    spread = slotted.select(
-        place,
-        choice,
-        "at",
-        F.struct("at", *details).alias("offer"),
-        F.explode(F.array_compact(F.array("_slot", earlier))).alias("_slot"),
+    slot, choices = [SLOT, place], F.collect_set(choice)
+    if crowded:
+        rows = materialize(rows)
+        rows = rows.join(materialize(rows.groupBy(*slot).agg(choices.alias("_choices"))), slot)
+    else:
+        rows = rows.withColumn("_choices", choices.over(Window.partitionBy(*slot)))
+
+    # Copy 0 of a row is its offer. The others wait for one choice each, in the row's own slot only.
+    copies = F.posexplode(F.array_prepend("_choices", F.col(choice))).alias("_copy", "offered")
+    at, is_offer = F.col(reach.at), F.col("_copy") == 0
+    at_home = (at >= F.col(SLOT)) & (at < F.col(SLOT) + duration(reach.slot_length))
+    queues = (
+        rows.select("*", copies)
+        .where(is_offer | (at_home & suits))
+        .withColumn("offer", F.when(is_offer, F.struct(at, *details)))
+        .drop("_choices", "_copy")
     )
-    choices = materialize(spread.select(place, choice, "_slot").distinct())
-    waiting = rows.withColumn("_slot", clock_slot("at", length)).join(choices, [place, "_slot"])
+    if crowded:
+        queues = queues.repartition(*slot, "offered")
 
+    waits = F.col("offer").isNull()
+    due = F.when(waits, at + duration(reach.soonest)).otherwise(at)
     from_the_end = (
-        Window.partitionBy(place, choice, "_slot")
-        .orderBy(F.desc("at"), F.desc_nulls_last("offer"))
+        Window.partitionBy(*slot, "offered")
+        .orderBy(due.desc(), F.desc_nulls_last("offer"))
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     following = F.last("offer", ignorenulls=True).over(from_the_end)
     return (
-        waiting.where(suits)
-        .unionByName(spread, allowMissingColumns=True)
-        .withColumns({"_waits": F.col("offer").isNull(), "offer": following})
-        .where(F.col("_waits") & (F.col("offer.at") <= F.col("at") + duration(wait)))
-        .drop("_waits", "_slot")
+        queues.withColumns({"_waits": waits, "offer": following})
+        .where(F.col("_waits") & (F.col("offer")[reach.at] <= at + duration(reach.latest)))
+        .drop("_waits", SLOT)
     )

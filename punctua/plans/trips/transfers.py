@@ -4,20 +4,24 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from punctua.functions.dates import duration
 from punctua.functions.punctuality import VARIANCE, is_early, is_late
-from punctua.operators.as_of import first_offers
+from punctua.operators.as_of import SLOT, Reach, first_offers, in_slots
 from punctua.operators.departures import service_readings
+from punctua.operators.grouping import by_group
 from punctua.operators.visits import latest_visits
-from punctua.scratch import materialize
 from punctua.sources.warehouse import Source, Warehouse
 
 PASSING = ("timepoint_key", "route_key", "trip_key", "scheduled_at")
 
 
+def _left_at(scheduled_at: str, variance: str) -> Column:
+    return F.col(scheduled_at) + duration(timedelta(seconds=1)) * F.col(variance)
+
+
 def missed_connections(
     spark: SparkSession, source: Source, *, min_minutes: int = 2, max_minutes: int = 30
 ) -> DataFrame:
@@ -28,30 +32,27 @@ def missed_connections(
     before the feeder does. ``feeder_late`` and ``left_early`` count the misses with either cause.
     """
     readings = service_readings(Warehouse.open(spark, source), *PASSING)
-    left_at = F.col("scheduled_at") + duration(timedelta(seconds=1)) * F.col(VARIANCE)
-    visits = materialize(latest_visits(readings, PASSING)).withColumn("left_at", left_at)
-    feeders = visits.select(
+    reach = Reach("scheduled_at", timedelta(minutes=min_minutes), timedelta(minutes=max_minutes))
+    other_route = F.col("offered") != F.col("route_key")
+
+    def connect(slotted: DataFrame, crowded: bool) -> DataFrame:
+        # A visit's versions share its time, so every slot that holds one of them holds them all.
+        visits = latest_visits(slotted, [SLOT, *PASSING])
+        details = ["trip_key", VARIANCE]
+        return first_offers(
+            visits, "timepoint_key", "route_key", reach, other_route, details, crowded
+        )
+
+    connections = by_group(in_slots(readings, reach), [SLOT, "timepoint_key"], connect)
+    onward_variance = f"offer.{VARIANCE}"
+    missed = _left_at("offer.scheduled_at", onward_variance) < _left_at("scheduled_at", VARIANCE)
+    return connections.groupBy(
         "timepoint_key",
         F.col("route_key").alias("from_route_key"),
-        (F.col("scheduled_at") + duration(timedelta(minutes=min_minutes))).alias("at"),
-        "left_at",
-        is_late().alias("late"),
-    )
-    onward = visits.select(
-        "timepoint_key",
-        F.col("route_key").alias("to_route_key"),
-        F.col("scheduled_at").alias("at"),
-        "trip_key",
-        "left_at",
-        is_early().alias("early"),
-    )
-    wait = timedelta(minutes=max_minutes - min_minutes)
-    other_route = F.col("to_route_key") != F.col("from_route_key")
-    connections = first_offers(feeders, onward, "timepoint_key", "to_route_key", wait, other_route)
-    missed = F.col("offer.left_at") < F.col("left_at")
-    return connections.groupBy("timepoint_key", "from_route_key", "to_route_key").agg(
+        F.col("offered").alias("to_route_key"),
+    ).agg(
         F.count("*").alias("connections"),
         F.count_if(missed).alias("missed"),
-        F.count_if(missed & F.col("late")).alias("feeder_late"),
-        F.count_if(missed & F.col("offer.early")).alias("left_early"),
+        F.count_if(missed & is_late()).alias("feeder_late"),
+        F.count_if(missed & is_early(onward_variance)).alias("left_early"),
     )
