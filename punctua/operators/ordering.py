headway_bunching: shuffle the readings once instead of three times

Symptom: headway_bunching wrote and read 506 MB of shuffle for 0.08 GB of input (6 million facts).
Evidence: Choosing a trip's latest reading, pairing trips within an hour and pairing across hours each shuffled all 5.1 million rows, in 133, 166 and 206 MB, though all three work within one pattern's day at one timepoint.
Fix: Partition by date, pattern and timepoint once, over tasks that scale with the row count, and choose and pair there. Groups are counted first, and only crowded ones are still cut into hours.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 664 -> 420 s, shuffle 4.99 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.77 GB, longest task 16 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2882 -> 1676 s, shuffle 30.91 -> 8.58 GB, spill 0.00 -> 0.00 GB, read 2.72 -> 4.78 GB, longest task 17 -> 6 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 561 -> 383 s, shuffle 4.18 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.80 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -65,15 +65,22 @@ def with_running_totals(
 
 
 def with_next(
-    rows: DataFrame, group: Sequence[str], order: Order, slice_by: Column, columns: Sequence[str]
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Order,
+    slice_by: Column | None,
+    columns: Sequence[str],
 ) -> DataFrame:
     """Add ``next``, a struct of ``columns`` from the group's following row; null on its last.
 
     ``order`` must have no ties, and ``slice_by`` must never be null and never fall along it. Rows
     find their follower inside their slice. Only the two end rows of each slice then meet those of
-    the group's other slices.
+    the group's other slices. Groups that are known to be small need no ``slice_by``, and are then
+    sorted once instead of twice.
     """
     following = F.lead(F.struct(*columns))
+    if slice_by is None:
+        return rows.withColumn("next", following.over(Window.partitionBy(*group).orderBy(*order)))
     within = Window.partitionBy(*group, "_slice").orderBy(*order)
     local = rows.withColumn("_slice", slice_by).withColumns(
         {"next": following.over(within), "_place": F.row_number().over(within)}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from punctua.functions.dates import clock_slot, seconds_between
 from punctua.functions.punctuality import VARIANCE, is_late, widened
 from punctua.operators.departures import service_readings
+from punctua.operators.grouping import by_group
 from punctua.operators.lookups import with_dates
 from punctua.operators.ordering import with_next
 from punctua.operators.runs import with_run_number
@@ -122,16 +123,18 @@ def headway_bunching(
     warehouse = Warehouse.open(spark, source)
     place = ("pattern_key", "timepoint_key")
     readings = service_readings(warehouse, *place, "trip_key", "scheduled_at")
-    passings = latest_visits(
-        with_dates(readings, warehouse.dates), ["calendar_date", *place, "trip_key"], "scheduled_at"
-    )
-    pairs = with_next(
-        passings,
-        ["calendar_date", *place],
-        order=["scheduled_at", "trip_key"],
-        slice_by=clock_slot("scheduled_at", SLICE),
-        columns=["scheduled_at", VARIANCE],
-    ).select(
+    place_day, hour = ["calendar_date", *place], clock_slot("scheduled_at", SLICE)
+
+    def pair_trips(dated: DataFrame, crowded: bool) -> DataFrame:
+        return with_next(
+            latest_visits(dated, [*place_day, "trip_key"], "scheduled_at"),
+            place_day,
+            order=["scheduled_at", "trip_key"],
+            slice_by=hour if crowded else None,
+            columns=["scheduled_at", VARIANCE],
+        )
+
+    pairs = by_group(with_dates(readings, warehouse.dates), place_day, pair_trips).select(
         *place,
         seconds_between(F.col("scheduled_at"), F.col("next.scheduled_at")).alias("planned"),
         (widened(F.col("next")[VARIANCE]) - F.col(VARIANCE)).alias("deviation"),

@@ -69,6 +69,12 @@ def test_next_row_is_found_across_slices(spark):
     )
 
 
+def test_next_row_is_found_without_slices(spark):
+    frame = spark.sql("VALUES (NULL, 3), ('a', 2), (NULL, 1) AS t(owner, n)")
+    result = with_next(frame, ["owner"], ["n"], None, ["n"])
+    assert rows_of(result) == [(None, 1, (3,)), (None, 3, None), ("a", 2, None)]
+
+
 def test_overlaps_of_every_length_are_found_once(spark):
     rng = random.Random(3)
     spans = []
