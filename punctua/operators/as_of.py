missed_connections: shuffle readings in ranges of time

Symptom: missed_connections wrote and read 178 MB of shuffle for 0.08 GB of input (6 million facts).
Evidence: One shuffle of 6.5 million rows made 172 MB of that. Hashing by slot and timepoint sent a trip's readings, and each reading's copy for the neighbouring slot, to different tasks, so the blocks compressed badly.
Fix: by_group deals the same groups to the same number of tasks in ranges of time, four ranges a task, with borders from the counts it already takes (at most 100,000 rows broadcast). The task number takes the place of a flag in the largest sort, so its rows are no wider.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 780 s, shuffle 7.07 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 0.81 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 369 -> 537 MB; at 6 GB of input CPU 7598 -> 4916 s, shuffle 46.62 -> 11.14 GB, spill 15.57 -> 0.00 GB, read 11.79 -> 7.97 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 873 -> 638 MB; with hot keys, at 1 GB of input CPU 1016 -> 720 s, shuffle 5.87 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 0.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -41,7 +41,7 @@ def in_slots(rows: DataFrame, reach: Reach) -> DataFrame:
 
 def first_offers(
     rows: DataFrame,
-    place: str,
+    place: Sequence[str],
     choice: str,
     reach: Reach,
     suits: Column,
@@ -58,7 +58,7 @@ def first_offers(
     rows and offers are never paired off. Rows that are partitioned by slot and place need no
     shuffle. If their slots are ``crowded``, each choice of a slot is sorted on its own instead.
     """
-    slot, choices = [SLOT, place], F.collect_set(choice)
+    slot, choices = [SLOT, *place], F.collect_set(choice)
     if crowded:
         rows = materialize(rows)
         rows = rows.join(materialize(rows.groupBy(*slot).agg(choices.alias("_choices"))), slot)
@@ -87,7 +87,8 @@ def first_offers(
     )
     following = F.last("offer", ignorenulls=True).over(from_the_end)
     return (
-        queues.withColumns({"_waits": waits, "offer": following})
-        .where(F.col("_waits") & (F.col("offer")[reach.at] <= at + duration(reach.latest)))
-        .drop("_waits", SLOT)
+        queues.withColumn("_following", following)
+        .where(waits & (F.col("_following")[reach.at] <= at + duration(reach.latest)))
+        .withColumn("offer", F.col("_following"))
+        .drop("_following", SLOT)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from punctua.operators.lookups import join_null_safe
@@ -16,6 +16,45 @@ from punctua.scratch import materialize
 ROWS_PER_TASK = 200_000
 CROWD_ROWS = ROWS_PER_TASK // 10
 MAX_CROWDS = 100_000
+MAX_BUCKETS = 100_000
+RANGES_PER_TASK = 4
+
+# The number of the task that ``by_group`` gives a row to. All rows of a group have the same.
+TASK = "_task"
+
+
+def _in_ranges(rows: DataFrame, group: Sequence[str], sizes: DataFrame, tasks: int) -> DataFrame:
+    """Cut the groups into equal ranges of their first key, and deal those to the tasks in turn.
+
+    Each task gets several ranges, so that a costly period is shared out. The borders come from
+    ``sizes``, which saves the scan that ``repartitionByRange`` needs to find them. The first key's
+    values are counted in at most ``MAX_BUCKETS`` buckets, which bounds the running total and its
+    broadcast. The groups of a bucket that spans several ranges are shared among them by hash.
+    """
+    first, hashed = group[0], F.xxhash64(*group)
+    bucket = F.pmod(F.xxhash64(first), F.lit(MAX_BUCKETS))
+    buckets = (
+        sizes.withColumn("_bucket", bucket)
+        .groupBy("_bucket")
+        .agg(F.min(first).alias(first), F.sum("_rows").alias("_rows"))
+    )
+    offsets = buckets.select(
+        "_bucket",
+        "_rows",
+        (F.sum("_rows").over(Window.orderBy(first)) - F.col("_rows")).alias("_before"),
+        F.sum("_rows").over(Window.partitionBy()).alias("_total"),
+    )
+    position = (F.col("_before") + F.pmod(hashed, F.col("_rows"))) / F.col("_total")
+    range_number = F.floor(position * tasks * RANGES_PER_TASK)
+    # Rows that were loaded since the count may lack a bucket.
+    task = F.pmod(F.coalesce(range_number, hashed), F.lit(tasks))
+    return (
+        rows.withColumn("_bucket", bucket)
+        .join(F.broadcast(offsets), "_bucket", "left")
+        .withColumn(TASK, task.cast("int"))
+        .drop(*offsets.columns)
+        .repartitionById(tasks, TASK)
+    )
 
 
 def by_group(
@@ -23,9 +62,12 @@ def by_group(
 ) -> DataFrame:
     """Apply ``work(rows, crowded)`` to the ordinary groups and to the crowded ones, and unite both.
 
-    Ordinary groups are passed on partitioned by ``group``, so no aggregate or window whose keys
-    include it shuffles them again. Crowded groups are passed on as they lie, for ``work`` to spread
-    over many tasks.
+    Ordinary groups are passed on partitioned by the new column ``TASK``, so no aggregate or window
+    whose keys include it shuffles them again. Crowded groups are passed on as they lie, with a
+    ``TASK`` of 0, for ``work`` to spread over many tasks.
+
+    A task gets ranges of the first key, which is best a date or time: rows of the same hours share
+    trips, times and loads, so their shuffle compresses better than that of a mix of all days.
 
     ``rows`` is read once to size the groups and once for each kind that occurs. A group is crowded
     beyond ``CROWD_ROWS``. That limit rises with the input so that fewer than ``MAX_CROWDS`` groups
@@ -37,9 +79,11 @@ def by_group(
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(2 * cores, ceil(total / ROWS_PER_TASK))
     if largest <= limit:
-        return work(rows.repartition(tasks, *group), False)
+        return work(_in_ranges(rows, group, sizes, tasks), False)
 
-    crowds = F.broadcast(sizes.where(F.col("_rows") > limit).select(*group))
-    ordinary = join_null_safe(rows, crowds, group, "anti").repartition(tasks, *group)
-    crowded = join_null_safe(rows, crowds, group, "semi")
+    is_crowd = F.col("_rows") > limit
+    crowds = F.broadcast(sizes.where(is_crowd).select(*group))
+    others = join_null_safe(rows, crowds, group, "anti")
+    ordinary = _in_ranges(others, group, sizes.where(~is_crowd), tasks)
+    crowded = join_null_safe(rows, crowds, group, "semi").withColumn(TASK, F.lit(0))
     return work(ordinary, False).unionByName(work(crowded, True))

@@ -11,7 +11,7 @@ from punctua.functions.dates import duration
 from punctua.functions.punctuality import VARIANCE, is_early, is_late
 from punctua.operators.as_of import SLOT, Reach, first_offers, in_slots
 from punctua.operators.departures import service_readings
-from punctua.operators.grouping import by_group
+from punctua.operators.grouping import TASK, by_group
 from punctua.operators.visits import latest_visits
 from punctua.sources.warehouse import Source, Warehouse
 
@@ -37,11 +37,9 @@ def missed_connections(
 
     def connect(slotted: DataFrame, crowded: bool) -> DataFrame:
         # A visit's versions share its time, so every slot that holds one of them holds them all.
-        visits = latest_visits(slotted, [SLOT, *PASSING])
-        details = ["trip_key", VARIANCE]
-        return first_offers(
-            visits, "timepoint_key", "route_key", reach, other_route, details, crowded
-        )
+        visits = latest_visits(slotted, [SLOT, TASK, *PASSING])
+        place, details = [TASK, "timepoint_key"], ["trip_key", VARIANCE]
+        return first_offers(visits, place, "route_key", reach, other_route, details, crowded)
 
     connections = by_group(in_slots(readings, reach), [SLOT, "timepoint_key"], connect)
     onward_variance = f"offer.{VARIANCE}"

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from punctua.functions.dates import clock_slot, seconds_between
 from punctua.functions.punctuality import VARIANCE, is_late, widened
 from punctua.operators.departures import service_readings
-from punctua.operators.grouping import by_group
+from punctua.operators.grouping import TASK, by_group
 from punctua.operators.lookups import with_dates
 from punctua.operators.ordering import with_next
 from punctua.operators.runs import with_run_number
@@ -126,9 +126,10 @@ def headway_bunching(
     place_day, hour = ["calendar_date", *place], clock_slot("scheduled_at", SLICE)
 
     def pair_trips(dated: DataFrame, crowded: bool) -> DataFrame:
+        timetable = [*place, "calendar_date", TASK]
         return with_next(
-            latest_visits(dated, [*place_day, "trip_key"], "scheduled_at"),
-            place_day,
+            latest_visits(dated, [*timetable, "trip_key"], "scheduled_at"),
+            timetable,
             order=["scheduled_at", "trip_key"],
             slice_by=hour if crowded else None,
             columns=["scheduled_at", VARIANCE],

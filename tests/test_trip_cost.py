@@ -1,11 +1,15 @@
 """Jobs that compare vehicles at a timepoint shuffle its readings once, and spread crowds."""
 
 import re
+from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from punctua.definitions import load_definitions
+from punctua.operators.grouping import _in_ranges, by_group
+from punctua.plans.trips.transfers import missed_connections
 from punctua.plans.trips.vehicles import headway_bunching
 from tests.building import fact, write_warehouse
 from tests.comparing import assert_matches_sql, plan_of, rows_of
@@ -16,13 +20,52 @@ RELOADED = datetime(2020, 7, 9)
 
 
 def shuffle_keys(result):
-    found = re.findall(r"Arguments: hashpartitioning\((.*), \d+\)", plan_of(result))
+    found = re.findall(r"Arguments: \w*partition\w*\((.*), \d+\)", plan_of(result))
     return [re.findall(r"(\w+)#", keys) for keys in found]
 
 
+def dealt(rows):
+    """The day, place and partition of each row, as ``by_group`` hands it on."""
+
+    def note_partition(share, crowded):
+        return share.select("day", "place", F.spark_partition_id().alias("partition"))
+
+    return rows_of(by_group(rows, ["day", "place"], note_partition))
+
+
 def test_headways_shuffle_the_readings_once(spark, sample):
     place = ["pattern_key", "timepoint_key"]
-    assert shuffle_keys(headway_bunching(spark, sample)) == [["calendar_date", *place], place]
+    assert shuffle_keys(headway_bunching(spark, sample)) == [["_bucket"], ["_task"], place]
+
+
+def test_connections_shuffle_the_readings_once_and_in_ranges(spark, sample):
+    transfer = ["timepoint_key", "route_key", "offered"]
+    assert shuffle_keys(missed_connections(spark, sample)) == [["_bucket"], ["_task"], transfer]
+
+
+def test_places_of_one_day_travel_together(spark):
+    rows = dealt(spark.range(40_000).selectExpr("id div 10 AS day", "id % 10 AS place"))
+    partitions = Counter(day for day, _ in {(day, partition) for day, _, partition in rows})
+    assert max(partitions.values()) <= 2
+
+
+@pytest.mark.parametrize("buckets", [3, 100_000], ids=["shared_buckets", "own_buckets"])
+def test_groups_stay_whole_and_tasks_even_beside_a_huge_day(spark, monkeypatch, buckets):
+    monkeypatch.setattr("punctua.operators.grouping.MAX_BUCKETS", buckets)
+    source = spark.range(40_000).selectExpr(
+        "if(id < 20000, NULL, id div 100) AS day", "nullif(id div 2, 0) AS place"
+    )
+    rows = dealt(source)
+    assert [row[:2] for row in rows] == rows_of(source)
+    assert len(set(rows)) == 20_000
+    shares = Counter(partition for *_, partition in rows)
+    assert len(shares) == 2 * spark.sparkContext.defaultParallelism
+    assert max(shares.values()) < 1.5 * len(rows) / len(shares)
+
+
+def test_rows_loaded_after_the_count_are_kept(spark):
+    sizes = spark.sql("VALUES (0L, 1L) AS t(id, _rows)")
+    assert rows_of(_in_ranges(spark.range(3), ["id"], sizes, 2).select("id")) == [(0,), (1,), (2,)]
 
 
 @pytest.mark.parametrize("crowded", [False, True], ids=["ordinary", "crowded"])
@@ -45,8 +88,21 @@ def test_headways_of_odd_readings(spark, tmp_path, monkeypatch, crowded):
     assert rows_of(headways) == [(1, 1, 3, 1, 1, 250.0)]
 
 
-def test_headways_of_crowded_and_ordinary_days_add_up(spark, hostile, monkeypatch):
+@pytest.mark.parametrize("crowd_rows", [100, 4, 1], ids=["ordinary", "mixed", "crowded"])
+def test_connections_of_odd_readings(run, monkeypatch, crowd_rows):
+    monkeypatch.setattr(CROWD_ROWS, crowd_rows)
+    needed = ("timepoint_key", "route_key", "trip_key", "scheduled_at", "secs")
+    facts = [
+        fact("2020-07-01", 900, "23:55", route_key=1, date_key=None, pattern_key=None),
+        # Route 2's visit lies in the next slot, and is sent again as early.
+        fact("2020-07-02", 900, "00:05", route_key=2),
+        fact("2020-07-02", -60, "00:05", route_key=2, loaded_at=RELOADED),
+        *[fact(at="23:50", **{"route_key": 3, name: None}) for name in needed],
+    ]
+    assert run(missed_connections, facts * 2) == [(1, 1, 2, 1, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("job", [headway_bunching, missed_connections])
+def test_crowded_and_ordinary_groups_add_up(spark, hostile, monkeypatch, job):
     monkeypatch.setattr(CROWD_ROWS, 3)
-    assert assert_matches_sql(
-        headway_bunching(spark, hostile), DEFINITIONS["headway_bunching"], hostile
-    )
+    assert assert_matches_sql(job(spark, hostile), DEFINITIONS[job.__name__], hostile)
