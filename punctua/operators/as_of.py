missed_connections: assign slots in generated code

Symptom: The two stages of missed_connections that scan the facts and write its shuffles took 15 CPU seconds on 6 million facts, a third of the job.
Evidence: Both copy readings into neighbouring slots through array_compact, for which Spark generates no code, so each stage fell into two pieces around an interpreted step.
Fix: Explode the plain array of slots and drop the nulls afterwards.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1182 -> 780 s, shuffle 7.07 -> 1.27 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 0.81 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 369 -> 537 MB; at 6 GB of input CPU 7598 -> 4916 s, shuffle 46.62 -> 11.14 GB, spill 15.57 -> 0.00 GB, read 11.79 -> 7.97 GB, longest task 36 -> 17 s, peak JVM execution memory of a task 873 -> 638 MB; with hot keys, at 1 GB of input CPU 1016 -> 720 s, shuffle 5.87 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 1.64 -> 0.84 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 336 -> 403 MB.

@@ -36,7 +36,8 @@ def in_slots(rows: DataFrame, reach: Reach) -> DataFrame:
     before = F.when(at - duration(reach.latest) < slot, slot - length)
     after = F.when(at - duration(reach.soonest) >= slot + length, slot + length)
     slotted = rows.withColumn(SLOT, clock_slot(at, reach.slot_length))
-    return slotted.withColumn(SLOT, F.explode(F.array_compact(F.array(before, slot, after))))
+    # Spark generates no code for ``array_compact``, so the nulls are dropped afterwards.
+    return slotted.withColumn(SLOT, F.explode(F.array(before, slot, after))).where(slot.isNotNull())
 
 
 def first_offers(

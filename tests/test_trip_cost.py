@@ -2,12 +2,13 @@
 
 import re
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from punctua.definitions import load_definitions
+from punctua.operators.as_of import SLOT, Reach, in_slots
 from punctua.operators.grouping import _in_ranges, by_group
 from punctua.plans.trips.transfers import missed_connections
 from punctua.plans.trips.vehicles import headway_bunching
@@ -43,6 +44,16 @@ def test_connections_shuffle_the_readings_once_and_in_ranges(spark, sample):
     assert shuffle_keys(missed_connections(spark, sample)) == [["_bucket"], ["_task"], transfer]
 
 
+def test_rows_are_copied_to_neighbouring_slots_by_generated_code(spark):
+    noon, minute = datetime(2020, 7, 1, 12), timedelta(minutes=1)
+    times = [(None,), *[(noon + n * minute,) for n in (5, 30, 30, 55)]]
+    rows = spark.createDataFrame(times, "at timestamp_ntz")
+    slotted = in_slots(rows, Reach("at", -10 * minute, 10 * minute))
+    hours = rows_of(slotted.select(F.minute("at"), F.hour(SLOT)))
+    assert hours == [(5, 11), (5, 12), (30, 12), (30, 12), (55, 12), (55, 13)]
+    assert "* Generate" in plan_of(slotted)
+
+
 def test_places_of_one_day_travel_together(spark):
     rows = dealt(spark.range(40_000).selectExpr("id div 10 AS day", "id % 10 AS place"))
     partitions = Counter(day for day, _ in {(day, partition) for day, _, partition in rows})
